@@ -1,0 +1,71 @@
+"""A folder of numbered, immutable writes.
+
+Nothing is ever overwritten or deleted. Each write goes to a sub-folder of its own and counts only
+once Spark has left its success marker there, so a stopped job leaves every earlier write readable.
+One job at a time may write to a folder.
+"""
+
+import re
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from hirescope.sources import folders
+
+_COMPLETE_WRITE = re.compile(r"(?P<path>.*/(?P<number>\d{8})-(?P<label>\w+)-\w+)/_SUCCESS")
+
+
+def commit_number() -> Column:
+    """The number of the write that a row was read from."""
+    return F.regexp_extract("_metadata.file_path", r"/(\d{8})-[^/]+/[^/]+\z", 1).cast("int")
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One complete write."""
+
+    number: int
+    label: str
+    path: str
+
+
+@dataclass(frozen=True)
+class Written:
+    """What a write left in storage; ``rows`` reads it back."""
+
+    path: str
+    count: int
+    rows: DataFrame
+
+
+@dataclass(frozen=True)
+class CommitFolder:
+    """The writes under ``path``."""
+
+    spark: SparkSession
+    path: str
+
+    def commits(self) -> list[Commit]:
+        """The complete writes, oldest first."""
+        markers = folders.glob(self.spark, f"{self.path}/*/_SUCCESS")
+        found = filter(None, map(_COMPLETE_WRITE.fullmatch, markers))
+        return [Commit(int(write["number"]), write["label"], write["path"]) for write in found]
+
+    def latest(self) -> Commit | None:
+        """The last complete write, if there is one."""
+        return next(reversed(self.commits()), None)
+
+    def write(
+        self, rows: DataFrame, label: str, file_format: str = "parquet", **options: str
+    ) -> Written:
+        """Add a write. Its rows are counted on the way, without a second pass."""
+        latest = self.latest()
+        number = latest.number + 1 if latest else 1
+        path = f"{self.path}/{number:08d}-{label}-{uuid.uuid4().hex[:8]}"
+        seen = Observation()
+        writer = rows.observe(seen, F.count("*").alias("rows")).write.options(**options)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.save(path, file_format)
+        return Written(path, seen.get["rows"], self.spark.read.load(path, file_format, rows.schema))

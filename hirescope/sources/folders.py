@@ -1,0 +1,60 @@
+"""Paths on any file system that Spark can reach."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file. Fails if it exists."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for data that must outlive an executor."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hirescope-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/hirescope-{purpose}-{uuid.uuid4().hex}"
+
+
+def new_temporary_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared folder, which is removed when the application ends."""
+    path = new_folder(spark, "scratch")
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
