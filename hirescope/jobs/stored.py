@@ -1,0 +1,26 @@
+"""The keyed tables that the jobs keep in a warehouse.
+
+Until its first write there, each holds the rows of the data folder's table of the same name, or
+none if that is absent too.
+"""
+
+from hirescope.plans.serving import LINK_KEY
+from hirescope.plans.statistics import STATISTIC_KEY
+from hirescope.schemas import TABLES
+from hirescope.sources.keyed_table import KeyedTable
+from hirescope.sources.tables import find_table, read_table
+from hirescope.sources.warehouse import Warehouse
+
+_KEYS = {
+    "offres": ("id",),
+    "board_offres": ("id",),
+    "raw_stat_acces_emploi": STATISTIC_KEY,
+    "competences_extraites": LINK_KEY,
+}
+
+
+def stored_table(warehouse: Warehouse, data_dir: str, name: str) -> KeyedTable:
+    """One of the stored tables."""
+    spark = warehouse.spark
+    initial = read_table(spark, data_dir, name) if find_table(spark, data_dir, name) else None
+    return warehouse.table(name, TABLES[name], _KEYS[name], initial=initial)
