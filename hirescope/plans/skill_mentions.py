@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.functions.text import folded_words, word_runs
+from hirescope.functions.text import fold, folded_words, word_runs
 from hirescope.operators.itemsets import common_element_counts
+from hirescope.operators.phrases import find_phrases
 from hirescope.operators.reuse import compute_once
 from hirescope.operators.sizing import spread
-from hirescope.operators.skew import lookup
 from hirescope.sources.tables import read_table
 
 # A phrase is frequent if this share of the offers, and at least this many, contain it.
@@ -24,25 +24,11 @@ def mentions(offers: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One row per mention of a ``libelle`` in a ``description``, with the other columns of both.
 
     A label is mentioned where its words follow each other, whatever their case, accents and
-    punctuation. Nested and overlapping labels all count. Phrases are built only at words that open
-    some label, and only in the lengths of those labels. ``offers`` may be a stream.
+    punctuation. ``offers`` may be a stream.
     """
-    worded = compute_once(dictionary, words=folded_words("libelle")).where(F.size("words") > 0)
-    labels = worded.withColumn("phrase", F.array_join("words", " ")).drop("libelle", "words")
-    openings = worded.select(F.get("words", 0).alias("first_word"), F.size("words").alias("length"))
-    longest = openings.agg(F.zeroifnull(F.max("length"))).first()[0]
-    kept = offers.drop("description").columns
-    places = (
-        compute_once(spread(offers), words=folded_words("description"))
-        .select(*kept, "words", F.posexplode("words").alias("place", "first_word"))
-        .select(*kept, "first_word", F.slice("words", F.col("place") + 1, longest).alias("ahead"))
-    )
-    phrases = (
-        lookup(places, openings.distinct(), ["first_word"], "inner")
-        .where(F.size("ahead") >= F.col("length"))
-        .select(*kept, F.array_join(F.slice("ahead", 1, "length"), " ").alias("phrase"))
-    )
-    return lookup(phrases, labels, ["phrase"], "inner").drop("phrase")
+    labels = compute_once(dictionary, phrase=fold("libelle")).drop("libelle")
+    texts = compute_once(spread(offers), words=folded_words("description")).drop("description")
+    return find_phrases(texts, labels).drop("phrase")
 
 
 def dictionary_links(offers: DataFrame, dictionary: DataFrame) -> DataFrame:
