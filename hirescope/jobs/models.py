@@ -2,29 +2,35 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope.jobs.concurrency import run_together
 from hirescope.plans.models import staged_statistics, tension_mart
 from hirescope.sources.tables import MissingInputError, read_table_as_stored
+from hirescope.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Model:
-    """A view that ``build`` makes from one ``source``, which is a table or an earlier model."""
+    """A view that ``build`` makes from one ``source``, which is a table or an earlier model.
+
+    A view that only repeats its table is not ``exported`` beside it.
+    """
 
     name: str
     layer: str
     source: str
     build: Callable[[DataFrame], DataFrame]
+    exported: bool = True
 
 
 # In dependency order.
 MODELS = (
-    Model("stg_offres", "staging", "offres", lambda offers: offers),
+    Model("stg_offres", "staging", "offres", lambda offers: offers, exported=False),
     Model("stg_stat_acces_emploi", "staging", "raw_stat_acces_emploi", staged_statistics),
     Model("offres_tension", "marts", "stg_offres", tension_mart),
 )
@@ -57,6 +63,13 @@ def publish_all_models(spark: SparkSession, data_dir: str) -> dict[str, DataFram
     return publish_models(spark, **tables)
 
 
+def export_models(warehouse: Warehouse, views: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Export published views for readers outside this session, and return them as read back."""
+    names = [model.name for model in MODELS if model.exported and model.name in views]
+    steps = {name: partial(warehouse.export, name, views[name]) for name in names}
+    return {name: export.rows for name, export in run_together(warehouse.spark, **steps).items()}
+
+
 def models_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staging views and the tension mart, and return the size of each."""
     views = publish_all_models(spark, data_dir)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.jobs.board import ingest_board
-from hirescope.jobs.concurrency import attempt_together, run_together
-from hirescope.jobs.models import publish_models
+from hirescope.jobs.concurrency import attempt_together
+from hirescope.jobs.models import export_models, publish_models
 from hirescope.jobs.offers import ingest_offers
 from hirescope.jobs.statistics import ingest_statistics
 from hirescope.sources import folders
@@ -38,8 +38,7 @@ _SOURCES = (
     _Source("raw_stat_acces_emploi", ("stat_responses",), ingest_statistics),
 )
 
-# What is exported, with the column that its row counts are broken down by. The staging view of
-# the offers equals their table, so it needs no export of its own.
+# What is exported, with the column that its row counts are broken down by.
 _SEGMENTS = {
     "offres": "code_departement",
     "board_offres": "code_departement",
@@ -80,10 +79,8 @@ def _refresh(source: _Source, warehouse: Warehouse, data_dir: str) -> dict[str,
         export = source.ingest(warehouse, data_dir)
         folders.write_text(spark, receipt, export.path)
         table = export.rows
-    views = publish_models(spark, **{source.table: table})
-    steps = {name: partial(warehouse.export, name, views[name]) for name in views & _SEGMENTS.keys()}
-    models = {name: export.rows for name, export in run_together(spark, **steps).items()}
-    return {source.table: table, **models}
+    loaded = {source.table: table}
+    return loaded | export_models(warehouse, publish_models(spark, **loaded))
 
 
 def daily_refresh_job(

@@ -2,8 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,7 @@ from hirescope.learning.features import (
 )
 from hirescope.operators.reuse import materialize
 from hirescope.operators.sizing import spread
+from hirescope.sources import folders
 from hirescope.sources.tables import read_table
 from hirescope.sources.warehouse import Warehouse
 
@@ -50,10 +50,14 @@ def score_offers(examples: DataFrame, offers: DataFrame) -> DataFrame:
         regParam=_PENALTY / n_examples**0.5, elasticNetParam=1.0, maxIter=_MAX_ITERATIONS
     )
     labelled = examples.withColumn("label", F.col("actual").cast("double"))
-    model = Pipeline(stages=[term_counter(n_examples, 10), regression]).fit(labelled)
+    counter = term_counter(n_examples, 10).fit(labelled)
+    # A fitted model holds its session, which cannot always be sent to executors. A saved one does not.
+    saved = f"{folders.new_temporary_folder(examples.sparkSession)}/model"
+    regression.fit(counter.transform(labelled)).save(saved)
+    scored = LogisticRegressionModel.load(saved).transform(counter.transform(offers))
     # A model that has seen only easy offers lists no chance for the other class.
     probability = 1 - vector_to_array(F.col("probability"))[0]
-    return model.transform(offers).select(*offers.columns, probability.alias("probability"))
+    return scored.select(*offers.columns, probability.alias("probability"))
 
 
 def held_out_quality(scored: DataFrame) -> dict[str, float | None]:
