@@ -5,40 +5,46 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hirescope.functions.arrays import bind
+
 # An ISO 8601 calendar date with an optional time and zone, with or without separators.
 _ISO_8601 = (
-    r"\A(?!0000)(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)"
+    r"(?!0000)(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)"
     r"(?:[T ](?<hour>[01]\d|2[0-3])(?<colon>:?)(?<minute>[0-5]\d)"
     r"(?:\k<colon>(?<second>[0-5]\d)(?:[.,](?<fraction>\d+))?)?"
-    r"(?:Z|(?<sign>[+-])(?<hoursEast>[01]\d|2[0-3])(?::?(?<minutesEast>[0-5]\d))?)?)?\z"
+    r"(?:Z|(?<hoursEast>[+-](?:[01]\d|2[0-3]))(?::?(?<minutesEast>[0-5]\d))?)?)?"
 )
+_CLOCK_DIGITS = "${year}${month}${day}${hour}${minute}${second}${fraction}"
+_OFFSET_DIGITS = "${hoursEast}${minutesEast}"
 
 
 def _iso_parts(text: Column | str, template: str) -> Column:
-    return F.when(F.regexp_like(text, F.lit(_ISO_8601)), F.regexp_replace(text, _ISO_8601, template))
+    """``template`` filled in from an ISO 8601 text. Any other text leaves every part empty."""
+    return F.regexp_replace(text, rf"(?s)\A(?:{_ISO_8601}\z|.*)", template)
 
 
-def _wall_clock(text: Column | str) -> Column:
-    """The date and time as written. Padding to 20 digits gives midnight and microseconds."""
-    written = _iso_parts(text, "${year}${month}${day}${hour}${minute}${second}${fraction}")
-    digits = F.rpad(written, 20, "0")
-    separated = F.regexp_replace(digits, r"\A(....)(..)(..)(..)(..)(..)", "$1-$2-$3 $4:$5:$6.")
+def _wall_clock(digits: Column) -> Column:
+    """A time from its digits. Padding or cutting them to 20 gives midnight and microseconds."""
+    fields = r"\A(....)(..)(..)(..)(..)(..)"
+    separated = F.regexp_replace(F.rpad(digits, 20, "0"), fields, "$1-$2-$3 $4:$5:$6.")
     return separated.try_cast("timestamp_ntz")
 
 
 def written_date(text: Column | str) -> Column:
     """The day of an ISO 8601 text as written, before any offset applies; else null."""
-    return _wall_clock(text).cast("date")
+    return _wall_clock(_iso_parts(text, _CLOCK_DIGITS)).cast("date")
 
 
 def parse_instant(text: Column | str) -> Column:
     """An ISO 8601 text as a time in UTC; else null. Text without a zone is taken as UTC."""
-    hours, minutes = (
-        F.coalesce(_iso_parts(text, part).try_cast("int"), F.lit(0))
-        for part in ("${sign}${hoursEast}", "${sign}${minutesEast}")
-    )
-    instant = _wall_clock(text) - F.make_dt_interval(F.lit(0), hours, minutes)
-    return F.when(F.year(instant).between(1, 9999), instant)
+
+    def in_utc(parts: Column) -> Column:
+        offset = F.rpad(parts[1], 5, "0").cast("int")
+        east = F.make_dt_interval(F.lit(0), (offset / 100).cast("int"), offset % 100)
+        return _wall_clock(parts[0]) - east
+
+    instant = bind(F.split(_iso_parts(text, f"{_CLOCK_DIGITS} {_OFFSET_DIGITS}"), " "), in_utc)
+    return bind(instant, lambda time: F.when(F.year(time).between(1, 9999), time))
 
 
 def parse_day(text: Column | str) -> Column:

@@ -20,8 +20,8 @@ _INTEGER = r"\A[+-]?\d+\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)?\z"
 
 
-def parse_document(text: Column | str) -> Column:
-    """The text as a variant if it is exactly one JSON value, else null.
+def parse_document(text: Column | str, shape: str = "variant") -> Column:
+    """The text as a value of the type ``shape`` if it is exactly one such JSON value, else null.
 
     Spark stops reading after the first value, so it would accept two glued records. The text is
     therefore parsed inside an array that ends with the text's own hash: the hash is the second
@@ -29,10 +29,12 @@ def parse_document(text: Column | str) -> Column:
     """
     seal = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    return bind(
-        as_array(F.try_parse_json(wrapped)),
-        lambda parts: F.when(F.get(parts, 1).try_cast("bigint") == seal, F.get(parts, 0)),
-    )
+
+    def unwrap(parsed: Column) -> Column:
+        is_alone = F.try_variant_get(parsed, "$[1]", "bigint") == seal
+        return F.when(is_alone, F.try_variant_get(parsed, "$[0]", shape))
+
+    return bind(F.try_parse_json(wrapped), unwrap)
 
 
 def member(value: Column | str, *keys: str) -> Column:

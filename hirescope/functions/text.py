@@ -1,6 +1,7 @@
 """Cleaning, folding and splitting of free text."""
 
 import unicodedata
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,11 +15,18 @@ _LEGAL_FORMS = ("sa", "sas", "sasu", "sarl", "eurl")
 # What is left of the "H/F" (men and women) mark of job titles after folding.
 _GENDER_MARKS = ("h", "f")
 
-# Every accented lower-case Latin letter, with the plain letter that it decomposes into.
+# Accents that are written after their letter: the combining marks that belong to no one script.
+_ACCENTS = "".join(
+    mark
+    for mark in map(chr, (*range(0x0300, 0x0370), *range(0x1AB0, 0x2100), *range(0xFE00, 0xFE30)))
+    if unicodedata.name(mark, "").startswith(("COMBINING", "VARIATION"))
+)
+
+# Every capital or accented Latin letter, with the plain lower-case letter behind it.
 _PLAIN_LETTERS = {
     letter: plain
-    for letter in map(chr, range(0x00C0, 0x1F00))
-    if letter.islower() and (plain := unicodedata.normalize("NFD", letter)[0]).isascii()
+    for letter in map(chr, range(0x2200))
+    if "a" <= (plain := unicodedata.normalize("NFD", letter.lower())[0]) <= "z" and plain != letter
 }
 
 
@@ -47,11 +55,6 @@ def strip_tags(text: Column | str) -> Column:
     return F.regexp_replace(text, "<[A-Za-z/][^>]*+>", " ")
 
 
-def _unaccented(text: Column | str) -> Column:
-    composed = F.regexp_replace(F.lower(text), r"\p{M}+", "")
-    return F.translate(composed, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-
-
 def fold(text: Column | str) -> Column:
     """The text in lower case without accents, as words of a-z and 0-9 between single spaces."""
     return F.array_join(folded_words(text), " ")
@@ -59,13 +62,20 @@ def fold(text: Column | str) -> Column:
 
 def folded_words(text: Column | str) -> Column:
     """The words of the folded text, in order."""
-    return F.regexp_extract_all(_unaccented(text), F.lit("[a-z0-9]+"), 0)
+    letters, plain_letters = "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())
+    plain_text = F.translate(text, letters + _ACCENTS, plain_letters)
+    return F.regexp_extract_all(plain_text, F.lit("[a-z0-9]+"), 0)
+
+
+def word_runs(words: str, length: int, combine: Callable[..., Column]) -> Column:
+    """The distinct values that ``combine`` gives for each ``length`` consecutive ``words``."""
+    count = F.greatest(F.size(words) - (length - 1), F.lit(0))
+    shifted = [F.slice(words, at + 1, count).alias(f"word_{at}") for at in range(length)]
 
+    def combined(run: Column) -> Column:
+        return combine(*(run[f"word_{at}"] for at in range(length)))
 
-def word_runs(words: Column, length: int) -> Column:
-    """Every run of ``length`` consecutive words, as text. Pass a column, not a costly formula."""
-    starts = F.slice(words, 1, F.greatest(F.size(words) - (length - 1), F.lit(0)))
-    return F.transform(starts, lambda _, at: F.concat_ws(" ", F.slice(words, at + 1, length)))
+    return F.array_distinct(F.transform(F.arrays_zip(*shifted), combined))
 
 
 def title_words(title: Column | str) -> Column:

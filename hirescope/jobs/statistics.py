@@ -25,13 +25,12 @@ def ingest_statistics(warehouse: Warehouse, data_dir: str) -> Written:
     The last arrival of a key replaces every stored row with that key. Failed requests and refused
     elements change nothing, and are kept as rejects.
     """
-    responses = read_table(warehouse.spark, data_dir, "stat_responses")
-    checked = materialize(check_statistics(responses))
+    checked = materialize(check_statistics(read_table(warehouse.spark, data_dir, "stat_responses")))
     table = stored_table(warehouse, data_dir, _TABLE)
     done = run_together(
         warehouse.spark,
         n_valid=valid_statistics(checked).count,
-        failures=lambda: warehouse.keep_rejects("stat_responses", failed_requests(responses)),
+        failures=lambda: warehouse.keep_rejects("stat_responses", failed_requests(checked)),
         rejects=lambda: warehouse.keep_rejects(_TABLE, rejected_statistics(checked)),
         merge=lambda: table.merge(valid_statistics(checked), ARRIVAL),
     )

@@ -35,22 +35,32 @@ def learn_cues(offers: DataFrame, delivered: DataFrame, min_links: int = MIN_LIN
     Counting every phrase with every skill would be too much. So the best single word is found
     first, and only the phrases around that word compete.
     """
-    links = materialize(link_skills(delivered, offers.select("id")))
-    linked = offers.join(links.select(F.col("offre_id").alias("id")).distinct(), "id", "left_semi")
-    words = folded_words("description").alias("words")
-    texts = materialize(spread(linked).select(F.col("id").alias("offre_id"), words))
+    links = link_skills(delivered, offers)
+    worded = spread(offers).select(
+        F.col("id").alias("offre_id"), folded_words("description").alias("words")
+    )
+    texts = materialize(worded.join(links.select("offre_id").distinct(), "offre_id", "left_semi"))
     skills = links.groupBy("code_competence").agg(F.count("*").alias("n_links"))
     learnable = skills.where(F.col("n_links") >= min_links)
-    examples = lookup(links, learnable, ["code_competence"], "inner")
-    examples = lookup(examples, texts, ["offre_id"], "inner")
+
+    def examples_of(some_skills: DataFrame) -> DataFrame:
+        their_links = lookup(links, some_skills, ["code_competence"], "inner")
+        return lookup(spread(their_links), texts, ["offre_id"], "inner")
 
     each_word = F.explode(F.array_distinct("words")).alias("phrase")
-    word_hits = _count_hits(examples.select("*", each_word))
+    word_hits = _count_hits(examples_of(learnable).select("*", each_word))
     anchors = _best_phrases(word_hits, texts.select(each_word))
 
-    anchors = anchors.select("code_competence", F.col("libelle").alias("anchor"))
-    hits = _count_hits(_around_anchor(lookup(examples, anchors, ["code_competence"], "inner")))
-    return _best_phrases(hits, find_phrases(texts, hits.select("phrase").distinct()).distinct())
+    # A phrase in fewer of a skill's offers than this cannot beat the word alone, however precise.
+    min_hits = F.floor(F.col("f1") * F.col("n_links") / (2 - F.col("f1"))).alias("min_hits")
+    anchors = anchors.select("code_competence", "n_links", F.col("phrase").alias("anchor"), min_hits)
+    hits = _count_hits(_around_anchor(examples_of(anchors)), F.max("min_hits"))
+    occurrences = find_phrases(texts, hits.select("phrase").distinct()).distinct()
+    return _best_phrases(hits, occurrences).select(
+        "code_competence",
+        F.col("phrase").alias("libelle"),
+        (F.col("n_hits") / F.col("n_offers")).alias("score_confiance"),
+    )
 
 
 def tag_offers(offers: DataFrame, cues: DataFrame) -> DataFrame:
@@ -78,24 +88,22 @@ def _around_anchor(examples: DataFrame) -> DataFrame:
     return examples.withColumn("phrase", F.explode(phrases))
 
 
-def _count_hits(examples: DataFrame) -> DataFrame:
-    """How many of a skill's offers have each phrase. What just one has is no evidence."""
-    hits = examples.groupBy("code_competence", "n_links", "phrase").agg(F.count("*").alias("n_hits"))
-    return materialize(hits.where(F.col("n_hits") > 1))
+def _count_hits(examples: DataFrame, min_hits: Column | int = 2) -> DataFrame:
+    """In how many of a skill's offers each phrase stands, if in ``min_hits`` or more."""
+    n_hits = F.count("*")
+    hits = examples.groupBy("code_competence", "n_links", "phrase").agg(
+        n_hits.alias("n_hits"), (n_hits >= min_hits).alias("is_candidate")
+    )
+    return materialize(hits.where("is_candidate").drop("is_candidate"))
 
 
 def _best_phrases(hits: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """Per skill, the phrase with the best F1. ``occurrences`` has a row per offer and phrase."""
+    """Per skill, the hit with the best ``f1``. ``occurrences`` has a row per offer and phrase."""
     totals = occurrences.groupBy("phrase").agg(F.count("*").alias("n_offers"))
-    half_f1 = F.col("n_hits") / (F.col("n_links") + F.col("n_offers"))
-    order = [half_f1.desc(), F.length("phrase").desc(), "phrase"]
-    scored = lookup(hits, totals, ["phrase"], "inner")
-    best = top_per_key(scored, ["code_competence"], order, 1, "place").select(
-        "code_competence",
-        F.col("phrase").alias("libelle"),
-        (F.col("n_hits") / F.col("n_offers")).alias("score_confiance"),
-    )
-    return materialize(best)
+    f1 = 2 * F.col("n_hits") / (F.col("n_links") + F.col("n_offers"))
+    scored = lookup(hits, totals, ["phrase"], "inner").withColumn("f1", f1)
+    order = [F.desc("f1"), F.length("phrase").desc(), "phrase"]
+    return materialize(top_per_key(scored, ["code_competence"], order, 1, "place"))
 
 
 def skill_tagger(

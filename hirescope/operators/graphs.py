@@ -1,7 +1,7 @@
 """Connected components and shortest paths. Each pass is written to the shared folder."""
 
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from hirescope.operators.reuse import materialize
 from hirescope.operators.skew import lookup
+from hirescope.sources import folders
+from hirescope.sources.commits import CommitFolder
 
-# A task contracts this many Arrow batches of edges at a time, which bounds its memory.
-_BATCHES_PER_CONTRACTION = 100
+# A task works on this many Arrow batches of edges at a time, which bounds its memory.
+_BATCHES_PER_CHUNK = 100
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -39,27 +41,29 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return _relabel(nodes.withColumn("component", F.col(node)), labels)
 
 
-def nearest_targets(memberships: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each ``node`` that can reach one of ``targets``: its ``hops`` and nearest ``target``.
+def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each ``node`` that can reach one of ``targets``: its ``distance`` and nearest ``target``.
 
-    ``memberships`` lists ``node`` and ``group``, and the nodes of a group are all neighbours. The
-    search steps through groups, so their pairs are never listed. Ties go to the smallest target.
+    ``edges`` has two text columns, and ``targets`` one. Ties go to the smallest target. In each
+    pass, every task follows the edges that it holds as far as they lead and reports what it
+    improved. The search ends with a pass that improves nothing.
     """
-    memberships = materialize(memberships)
-    starts = targets.select("node", F.col("node").alias("target"), F.lit(0).alias("hops"))
-    reached = frontier = materialize(starts)
-    for hops in count(1):
-        entered = lookup(memberships, frontier, ["node"], "inner")
-        groups = entered.groupBy("group").agg(F.min("target").alias("target"))
-        unreached = lookup(memberships, reached, ["node"], "left_anti")
-        neighbours = lookup(unreached, groups, ["group"], "inner").groupBy("node")
-        frontier = materialize(
-            neighbours.agg(F.min("target").alias("target"), F.lit(hops).alias("hops"))
-        )
-        if frontier.isEmpty():
-            break
-        reached = reached.union(frontier)
-    return reached
+    spark = edges.sparkSession
+    passes = CommitFolder(spark, folders.new_temporary_folder(spark))
+    edges = materialize(edges.toDF("a", "b"))
+    found = materialize(targets.toDF("node")).select(
+        "node", F.lit(0).alias("distance"), F.col("node").alias("target")
+    )
+    while True:
+        best = found.groupBy("node").agg(F.min(F.struct("distance", "target")).alias("best"))
+        known = best.select("node", "best.*")
+        marked = edges
+        for end in "ab":
+            marked = lookup(marked, known.toDF(end, f"distance_{end}", f"target_{end}"), [end])
+        improved = passes.write(marked.hint("rebalance", "b").mapInPandas(_relax, known.schema), "pass")
+        if not improved.count:
+            return known
+        found = found.union(improved.rows)
 
 
 def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -73,10 +77,15 @@ def _stars(edges: DataFrame) -> DataFrame:
     return ends.mapInPandas(_contract, "member string, centre string, priority bigint")
 
 
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+        yield pd.concat(chunk)
+
+
 def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Link every node to the one with the lowest hash among those it is connected to here."""
-    while chunk := list(islice(batches, _BATCHES_PER_CONTRACTION)):
-        ends, nodes = pd.factorize(pd.concat(chunk).to_numpy().ravel())
+    for edges in _chunks(batches):
+        ends, nodes = pd.factorize(edges.to_numpy().ravel())
         priorities = pd.util.hash_array(nodes, categorize=False).view(np.int64)
         members = np.argsort(priorities)
         ends = np.argsort(members)[ends].reshape(-1, 2)
@@ -90,3 +99,22 @@ def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(
             {"member": nodes[members], "centre": nodes[centres], "priority": priorities[centres]}
         )
+
+
+def _relax(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The nodes for which the edges here give a nearer or smaller target than the known one."""
+    for edges in _chunks(batches):
+        ends, nodes = pd.factorize(edges[["a", "b"]].to_numpy().ravel())
+        ranks, targets = pd.factorize(edges[["target_a", "target_b"]].to_numpy().ravel(), sort=True)
+        distances = edges[["distance_a", "distance_b"]].to_numpy(float, na_value=np.inf).ravel()
+        # One number orders routes by distance and then by target.
+        step = len(targets) + 1
+        known = np.full(len(nodes), np.inf)
+        known[ends] = distances * step + ranks
+        routes, other_ends = known.copy(), ends.reshape(-1, 2)[:, ::-1].ravel()
+        while (is_better := routes[other_ends] + step < routes[ends]).any():
+            np.minimum.at(routes, ends[is_better], routes[other_ends[is_better]] + step)
+        distance, rank = np.divmod(routes[routes < known].astype(np.int64), step)
+        yield pd.DataFrame(
+            {"node": nodes[routes < known], "distance": distance, "target": targets[rank]}
+        )

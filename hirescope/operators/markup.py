@@ -6,31 +6,33 @@ column expressions.
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+# A comment, declaration or tag. After a script or style tag, also the code up to its end tag.
 _TOKEN = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
-    rf"|(script|style)(?=[\s/>])({_ATTRIBUTES})>(.*?)(?:</\1(?=[\s/>])[^>]*+>|\Z)"
-    rf"|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z))",
+    r"(<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(?:(script|style)(?=[\s/>])|/?[a-z])"
+    r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+(?:>|\Z)))"""
+    r"(?(2)((?:[^<]++|<(?!/\2[\s/>]))*+))",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
+_TAG = re.compile(r"<(/?)([^\s/>]*)(.*?)>?", re.DOTALL | re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
 _ENTITY = re.compile(r"&#?\w+;")
 _SELECTOR_PART = re.compile(r"""([.#]?)([\w-]+)|\[([\w:-]+)=["']?([^\]"']*)["']?\]""")
 
-# HTML elements that have no content.
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# HTML elements that hold no other elements: the void ones, and those that hold code.
+_LEAVES = set("area base br col embed hr img input link meta source track wbr script style".split())
 
 # HTML elements whose end tag may be left out, with the start tags that then end them.
 _ENDED_BY = {
@@ -84,6 +86,14 @@ def pick_elements(pages: DataFrame, html: str, **picks: Pick) -> DataFrame:
     return pages.mapInArrow(pick_from_batches, layout)
 
 
+class _Tag(NamedTuple):
+    name: str
+    opens: bool
+    is_leaf: bool = False
+    fitting_steps: int = 0
+    attributes: dict[str, str] | None = None
+
+
 @dataclass(slots=True)
 class _Element:
     start: int
@@ -129,7 +139,11 @@ def _scanner(selectors: Sequence[list[set]]) -> Callable[[str], tuple[list, list
         last_steps.append(1 << (len(steps) - 1))
 
     @lru_cache(maxsize=4096)
-    def read_tag(name: str, source: str) -> tuple[dict[str, str], int, bool]:
+    def read_tag(token: str) -> _Tag:
+        slash, name, source = _TAG.fullmatch(token).groups()
+        name = name.lower()
+        if slash or name[0] in "!?":
+            return _Tag(name, opens=False)
         attributes = {
             key.lower(): _ENTITY.sub(lambda entity: unescape(entity[0]), "".join(value))
             for key, *value in reversed(_ATTRIBUTE.findall(source))
@@ -137,41 +151,30 @@ def _scanner(selectors: Sequence[list[set]]) -> Callable[[str], tuple[list, list
         classes = ((".", word) for word in attributes.get("class", "").split())
         traits = {("<", name), *classes, *attributes.items()}
         fitting = sum(1 << bit for bit, needed in enumerate(steps) if needed <= traits)
-        return attributes, fitting, name in _VOID or bool(_SELF_CLOSING.search(source))
+        is_leaf = name in _LEAVES or bool(_SELF_CLOSING.search(source))
+        return _Tag(name, True, is_leaf, fitting, attributes)
 
     def scan(page: str) -> tuple[list[str], list[list[_Element]]]:
         pieces = _TOKEN.split(page)
-        stride = _TOKEN.groups + 1
-        *tokens, texts = (pieces[group::stride] for group in range(1, stride + 1))
-        found = [[] for _ in selectors]
-        stack, open_count = [("", first_steps, None)], Counter()
-
-        def close(at: int) -> str:
-            name, _, element = stack.pop()
-            open_count[name] -= 1
-            if element:
-                element.end = at
-            return name
-
-        for at, (code_tag, code_source, code, tag, source) in enumerate(zip(*tokens)):
-            name = (tag or code_tag or "/").lower()
-            if name[0] == "/":
-                while open_count[name[1:]] and close(at) != name[1:]:
-                    pass
-                continue
-            while name in _ENDED_BY.get(stack[-1][0], ()):
-                close(at)
-            attributes, fitting, is_empty = read_tag(name, source or code_source or "")
-            allowed, element = stack[-1][1], None
-            matched = allowed & fitting
-            if matched:
-                element = _Element(at, at if is_empty or code_tag else len(texts), attributes, code)
-                for last_step, elements in zip(last_steps, found):
-                    if matched & last_step:
-                        elements.append(element)
-            if tag and not is_empty:
-                stack.append((name, allowed | matched << 1, element))
-                open_count[name] += 1
-        return texts, found
+        tags, codes, texts = map(read_tag, pieces[1::4]), pieces[3::4], pieces[4::4]
+        stack, open_count, found = [("", first_steps, None)], defaultdict(int), []
+        for at, (name, opens, is_leaf, fitting, attributes) in enumerate(tags):
+            # A start tag closes what it ends; an end tag, everything up to its own start tag.
+            while (name in _ENDED_BY.get(stack[-1][0], ())) if opens else open_count[name]:
+                closed, _, element = stack.pop()
+                open_count[closed] -= 1
+                if element:
+                    element.end = at
+                if closed == name:
+                    break
+            if opens:
+                allowed, element = stack[-1][1], None
+                if matched := allowed & fitting:
+                    element = _Element(at, at if is_leaf else len(texts), attributes, codes[at])
+                    found.append((matched, element))
+                if not is_leaf:
+                    stack.append((name, allowed | matched << 1, element))
+                    open_count[name] += 1
+        return texts, [[one for matched, one in found if matched & last] for last in last_steps]
 
     return scan

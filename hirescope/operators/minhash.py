@@ -20,20 +20,29 @@ _MISS_RATE = 0.004
 def similar_set_pairs(sets: DataFrame, key: str, hashes: str, threshold: float) -> DataFrame:
     """Pairs ``key_a`` < ``key_b`` whose exact Jaccard ``similarity`` is at least ``threshold``.
 
-    ``sets`` has one row per ``key``, with a non-empty array of distinct 64-bit ``hashes``. Only
-    keys travel through the candidate join; the arrays are fetched for the candidates alone.
+    ``sets`` has one row per ``key``, with a non-empty array of distinct 64-bit ``hashes``. Only row
+    numbers travel through the candidate join; the arrays are fetched for the candidates alone.
     """
-    sets = materialize(sets.select(key, hashes, _band_keys(hashes, threshold).alias("bands")))
-    bands_a, bands_b = (
-        sets.select(F.col(key).alias(f"key_{side}"), F.explode("bands").alias("band"))
-        for side in "ab"
+    sets = materialize(
+        sets.select(
+            F.monotonically_increasing_id().alias("row"),
+            F.col(key).alias("key"),
+            F.col(hashes).alias("set"),
+            _band_keys(hashes, threshold).alias("bands"),
+        )
+    )
+    bands = sets.select("row", F.explode("bands").alias("band"))
+    first, second = (bands.withColumnRenamed("row", f"row_{side}") for side in (1, 2))
+    colliding = join_in_tiles(first, second, ["band"]).where(F.col("row_1") < F.col("row_2"))
+    pairs = materialize(colliding.select("row_1", "row_2").distinct())
+    for side in (1, 2):
+        members = sets.select(*(F.col(name).alias(f"{name}_{side}") for name in ("row", "key", "set")))
+        pairs = lookup(pairs, members, [f"row_{side}"], "inner")
+    return keep_similar(pairs, "set_1", "set_2", threshold).select(
+        F.least("key_1", "key_2").alias("key_a"),
+        F.greatest("key_1", "key_2").alias("key_b"),
+        "similarity",
     )
-    colliding = join_in_tiles(bands_a, bands_b, ["band"]).where(F.col("key_a") < F.col("key_b"))
-    pairs = materialize(colliding.select("key_a", "key_b").distinct())
-    for side in "ab":
-        members = sets.select(F.col(key).alias(f"key_{side}"), F.col(hashes).alias(f"set_{side}"))
-        pairs = lookup(pairs, members, [f"key_{side}"], "inner")
-    return keep_similar(pairs, "set_a", "set_b", threshold).select("key_a", "key_b", "similarity")
 
 
 def _band_keys(hashes: str, threshold: float) -> Column:

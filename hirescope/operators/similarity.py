@@ -10,6 +10,9 @@ structs ``left`` and ``right``. Only rows that agree on the ``block`` columns ar
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from hirescope.functions.arrays import bind
 from hirescope.operators.reuse import compute_once, materialize
 from hirescope.operators.skew import join_in_tiles
 
-# Only the counts of this many commonest tokens are broadcast. All others tie as rarest.
+# Only this many of the commonest tokens are ranked and broadcast. All others tie as rarest.
 _RANKED_TOKENS = 200_000
 
 # Texts are compared through their runs of this many characters.
@@ -73,50 +76,51 @@ def _sharing_a_rare_token(
         rows.select(F.struct("*").alias(side), tokens.alias("_tokens"))
         for rows, side in ((left, "left"), (right, "right"))
     )
-    items = _rarest_first(left_items.unionByName(right_items, allowMissingColumns=True))
-    items = materialize(items.withColumn("_tokens", F.slice("_tokens", 1, keep)))
+    if left is right:
+        items = left_items.withColumn("right", F.col("left"))
+    else:
+        items = left_items.unionByName(right_items, allowMissingColumns=True)
+    items = materialize(items)
+    ranked = items.withColumn("_tokens", _rarest_first(items, "_tokens"))
+    ranked = materialize(ranked.withColumn("_tokens", F.slice("_tokens", 1, keep)))
 
     def by_token(side: str) -> DataFrame:
+        in_block = (f"{side}.{column}" for column in block)
         return (
-            items.where(F.isnotnull(side))
+            ranked.where(F.isnotnull(side))
             .select(side, "_tokens", F.posexplode("_tokens").alias("_place", "_token"))
             .select(
                 side,
-                *(f"{side}.{column}" for column in block),
-                "_token",
+                F.xxhash64(*in_block, "_token").alias("_meeting"),
                 F.slice("_tokens", 1, "_place").alias(f"_{side}_rarer"),
             )
         )
 
-    pairs = join_in_tiles(by_token("left"), by_token("right"), [*block, "_token"])
+    pairs = join_in_tiles(by_token("left"), by_token("right"), ["_meeting"])
+    for column in block:
+        pairs = pairs.where(F.col(f"left.{column}") == F.col(f"right.{column}"))
     # A pair counts only under the rarest token that it shares, which saves a shuffle to dedupe.
     return pairs.where(~F.arrays_overlap("_left_rarer", "_right_rarer")).select("left", "right")
 
 
-def _rarest_first(items: DataFrame) -> DataFrame:
-    """Sort the ``_tokens`` of each item by how many items have them."""
-    counts = (
-        items.select(F.explode("_tokens").alias("_token"))
-        .groupBy("_token")
+def _rarest_first(items: DataFrame, tokens: str) -> Column:
+    """The hashes in ``tokens``, sorted within each row by how many items have them."""
+    commonest = (
+        items.select(F.explode(tokens).alias("token"))
+        .groupBy("token")
         .count()
-        .where(F.col("count") > 1)
-        .orderBy(F.desc("count"), "_token")
+        .orderBy(F.desc("count"))
         .limit(_RANKED_TOKENS)
+        .toArrow()
     )
-    item = F.struct("left", "right")
-    return (
-        items.withColumn("_item", F.sha1(F.to_json(item)))
-        .select("_item", "left", "right", F.posexplode("_tokens").alias("_place", "_token"))
-        .join(F.broadcast(counts), "_token", "left")
-        .select(
-            "_item",
-            F.when(F.col("_place") == 0, item).alias("sides"),
-            F.struct(F.zeroifnull("count").alias("count"), "_token").alias("ranked"),
-        )
-        .groupBy("_item")
-        .agg(
-            F.first("sides", ignorenulls=True).alias("sides"),
-            F.sort_array(F.collect_list("ranked"))["_token"].alias("_tokens"),
-        )
-        .select("sides.*", "_tokens")
-    )
+    ranking = items.sparkSession.sparkContext.broadcast(commonest["token"].to_numpy()[::-1])
+
+    @F.arrow_udf("array<bigint>")
+    def sort_rows(rows: pa.Array) -> pa.Array:
+        hashes = rows.flatten().to_numpy()
+        sizes = rows.value_lengths().fill_null(0).to_numpy()
+        ranks = pd.Index(ranking.value).get_indexer(hashes)
+        order = np.lexsort((hashes, ranks, np.repeat(np.arange(len(rows)), sizes)))
+        return pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), hashes[order])
+
+    return sort_rows(tokens)

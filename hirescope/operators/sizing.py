@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 _MAX_SPREAD_BYTES = 1 << 30
 
 # Compressed text below this size is not worth a task of its own.
-_MIN_TASK_BYTES = 128 << 10
+_MIN_TASK_BYTES = 64 << 10
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -28,13 +28,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal an input of a few small files out to all cores, ahead of costly per-row work.
 
-    Any other input is returned as it is, so a large table is never shuffled for this.
+    Any other input is returned as it is, so a large table is never shuffled for this. A stream has
+    no size of its own, and goes by that of the table in ``sized_like``.
     """
-    if rows.isStreaming or (size := input_bytes(rows)) > _MAX_SPREAD_BYTES:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = _tasks_wanted(rows if sized_like is None else sized_like)
+    return rows.repartition(tasks) if tasks else rows
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """``spread`` by keys, which saves later shuffles. Only a small input cannot suffer from skew."""
+    tasks = is_small(rows) and _tasks_wanted(rows)
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def _tasks_wanted(table: DataFrame) -> int | None:
+    """The number of tasks that a table deserves, if it has fewer files than that."""
+    if table.isStreaming or (size := input_bytes(table)) > _MAX_SPREAD_BYTES:
+        return None
+    cores = table.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, math.ceil(size / _MIN_TASK_BYTES))
-    return rows.repartition(tasks) if len(rows.inputFiles()) < tasks else rows
+    return tasks if len(table.inputFiles()) < tasks else None

@@ -9,6 +9,7 @@ from hirescope.operators.sizing import is_small, shuffle_partitions
 
 # A key with no more rows than this is never split.
 ROWS_PER_TILE = 1000
+_SEEN_PER_TILE = 20
 
 # Bounds on the lists of split keys. Smaller keys than these are simply joined unsplit.
 _MAX_HOT_KEYS = 1000
@@ -40,20 +41,15 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has one or a few rows per key.
 
-    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. Spark broadcasts a dimension that is
-    within its limit. Beyond that, the facts of a hot key are salted and its dimension rows are
-    repeated for every salt. The salt is the partition that a fact comes from: it splits identical
-    rows too, and a retried task finds it again.
+    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. The dimension is broadcast if its files
+    are within the session's limit. Beyond that the join is shuffled, and hot keys are salted.
     """
+    if is_small(dimension):
+        dimension = F.broadcast(dimension)
+    elif not facts.isStreaming and (hot := hot_keys(facts, keys)):
+        facts, dimension = _salted(facts, dimension, _key_hash(facts, keys).isin(hot))
+        keys = [*keys, "_salt"]
     renamed = {key: f"_{key}_of_dimension" for key in keys}
-    hot = [] if facts.isStreaming or is_small(dimension) else hot_keys(facts, keys)
-    if hot:
-        salts = shuffle_partitions(facts.sparkSession)
-        is_hot = _key_hash(facts, keys).isin(hot)
-        facts = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-        last_salt = F.when(is_hot, salts - 1).otherwise(0)
-        dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        renamed["_salt"] = "_salt_of_dimension"
     matches = [
         F.equal_null(key, other) if null_safe else F.col(key) == F.col(other)
         for key, other in renamed.items()
@@ -67,46 +63,74 @@ def lookup(
 def join_in_tiles(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_tile: int = ROWS_PER_TILE
 ) -> DataFrame:
-    """An inner join for sides that may both have many rows per key.
+    """An inner join for sides that may both have many rows per key. Both are read twice.
 
     The matches of a large key are cut into a grid of tiles with about ``rows_per_tile`` rows of
-    each side, and the tiles are spread over all tasks. Both sides are read twice.
+    each side, and the tiles are spread over all tasks.
     """
+    spark = left.sparkSession
     key_hash = _key_hash(left, keys).alias("_key_hash")
     sides = left.select(key_hash, F.lit(True).alias("is_left")).union(
         right.select(key_hash, F.lit(False))
     )
+    # The number is explicit because adaptive execution sizes tasks by input, not by matches.
+    tasks = spark.sparkContext.defaultParallelism if is_small(sides) else shuffle_partitions(spark)
+    grids = _grids_of_large_keys(sides, rows_per_tile)
+    if grids is not None:
+        left = _tiled(left, key_hash, grids, "_row", "_column")
+        right = _tiled(right, key_hash, grids, "_column", "_row")
+        keys = [*keys, "_row", "_column"]
+    # Size estimates miss exploded rows, so a broadcast is ruled out.
+    right = right.repartition(tasks, *keys).hint("merge")
+    return left.repartition(tasks, *keys).join(right, list(keys)).drop("_row", "_column")
+
+
+def _salted(facts: DataFrame, dimension: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+    """Give hot facts a ``_salt``, and repeat their dimension rows for every salt.
+
+    The salt is the partition that a fact comes from. Unlike a hash it splits identical rows too,
+    and unlike a random number it is the same when a lost task runs again.
+    """
+    salts = shuffle_partitions(facts.sparkSession)
+    own_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return facts.withColumn("_salt", own_salt), dimension.withColumn("_salt", every_salt)
+
+
+def _grids_of_large_keys(sides: DataFrame, rows_per_tile: int) -> DataFrame | None:
+    """The ``_rows`` and ``_columns`` of tiles for the keys that need several; None if none does.
+
+    Sizes are estimated from a few rows per tile. They decide only where a match is made.
+    """
+    seen_per_tile = min(_SEEN_PER_TILE, rows_per_tile)
+    rows, columns = (
+        F.greatest(F.ceil(F.count_if(on_side) / seen_per_tile), F.lit(1))
+        for on_side in (F.col("is_left"), ~F.col("is_left"))
+    )
+    tiles = F.col("_rows") * F.col("_columns")
     grids = (
-        sides.groupBy("_key_hash")
-        .agg(
-            F.ceil(F.count_if("is_left") / rows_per_tile).alias("_rows"),
-            F.ceil(F.count_if(~F.col("is_left")) / rows_per_tile).alias("_columns"),
-        )
-        .where(F.col("_rows") + F.col("_columns") > 2)
-        .orderBy(F.desc(F.col("_rows") + F.col("_columns")), "_key_hash")
+        sides.sample(seen_per_tile / rows_per_tile, seed=0)
+        .groupBy("_key_hash")
+        .agg(rows.alias("_rows"), columns.alias("_columns"))
+        .where(tiles > 1)
+        .orderBy(tiles.desc())
         .limit(_MAX_TILED_KEYS)
+        .toArrow()
+    )
+    return sides.sparkSession.createDataFrame(grids) if grids.num_rows else None
+
+
+def _tiled(
+    side: DataFrame, key_hash: Column, grids: DataFrame, own_axis: str, other_axis: str
+) -> DataFrame:
+    """Put each row in one band along its own axis, and repeat it across the other."""
+    band = F.zeroifnull(F.pmod(F.xxhash64(*side.columns), f"{own_axis}s"))
+    across = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col(f"{other_axis}s") - 1)))
+    return (
+        side.select("*", key_hash)
+        .join(F.broadcast(grids), "_key_hash", "left")
+        .select(*side.columns, band.alias(own_axis), across.alias(other_axis))
     )
-    spark = left.sparkSession
-    # The number is explicit because adaptive execution sizes tasks by input, not by matches.
-    tasks = spark.sparkContext.defaultParallelism if is_small(sides) else shuffle_partitions(spark)
-    tile = [*keys, "_row", "_column"]
-
-    def tiled(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
-        own, other = (F.greatest(f"{axis}s", F.lit(1)) for axis in (own_axis, other_axis))
-        return (
-            rows.select("*", key_hash)
-            .join(F.broadcast(grids), "_key_hash", "left")
-            .select(
-                *rows.columns,
-                F.pmod(F.xxhash64(*rows.columns), own).alias(own_axis),
-                F.explode(F.sequence(F.lit(0), other - 1)).alias(other_axis),
-            )
-            .repartition(tasks, *tile)
-        )
-
-    # Size estimates miss the repeated rows, so a broadcast is ruled out.
-    across = tiled(right, "_column", "_row").hint("merge")
-    return tiled(left, "_row", "_column").join(across, tile).drop("_row", "_column")
 
 
 def _key_hash(like: DataFrame, keys: Sequence[str]) -> Column:

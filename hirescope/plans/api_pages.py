@@ -6,16 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirescope.codes import MANUFACTURING_SECTORS
-from hirescope.functions.json_values import (
-    as_array,
-    as_object,
-    as_text,
-    as_written,
-    member,
-    parse_document,
-)
+from hirescope.functions.json_values import as_array, as_text, as_written, member, parse_document
 from hirescope.operators.keyed import latest_per_key
 from hirescope.operators.reuse import compute_once
+from hirescope.operators.sizing import spread_by
 from hirescope.sources.tables import read_table
 
 # The API serves pages of this many offers, and none that starts beyond this index.
@@ -80,7 +74,8 @@ def _reached_pages(pages: DataFrame, sectors: Sequence[str], last_start_index: i
     """
     starts = list(range(0, last_start_index + 1, PAGE_SIZE))
     requested = pages.where(F.col("sector").isin(*sectors) & F.col("start_index").isin(starts))
-    last_tries = latest_per_key(_with_payloads(requested), _PAGE, ["fetch_id"])
+    opened = _with_payloads(spread_by(requested, "run_id", "sector"))
+    last_tries = latest_per_key(opened, _PAGE, ["fetch_id"])
     has_more = (F.col("status") == PARTIAL_CONTENT) & (F.col("n_elements") >= PAGE_SIZE)
     in_sector = Window.partitionBy("run_id", "sector").orderBy("start_index")
     earlier = in_sector.rowsBetween(Window.unboundedPreceding, -1)
@@ -94,7 +89,7 @@ def _reached_pages(pages: DataFrame, sectors: Sequence[str], last_start_index: i
 def _with_payloads(pages: DataFrame) -> DataFrame:
     """Add each page's ``payloads`` and ``n_elements``, which is null if the page is unusable."""
     body = F.when(F.col("status").isin(LAST_PAGE, PARTIAL_CONTENT), F.col("body"))
-    opened = compute_once(pages, envelope=as_object(parse_document(body), ["resultats"]))
+    opened = compute_once(pages, envelope=parse_document(body, "struct<resultats: variant>"))
     listed = compute_once(opened, elements=as_array(F.col("envelope.resultats")))
     lists_nothing = F.isnotnull("envelope") & F.isnull("envelope.resultats")
     texts = F.from_json(body, "resultats array<string>")["resultats"]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.functions.json_values import as_array, parse_document
+from hirescope.functions.json_values import parse_document
 from hirescope.operators.validation import Field, validate
 from hirescope.sources.tables import read_table
 
@@ -18,7 +18,7 @@ _ENTRY_FIELDS = (
 
 def list_entries(lists: DataFrame) -> DataFrame:
     """One row per element of each ``body`` that is a JSON array. Codes stay text."""
-    elements = F.posexplode(as_array(parse_document("body"))).alias("position", "element")
+    elements = F.posexplode(parse_document("body", "array<variant>")).alias("position", "element")
     typed = validate(lists.select("list_name", elements), "element", _ENTRY_FIELDS)
     return typed.drop("element", "bad_keys")
 

@@ -58,12 +58,11 @@ def _compare(offers: DataFrame, min_similarity: float) -> tuple[DataFrame, DataF
     """Each long enough offer with the digest of its ``text``, and the similar pairs of digests."""
     described = spread(offers.select(*OFFER_KEY, "description").where(F.isnotnull("description")))
     worded = compute_once(described, words=folded_words(strip_tags("description")))
-    runs = F.transform(word_runs(F.col("words"), _WORDS_PER_RUN), lambda run: F.xxhash64(run))
     members = materialize(
         worded.where(F.size("words") >= MIN_WORDS).select(
             *OFFER_KEY,
             F.sha1(F.array_join("words", " ")).alias("text"),
-            F.array_distinct(runs).alias("runs"),
+            word_runs("words", _WORDS_PER_RUN, F.xxhash64).alias("runs"),
         )
     )
     texts = members.select("text", "runs").dropDuplicates(["text"])

@@ -74,7 +74,7 @@ def completeness(rows: DataFrame, fields: Sequence[str] = NEEDED_FIELDS) -> Data
 
 def payload_keys(offers: DataFrame) -> DataFrame:
     """Per top-level key and JSON type in ``raw_data``: how many offers have it, and since when."""
-    members = parse_document("raw_data").try_cast("map<string, variant>")
+    members = parse_document("raw_data", "map<string, variant>")
     known = F.col("json_key").isin([field.key for field in OFFER_FIELDS])
     return (
         spread(offers.select("raw_data", "date_publication"))

@@ -31,10 +31,14 @@ MIN_SHARED_SKILLS = 4
 TARGET_OCCUPATIONS = 5
 
 
-def link_skills(delivered: DataFrame, offers: DataFrame) -> DataFrame:
-    """Each delivered pair of a stored offer and a skill once, with the offer's other columns."""
+def link_skills(delivered: DataFrame, offers: DataFrame, *columns: str) -> DataFrame:
+    """Each delivered pair of a stored offer and a skill once, with ``columns`` of the offer.
+
+    Every analysis reads the links several times, so they are written down.
+    """
     pairs = delivered.select(*LINK_KEY).where(F.isnotnull("code_competence")).distinct()
-    return lookup(pairs, offers.withColumnRenamed("id", "offre_id"), ["offre_id"], "inner")
+    stored = offers.select(F.col("id").alias("offre_id"), *columns)
+    return materialize(lookup(pairs, stored, ["offre_id"], "inner"))
 
 
 def shortages(links: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -155,21 +159,25 @@ def retraining_paths(links: DataFrame, offers: DataFrame) -> DataFrame:
     Two profiles share four skills exactly when they have a four-skill subset in common. These
     subsets connect the occupations, which are therefore never compared pair by pair.
     """
-    coded = offers.where(F.col("code_rome") != "")
-    occupations = coded.groupBy(F.col("code_rome").alias("node")).agg(*offer_counts())
+    occupations = offers.where(F.col("code_rome") != "").groupBy("code_rome").agg(*offer_counts())
     targets = (
         occupations.where(F.col("n_forte") > 0)
-        .orderBy(F.desc("n_forte"), "node")
+        .orderBy(F.desc("n_forte"), "code_rome")
         .limit(TARGET_OCCUPATIONS)
     )
     profiles = (
         _commonest_skills(links.where(F.col("code_rome") != ""), PROFILE_SKILLS)
-        .groupBy(F.col("code_rome").alias("node"))
-        .agg(F.sort_array(F.collect_list("code_competence")).alias("group"))
+        .groupBy("code_rome")
+        .agg(F.sort_array(F.collect_list("code_competence")).alias("skills"))
     )
-    paths = nearest_targets(subsets(profiles, "group", MIN_SHARED_SKILLS), targets)
-    return occupations.join(paths, "node", "left").select(
-        F.col("node").alias("code_rome"), "hops", F.col("target").alias("target_rome")
+    # The mark keeps the names of occupations apart from those of subsets, which are JSON arrays.
+    occupation = F.concat(F.lit("@"), "code_rome")
+    edges = subsets(profiles, "skills", MIN_SHARED_SKILLS).select(occupation, F.to_json("skills"))
+    paths = nearest_targets(edges, targets.select(occupation))
+    return occupations.join(paths, occupation == F.col("node"), "left").select(
+        "code_rome",
+        (F.col("distance") / 2).cast("int").alias("hops"),
+        F.substr("target", F.lit(2)).alias("target_rome"),
     )
 
 
@@ -180,29 +188,29 @@ def _commonest_skills(links: DataFrame, size: int) -> DataFrame:
 
 
 def _as_baskets(links: DataFrame) -> DataFrame:
-    return materialize(links.select(*LINK_KEY).toDF("basket", "item"))
+    return links.select(*LINK_KEY).toDF("basket", "item")
 
 
-def stored_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_links(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``link_skills`` over the delivered links and the stored offers."""
     delivered = read_table(spark, data_dir, "competences_extraites")
-    return link_skills(delivered, read_table(spark, data_dir, "offres"))
+    return link_skills(delivered, read_table(spark, data_dir, "offres"), *columns)
 
 
 def skill_shortage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skills in short supply: those that hard-to-fill offers ask for most."""
     dictionary = read_table(spark, data_dir, "competences_referentiel")
-    return shortages(stored_links(spark, data_dir), dictionary)
+    return shortages(stored_links(spark, data_dir, "offres_manque_candidats"), dictionary)
 
 
 def skill_profile_by_rome(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten skills most asked for in each occupation, and how specific they are to it."""
-    return occupation_profiles(stored_links(spark, data_dir))
+    return occupation_profiles(stored_links(spark, data_dir, "code_rome"))
 
 
 def skill_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly demand for each skill, to show rising and fading ones."""
-    return quarterly_demand(stored_links(spark, data_dir))
+    return quarterly_demand(stored_links(spark, data_dir, "date_publication"))
 
 
 def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,4 +225,5 @@ def skill_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def occupation_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many retraining steps lead from each occupation to one that is short of applicants."""
-    return retraining_paths(stored_links(spark, data_dir), read_table(spark, data_dir, "offres"))
+    links = stored_links(spark, data_dir, "code_rome")
+    return retraining_paths(links, read_table(spark, data_dir, "offres"))

@@ -1,5 +1,7 @@
 """Finding skills, known or not yet known, in offer descriptions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def unlisted_phrases(offers: DataFrame, dictionary: DataFrame) -> DataFrame:
     Every frequent phrase is returned. So may one that passes four fifths of the threshold.
     """
     worded = compute_once(spread(offers.select("description")), words=folded_words("description"))
-    phrases = F.array_distinct(word_runs(F.col("words"), _WORDS_PER_PHRASE))
+    phrases = word_runs("words", _WORDS_PER_PHRASE, partial(F.concat_ws, " "))
     counts = common_element_counts(
         worded.select(phrases.alias("phrases")), "phrases", _COUNT_TOLERANCE * FREQUENT_SHARE
     ).toDF("phrase", "n_offres")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hirescope.codes import INDUSTRIAL_OCCUPATIONS, STATISTIC_TERRITORIES
 from hirescope.functions.json_values import merge_objects
 from hirescope.functions.territories import territory_type
+from hirescope.operators.sizing import spread
 from hirescope.plans import code_lists
 from hirescope.plans.statistics import with_elements
 from hirescope.sources.tables import read_table
@@ -76,7 +77,7 @@ def coverage(responses: DataFrame, territories: Sequence[str] = STATISTIC_TERRIT
     expected = _codes(sorted(set(territories)))
     territory = F.when(F.array_contains(expected, F.col("dept_query")), F.col("dept_query"))
     seen = (
-        with_elements(responses)
+        with_elements(spread(responses))
         .groupBy("run_id", "rome_query")
         .agg(
             F.collect_set(territory).alias("asked"),

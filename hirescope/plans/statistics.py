@@ -13,6 +13,7 @@ from hirescope.functions.json_values import (
     parse_document,
 )
 from hirescope.operators.reuse import compute_once
+from hirescope.operators.sizing import spread_by
 from hirescope.operators.validation import Field, validate
 from hirescope.schemas import STATISTICS
 from hirescope.sources.tables import read_table
@@ -59,17 +60,12 @@ def with_elements(responses: DataFrame) -> DataFrame:
     return compute_once(opened, elements=elements).drop("document", "envelope")
 
 
-def failed_requests(responses: DataFrame) -> DataFrame:
-    """The requests that gave an error, a timeout or an unreadable body, once each."""
-    return with_elements(responses).where(F.isnull("elements")).drop("elements").distinct()
-
-
 def check_statistics(responses: DataFrame, access_months: int = ACCESS_MONTHS) -> DataFrame:
     """Every element of every response once, typed, with ``bad_keys`` null if it is valid.
 
     A field may also stand under its column name. Unless an element brings its own, it is labelled
     with the occupation and territory that were asked for and with ``access_months``. An invalid
-    element also keeps its ``payload``.
+    element also keeps its ``payload``. A failed request gives one invalid row without a position.
     """
     fields = [
         *(Field(key, column, convert, other_key=column) for key, column, convert in _DATA_KEYS),
@@ -77,22 +73,35 @@ def check_statistics(responses: DataFrame, access_months: int = ACCESS_MONTHS) -
         Field("_dept_query", "dept_query", default=F.col("dept_query")),
         Field("_duree_mois", "duree_mois", as_integer, default=access_months),
     ]
-    request = ("fetch_id", "rome_query", "dept_query")
-    answers = with_elements(responses.select(*request, "status", "body").distinct())
-    elements = answers.select(*request, F.posexplode("elements").alias("position", "element"))
-    payload = F.when(F.isnotnull("bad_keys"), F.to_json("element")).alias("payload")
+    request = ("fetch_id", "rome_query", "dept_query", "status")
+    answers = with_elements(spread_by(responses, "fetch_id").select(*request, "body").distinct())
+    failed = F.isnull("elements")
+    elements = answers.where(failed | (F.size("elements") > 0)).select(
+        *request,
+        F.when(failed, F.col("body")).alias("body"),
+        F.posexplode_outer("elements").alias("position", "element"),
+    )
+    payload = F.when(F.isnotnull("bad_keys"), F.coalesce(F.to_json("element"), "body"))
     typed = validate(elements, "element", fields)
-    return typed.select(*ARRIVAL, *STATISTICS.names, "bad_keys", payload)
+    return typed.select(*ARRIVAL, *STATISTICS.names, "status", "bad_keys", payload.alias("payload"))
 
 
 def valid_statistics(checked: DataFrame) -> DataFrame:
     """The rows of ``check_statistics`` that may be stored."""
-    return checked.where(F.isnull("bad_keys")).drop("bad_keys", "payload")
+    return checked.where(F.isnull("bad_keys")).select(*ARRIVAL, *STATISTICS.names)
 
 
 def rejected_statistics(checked: DataFrame) -> DataFrame:
-    """The refused rows of ``check_statistics``: where each arrived, why it failed, its payload."""
-    return checked.where(F.isnotnull("bad_keys")).select(*ARRIVAL, "bad_keys", "payload")
+    """The refused elements of ``check_statistics``: where each arrived, why, and its payload."""
+    rejected = checked.where(F.isnotnull("bad_keys") & F.isnotnull("position"))
+    return rejected.select(*ARRIVAL, "bad_keys", "payload")
+
+
+def failed_requests(checked: DataFrame) -> DataFrame:
+    """The requests in ``check_statistics`` that gave an error, a timeout or an unreadable body."""
+    body = F.col("payload").alias("body")
+    failed = checked.where(F.isnull("position"))
+    return failed.select("fetch_id", "rome_query", "dept_query", "status", body)
 
 
 def months_allowed() -> Column:

@@ -7,9 +7,10 @@ counted instead of forgetting ids behind a watermark.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope.operators.sizing import spread
 from hirescope.plans.board_crawls import GONE, THROTTLED
 from hirescope.plans.board_pages import ANSWERED, judge_pages, parsed_offers
-from hirescope.sources.tables import stream_table
+from hirescope.sources.tables import read_table, stream_table
 from hirescope.sources.warehouse import Warehouse
 from hirescope.streaming.runner import catch_up, keep_aggregate
 
@@ -54,7 +55,8 @@ def stream_board_pages(
 ) -> DataFrame:
     """Append the full offer of each parsed fetch exactly once, and return their main columns."""
     warehouse = Warehouse(spark, output_dir)
-    judged = judge_pages(stream_table(spark, data_dir, "board_pages"))
+    pages = stream_table(spark, data_dir, "board_pages")
+    judged = judge_pages(spread(pages, read_table(spark, data_dir, "board_pages")))
     offers = parsed_offers(judged, "fetch_id", "run_id").dropDuplicates(["fetch_id"])
     path = f"{warehouse.root}/streams/board_offres"
     catch_up(offers.writeStream.format("parquet").option("path", path), warehouse, "board_offres")

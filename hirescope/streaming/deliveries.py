@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from hirescope.functions.labels import offer_counts, tension_segment
 from hirescope.operators.ordered import split_hot_sequences, with_previous
 from hirescope.operators.reuse import materialize
+from hirescope.operators.sizing import spread
 from hirescope.operators.skew import lookup
 from hirescope.plans.lifecycle import SIGHTING_ORDER
 from hirescope.plans.skill_mentions import mentions
@@ -114,6 +115,8 @@ def stream_skill_demand(
 ) -> DataFrame:
     """Keep the weekly demand for each dictionary skill current as offers arrive."""
     dictionary = read_table(spark, data_dir, "competences_referentiel")
-    demand = weekly_skill_demand(stream_table(spark, data_dir, "offer_deliveries"), dictionary)
+    deliveries = stream_table(spark, data_dir, "offer_deliveries")
+    deliveries = spread(deliveries, read_table(spark, data_dir, "offer_deliveries"))
+    demand = weekly_skill_demand(deliveries, dictionary)
     warehouse = Warehouse(spark, output_dir)
     return keep_aggregate(demand, warehouse, "skill_demand", ["semaine", "code_competence"])
