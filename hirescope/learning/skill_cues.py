@@ -98,11 +98,14 @@ def _count_hits(examples: DataFrame, min_hits: Column | int = 2) -> DataFrame:
 
 
 def _best_phrases(hits: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """Per skill, the hit with the best ``f1``. ``occurrences`` has a row per offer and phrase."""
+    """Per skill, the hit with the best ``f1``. ``occurrences`` has a row per offer and phrase.
+
+    Among equals the shortest wins, since any further word is only the company it happened to keep.
+    """
     totals = occurrences.groupBy("phrase").agg(F.count("*").alias("n_offers"))
     f1 = 2 * F.col("n_hits") / (F.col("n_links") + F.col("n_offers"))
     scored = lookup(hits, totals, ["phrase"], "inner").withColumn("f1", f1)
-    order = [F.desc("f1"), F.length("phrase").desc(), "phrase"]
+    order = [F.desc("f1"), F.length("phrase"), "phrase"]
     return materialize(top_per_key(scored, ["code_competence"], order, 1, "place"))
 
 

@@ -1,4 +1,4 @@
-"""Checks on the stored tables: keys, dangling links, empty fields and changing payloads."""
+"""Checks on the tables: keys, dangling links, empty fields, changing payloads and rejects."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -11,8 +11,13 @@ from hirescope.functions.json_values import json_type, parse_document
 from hirescope.functions.text import is_blank
 from hirescope.operators.layout import invalid_keys
 from hirescope.operators.sizing import spread
-from hirescope.plans.api_offers import OFFER_FIELDS
+from hirescope.operators.validation import NOT_AN_OBJECT
+from hirescope.plans.api_offers import OFFER_FIELDS, check_offers
+from hirescope.plans.api_pages import raw_offers
+from hirescope.plans.board_lines import bad_lines, check_lines
+from hirescope.plans.board_pages import judge_pages, last_tries
 from hirescope.plans.serving import LINK_KEY, orphan_links
+from hirescope.plans.statistics import check_statistics
 from hirescope.sources.tables import read_table
 
 DECLARED_KEYS = {
@@ -89,6 +94,40 @@ def payload_keys(offers: DataFrame) -> DataFrame:
     )
 
 
+def refusal_counts(
+    offer_pages: DataFrame, board_pages: DataFrame, board_lines: DataFrame, responses: DataFrame
+) -> DataFrame:
+    """How many records of each landed table are refused for each ``reason``.
+
+    A JSON record counts once for every key of it that fails.
+    """
+    bad_key = F.explode(F.split("bad_keys", ",")).alias("key")
+    complaint = F.when(F.col("key") == NOT_AN_OBJECT, "no object").otherwise(
+        F.concat(F.lit("bad "), "key")
+    )
+    offers = check_offers(raw_offers(offer_pages)).select(bad_key)
+    statistics = check_statistics(responses).select("position", bad_key)
+    reasons = {
+        "offer_pages": offers.select(complaint),
+        "board_pages": last_tries(judge_pages(board_pages)).select("reason").dropna(),
+        "board_lines": bad_lines(check_lines(board_lines)).select("verdict"),
+        "stat_responses": statistics.select(F.nvl2("position", complaint, F.lit("request failed"))),
+    }
+    counts = (
+        rows.toDF("reason")
+        .groupBy(F.lit(name).alias("table_name"), "reason")
+        .agg(F.count("*").alias("n_records"))
+        for name, rows in reasons.items()
+    )
+    return reduce(DataFrame.union, counts)
+
+
+def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the ingestions refuse what they refuse, to show which fix would recover the most."""
+    landed = ("offer_pages", "board_pages", "board_lines", "stat_responses")
+    return refusal_counts(*(read_table(spark, data_dir, name) for name in landed))
+
+
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key value that a database with the declared primary keys would refuse."""
     return violated_keys({name: read_table(spark, data_dir, name) for name in DECLARED_KEYS})

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope.functions.labels import tension_segment
 from hirescope.functions.salary import pay_period, pay_wording, yearly_amounts
 from hirescope.operators.reuse import compute_once
+from hirescope.plans.duplicates import board_copies
+from hirescope.plans.unified import unify
 from hirescope.sources.tables import read_table
 
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -37,6 +40,30 @@ def pay_quantiles(offers: DataFrame, *groups: str) -> DataFrame:
     )
 
 
+def pay_by_tension(api_offers: DataFrame, board_offers: DataFrame) -> DataFrame:
+    """Per occupation and tension segment, the API offers with known pay and their mean pay.
+
+    Only the API says that an offer is hard to fill, and only the board what it pays. An API offer
+    takes the lowest pay that its copies on the board state.
+    """
+    pay = with_yearly_pay(board_offers).select(F.col("id").alias("board_id"), "salaire_min")
+    segment = tension_segment(F.col("offres_manque_candidats")).alias("tension_segment")
+    return (
+        board_copies(unify(api_offers, board_offers))
+        .join(pay.where(F.isnotnull("salaire_min")), "board_id")
+        .groupBy(F.col("api_id").alias("id"))
+        .agg(F.min("salaire_min").alias("salaire_min"))
+        .join(api_offers, "id")
+        .groupBy("code_rome", segment)
+        .agg(F.count("*").alias("n_offres"), F.avg("salaire_min").alias("mean_salaire_min"))
+    )
+
+
+def salary_by_tension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the hard-to-fill offers of an occupation pay less than its others."""
+    return pay_by_tension(*(read_table(spark, data_dir, name) for name in ("offres", "board_offres")))
+
+
 def salary_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salary range of every board offer in euros per year."""
     offers = with_yearly_pay(read_table(spark, data_dir, "board_offres"))

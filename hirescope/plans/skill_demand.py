@@ -70,22 +70,22 @@ def shortages(links: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def occupation_profiles(links: DataFrame, size: int = PROFILE_SKILLS) -> DataFrame:
-    """The commonest skills of each occupation, with the ``share`` of its offers that ask for each.
+def skill_profiles(links: DataFrame, code: str, size: int = PROFILE_SKILLS) -> DataFrame:
+    """The commonest skills for each value of ``code``, with the ``share`` of its offers for each.
 
-    ``lift`` compares that with the skill's share among the offers of all occupations.
+    ``lift`` compares that with the skill's share among all offers that have such a code.
     """
-    coded = links.where(F.col("code_rome") != "")
-    occupations = coded.groupBy("code_rome").agg(F.count_distinct("offre_id").alias("n_linked"))
+    coded = links.where(F.col(code) != "")
+    groups = coded.groupBy(code).agg(F.count_distinct("offre_id").alias("n_linked"))
     skills = coded.groupBy("code_competence").agg(F.count("*").alias("n_with_skill"))
     share = F.col("n_offres") / F.col("n_linked")
-    usual_share = F.col("n_with_skill") / occupations.agg(F.sum("n_linked")).scalar()
+    usual_share = F.col("n_with_skill") / groups.agg(F.sum("n_linked")).scalar()
     return (
-        _commonest_skills(coded, size)
-        .join(occupations, "code_rome")
+        _commonest_skills(coded, code, size)
+        .join(groups, code)
         .join(skills, "code_competence")
         .select(
-            "code_rome",
+            code,
             "place",
             "code_competence",
             "n_offres",
@@ -166,7 +166,7 @@ def retraining_paths(links: DataFrame, offers: DataFrame) -> DataFrame:
         .limit(TARGET_OCCUPATIONS)
     )
     profiles = (
-        _commonest_skills(links.where(F.col("code_rome") != ""), PROFILE_SKILLS)
+        _commonest_skills(links.where(F.col("code_rome") != ""), "code_rome", PROFILE_SKILLS)
         .groupBy("code_rome")
         .agg(F.sort_array(F.collect_list("code_competence")).alias("skills"))
     )
@@ -181,10 +181,10 @@ def retraining_paths(links: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
-def _commonest_skills(links: DataFrame, size: int) -> DataFrame:
-    counts = links.groupBy("code_rome", "code_competence").agg(F.count("*").alias("n_offres"))
+def _commonest_skills(links: DataFrame, code: str, size: int) -> DataFrame:
+    counts = links.groupBy(code, "code_competence").agg(F.count("*").alias("n_offres"))
     order = [F.desc("n_offres"), "code_competence"]
-    return top_per_key(counts, ["code_rome"], order, size, "place")
+    return top_per_key(counts, [code], order, size, "place")
 
 
 def _as_baskets(links: DataFrame) -> DataFrame:
@@ -205,7 +205,15 @@ def skill_shortage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_profile_by_rome(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten skills most asked for in each occupation, and how specific they are to it."""
-    return occupation_profiles(stored_links(spark, data_dir, "code_rome"))
+    return skill_profiles(stored_links(spark, data_dir, "code_rome"), "code_rome")
+
+
+def skill_shortage_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten skills that each département's hard-to-fill offers ask for most: what to train where."""
+    hard_to_fill = read_table(spark, data_dir, "offres").where("offres_manque_candidats")
+    delivered = read_table(spark, data_dir, "competences_extraites")
+    links = link_skills(delivered, hard_to_fill, "code_departement")
+    return skill_profiles(links, "code_departement")
 
 
 def skill_trend(spark: SparkSession, data_dir: str) -> DataFrame:

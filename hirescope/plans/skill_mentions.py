@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from hirescope.functions.text import fold, folded_words, word_runs
 from hirescope.operators.itemsets import common_element_counts
 from hirescope.operators.phrases import find_phrases
-from hirescope.operators.reuse import compute_once
+from hirescope.operators.reuse import compute_once, materialize
 from hirescope.operators.sizing import spread
+from hirescope.operators.skew import lookup
+from hirescope.plans.serving import LINK_KEY, links_of
 from hirescope.sources.tables import read_table
 
 # A phrase is frequent if this share of the offers, and at least this many, contain it.
@@ -56,6 +58,36 @@ def unlisted_phrases(offers: DataFrame, dictionary: DataFrame) -> DataFrame:
     return frequent.join(labels.select(F.explode(phrases).alias("phrase")), "phrase", "left_anti")
 
 
+def method_agreement(delivered: DataFrame, offers: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Per extraction method, how many of its links the offer's own description bears out.
+
+    Only links from a stored offer to a dictionary skill can be checked, each with its best score.
+    A trustworthy score is higher on average for confirmed links than for the others.
+    """
+    score, is_confirmed = F.col("score"), F.isnotnull("is_mentioned")
+    links = delivered.groupBy(*LINK_KEY, "methode_extraction").agg(
+        F.max("score_confiance").alias("score")
+    )
+    checkable = lookup(links_of(links, offers), dictionary, ["code_competence"], "left_semi")
+    mentioned = dictionary_links(offers, dictionary).select(*LINK_KEY, F.lit(True).alias("is_mentioned"))
+    return (
+        checkable.join(materialize(mentioned), list(LINK_KEY), "left")
+        .groupBy("methode_extraction")
+        .agg(
+            F.count("*").alias("n_links"),
+            F.count_if(is_confirmed).alias("n_confirmed"),
+            F.avg(F.when(is_confirmed, score)).alias("score_confirmed"),
+            F.avg(F.when(~is_confirmed, score)).alias("score_unconfirmed"),
+        )
+    )
+
+
+def skill_method_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the outside models that deliver skill links can be trusted."""
+    names = ("competences_extraites", "offres", "competences_referentiel")
+    return method_agreement(*(read_table(spark, data_dir, name) for name in names))
+
+
 def frequent_unlisted_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates for new skills: what hard-to-fill offers often say that the dictionary lacks."""
     hard_to_fill = read_table(spark, data_dir, "offres").where("offres_manque_candidats")

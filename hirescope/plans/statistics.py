@@ -136,6 +136,28 @@ def national_rates(statistics: DataFrame) -> DataFrame:
     return yearly.withColumn("taux_previous", F.max("taux").over(by_year.rangeBetween(-1, -1)))
 
 
+def revised_rates(arrivals: DataFrame) -> DataFrame:
+    """The statistics that arrived with different rates, with the first and the last of these."""
+    rate = F.col("taux_acces_emploi")
+    return (
+        arrivals.where(rate.isNotNull())
+        .groupBy(*STATISTIC_KEY)
+        .agg(
+            F.count("*").alias("n_arrivals"),
+            F.min_by(rate, F.struct(*ARRIVAL)).alias("first_taux"),
+            F.max_by(rate, F.struct(*ARRIVAL)).alias("last_taux"),
+            (F.max(rate) - F.min(rate)).alias("taux_range"),
+        )
+        .where(F.col("taux_range") > 0)
+    )
+
+
+def stat_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rates that the API has revised, which the statistics table silently overwrites."""
+    responses = read_table(spark, data_dir, "stat_responses")
+    return revised_rates(valid_statistics(check_statistics(responses)))
+
+
 def access_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the national access-to-employment rate of each occupation moves from year to year."""
     return national_rates(read_table(spark, data_dir, "raw_stat_acces_emploi"))

@@ -12,6 +12,7 @@ from hirescope.jobs import board as board_jobs
 from hirescope.jobs.refresh import daily_refresh_job
 from hirescope.plans import board_crawls, board_pages
 from hirescope.plans.board_lines import DATE_COLUMNS
+from hirescope.plans.quality import reject_reasons
 from hirescope.schemas import BOARD_OFFERS
 from hirescope.streaming.board import stream_board_pages
 from tests import page_model
@@ -145,6 +146,25 @@ def test_pending_ranges(spark, sample_dir, fetches):
     assert_same_rows(board_crawls.board_pending_ranges(spark, sample_dir), expected)
 
 
+def test_reasons_for_rejects(spark, sample_dir, duck, settled):
+    counts = {name: {} for name in ("offer_pages", "board_pages", "board_lines", "stat_responses")}
+    for name, reason, n_records in reject_reasons(spark, sample_dir).collect():
+        counts[name][reason] = n_records
+    refused = [row["bad_keys"] for row in duck(statement("offer_validate")) if not row["valid"]]
+    keys = (key for bad_keys in refused for key in bad_keys.split(","))
+    verdicts = (row["verdict"] for row in duck(statement("board_lines_scan")))
+    errors = Counter(page["page_type"] for page in settled if page["outcome"] == "error")
+    failures = duck(
+        "SELECT DISTINCT fetch_id FROM stat_responses WHERE (status BETWEEN 200 AND 299"
+        " AND json_type(try_cast(body AS JSON)) IN ('ARRAY', 'OBJECT')) IS NOT TRUE"
+    )
+    assert counts["offer_pages"] == Counter("no object" if key == "$" else f"bad {key}" for key in keys)
+    assert counts["board_lines"] == Counter(verdict for verdict in verdicts if verdict != "ok")
+    assert counts["board_pages"].pop("blocked", 0) == errors["waf"]
+    assert sum(counts["board_pages"].values()) == errors["offer"]
+    assert counts["stat_responses"].get("request failed", 0) == len(failures)
+
+
 def test_extraction_to_lines(spark, sample_dir, extracted, tmp_path):
     assert_same_rows(board_jobs.board_crawl_job(spark, sample_dir, str(tmp_path)), extracted)
 
