@@ -1,8 +1,8 @@
 """Job-market analytics for French manufacturing, on Spark.
 
-``sources`` reads and writes tables, ``functions`` holds column expressions and ``operators`` the
-table operations that know nothing of job offers. ``plans`` builds the analyses from these, without
-writing results. ``jobs``, ``streaming`` and ``learning`` run them and keep what they produce.
+``functions`` holds column expressions, ``operators`` the table operations that know nothing of job
+offers, and ``sources`` reads and writes tables on ``storage``. ``plans`` builds the analyses from
+these. ``jobs``, ``streaming`` and ``learning`` run them and keep what they produce.
 """
 
 import sys

@@ -25,5 +25,5 @@ def _is_runnable(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
     signature = inspect.signature(member)
-    required = [name for name, taken in signature.parameters.items() if taken.default is taken.empty]
+    required = [name for name, each in signature.parameters.items() if each.default is each.empty]
     return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame

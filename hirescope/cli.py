@@ -14,7 +14,6 @@ from hirescope.jobs.refresh import refresh
 from hirescope.jobs.serving import offer_purge_cascade
 from hirescope.jobs.statistics import ingest_statistics
 from hirescope.session import build_session
-from hirescope.sources import folders
 from hirescope.sources.tables import (
     MissingInputError,
     available_tables,
@@ -22,6 +21,7 @@ from hirescope.sources.tables import (
     read_table_as_stored,
 )
 from hirescope.sources.warehouse import Warehouse
+from hirescope.storage import folders
 
 logger = logging.getLogger(__name__)
 
@@ -58,18 +58,18 @@ def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _ingest_offers(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load the landed responses of the offer API."""
-    ingest_offers(warehouse, options.data)
+    ingest_offers(warehouse, options.data, options.first_run)
 
 
 def _ingest_statistics(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load the landed responses of the statistics API."""
-    ingest_statistics(warehouse, options.data)
+    ingest_statistics(warehouse, options.data, options.first_fetch)
 
 
 def _ingest_board(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Extract the landed board pages to JSON lines, and load the lines."""
     if not options.load_only:
-        scope = CrawlScope(options.start, options.end, options.resume)
+        scope = CrawlScope(options.start, options.end, options.first_run, options.resume)
         extract_pages(warehouse, options.data, scope)
     if not options.extract_only:
         load_lines(warehouse, options.data)
@@ -123,11 +123,14 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("refresh", _refresh)
-    command("ingest-offers", _ingest_offers)
-    command("ingest-statistics", _ingest_statistics)
+    offers = command("ingest-offers", _ingest_offers)
+    offers.add_argument("--first-run", type=int, help="skip earlier runs")
+    statistics = command("ingest-statistics", _ingest_statistics)
+    statistics.add_argument("--first-fetch", type=int, help="skip earlier fetches")
     board = command("ingest-board", _ingest_board)
     board.add_argument("--start", type=int, help="first offer id")
     board.add_argument("--end", type=int, help="last offer id")
+    board.add_argument("--first-run", type=int, help="skip earlier runs")
     board.add_argument("--resume", action="store_true", help="skip the ids already written")
     half = board.add_mutually_exclusive_group()
     half.add_argument("--extract-only", action="store_true", help="stop after the JSON lines")

@@ -117,7 +117,7 @@ def as_written(value: Column, text: Column) -> Column:
     the quotes of a string and is null for ``null``.
     """
     is_container = is_object(value) | as_array(value).isNotNull()
-    return F.when(is_container, text).otherwise(F.to_json(value))
+    return F.coalesce(F.when(is_container, text), F.to_json(value))
 
 
 def merge_objects(first: Column, second: Column) -> Column:

@@ -1,27 +1,32 @@
 """Jobs that turn the board's pages into JSON lines, and the lines into the board table.
 
-Each extraction appends one part to the lines. A part counts only once it is complete, so the lines
-themselves are the record of progress: there is no separate marker that could disagree with them.
+An extraction appends to the lines in parts, and a part counts only once it is complete. So the
+lines themselves are the record of progress: there is no separate marker that could disagree with
+them, and an id whose line is missing or unreadable is simply extracted again.
 """
 
+import math
+from collections import Counter
 from dataclasses import dataclass
-from datetime import datetime
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.functions.dates import run_time
+from hirescope.functions.ranges import within
 from hirescope.jobs.concurrency import run_together
-from hirescope.jobs.stored import stored_table
 from hirescope.operators.keyed import latest_per_key
 from hirescope.operators.reuse import materialize
+from hirescope.operators.sizing import input_bytes
 from hirescope.operators.skew import lookup
-from hirescope.plans.board_crawls import in_id_range, outcome_counts
+from hirescope.plans.board_crawls import outcome_counts
 from hirescope.plans.board_lines import DATE_COLUMNS, as_lines, bad_lines, check_lines, good_lines
-from hirescope.plans.board_pages import judge_pages, last_tries, parsed_offers
-from hirescope.sources.commits import Written, commit_number
-from hirescope.sources.tables import read_table, read_table_or_empty
+from hirescope.plans.board_pages import error_pages, judge_pages, last_tries, parsed_offers
+from hirescope.sources.tables import read_table, read_table_or_empty, stored_table
 from hirescope.sources.warehouse import Warehouse
+from hirescope.storage.commits import CommitFolder, Written, commit_number
 
 # The order of the lines: the data folder's own are part 0, and appended parts follow.
 _LINE_ORDER = ("part", "line_no")
@@ -29,62 +34,72 @@ _LINE_ORDER = ("part", "line_no")
 
 @dataclass(frozen=True)
 class CrawlScope:
-    """Which pages to extract: an inclusive id range and, with ``resume``, only unwritten ids."""
+    """Which pages to extract: an inclusive id range, from ``first_run`` on.
+
+    With ``resume``, only the ids that no good line holds yet. A part of the lines is completed for
+    about every ``bytes_per_part`` of landed pages, which is the most work that a stop can undo.
+    """
 
     first_id: int | None = None
     last_id: int | None = None
+    first_run: int | None = None
     resume: bool = False
+    bytes_per_part: int = 1 << 40
+
+    def __post_init__(self) -> None:
+        if None not in (self.first_id, self.last_id) and self.first_id > self.last_id:
+            raise ValueError(f"The id range {self.first_id} to {self.last_id} is empty")
+
+
+def next_part(warehouse: Warehouse) -> int:
+    """The number that the next appended part will have."""
+    return _parts(warehouse).next_number()
 
 
-def all_lines(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """The earlier lines of the data folder and all appended ones, with ``part`` and ``line_no``."""
+def all_lines(warehouse: Warehouse, data_dir: str, first_part: int = 0) -> DataFrame:
+    """The lines from ``first_part`` on, with their ``part`` and ``line_no``."""
     spark = warehouse.spark
-    earlier = read_table_or_empty(spark, data_dir, "board_lines").withColumn("part", F.lit(0))
-    parts = [commit.path for commit in warehouse.folder("lines", "board_offres").commits()]
-    if not parts:
-        return earlier
+    paths = [part.path for part in _parts(warehouse).commits() if part.number >= first_part]
     # An appended part holds an id once per run, and each line opens with its run.
     run_id = F.regexp_extract("value", r'\A\{"run_id":(-?\d+)', 1).try_cast("bigint")
-    appended = spark.read.text(parts).select(
-        run_id.alias("line_no"), F.col("value").alias("line"), commit_number().alias("part")
+    appended = spark.read.text(paths).select(
+        commit_number().alias("part"), run_id.alias("line_no"), F.col("value").alias("line")
     )
-    return earlier.unionByName(appended)
+    if first_part > 0:
+        return appended
+    earlier = read_table_or_empty(spark, data_dir, "board_lines").withColumn("part", F.lit(0))
+    return appended.unionByName(earlier)
 
 
 def extract_pages(warehouse: Warehouse, data_dir: str, scope: CrawlScope) -> DataFrame:
     """Append one JSON line per parsed offer and run, and return these lines as read back.
 
-    A resumed extraction skips the ids that a good line already holds, before any HTML is parsed,
-    and appends only the latest run of the others. Error pages are kept with their reasons.
+    A resumed extraction skips the written ids before any HTML is parsed, and appends only the
+    latest run of the others. Error pages are kept with their reasons.
     """
-    spark = warehouse.spark
-    pages = in_id_range(read_table(spark, data_dir, "board_pages"), scope.first_id, scope.last_id)
-    if scope.resume:
-        written = good_lines(check_lines(all_lines(warehouse, data_dir))).select("id").distinct()
-        pages = pages.withColumn("id", F.col("offer_id").cast("string"))
-        pages = lookup(pages, materialize(written), ["id"], "left_anti")
-    settled = materialize(last_tries(judge_pages(pages)))
-    offers = parsed_offers(settled, "run_id")
-    if scope.resume:
-        offers = latest_per_key(offers, ["id"], ["run_id"])
-    errors = settled.where(F.col("outcome") == "error")
-    errors = errors.select("run_id", "offer_id", "fetch_id", "status", "page_type", "reason")
-    lines = warehouse.folder("lines", "board_offres")
-    done = run_together(
-        spark,
-        counts=settled.agg(*outcome_counts()).first,
-        errors=lambda: warehouse.keep_rejects("board_pages", errors),
-        lines=lambda: lines.write(as_lines(offers), "lines", "text"),
-    )
-    warehouse.report("board_extract", **done["counts"].asDict(), appended=done["lines"].count)
-    return spark.read.schema(offers.schema).json(done["lines"].path)
-
-
-def load_lines(warehouse: Warehouse, data_dir: str, loaded_at: datetime | None = None) -> Written:
+    spark, counts, paths = warehouse.spark, Counter(), []
+    for pages in _pages_by_part(warehouse, data_dir, scope):
+        settled = materialize(last_tries(judge_pages(pages)))
+        offers = parsed_offers(settled, "run_id")
+        if scope.resume:
+            offers = latest_per_key(offers, ["id"], ["run_id"])
+        done = run_together(
+            spark,
+            counts=settled.agg(*outcome_counts()).first,
+            errors=partial(warehouse.keep_rejects, "board_pages", error_pages(settled)),
+            lines=partial(_parts(warehouse).write, as_lines(offers), "lines", "text"),
+        )
+        counts.update(done["counts"].asDict(), appended=done["lines"].count)
+        paths.append(done["lines"].path)
+    warehouse.report("board_extract", **counts)
+    return spark.read.schema(offers.schema).json(paths)
+
+
+def load_lines(warehouse: Warehouse, data_dir: str, first_part: int = 0) -> Written:
     """Upsert the last good line of each id, quarantine bad lines, and export the board table."""
-    checked = materialize(check_lines(all_lines(warehouse, data_dir)))
+    checked = materialize(check_lines(all_lines(warehouse, data_dir, first_part)))
     table = stored_table(warehouse, data_dir, "board_offres")
-    offers = good_lines(checked).withColumn("inserted_at", run_time(loaded_at))
+    offers = good_lines(checked).withColumn("inserted_at", run_time())
     done = run_together(
         warehouse.spark,
         rejects=lambda: warehouse.keep_rejects("board_lines", bad_lines(checked)),
@@ -95,10 +110,27 @@ def load_lines(warehouse: Warehouse, data_dir: str, loaded_at: datetime | None =
     return export
 
 
-def ingest_board(warehouse: Warehouse, data_dir: str, scope: CrawlScope | None = None) -> Written:
-    """Extract the landed pages, then load all lines."""
-    extract_pages(warehouse, data_dir, scope or CrawlScope())
-    return load_lines(warehouse, data_dir)
+def _parts(warehouse: Warehouse) -> CommitFolder:
+    return warehouse.folder("lines", "board_offres")
+
+
+def _pages_by_part(warehouse: Warehouse, data_dir: str, scope: CrawlScope) -> list[DataFrame]:
+    """The pages in scope, cut into one or more id ranges of about equal size."""
+    pages = read_table(warehouse.spark, data_dir, "board_pages").where(
+        within("offer_id", scope.first_id, scope.last_id) & within("run_id", scope.first_run)
+    )
+    n_parts = math.ceil(input_bytes(pages) / scope.bytes_per_part)
+    shares = [part / n_parts for part in range(1, n_parts)]
+    cuts = sorted(set(map(int, pages.approxQuantile("offer_id", shares, 0.001)))) if shares else []
+    parts = [
+        pages.where(within("offer_id", first, None if following is None else following - 1))
+        for first, following in pairwise([None, *cuts, None])
+    ]
+    if not scope.resume:
+        return parts
+    ids = good_lines(check_lines(all_lines(warehouse, data_dir))).select("id")
+    written, own_id = materialize(ids.distinct()), F.col("offer_id").cast("string")
+    return [lookup(part.withColumn("id", own_id), written, ["id"], "left_anti") for part in parts]
 
 
 def board_crawl_job(
@@ -136,7 +168,9 @@ def board_ingest_job(
     scope: CrawlScope | None = None,
 ) -> DataFrame:
     """The whole board run, from landed pages to the exported board table."""
-    return ingest_board(Warehouse(spark, output_dir), data_dir, scope).rows
+    warehouse = Warehouse(spark, output_dir)
+    extract_pages(warehouse, data_dir, scope or CrawlScope())
+    return load_lines(warehouse, data_dir).rows
 
 
 def board_lines_scan(

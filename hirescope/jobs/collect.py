@@ -112,8 +112,9 @@ def _land(
             for item in batch.to_pylist():
                 yield pa.RecordBatch.from_pylist(list(fetch(**item)), arrow_layout)
 
-    task = F.lit(run_id << _TASK_BITS).cast("bigint") + F.spark_partition_id()
+    run = F.lit(run_id).cast("bigint")
+    task = run * (1 << _TASK_BITS) + F.spark_partition_id()
     place = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
-    numbering = {"fetch_id": task * (1 << _PLACE_BITS) + place, "run_id": F.lit(run_id).cast("bigint")}
+    numbering = {"fetch_id": task * (1 << _PLACE_BITS) + place, "run_id": run}
     fetched = work.repartition(tasks).mapInArrow(fetch_all, TABLES[table])
     fetched.withColumns(numbering).write.mode("append").parquet(f"{data_dir}/{table}.parquet")

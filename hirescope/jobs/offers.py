@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.jobs.concurrency import run_together
-from hirescope.jobs.stored import stored_table
 from hirescope.operators.reuse import materialize
 from hirescope.operators.sizing import spread
 from hirescope.plans.api_offers import (
@@ -16,17 +15,18 @@ from hirescope.plans.api_offers import (
 )
 from hirescope.plans.api_pages import ARRIVAL
 from hirescope.schemas import CORE_OFFERS, OFFERS
-from hirescope.sources.commits import Written
-from hirescope.sources.tables import read_table
+from hirescope.sources.tables import read_table, stored_table
 from hirescope.sources.warehouse import Warehouse
+from hirescope.storage.commits import Written
 
 
-def ingest_offers(warehouse: Warehouse, data_dir: str) -> Written:
+def ingest_offers(warehouse: Warehouse, data_dir: str, first_run: int | None = None) -> Written:
     """Upsert the valid landed offers, keep the others as rejects, and export the table.
 
-    The last arrival of an id replaces its whole row, whatever its own dates say.
+    The last arrival of an id replaces its whole row, whatever its own dates say. Runs before
+    ``first_run`` are not read.
     """
-    checked = materialize(checked_landed_offers(warehouse.spark, data_dir))
+    checked = materialize(checked_landed_offers(warehouse.spark, data_dir, first_run))
     table = stored_table(warehouse, data_dir, "offres")
     done = run_together(
         warehouse.spark,
@@ -87,8 +87,7 @@ def offer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def payload_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the work-study, travel and qualification columns to the offer table, from its payloads."""
+    """Add work-study, travel and qualification columns to the offer table, from its payloads."""
     table = stored_table(Warehouse(spark, output_dir), data_dir, "offres")
-    return table.replace(with_unstored_fields(spread(table.read()))).rows.select(
-        "id", *UNSTORED_COLUMNS
-    )
+    widened = table.replace(with_unstored_fields(spread(table.read())))
+    return widened.rows.select("id", *UNSTORED_COLUMNS)

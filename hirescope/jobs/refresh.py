@@ -1,43 +1,25 @@
-"""The daily refresh: all three ingestions, then the models, with everything exported."""
+"""The daily refresh: all three ingestions, then the models, with everything exported.
+
+Each source loads only its backlog, so a day's run does not parse the whole history again and a
+restart does not repeat the sources that had finished.
+"""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.jobs.board import ingest_board
+from hirescope.jobs.board import CrawlScope, extract_pages, load_lines, next_part
 from hirescope.jobs.concurrency import attempt_together
 from hirescope.jobs.models import export_models, publish_models
 from hirescope.jobs.offers import ingest_offers
 from hirescope.jobs.statistics import ingest_statistics
-from hirescope.sources import folders
-from hirescope.sources.commits import Written
-from hirescope.sources.tables import fingerprint
+from hirescope.sources.backlog import Backlog
 from hirescope.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-
-class RefreshError(Exception):
-    """Some sources could not be refreshed. The others were."""
-
-
-@dataclass(frozen=True)
-class _Source:
-    table: str
-    landed: tuple[str, ...]
-    ingest: Callable[[Warehouse, str], Written]
-
-
-_SOURCES = (
-    _Source("board_offres", ("board_pages", "board_lines"), ingest_board),
-    _Source("offres", ("offer_pages",), ingest_offers),
-    _Source("raw_stat_acces_emploi", ("stat_responses",), ingest_statistics),
-)
-
 # What is exported, with the column that its row counts are broken down by.
 _SEGMENTS = {
     "offres": "code_departement",
@@ -48,12 +30,27 @@ _SEGMENTS = {
 }
 
 
+class RefreshError(Exception):
+    """Some sources could not be refreshed. The others were."""
+
+
 def refresh(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
     """Refresh the three sources side by side, and return all exports by name.
 
     A source that fails does not stop the others; ``RefreshError`` then names it.
     """
-    steps = {source.table: partial(_refresh, source, warehouse, data_dir) for source in _SOURCES}
+    loaders = {
+        "board_offres": _load_board,
+        "offres": _load_offers,
+        "raw_stat_acces_emploi": _load_statistics,
+    }
+
+    def load_then_model(table: str) -> dict[str, DataFrame]:
+        loaders[table](warehouse, data_dir)
+        loaded = {table: warehouse.read_export(table)}
+        return loaded | export_models(warehouse, publish_models(warehouse.spark, **loaded))
+
+    steps = {table: partial(load_then_model, table) for table in loaders}
     exports, errors = {}, {}
     for table, outcome in attempt_together(warehouse.spark, **steps).items():
         if error := outcome.exception():
@@ -67,20 +64,32 @@ def refresh(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
     return exports
 
 
-def _refresh(source: _Source, warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
-    """Load one source, unless these very files have been loaded, then export its models."""
-    spark = warehouse.spark
-    landed = fingerprint(spark, data_dir, source.landed)
-    receipt = f"{warehouse.root}/progress/daily_refresh/{source.table}-{landed}"
-    if folders.exists(spark, receipt):
-        logger.info("Nothing has landed for %s since it was last loaded", source.table)
-        table = warehouse.read_export(source.table)
-    else:
-        export = source.ingest(warehouse, data_dir)
-        folders.write_text(spark, receipt, export.path)
-        table = export.rows
-    loaded = {source.table: table}
-    return loaded | export_models(warehouse, publish_models(spark, **loaded))
+def _load_offers(warehouse: Warehouse, data_dir: str) -> None:
+    pages = Backlog(warehouse, data_dir, "offer_pages", "run_id")
+    if pages.has_work:
+        ingest_offers(warehouse, data_dir, first_run=pages.start)
+        pages.record_as_loaded()
+
+
+def _load_statistics(warehouse: Warehouse, data_dir: str) -> None:
+    responses = Backlog(warehouse, data_dir, "stat_responses", "fetch_id")
+    if responses.has_work:
+        ingest_statistics(warehouse, data_dir, first_fetch=responses.start)
+        responses.record_as_loaded()
+
+
+def _load_board(warehouse: Warehouse, data_dir: str) -> None:
+    pages = Backlog(warehouse, data_dir, "board_pages", "run_id")
+    lines = Backlog(warehouse, data_dir, "board_lines", "line_no")
+    if not (pages.has_work or lines.has_work):
+        return
+    # The data folder's own lines come before all appended parts, so a change in them reloads all.
+    first_part = 0 if lines.has_work else next_part(warehouse)
+    if pages.has_work:
+        extract_pages(warehouse, data_dir, CrawlScope(first_run=pages.start))
+    load_lines(warehouse, data_dir, first_part)
+    lines.record_as_loaded()
+    pages.record_as_loaded()
 
 
 def daily_refresh_job(

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.jobs.concurrency import run_together
-from hirescope.jobs.stored import stored_table
 from hirescope.operators.reuse import materialize
 from hirescope.plans import serving
 from hirescope.sources.remote import DEFAULT_BATCH_SIZE, FolderTarget, Target, send_in_batches
-from hirescope.sources.tables import read_table, read_table_as_stored
+from hirescope.sources.tables import read_table, read_table_as_stored, stored_table
 from hirescope.sources.warehouse import Warehouse
 
 DEFAULT_PURGE_CUTOFF = datetime(2025, 4, 1)
@@ -25,8 +24,8 @@ def backend_offers_conform(
     """Export the offers in the serving layout, and keep those that break one of its rules."""
     offers = read_table_as_stored(spark, data_dir, "offres")
     checked = serving.check_serving_offers(offers, extracted_at)
-    warehouse = Warehouse(spark, output_dir)
-    return _publish(warehouse, "serving_offres", serving.accepted(checked), serving.refused(checked))
+    accepted, refused = serving.accepted(checked), serving.refused(checked)
+    return _publish(Warehouse(spark, output_dir), "serving_offres", accepted, refused)
 
 
 def backend_skill_links_load(
@@ -57,7 +56,8 @@ def backend_remote_upsert(
     """
     warehouse = Warehouse(spark, output_dir)
     target = target or FolderTarget(f"{warehouse.root}/dry_run/offres", "id", required=["titre"])
-    sent = send_in_batches(read_table(spark, data_dir, "offres"), target, ["id", "titre"], batch_size)
+    offers = read_table(spark, data_dir, "offres")
+    sent = send_in_batches(offers, target, ["id", "titre"], batch_size)
     receipts = warehouse.export("remote_receipts", sent).rows
     failures = receipts.where(F.isnotnull("error")).select("batch", "batch_size", "error")
     done = run_together(

@@ -1,5 +1,6 @@
 WITH texts AS MATERIALIZED (
-    SELECT id, trim(regexp_replace(strip_accents(lower(description)), '[^a-z0-9]+', ' ', 'g')) AS folded
+    SELECT id,
+        trim(regexp_replace(strip_accents(lower(description)), '[^a-z0-9]+', ' ', 'g')) AS folded
     FROM offres
 )
 SELECT id AS offre_id, code_competence, 1.0::DOUBLE AS score_confiance,

@@ -21,7 +21,9 @@ WITH answers AS (
         coalesce(e -> '_rome_query', to_json(rome_query)) AS rome_query,
         coalesce(e -> '_dept_query', to_json(dept_query)) AS dept_query,
         coalesce(e -> '_duree_mois', to_json(6)) AS duree_mois
-    FROM (SELECT *, unnest(elements) AS e, unnest(range(len(elements)))::INT AS position FROM answers)
+    FROM (
+        SELECT *, unnest(elements) AS e, unnest(range(len(elements)))::INT AS position FROM answers
+    )
     WHERE json_type(e) = 'OBJECT'
 )
 SELECT fetch_id, position,

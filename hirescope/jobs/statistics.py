@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirescope.functions.ranges import within
 from hirescope.jobs.concurrency import run_together
-from hirescope.jobs.stored import stored_table
 from hirescope.operators.reuse import materialize
 from hirescope.plans.statistics import (
     ARRIVAL,
@@ -12,20 +12,23 @@ from hirescope.plans.statistics import (
     rejected_statistics,
     valid_statistics,
 )
-from hirescope.sources.commits import Written
-from hirescope.sources.tables import read_table
+from hirescope.sources.tables import read_table, stored_table
 from hirescope.sources.warehouse import Warehouse
+from hirescope.storage.commits import Written
 
 _TABLE = "raw_stat_acces_emploi"
 
 
-def ingest_statistics(warehouse: Warehouse, data_dir: str) -> Written:
+def ingest_statistics(
+    warehouse: Warehouse, data_dir: str, first_fetch: int | None = None
+) -> Written:
     """Merge the valid landed statistics into their table and export it.
 
     The last arrival of a key replaces every stored row with that key. Failed requests and refused
-    elements change nothing, and are kept as rejects.
+    elements change nothing, and are kept as rejects. Fetches before ``first_fetch`` are not read.
     """
-    checked = materialize(check_statistics(read_table(warehouse.spark, data_dir, "stat_responses")))
+    responses = read_table(warehouse.spark, data_dir, "stat_responses")
+    checked = materialize(check_statistics(responses.where(within("fetch_id", first_fetch))))
     table = stored_table(warehouse, data_dir, _TABLE)
     done = run_together(
         warehouse.spark,

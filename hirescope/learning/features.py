@@ -35,7 +35,7 @@ def bag_of(*terms: Column) -> Column:
 
 
 def term_counter(n_rows: int, min_rows: int, max_terms: int = MAX_TERMS) -> CountVectorizer:
-    """Turns ``terms`` into ``features``, ignoring those on under ``min_rows`` of ``n_rows`` rows."""
+    """Turns the ``terms`` that stand on ``min_rows`` of the ``n_rows`` rows into ``features``."""
     return CountVectorizer(
         inputCol="terms", outputCol="features", minDF=min(min_rows, n_rows), vocabSize=max_terms
     )

@@ -44,7 +44,8 @@ def recognised_links(
             yield pa.array(model(batch.to_pylist()), _FINDINGS)
 
     passages = materialize(_passages(offers, passage_words))
-    findings = passages.select("passage").distinct().select("passage", F.inline(recognise("passage")))
+    distinct = passages.select("passage").distinct()
+    findings = distinct.select("passage", F.inline(recognise("passage")))
     findings = materialize(findings.withColumn("label", fold("label"))).where(F.col("label") != "")
     codes = dictionary.select(fold("libelle").alias("label"), "code_competence")
     coded = lookup(findings, codes, ["label"])
@@ -76,7 +77,7 @@ def extract_skills_with_model(
     method: str,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Export the links that a model finds in the stored offers, under the name of its ``method``."""
+    """Export the links that a model finds in the stored offers, marked with its ``method``."""
     dictionary = read_table(spark, data_dir, "competences_referentiel")
     links = recognised_links(read_table(spark, data_dir, "offres"), dictionary, load_model)
     named = links.withColumn("methode_extraction", F.lit(method))

@@ -53,7 +53,7 @@ def learn_cues(offers: DataFrame, delivered: DataFrame, min_links: int = MIN_LIN
 
     # A phrase in fewer of a skill's offers than this cannot beat the word alone, however precise.
     min_hits = F.floor(F.col("f1") * F.col("n_links") / (2 - F.col("f1"))).alias("min_hits")
-    anchors = anchors.select("code_competence", "n_links", F.col("phrase").alias("anchor"), min_hits)
+    anchors = anchors.select(*skills.columns, F.col("phrase").alias("anchor"), min_hits)
     hits = _count_hits(_around_anchor(examples_of(anchors)), F.max("min_hits"))
     occurrences = find_phrases(texts, hits.select("phrase").distinct()).distinct()
     return _best_phrases(hits, occurrences).select(

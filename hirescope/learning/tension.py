@@ -17,9 +17,9 @@ from hirescope.learning.features import (
 )
 from hirescope.operators.reuse import materialize
 from hirescope.operators.sizing import spread
-from hirescope.sources import folders
 from hirescope.sources.tables import read_table
 from hirescope.sources.warehouse import Warehouse
+from hirescope.storage import folders
 
 DEFAULT_TRAINING_END = date(2026, 1, 1)
 
@@ -51,7 +51,8 @@ def score_offers(examples: DataFrame, offers: DataFrame) -> DataFrame:
     )
     labelled = examples.withColumn("label", F.col("actual").cast("double"))
     counter = term_counter(n_examples, 10).fit(labelled)
-    # A fitted model holds its session, which cannot always be sent to executors. A saved one does not.
+    # A fitted model holds its session, which cannot be sent to executors once it has observed a
+    # write. A saved copy does not hold it.
     saved = f"{folders.new_temporary_folder(examples.sparkSession)}/model"
     regression.fit(counter.transform(labelled)).save(saved)
     scored = LogisticRegressionModel.load(saved).transform(counter.transform(offers))

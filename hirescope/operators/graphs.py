@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from hirescope.operators.reuse import materialize
 from hirescope.operators.skew import lookup
-from hirescope.sources import folders
-from hirescope.sources.commits import CommitFolder
+from hirescope.storage import folders
+from hirescope.storage.commits import CommitFolder
 
 # A task works on this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_PER_CHUNK = 100
@@ -60,7 +60,8 @@ def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
         marked = edges
         for end in "ab":
             marked = lookup(marked, known.toDF(end, f"distance_{end}", f"target_{end}"), [end])
-        improved = passes.write(marked.hint("rebalance", "b").mapInPandas(_relax, known.schema), "pass")
+        relaxed = marked.hint("rebalance", "b").mapInPandas(_relax, known.schema)
+        improved = passes.write(relaxed, "improved")
         if not improved.count:
             return known
         found = found.union(improved.rows)
@@ -73,7 +74,8 @@ def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _stars(edges: DataFrame) -> DataFrame:
-    ends = edges.select(*edges.columns[:2])
+    # Sorting makes a task that runs again cut its edges into the same chunks.
+    ends = edges.select(*edges.columns[:2]).sortWithinPartitions(*edges.columns[:2])
     return ends.mapInPandas(_contract, "member string, centre string, priority bigint")
 
 

@@ -36,7 +36,7 @@ def similar_set_pairs(sets: DataFrame, key: str, hashes: str, threshold: float)
     colliding = join_in_tiles(first, second, ["band"]).where(F.col("row_1") < F.col("row_2"))
     pairs = materialize(colliding.select("row_1", "row_2").distinct())
     for side in (1, 2):
-        members = sets.select(*(F.col(name).alias(f"{name}_{side}") for name in ("row", "key", "set")))
+        members = sets.drop("bands").toDF(f"row_{side}", f"key_{side}", f"set_{side}")
         pairs = lookup(pairs, members, [f"row_{side}"], "inner")
     return keep_similar(pairs, "set_1", "set_2", threshold).select(
         F.least("key_1", "key_2").alias("key_a"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.sources import folders
+from hirescope.storage import folders
 
 
 def materialize(rows: DataFrame) -> DataFrame:

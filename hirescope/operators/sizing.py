@@ -39,7 +39,7 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """``spread`` by keys, which saves later shuffles. Only a small input cannot suffer from skew."""
+    """``spread`` by keys, which saves later shuffles, if the input is too small to be skewed."""
     tasks = is_small(rows) and _tasks_wanted(rows)
     return rows.repartition(tasks, *keys) if tasks else rows
 

@@ -19,6 +19,7 @@ from hirescope.functions.json_values import (
     parse_document,
 )
 from hirescope.functions.labels import sector_label
+from hirescope.functions.ranges import within
 from hirescope.functions.territories import departement_of_api_place
 from hirescope.operators.reuse import materialize
 from hirescope.operators.validation import NOT_AN_OBJECT, Field, validate
@@ -173,9 +174,12 @@ def in_sectors(offers: DataFrame, sectors: Sequence[str] = MANUFACTURING_SECTORS
     return offers.where(F.col("secteur_activite").isin(*sectors))
 
 
-def checked_landed_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``check_offers`` over all landed responses."""
-    return check_offers(raw_offers(read_table(spark, data_dir, "offer_pages")))
+def checked_landed_offers(
+    spark: SparkSession, data_dir: str, first_run: int | None = None
+) -> DataFrame:
+    """The landed offers, valid or not, in the columns of the offer table."""
+    pages = read_table(spark, data_dir, "offer_pages").where(within("run_id", first_run))
+    return check_offers(raw_offers(pages))
 
 
 def offer_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

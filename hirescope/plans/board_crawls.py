@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope.functions.ranges import within
 from hirescope.operators.ordered import split_sequences, with_running_total
 from hirescope.plans.board_pages import (
     BODY_CLASSES,
@@ -18,17 +19,6 @@ GONE = (404, 410)
 THROTTLED = (429, 503)
 
 
-def in_id_range(pages: DataFrame, first_id: int | None, last_id: int | None) -> DataFrame:
-    """The fetches of an inclusive range of ids. An end that is not given is open."""
-    if first_id is not None and last_id is not None and first_id > last_id:
-        raise ValueError(f"The id range {first_id} to {last_id} is empty")
-    if first_id is not None:
-        pages = pages.where(F.col("offer_id") >= first_id)
-    if last_id is not None:
-        pages = pages.where(F.col("offer_id") <= last_id)
-    return pages
-
-
 def outcome_counts() -> list[Column]:
     """Aggregates over last tries. Every id is parsed, not found or an error."""
     return [
@@ -61,8 +51,9 @@ def pending_ranges(
     vain. Stretches are found between finished ids, so the range itself is never enumerated.
     """
     is_final = F.col("status").isin(*GONE) | page_type().isin("offer", "404")
+    in_range = pages.where(within("offer_id", first_id, last_id))
     tried = (
-        pick_from_fetches(in_id_range(pages, first_id, last_id), body_classes=BODY_CLASSES)
+        pick_from_fetches(in_range, body_classes=BODY_CLASSES)
         .groupBy("offer_id")
         .agg((F.count_if(is_final) > 0).alias("finished"))
     )

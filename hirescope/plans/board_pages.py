@@ -90,9 +90,8 @@ def judge_pages(pages: DataFrame) -> DataFrame:
     is 'parsed' for any other offer page with a title, and 'not_found' for the rest.
     """
     picked = pick_from_fetches(pages, **_TEMPLATE).withColumn("page_type", page_type())
-    titre = F.coalesce(
-        _posted_text("title"), _posted_text("name"), clean_text("heading"), clean_text("any_heading")
-    )
+    headings = clean_text("heading"), clean_text("any_heading")
+    titre = F.coalesce(_posted_text("title"), _posted_text("name"), *headings)
     sources = _with_posting(_with_markup_values(picked))
     outcome = (
         F.when(F.isnotnull("reason"), "error")
@@ -121,6 +120,11 @@ def last_tries(judged: DataFrame) -> DataFrame:
     return latest_per_key(judged, ["run_id", "offer_id"], ["fetch_id"])
 
 
+def error_pages(judged: DataFrame) -> DataFrame:
+    """The fetches of ``judge_pages`` that are errors, with their ``reason``."""
+    return judged.where(F.col("outcome") == "error").select(*_FETCH, "page_type", "reason")
+
+
 def parsed_offers(judged: DataFrame, *provenance: str) -> DataFrame:
     """The parsed rows of ``judge_pages`` as board offers, whose dates are still unchecked text."""
     offers = judged.where(F.col("outcome") == "parsed").withColumns(

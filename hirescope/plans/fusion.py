@@ -50,11 +50,13 @@ def fuse(
     An API offer counts its dropped copies in ``n_board_copies``. A board offer without an
     occupation code takes that of its job name. Company and industry codes come from ``sites``.
     """
-    copy_counts = copies.groupBy(F.col("api_id").alias("id")).count()
-    api = offers.where(F.col("source") == API_SOURCE).join(copy_counts, "id", "left")
-    board = with_job_name(offers.where(F.col("source") == BOARD_SOURCE), api_offers)
-    originals = board.join(copies.select(F.col("board_id").alias("id")), "id", "left_anti")
-    return with_company(api.unionByName(originals, allowMissingColumns=True), sites).select(
+    as_api, as_board = (F.lit(source).alias("source") for source in (API_SOURCE, BOARD_SOURCE))
+    dropped = copies.select(as_board, F.col("board_id").alias("id"))
+    copy_counts = copies.groupBy(as_api, F.col("api_id").alias("id")).count()
+    named = with_job_name(offers.where(F.col("source") == BOARD_SOURCE), api_offers)
+    extras = named.select(*OFFER_KEY, "job_name").unionByName(copy_counts, allowMissingColumns=True)
+    kept = with_company(offers, sites).join(dropped, list(OFFER_KEY), "left_anti")
+    return kept.join(extras, list(OFFER_KEY), "left").select(
         *OFFER_KEY,
         "titre",
         "nom_acheteur",

@@ -15,9 +15,10 @@ from hirescope.operators.validation import NOT_AN_OBJECT
 from hirescope.plans.api_offers import OFFER_FIELDS, check_offers
 from hirescope.plans.api_pages import raw_offers
 from hirescope.plans.board_lines import bad_lines, check_lines
-from hirescope.plans.board_pages import judge_pages, last_tries
-from hirescope.plans.serving import LINK_KEY, orphan_links
+from hirescope.plans.board_pages import error_pages, judge_pages, last_tries
+from hirescope.plans.serving import orphan_links
 from hirescope.plans.statistics import check_statistics
+from hirescope.schemas import LINK_KEY
 from hirescope.sources.tables import read_table
 
 DECLARED_KEYS = {
@@ -109,7 +110,7 @@ def refusal_counts(
     statistics = check_statistics(responses).select("position", bad_key)
     reasons = {
         "offer_pages": offers.select(complaint),
-        "board_pages": last_tries(judge_pages(board_pages)).select("reason").dropna(),
+        "board_pages": error_pages(last_tries(judge_pages(board_pages))).select("reason"),
         "board_lines": bad_lines(check_lines(board_lines)).select("verdict"),
         "stat_responses": statistics.select(F.nvl2("position", complaint, F.lit("request failed"))),
     }

@@ -61,7 +61,8 @@ def pay_by_tension(api_offers: DataFrame, board_offers: DataFrame) -> DataFrame:
 
 def salary_by_tension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the hard-to-fill offers of an occupation pay less than its others."""
-    return pay_by_tension(*(read_table(spark, data_dir, name) for name in ("offres", "board_offres")))
+    board_offers = read_table(spark, data_dir, "board_offres")
+    return pay_by_tension(read_table(spark, data_dir, "offres"), board_offers)
 
 
 def salary_annual(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,7 @@ from hirescope.functions.dates import from_utc, run_time
 from hirescope.operators.keyed import top_per_key
 from hirescope.operators.layout import add_missing_columns, broken_not_null_rule
 from hirescope.operators.skew import lookup
-from hirescope.schemas import SERVING_OFFERS
-
-LINK_KEY = ("offre_id", "code_competence")
+from hirescope.schemas import LINK_KEY, SERVING_OFFERS
 
 _OFFER_DEFAULTS = {"source": API_SOURCE, "offres_manque_candidats": False}
 _DEFAULT_CONFIDENCE = 1.0

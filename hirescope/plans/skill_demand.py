@@ -14,7 +14,7 @@ from hirescope.operators.itemsets import frequent_pairs, frequent_sets, subsets
 from hirescope.operators.keyed import top_per_key
 from hirescope.operators.reuse import materialize
 from hirescope.operators.skew import lookup
-from hirescope.plans.serving import LINK_KEY
+from hirescope.schemas import LINK_KEY
 from hirescope.sources.tables import read_table
 
 PROFILE_SKILLS = 10
@@ -209,7 +209,7 @@ def skill_profile_by_rome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skill_shortage_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten skills that each département's hard-to-fill offers ask for most: what to train where."""
+    """The ten skills that each département's hard-to-fill offers ask for most."""
     hard_to_fill = read_table(spark, data_dir, "offres").where("offres_manque_candidats")
     delivered = read_table(spark, data_dir, "competences_extraites")
     links = link_skills(delivered, hard_to_fill, "code_departement")

@@ -11,7 +11,8 @@ from hirescope.operators.phrases import find_phrases
 from hirescope.operators.reuse import compute_once, materialize
 from hirescope.operators.sizing import spread
 from hirescope.operators.skew import lookup
-from hirescope.plans.serving import LINK_KEY, links_of
+from hirescope.plans.serving import links_of
+from hirescope.schemas import LINK_KEY
 from hirescope.sources.tables import read_table
 
 # A phrase is frequent if this share of the offers, and at least this many, contain it.
@@ -69,9 +70,9 @@ def method_agreement(delivered: DataFrame, offers: DataFrame, dictionary: DataFr
         F.max("score_confiance").alias("score")
     )
     checkable = lookup(links_of(links, offers), dictionary, ["code_competence"], "left_semi")
-    mentioned = dictionary_links(offers, dictionary).select(*LINK_KEY, F.lit(True).alias("is_mentioned"))
+    mentioned = materialize(dictionary_links(offers, dictionary).select(*LINK_KEY))
     return (
-        checkable.join(materialize(mentioned), list(LINK_KEY), "left")
+        checkable.join(mentioned.withColumn("is_mentioned", F.lit(True)), list(LINK_KEY), "left")
         .groupBy("methode_extraction")
         .agg(
             F.count("*").alias("n_links"),

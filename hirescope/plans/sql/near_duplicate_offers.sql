@@ -4,7 +4,8 @@ WITH worded AS (
         regexp_extract_all(strip_accents(lower(plain)), '[a-z0-9]+') AS words
     FROM {{stacked_offers}}
 ), sets AS (
-    SELECT source, id, list_distinct([words[i:i + 2]::VARCHAR FOR i IN range(1, len(words) - 1)]) AS runs
+    SELECT source, id,
+        list_distinct([words[i:i + 2]::VARCHAR FOR i IN range(1, len(words) - 1)]) AS runs
     FROM worded
     WHERE len(words) >= 30
 ), runs AS (

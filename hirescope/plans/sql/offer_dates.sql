@@ -1,6 +1,9 @@
 WITH texts AS (
     SELECT *, payload ->> json_key AS written
-    FROM (SELECT *, unnest(['dateCreation', 'dateActualisation']) AS json_key FROM {{offer_paged_read}})
+    FROM (
+        SELECT *, unnest(['dateCreation', 'dateActualisation']) AS json_key
+        FROM {{offer_paged_read}}
+    )
     SEMI JOIN (FROM {{offer_validate}} WHERE valid) USING (run_id, sector, start_index, position)
 )
 SELECT run_id, sector, start_index, position, id,

@@ -27,7 +27,8 @@ SELECT * EXCLUDE (j),
     try_cast(regexp_extract(coalesce(j -> 'accessible_th', 'false'), '^(true|false)') AS BOOLEAN)
         AS accessible_th,
     try_cast(
-        regexp_extract(coalesce(j -> 'offres_manque_candidats', 'false'), '^(true|false)') AS BOOLEAN
+        regexp_extract(coalesce(j -> 'offres_manque_candidats', 'false'), '^(true|false)')
+        AS BOOLEAN
     ) AS offres_manque_candidats,
     (j ->> 'raw_data') IS NULL AS payload_is_record,
     if(payload_is_record, j, j -> 'raw_data')::VARCHAR AS raw_data

@@ -1,6 +1,7 @@
 WITH described AS (
     SELECT id, date_publication, offres_manque_candidats, code_departement,
-        trim(regexp_replace(strip_accents(lower(nom_acheteur)), '[^a-z0-9]+', ' ', 'g')) AS employer,
+        trim(regexp_replace(strip_accents(lower(nom_acheteur)), '[^a-z0-9]+', ' ', 'g'))
+            AS employer,
         trim(regexp_replace(strip_accents(lower(titre)), '[^a-z0-9]+', ' ', 'g')) AS title
     FROM offres
 ), gaps AS (

@@ -1,4 +1,5 @@
 SELECT code_competence,
-    ' ' || trim(regexp_replace(strip_accents(lower(libelle)), '[^a-z0-9]+', ' ', 'g')) || ' ' AS phrase
+    ' ' || trim(regexp_replace(strip_accents(lower(libelle)), '[^a-z0-9]+', ' ', 'g')) || ' '
+        AS phrase
 FROM competences_referentiel
 WHERE trim(phrase) <> ''

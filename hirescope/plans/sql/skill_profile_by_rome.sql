@@ -5,8 +5,10 @@ WITH links AS (
     WHERE code_rome <> ''
 )
 SELECT code_rome,
-    row_number() OVER (PARTITION BY code_rome ORDER BY count(*) DESC, code_competence)::INT AS place,
-    code_competence, count(*) AS n_offres, n_offres / n_in_occupation AS share, share / usual AS lift
+    row_number() OVER (PARTITION BY code_rome ORDER BY count(*) DESC, code_competence)::INT
+        AS place,
+    code_competence, count(*) AS n_offres, n_offres / n_in_occupation AS share,
+    share / usual AS lift
 FROM links
 GROUP BY code_rome, code_competence, n_in_occupation, usual
 QUALIFY place <= 10

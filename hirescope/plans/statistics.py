@@ -15,20 +15,9 @@ from hirescope.functions.json_values import (
 from hirescope.operators.reuse import compute_once
 from hirescope.operators.sizing import spread_by
 from hirescope.operators.validation import Field, validate
-from hirescope.schemas import STATISTICS
+from hirescope.schemas import STATISTIC_KEY, STATISTICS
 from hirescope.sources.tables import read_table
 
-# What identifies a statistic: the request that it answers and the cell that it describes.
-STATISTIC_KEY = (
-    "rome_query",
-    "dept_query",
-    "code_rome",
-    "code_departement",
-    "annee",
-    "duree_acces_emploi",
-    "type_sortie",
-)
-
 # Where a statistic stood in the landed responses. This is also its order of arrival.
 ARRIVAL = ("fetch_id", "position")
 

@@ -145,3 +145,22 @@ TABLES = {
     "etablissements": COMPANY_SITES,
     "pages": _layout("page_id url html", page_id=LongType()),
 }
+
+# What identifies a row of each table that jobs write to. A statistic is identified by the request
+# that it answers and the cell that it describes.
+LINK_KEY = ("offre_id", "code_competence")
+STATISTIC_KEY = (
+    "rome_query",
+    "dept_query",
+    "code_rome",
+    "code_departement",
+    "annee",
+    "duree_acces_emploi",
+    "type_sortie",
+)
+KEYS = {
+    "offres": ("id",),
+    "board_offres": ("id",),
+    "raw_stat_acces_emploi": STATISTIC_KEY,
+    "competences_extraites": LINK_KEY,
+}

@@ -1 +1 @@
-"""Reading landed data and keeping tables, exports and rejects on shared storage."""
+"""Where rows come from and go to: input tables, plain files, the warehouse and remote targets."""

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from hirescope.operators.keyed import latest_per_key, upsert
 from hirescope.operators.layout import add_missing_columns
 from hirescope.operators.sizing import input_bytes
-from hirescope.sources.commits import Commit, CommitFolder, Written, commit_number
+from hirescope.storage.commits import Commit, CommitFolder, Written, commit_number
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
@@ -94,7 +94,7 @@ class KeyedTable:
             return self.folder.spark.read.parquet(snapshot.path)
         if self.initial is not None:
             return self.initial
-        return self.folder.spark.createDataFrame([], self.layout).limit(0)
+        return self.folder.spark.read.schema(self.layout).parquet()
 
     def _scan(self, changes: list[Commit]) -> DataFrame:
         paths = [commit.path for commit in changes]

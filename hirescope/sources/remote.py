@@ -1,10 +1,12 @@
 """Sending rows in batches to a keyed table outside Spark, such as one behind a web API."""
 
 import hashlib
+import os
 import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
@@ -71,7 +73,8 @@ class FolderTarget:
         for column in self.required:
             if batch[column].null_count:
                 raise ValueError(f"{column} is required")
-        file_system, folder = pyarrow.fs.FileSystem.from_uri(self.path)
+        location = self.path if urlsplit(self.path).scheme else os.path.abspath(self.path)
+        file_system, folder = pyarrow.fs.FileSystem.from_uri(location)
         file_system.create_dir(folder)
         stamped = batch.append_column("_sent_at", pa.repeat(time.time_ns(), batch.num_rows))
         # Readers skip names that start with an underscore, so they never see half a batch.
@@ -81,7 +84,8 @@ class FolderTarget:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The row last sent for each key."""
-        return latest_per_key(spark.read.parquet(self.path), [self.key], ["_sent_at"]).drop("_sent_at")
+        sent = spark.read.parquet(self.path)
+        return latest_per_key(sent, [self.key], ["_sent_at"]).drop("_sent_at")
 
 
 def _label(keys: pa.Array) -> str:

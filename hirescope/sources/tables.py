@@ -1,18 +1,17 @@
 """The input tables of a data folder.
 
 A table is a Parquet file or folder named ``<table>.parquet``. If jobs also use the data folder as
-their warehouse, their latest export of a table takes its place, so one job feeds the next.
+their warehouse, a keyed table that they have written takes the place of the file that it started
+from, so one job feeds the next.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hirescope.schemas import TABLES
+from hirescope.schemas import KEYS, TABLES
 from hirescope.session import accept_repeated_json_keys
-from hirescope.sources import folders
-from hirescope.sources.commits import CommitFolder
+from hirescope.sources.keyed_table import KeyedTable
+from hirescope.sources.warehouse import Warehouse
+from hirescope.storage import folders
 
 # A stream takes at most this much landed data per batch, which bounds what one task can be given.
 DEFAULT_BATCH_BYTES = 16 << 30
@@ -22,51 +21,37 @@ class MissingInputError(Exception):
     """A table or column that a job needs is not there."""
 
 
-def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    """Where a table lies, if the data folder holds it."""
-    if export := CommitFolder(spark, f"{data_dir}/exports/{name}").latest():
-        return export.path
-    path = f"{data_dir}/{name}.parquet"
-    return path if folders.exists(spark, path) else None
-
-
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a table lies. Fails if the data folder does not hold it."""
-    path = find_table(spark, data_dir, name)
-    if path is None:
-        raise MissingInputError(f"Table {name} is missing from {data_dir}")
-    return path
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder holds a table."""
+    has_files = folders.exists(spark, f"{data_dir}/{name}.parquet")
+    return has_files or _written_table(spark, data_dir, name) is not None
 
 
 def available_tables(spark: SparkSession, data_dir: str) -> list[str]:
     """The names of the known tables that a data folder holds."""
-    return sorted(name for name in TABLES if find_table(spark, data_dir, name))
-
-
-def fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
-    """A text that changes when a file of these tables is added or changed. No file is opened."""
-    paths = [path for name in names if (path := find_table(spark, data_dir, name))]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    combined = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return files.agg(F.hex(F.zeroifnull(combined))).first()[0]
+    return sorted(name for name in TABLES if has_table(spark, data_dir, name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table in its declared layout. Columns that older files lack read as null."""
     accept_repeated_json_keys(spark)
-    return spark.read.schema(TABLES[name]).parquet(table_path(spark, data_dir, name))
+    if written := _written_table(spark, data_dir, name):
+        return written.read().select(*TABLES[name].names)
+    return spark.read.schema(TABLES[name]).parquet(_files(spark, data_dir, name))
 
 
 def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table, or no rows in its layout if the data folder does not hold it yet."""
-    if find_table(spark, data_dir, name):
+    if has_table(spark, data_dir, name):
         return read_table(spark, data_dir, name)
-    return spark.createDataFrame([], TABLES[name]).limit(0)
+    return spark.read.schema(TABLES[name]).parquet()
 
 
 def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with just the columns that its files have, for jobs that must notice a gap."""
-    return spark.read.option("mergeSchema", True).parquet(table_path(spark, data_dir, name))
+    """A table with just the columns that it has, for jobs that must notice a gap."""
+    if written := _written_table(spark, data_dir, name):
+        return written.read()
+    return spark.read.option("mergeSchema", True).parquet(_files(spark, data_dir, name))
 
 
 def stream_table(
@@ -75,7 +60,28 @@ def stream_table(
     """A table as a stream of its files, in its declared layout."""
     accept_repeated_json_keys(spark)
     # A file stream takes a folder or a pattern. A pattern also serves a table that is one file.
-    pattern = table_path(spark, data_dir, name).removesuffix("parquet") + "{parquet}"
+    pattern = _files(spark, data_dir, name).removesuffix("parquet") + "{parquet}"
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     # By default Spark ignores files that are a week older than the newest one it has seen.
     return reader.option("maxFileAge", "36500d").parquet(pattern)
+
+
+def stored_table(warehouse: Warehouse, data_dir: str, name: str) -> KeyedTable:
+    """A keyed table of the warehouse. It starts as the data folder's table, or empty without it."""
+    spark = warehouse.spark
+    initial = read_table(spark, data_dir, name) if has_table(spark, data_dir, name) else None
+    return warehouse.table(name, TABLES[name], KEYS[name], initial=initial)
+
+
+def _written_table(spark: SparkSession, data_dir: str, name: str) -> KeyedTable | None:
+    if name not in KEYS:
+        return None
+    table = Warehouse(spark, data_dir).table(name, TABLES[name], KEYS[name])
+    return table if table.folder.latest() else None
+
+
+def _files(spark: SparkSession, data_dir: str, name: str) -> str:
+    path = f"{data_dir}/{name}.parquet"
+    if not folders.exists(spark, path):
+        raise MissingInputError(f"Table {name} is missing from {data_dir}")
+    return path

@@ -8,7 +8,7 @@
     lines/<name>/       JSON lines, one write per run
     streams/<name>/     Parquet files that a stream appends to
     reports/<job>/      the counts of each run, as JSON
-    progress/<job>/     what a stream or the daily refresh has already handled
+    progress/<name>/    what a stream or the daily refresh has already handled
 """
 
 import json
@@ -19,10 +19,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hirescope.sources import folders
-from hirescope.sources.commits import CommitFolder, Written
 from hirescope.sources.keyed_table import KeyedTable
-from hirescope.sources.tables import MissingInputError
+from hirescope.storage import folders
+from hirescope.storage.commits import CommitFolder, Written
 
 logger = logging.getLogger(__name__)
 
@@ -59,7 +58,7 @@ class Warehouse:
         """The current export of that name."""
         latest = self.folder("exports", name).latest()
         if latest is None:
-            raise MissingInputError(f"{name} has not been exported to {self.root}")
+            raise FileNotFoundError(f"{name} has not been exported to {self.root}")
         return self.spark.read.parquet(latest.path)
 
     def keep_rejects(self, name: str, rows: DataFrame) -> Written:

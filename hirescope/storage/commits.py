@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.sources import folders
+from hirescope.storage import folders
 
 _COMPLETE_WRITE = re.compile(r"(?P<path>.*/(?P<number>\d{8})-(?P<label>\w+)-\w+)/_SUCCESS")
 
@@ -57,13 +57,16 @@ class CommitFolder:
         """The last complete write, if there is one."""
         return next(reversed(self.commits()), None)
 
+    def next_number(self) -> int:
+        """The number that the next write will have."""
+        latest = self.latest()
+        return latest.number + 1 if latest else 1
+
     def write(
         self, rows: DataFrame, label: str, file_format: str = "parquet", **options: str
     ) -> Written:
         """Add a write. Its rows are counted on the way, without a second pass."""
-        latest = self.latest()
-        number = latest.number + 1 if latest else 1
-        path = f"{self.path}/{number:08d}-{label}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.path}/{self.next_number():08d}-{label}-{uuid.uuid4().hex[:8]}"
         seen = Observation()
         writer = rows.observe(seen, F.count("*").alias("rows")).write.options(**options)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

@@ -33,12 +33,13 @@ def weekly_skill_demand(deliveries: DataFrame, dictionary: DataFrame) -> DataFra
         "description",
     )
     kinds = F.explode(F.array_distinct(F.array(F.lit(False), "is_hard"))).alias("as_hard")
+    as_hard = F.col("as_hard")
     return (
         mentions(described, dictionary.select("code_competence", "libelle"))
         .select("semaine", "code_competence", "id", kinds)
         .distinct()
         .groupBy("semaine", "code_competence")
-        .agg(F.count_if(~F.col("as_hard")).alias("n_offres"), F.count_if("as_hard").alias("n_forte"))
+        .agg(F.count_if(~as_hard).alias("n_offres"), F.count_if(as_hard).alias("n_forte"))
     )
 
 
@@ -50,22 +51,20 @@ def chain_sightings(table: KeyedTable, arrived: DataFrame) -> None:
     """
     arrived = materialize(arrived.distinct())
     stored = materialize(lookup(table.read(), arrived.select("id").distinct(), ["id"], "left_semi"))
-    sightings = stored.unionByName(arrived.join(stored, "seq", "left_anti"), allowMissingColumns=True)
+    new = arrived.join(stored, "seq", "left_anti")
+    sightings = stored.unionByName(new, allowMissingColumns=True)
     ordered = split_hot_sequences(sightings, ["id"], SIGHTING_ORDER)
     chained = with_previous(ordered, ["id"], SIGHTING_ORDER, _SIGHTING, "before")
-    links = {
-        "previous_at": F.col("before.fetched_at"),
-        "is_change": F.col("before.tension_segment").isNotNull()
-        & (F.col("before.tension_segment") != F.col("tension_segment")),
-    }
-    is_current = F.struct(*links).eqNullSafe(F.struct(*(link.alias(name) for name, link in links.items())))
-    table.merge(chained.where(~is_current).withColumns(links))
+    is_change = (F.col("before.tension_segment") != F.col("tension_segment")).eqNullSafe(True)
+    link = F.struct(F.col("before.fetched_at").alias("previous_at"), is_change.alias("is_change"))
+    outdated = chained.where(~link.eqNullSafe(F.struct("previous_at", "is_change")))
+    table.merge(outdated.withColumn("link", link).select(*_SIGHTING, "link.*"))
 
 
 def stream_offer_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fold deliveries into a live copy of the offer table; the highest ``last_seq`` of an id wins."""
+    """Fold deliveries into a live copy of the offer table; an id's highest ``last_seq`` wins."""
     warehouse = Warehouse(spark, output_dir)
     layout = StructType([*OFFERS]).add("last_seq", "long")
     stored = read_table_or_empty(spark, data_dir, "offres")

@@ -10,7 +10,7 @@ from hirescope.sources.warehouse import Warehouse
 
 def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
     """Handle every file that has landed since the stream ``name`` last ran, then stop."""
-    progress = f"{warehouse.root}/progress/{name}"
+    progress = f"{warehouse.root}/progress/stream_{name}"
     query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -18,7 +18,7 @@ def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
 def catch_up_by_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame], None]
 ) -> None:
-    """``catch_up`` with a function per batch. After a stop, it may be given its last batch again."""
+    """``catch_up`` with a function per batch. After a stop, the last batch may come again."""
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
     catch_up(writer, warehouse, name)
 

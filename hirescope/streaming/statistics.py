@@ -6,12 +6,11 @@ from pyspark.sql.types import StructType
 from hirescope.operators.reuse import materialize
 from hirescope.plans.statistics import (
     ARRIVAL,
-    STATISTIC_KEY,
     check_statistics,
     rejected_statistics,
     valid_statistics,
 )
-from hirescope.schemas import STATISTICS
+from hirescope.schemas import STATISTIC_KEY, STATISTICS
 from hirescope.sources.tables import stream_table
 from hirescope.sources.warehouse import Warehouse
 from hirescope.streaming.runner import catch_up_by_batch

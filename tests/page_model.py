@@ -8,6 +8,8 @@ from xml.etree.ElementTree import Element, SubElement
 from hirescope.functions.labels import CONTRACT_CODES
 from hirescope.schemas import BOARD_OFFERS
 
+TERM_KINDS = ("contrat", "experience", "etudes", "time")
+
 
 class TreeBuilder(HTMLParser):
     """Builds a tree in which an end tag closes everything up to its own start tag."""
@@ -130,8 +132,7 @@ def _read_offer(root):
         return isinstance(posting.get(key), kind) and bool(posting[key])
 
     terms = {
-        next(filter(classes(icons[0]).__contains__, ("contrat", "experience", "etudes", "time")), 0):
-        text_of(divs)
+        next((kind for kind in TERM_KINDS if kind in classes(icons[0])), None): text_of(divs)
         for block in below(root, ".offer-datas")
         if (icons := below(block, ".uimm-icon")) and (divs := below(block, "div"))
     }
@@ -155,13 +156,14 @@ def _read_offer(root):
         is_filled("employmentType", list) and not terms.get("contrat"),
         is_filled("identifier", str) and not tidy(*number),
     )
+    headings = shown("h1.offer-details__title"), shown("h1")
     company = shown(".offer-details__where .company")
     return {
         "n_blocks": len(blocks),
         "block_index": index,
         "posting": None if index is None else json.dumps(posting),
         "is_flawed": any(flaws),
-        "titre": tidy(*map(posted, ("title", "name")), *map(shown, ("h1.offer-details__title", "h1"))),
+        "titre": tidy(posted("title"), posted("name"), *headings),
         "description": tidy(posted("description"), shown(".offer-detail_content")),
         "nom_acheteur": tidy(posted("hiringOrganization.name"), company),
         "reference_interne": tidy(*number, posted("identifier.name")),

@@ -37,7 +37,8 @@ def both_sources(spark, api, board=()):
 
 def sites(spark, *rows):
     columns = ("siret", "denomination", "code_departement", "code_naf")
-    return table(spark, "etablissements", *(dict(zip(columns, row), siren=row[0][0]) for row in rows))
+    records = (dict(zip(columns, row), siren=row[0][0]) for row in rows)
+    return table(spark, "etablissements", *records)
 
 
 def rates(spark, *rows):
@@ -133,17 +134,21 @@ def test_namesakes_are_told_apart_by_departement_or_not_at_all(spark):
 
 
 def test_the_closest_site_is_suggested(spark):
-    register = sites(spark, ("1", "FORGES", "59"), ("3", "FONDERIE A", "59"), ("2", "FONDERIE B", "59"))
+    register = sites(
+        spark, ("1", "FORGES", "59"), ("3", "FONDERIE A", "59"), ("2", "FONDERIE B", "59")
+    )
     names = ["Forges x", "Forges xy", "Forgesx", "Fonderie C", "Fonderie A"]
     offers = table(spark, "offres", *(offer(name, employer=name) for name in names))
-    suggested = tuples(employers.company_suggestions(offers, register), "name_key", "siren", "distance")
+    suggestions = employers.company_suggestions(offers, register)
+    suggested = tuples(suggestions, "name_key", "siren", "distance")
     assert suggested == [("fonderie c", "2", 1), ("forges x", "1", 2), ("forges xy", None, None)]
 
 
 def test_the_tension_index_rises_with_volume_and_rate(spark):
-    markets = {"01": (1, -5.0), "02": (2, 30.0), "03": (2, 60.0), "04": (50, 150.0), "05": (51, 151.0)}
-    placed = [code for code, (volume, _) in markets.items() for _ in range(volume)] + ["06"]
-    offers = table(spark, "offres", *({"code_rome": "H2101", "code_departement": code} for code in placed))
+    markets = {"a": (1, -5.0), "b": (2, 30.0), "c": (2, 60.0), "d": (50, 150.0), "e": (51, 151.0)}
+    placed = [code for code, (volume, _) in markets.items() for _ in range(volume)] + ["f"]
+    records = ({"code_rome": "H2101", "code_departement": code} for code in placed)
+    offers = table(spark, "offres", *records)
     statistics = rates(spark, *((code, 2025, rate) for code, (_, rate) in markets.items()))
     mart = tension.market_tension(offers, statistics)
     *indices, without_rate = (row[1] for row in tuples(mart, "code_departement", "tension_index"))
@@ -155,9 +160,11 @@ def test_an_offer_gets_no_rate_from_its_own_year_or_later(spark):
     statistics = rates(
         spark, ("59", 2022, 10.0), ("59", 2026, 99.0), ("62", 2025, 30.0), ("80", 2025, 50.0)
     )
-    offers = [offer("a"), offer("b", departement=None), offer("c", published=-1200), offer("d", published=None)]
+    offers = [offer("a"), offer("b", departement=None)]
+    offers += [offer("c", published=-1200), offer("d", published=None)]
     coded = table(spark, "offres", *(row | {"code_rome": "H2101"} for row in offers))
-    assert tuples(tension.with_prior_access_rate(coded, statistics), "id", "level", "annee", "taux") == [
+    rated = tension.with_prior_access_rate(coded, statistics)
+    assert tuples(rated, "id", "level", "annee", "taux") == [
         ("a", "dept", 2022, 10.0),
         ("b", "national", 2025, 40.0),
         ("c", "none", None, None),
@@ -171,8 +178,8 @@ def test_history_of_an_offer_too_large_for_one_task(spark):
         return datetime(2026, 4, 1) + timedelta(minutes=minute)
 
     def sighting(minute):
-        flag = [None, True][minute // 700 % 2]
-        return {"seq": -minute, "id": "hot", "fetched_at": seen(minute), "offres_manque_candidats": flag}
+        flag = {"offres_manque_candidats": [None, True][minute // 700 % 2]}
+        return {"seq": -minute, "id": "hot", "fetched_at": seen(minute)} | flag
 
     other = {"seq": 1, "id": "other", "fetched_at": seen(0)}
     deliveries = table(spark, "offer_deliveries", *map(sighting, range(2800)), other, other)
@@ -193,4 +200,5 @@ def test_the_daily_stock_skips_days_without_open_offers(spark):
         for seq, (name, offset) in enumerate(sightings)
     )
     stock = lifecycle.daily_stock(table(spark, "offer_deliveries", *rows)).drop("code_departement")
-    assert tuples(stock) == [(day(0), 1, 1, 0), (day(1), 1, 0, 0), (day(2), 2, 1, 2), (day(5), 1, 1, 1)]
+    expected = [(day(0), 1, 1, 0), (day(1), 1, 0, 0), (day(2), 2, 1, 2), (day(5), 1, 1, 1)]
+    assert tuples(stock) == expected

@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from hirescope.jobs import board as board_jobs
-from hirescope.jobs.stored import stored_table
 from hirescope.plans.board_crawls import pending_ranges
 from hirescope.plans.board_lines import check_lines
 from hirescope.plans.board_pages import judge_pages, meta_contents
+from hirescope.sources.tables import stored_table
 from hirescope.sources.warehouse import Warehouse
 from tests.support import land, last_report, table, tuples
 
@@ -97,7 +97,7 @@ def test_fields_come_from_the_posting_or_the_markup(spark):
 
 
 def test_the_first_job_posting_is_used(spark):
-    skipped = ("{broken", json.dumps(POSTING) * 2, {"@type": "Other"}, [{}, POSTING], [[POSTING]], 7)
+    skipped = ("{broken", json.dumps(POSTING) * 2, {"@type": "Map"}, [{}, POSTING], [[POSTING]], 7)
     (page,) = judged(spark, offer_page(*skipped, [POSTING, {}], POSTING | {"title": "later"}, []))
     assert (page["n_blocks"], page["block_index"], page["outcome"]) == (9, 6, "parsed")
     assert json.loads(page["posting"]) == POSTING
@@ -138,7 +138,8 @@ def test_verdicts_of_lines(spark):
     checked = check_lines(table(spark, "board_lines", *numbered(good, *bad, " \t", "")))
     first, *others = checked.orderBy("line_no").collect()
     assert [row.verdict for row in others] == ["malformed"] * 3 + ["no_id", "bad_type"]
-    assert (first.verdict, first.nombre_postes, first.alternance, first.titre) == ("ok", 3, True, None)
+    assert (first.verdict, first.nombre_postes, first.alternance) == ("ok", 3, True)
+    assert first.titre is None
     assert (first.date_publication, first.date_creation) == (date(2026, 2, 28), None)
 
 
@@ -147,7 +148,8 @@ def test_pending_ranges_between_distant_ids(spark):
     far = 10**15
     statuses = {5: 500, 6: 404, 7: 410, 9: 429, 10: None, 12: 404, far: 404}
     fetches = [fetch(offer_id, None, status=status) for offer_id, status in statuses.items()]
-    pages = table(spark, "board_pages", *fetches, fetch(20, "blocked", 12), fetch(21, "blocked", 13))
+    fetches += [fetch(20, "blocked", 12), fetch(21, "blocked", 13)]
+    pages = table(spark, "board_pages", *fetches)
     inner = [(8, 11, 4, 2), (13, far - 1, far - 13, 1)]
     assert tuples(pending_ranges(pages)) == [(5, 5, 1, 1), *inner]
     widened = pending_ranges(pages, 1, far + 2)
@@ -158,7 +160,8 @@ def test_lines_are_readable_json_and_errors_are_kept(spark, tmp_path):
     fetches = (titled(1, "Tôlier", 10), fetch(2, "blocked", 11), titled(3, "Out of range", 12))
     data_dir, output = land(tmp_path / "data", "board_pages", *fetches), str(tmp_path / "out")
     board_jobs.board_crawl_job(spark, data_dir, output, first_id=10, last_id=11)
-    (line,) = "".join(part.read_text("utf-8") for part in Path(output).glob("lines/*/*/*.txt")).splitlines()
+    files = Path(output).glob("lines/*/*/*.txt")
+    (line,) = "".join(file.read_text("utf-8") for file in files).splitlines()
     assert '"titre":"Tôlier"' in line
     assert '"code_rome":null' in line
     assert json.loads(line)["raw_data"] == POSTING | {"title": "Tôlier"}
@@ -168,7 +171,8 @@ def test_lines_are_readable_json_and_errors_are_kept(spark, tmp_path):
 
 
 def test_resuming_appends_each_missing_offer_once(spark, tmp_path):
-    fetches = (titled(1, "old", 1), titled(2, "cut", 2), titled(3, "done", 3), titled(4, "new", 1, 2))
+    fetches = [titled(1, "old", 1), titled(2, "cut", 2), titled(3, "done", 3)]
+    fetches += [titled(4, "new", 1, run_id=2)]
     data_dir, output = land(tmp_path / "data", "board_pages", *fetches), str(tmp_path / "out")
     land(data_dir, "board_lines", *numbered('{"id": "3"}', '{"id": "2", "titre'))
     appended = [
@@ -178,6 +182,25 @@ def test_resuming_appends_each_missing_offer_once(spark, tmp_path):
     assert appended == [[("new",)], [("cut",)], []]
 
 
+def test_a_stopped_extraction_keeps_its_finished_parts(spark, tmp_path, monkeypatch):
+    data_dir = land(tmp_path, "board_pages", *(titled(n, "Soudeur", n) for n in range(1, 11)))
+    (landed,) = tmp_path.glob("*.parquet/*")
+    scope = board_jobs.CrawlScope(bytes_per_part=landed.stat().st_size - 1)
+    warehouse = Warehouse(spark, data_dir)
+
+    def stop_in_the_second_part(pages):
+        if board_jobs.next_part(warehouse) > 1:
+            raise ConnectionError
+        return judge_pages(pages)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(board_jobs, "judge_pages", stop_in_the_second_part)
+        board_jobs.extract_pages(warehouse, data_dir, scope)
+    assert 0 < board_jobs.board_crawl_resume(spark, data_dir, data_dir).count() < 10
+    written = check_lines(board_jobs.all_lines(warehouse, data_dir)).collect()
+    assert sorted(int(line.id) for line in written) == list(range(1, 11))
+
+
 def test_pages_beat_lines_and_lines_beat_stored_rows(spark, tmp_path):
     stored_at = datetime(2025, 1, 1)
     stored = ({"id": offer_id, "titre": "stored", "inserted_at": stored_at} for offer_id in "123")

@@ -114,7 +114,7 @@ def test_crawl_counts(spark, sample_dir, fetches, settled):
     throttled = Counter(page["run_id"] for page in fetches if page["status"] in (429, 503))
     expected = []
     for run_id, pages in groupby(settled, lambda page: page["run_id"]):
-        seen = Counter(label for page in pages for label in (page["outcome"], page["page_type"], "id"))
+        seen = Counter(key for page in pages for key in (page["outcome"], page["page_type"], "id"))
         expected.append(
             {
                 "run_id": run_id,
@@ -158,7 +158,8 @@ def test_reasons_for_rejects(spark, sample_dir, duck, settled):
         "SELECT DISTINCT fetch_id FROM stat_responses WHERE (status BETWEEN 200 AND 299"
         " AND json_type(try_cast(body AS JSON)) IN ('ARRAY', 'OBJECT')) IS NOT TRUE"
     )
-    assert counts["offer_pages"] == Counter("no object" if key == "$" else f"bad {key}" for key in keys)
+    complaints = ("no object" if key == "$" else f"bad {key}" for key in keys)
+    assert counts["offer_pages"] == Counter(complaints)
     assert counts["board_lines"] == Counter(verdict for verdict in verdicts if verdict != "ok")
     assert counts["board_pages"].pop("blocked", 0) == errors["waf"]
     assert sum(counts["board_pages"].values()) == errors["offer"]

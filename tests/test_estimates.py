@@ -6,6 +6,7 @@ import pytest
 
 from hirescope.cross_checks import statement
 from hirescope.plans import descriptions, employers, salaries, skill_mentions
+from tests.support import tuples
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +30,7 @@ def test_families_are_what_near_duplicates_connect(spark, sample_dir, near_dupli
         merged = families.get(pair[0:2], {pair[0:2]}) | families.get(pair[2:4], {pair[2:4]})
         families |= dict.fromkeys(merged, merged)
     expected = [(*offer, *min(family), len(family)) for offer, family in families.items()]
-    assert sorted(descriptions.description_families(spark, sample_dir).collect()) == sorted(expected)
+    assert tuples(descriptions.description_families(spark, sample_dir)) == sorted(expected)
 
 
 def test_distinct_employers(spark, sample_dir, duck):

@@ -162,5 +162,5 @@ def test_contract_labels(spark):
 
 def test_sector_label(spark):
     parts = F.split("x", "/")
-    cases = {"Forge/25/2550A": "Forge", "/25/2550A": "25", "//2550A": "2550A", " /25/": " ", "//": ""}
+    cases = {"Forge/25/": "Forge", "/25/2550A": "25", "//2550A": "2550A", " /25/": " ", "//": ""}
     check(spark, labels.sector_label(parts[0], parts[1], parts[2]), cases)

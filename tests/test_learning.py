@@ -45,7 +45,9 @@ def test_occupation_accuracy(spark, large_sample, tmp_path):
 
 def test_tension_ranking_and_scale(spark, large_sample, tmp_path):
     scored = tension_classifier(spark, large_sample, str(tmp_path)).collect()
-    hard, easy = (sorted(row.probability for row in scored if row.actual is flag) for flag in (True, False))
+    hard, easy = (
+        sorted(row.probability for row in scored if row.actual is flag) for flag in (True, False)
+    )
     assert sum(bisect_left(easy, score) for score in hard) / (len(hard) * len(easy)) >= 0.72
     assert statistics.mean(hard + easy) == pytest.approx(len(hard) / len(hard + easy), abs=0.05)
     assert all(0 <= row.probability <= 1 for row in scored)
@@ -53,7 +55,8 @@ def test_tension_ranking_and_scale(spark, large_sample, tmp_path):
 
 def test_salary_error(spark, sample_dir, tmp_path):
     offers = with_yearly_pay(read_table(spark, sample_dir, "board_offres"))
-    usual = offers.where("date_publication < '2025-11-01'").selectExpr("median(salaire_min)").first()[0]
+    examples = offers.where("date_publication < '2025-11-01'")
+    usual = examples.selectExpr("median(salaire_min)").first()[0]
     estimated = salary_estimate(spark, sample_dir, str(tmp_path)).collect()
     held_out = [row for row in estimated if row.stated is not None]
     error = sum(abs(row.estimate - row.stated) for row in held_out)
@@ -109,8 +112,8 @@ def test_classifiers_ignore_the_labels_of_the_offers_they_judge(spark, tmp_path)
 
 
 def test_salary_estimates_ignore_the_pay_of_their_own_offers(spark, tmp_path):
-    pay = [("Chef", "40000"), ("Aide", "20000"), ("Aide", "0")]
-    examples = [{"titre": title, "salaire_libelle": text} for title, text in pay[:2] * 100 + pay[2:]]
+    pay = [("Chef", "40000"), ("Aide", "20000")] * 100 + [("Aide", "0")]
+    examples = [{"titre": title, "salaire_libelle": text} for title, text in pay]
     later = [{"titre": "Chef", "salaire_libelle": text} for text in ("10000", "90000", None)]
     dated = [*later, *(offer | {"date_publication": OLD} for offer in examples)]
     estimated = salary_estimate(spark, land_offers(tmp_path, "board_offres", *dated), str(tmp_path))
@@ -139,7 +142,8 @@ def test_a_supplied_model_sees_whole_descriptions(spark, tmp_path):
 
         return recognise
 
-    texts = ["mot " * 199 + "soudage tig " + "mot " * 500 + "Pont roulant", "soudage tig. Soudage TIG", None]
+    long_sentence = "mot " * 199 + "soudage tig " + "mot " * 500 + "Pont roulant"
+    texts = [long_sentence, "soudage tig. Soudage TIG", None]
     data_dir = land_offers(tmp_path, "offres", *({"description": text} for text in texts))
     land(data_dir, "competences_referentiel", {"code_competence": "C1", "libelle": "Soudage (TIG)"})
     assert tuples(extract_skills_with_model(spark, data_dir, load_model, "ner", data_dir)) == [

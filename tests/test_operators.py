@@ -29,7 +29,8 @@ def facts(spark):
 
 
 def largest_task_share(rows):
-    sizes = [row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    tasks = rows.select(F.spark_partition_id().alias("task"))
+    sizes = [size for _, size in tasks.groupBy("task").count().collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -88,7 +89,8 @@ def test_upsert_replaces_whole_rows_and_keeps_repeats(spark):
     layout = "key string, value string"
     stored = [("a", "old"), ("a", "older"), ("A", "kept"), ("A", "kept"), (None, "old")]
     updates = [("a", None), (None, "new"), ("b", "new")]
-    result = keyed.upsert(*(spark.createDataFrame(rows, layout) for rows in (stored, updates)), ["key"])
+    sides = (spark.createDataFrame(rows, layout) for rows in (stored, updates))
+    result = keyed.upsert(*sides, ["key"])
     assert Counter(tuples(result)) == Counter(stored[2:4] + updates)
 
 
@@ -111,7 +113,8 @@ def test_similar_sets_finds_every_pair_once(spark, rng, threshold):
         [(n, rng.choice("xy"), rng.sample("abcdefghijkl", rng.randint(0, 7))) for n in range(120)]
         for _ in range(2)
     )
-    sides = (spark.createDataFrame(rows, "n int, block string, words array<string>") for rows in (left, right))
+    layout = "n int, block string, words array<string>"
+    sides = (spark.createDataFrame(rows, layout) for rows in (left, right))
     result = similarity.similar_sets(*sides, "words", threshold, ["block"])
     pairs = ((a[0], b[0], jaccard(a[2], b[2])) for a in left for b in right if a[1] == b[1])
     expected = [pair for pair in pairs if pair[2] >= threshold]
@@ -161,7 +164,7 @@ def test_nearest_targets_across_tasks(spark, rng):
         spark.createDataFrame([(target,) for target in targets], "node string"),
     )
     routes = sorted(
-        (*reached, target) for target in targets for reached in distances_from(target, edges).items()
+        (*route, target) for target in targets for route in distances_from(target, edges).items()
     )
     assert tuples(result) == [next(rows) for _, rows in groupby(routes, lambda route: route[0])]
 

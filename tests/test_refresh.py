@@ -15,20 +15,23 @@ from hirescope.plans.board_crawls import board_pending_ranges
 from hirescope.plans.stat_requests import RequestOptions, request_grid, with_request_body
 from hirescope.sources.tables import MissingInputError, read_table
 from hirescope.sources.warehouse import Warehouse
-from tests.support import land, table, tuples
+from tests.support import land, last_report, table, tuples
 
 OFFER_PAGE = '<body class="paged-offer"><h1>Soudeur</h1>'
 
 
 def land_offers(data_dir, run_id, *offer_ids):
-    offers = [{"id": name, "intitule": "", "offresManqueCandidats": True} for name in offer_ids]
+    hard_to_fill = {"intitule": f"run {run_id}", "offresManqueCandidats": True}
+    offers = [hard_to_fill | {"id": offer_id} for offer_id in offer_ids]
     place = {"fetch_id": run_id, "run_id": run_id, "sector": "25", "start_index": 0}
-    return land(data_dir, "offer_pages", place | {"status": 200, "body": json.dumps({"resultats": offers})})
+    answer = {"status": 200, "body": json.dumps({"resultats": offers})}
+    return land(data_dir, "offer_pages", place | answer)
 
 
-def land_board(data_dir, *offer_ids):
-    answer = {"run_id": 1, "status": 200, "html": OFFER_PAGE}
-    return land(data_dir, "board_pages", *(answer | {"fetch_id": n, "offer_id": n} for n in offer_ids))
+def land_board(data_dir, *offer_ids, run_id=1):
+    answer = {"run_id": run_id, "status": 200, "html": OFFER_PAGE}
+    fetches = (answer | {"fetch_id": number, "offer_id": number} for number in offer_ids)
+    return land(data_dir, "board_pages", *fetches)
 
 
 def land_statistics(data_dir):
@@ -56,9 +59,22 @@ def test_a_refresh_survives_a_failing_source_and_loads_nothing_twice(spark, tmp_
         ("stg_stat_acces_emploi", "44", 1),
     ]
 
-    counts = daily_refresh_job(spark, land_offers(folder, 2, "a", "b"), folder)
-    assert ("offres_tension", "forte", 2) in tuples(counts)
-    assert table_writes(folder)["board_offres"] == 1
+
+def test_a_refresh_reads_only_from_the_earliest_new_row(spark, tmp_path):
+    folder = land_statistics(land_board(tmp_path, 1, 2))
+    land_offers(folder, 1, "a", "b")
+    land_offers(folder, 3, "b")
+    daily_refresh_job(spark, folder, folder)
+
+    land_offers(folder, 2, "b", "c")
+    land_board(folder, 3, run_id=2)
+    daily_refresh_job(spark, folder, folder)
+    offers = tuples(read_table(spark, folder, "offres"), "id", "titre")
+    assert offers == [("a", "run 1"), ("b", "run 3"), ("c", "run 2")]
+    assert last_report(folder, "offer_ingest")["n_raw"] == 3
+    assert last_report(folder, "board_extract")["n_ids"] == 1
+    assert last_report(folder, "board_load")["n_stored"] == 3
+    assert table_writes(folder)["raw_stat_acces_emploi"] == 1
 
 
 def test_models_name_what_they_lack(spark, tmp_path):
@@ -86,9 +102,11 @@ def test_collected_offer_pages_read_back_whole(spark, tmp_path):
 
 
 def test_collecting_pending_ranges_leaves_only_the_failing_ids(spark, tmp_path):
+    def transport(offer_id):
+        return 503 if offer_id == 1002 else 404, None
+
     data_dir = land_board(tmp_path, 1, 2500)
-    pending = board_pending_ranges(spark, data_dir)
-    collect.collect_board_pages(pending, data_dir, 2, lambda n: (503 if n == 1002 else 404, None), 3)
+    collect.collect_board_pages(board_pending_ranges(spark, data_dir), data_dir, 2, transport, 3)
     assert tuples(board_pending_ranges(spark, data_dir)) == [(1002, 1002, 1, 1)]
     fetch_ids = tuples(read_table(spark, data_dir, "board_pages"), "fetch_id")
     assert len(set(fetch_ids)) == len(fetch_ids) == 2500 + collect.MAX_TRIES - 1

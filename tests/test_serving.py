@@ -5,6 +5,7 @@ from datetime import datetime
 
 from hirescope.jobs import serving as serving_jobs
 from hirescope.plans import serving
+from hirescope.schemas import SKILL_LINKS
 from hirescope.sources.remote import FolderTarget
 from tests.support import land, last_report, table, tuples
 
@@ -24,19 +25,22 @@ def test_defaults_fill_missing_columns_but_not_nulls(spark):
 
 def test_links_are_refused_by_rule_or_chosen_by_preference(spark, tmp_path):
     day = datetime(2026, 1, 1)
-    columns = ("offre_id", "code_competence", "score_confiance", "methode_extraction", "date_extraction")
+    columns = SKILL_LINKS.names
     links = [
         *[("a", "dated", 0.1, "winner", day), ("a", "dated", 0.9, "undated", None)] * 2,
         *[("a", "scored", None, "winner", day), ("a", "scored", 0.9, "lower", day)],
         *[("a", "named", 0.5, "winner", None), ("a", "named", 0.5, "zed", None)],
-        *[("A", "x", 1.0, "regex", day), ("a", None, 1.0, "regex", day), ("a", "x", 1.0, None, day)],
+        ("A", "x", 1.0, "regex", day),
+        ("a", None, 1.0, "regex", day),
+        ("a", "x", 1.0, None, day),
     ]
     data_dir = land(tmp_path / "data", "offres", {"id": "a"})
     land(data_dir, "competences_extraites", *(dict(zip(columns, link)) for link in links))
     loaded = serving_jobs.backend_skill_links_load(spark, data_dir, str(tmp_path))
     winners = [("dated", 0.1, "winner"), ("named", 0.5, "winner"), ("scored", 1.0, "winner")]
     assert tuples(loaded.dropna(), *columns[1:4]) == winners
-    assert tuples(spark.read.parquet(f"{tmp_path}/rejects/serving_competences/*"), "broken_rule") == [
+    rejects = spark.read.parquet(f"{tmp_path}/rejects/serving_competences/*")
+    assert tuples(rejects, "broken_rule") == [
         ("code_competence is required",),
         ("methode_extraction is required",),
         ("offre_id is no stored offer",),

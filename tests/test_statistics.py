@@ -18,8 +18,9 @@ def response(fetch_id, body, status=200, **request):
 
 def test_the_three_envelopes(spark):
     element = {"annee": 2025}
-    answers = [[element], {"resultats": [7, element]}, element, {"other": 1}, {"resultats": None}, []]
-    failures = [response(6, element, 500), response(7, "[{"), response(8, "7"), response(9, None, None)]
+    answers = [[element], {"resultats": [7, element]}, element, {"other": 1}]
+    answers += [{"resultats": None}, [], "[{", "7"]
+    failures = [response(8, element, 500), response(9, None, None)]
     responses = [response(number, body) for number, body in enumerate(answers)] + failures
     checked = statistics.check_statistics(table(spark, "stat_responses", *responses, *responses))
     valid = tuples(statistics.valid_statistics(checked), "fetch_id", "position", "annee")
@@ -48,8 +49,9 @@ def test_keys_column_names_and_request_context(spark):
 def test_a_delivered_key_replaces_all_its_stored_rows(spark, tmp_path):
     stored = [REQUEST | {"annee": year, "nb_demandeurs": 1} for year in (2024, 2024, 2025, 2025)]
     data_dir = land(tmp_path / "data", "raw_stat_acces_emploi", *stored)
-    revised = [{"annee": 2025, "nbDemandeurs": 3}, {"annee": 2025}, {"annee": 2025, "nbDemandeurs": "?"}]
-    land(data_dir, "stat_responses", response(2, revised), response(1, revised[0]), response(3, None, 503))
+    revised = [{"annee": 2025, "nbDemandeurs": seekers} for seekers in (3, None, "?")]
+    responses = response(2, revised), response(1, revised[0]), response(3, None, 503)
+    land(data_dir, "stat_responses", *responses)
     for _ in range(2):
         merged = stat_ingest_job(spark, data_dir, str(tmp_path / "out"))
         assert tuples(merged, "annee", "nb_demandeurs") == [(2024, 1), (2024, 1), (2025, None)]
@@ -59,7 +61,8 @@ def test_a_delivered_key_replaces_all_its_stored_rows(spark, tmp_path):
 
 def test_the_request_rescues_no_staged_row(spark):
     rate = REQUEST | {"taux_acces_emploi": 40.0, "code_departement": "01", "duree_mois": 6}
-    staged = staged_statistics(table(spark, "raw_stat_acces_emploi", rate, rate | {"code_rome": ""}))
+    stored = table(spark, "raw_stat_acces_emploi", rate, rate | {"code_rome": ""})
+    staged = staged_statistics(stored)
     assert tuples(staged, "code_rome", "duree_acces_emploi_mois") == [("", 6)]
 
 
@@ -93,8 +96,8 @@ def test_coverage_counts_a_retried_request_as_answered(spark):
 def test_code_lists_keep_text_only(spark):
     body = '[\n {"code": "01", "codeParent": "R1", "other": 1},\n {"code": 2, "libelle": "x"}, 3\n]'
     bodies = {"good": body, "cut": body[:-2], "object": "{}", "none": None}
-    lists = table(spark, "code_lists", *({"list_name": name, "body": bodies[name]} for name in bodies))
-    assert tuples(list_entries(lists)) == [
+    lists = ({"list_name": name, "body": text} for name, text in bodies.items())
+    assert tuples(list_entries(table(spark, "code_lists", *lists))) == [
         ("good", 0, "01", None, "R1"),
         ("good", 1, None, "x", None),
         ("good", 2, None, None, None),

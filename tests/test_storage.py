@@ -1,6 +1,5 @@
 """Tables, exports and plain files."""
 
-from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirescope.schemas import TABLES
-from hirescope.sources import files, folders
-from hirescope.sources.tables import MissingInputError, fingerprint, read_table
+from hirescope.sources import files
+from hirescope.sources.tables import MissingInputError, read_table, stored_table
 from hirescope.sources.warehouse import Warehouse
+from hirescope.storage import folders
 from tests.support import land, table, tuples
 
 LAYOUT = StructType().add("key", "string").add("value", "string").add("version", "long")
@@ -71,8 +71,9 @@ def test_the_highest_version_wins_whenever_it_arrives(warehouse, rows, many_rows
 def test_a_failed_write_leaves_the_earlier_table(warehouse, rows):
     keyed = warehouse.table("t", LAYOUT, ["key"])
     keyed.merge(rows(("a", "kept", 1)))
+    failing = F.raise_error("stop").cast("string")
     with pytest.raises(SparkRuntimeException):
-        keyed.merge(rows(("a", "lost", 2)).withColumn("value", F.raise_error("stop").cast("string")))
+        keyed.merge(rows(("a", "lost", 2)).withColumn("value", failing))
     # A write that was cut off before its success marker, made up for the test.
     unfinished = Path(keyed.folder.path, "00000002-snapshot-0000")
     unfinished.mkdir()
@@ -93,11 +94,16 @@ def test_migration_adds_missing_columns_once_and_loses_none(spark, warehouse):
     assert tuples(stored) == [("a", None, None, "note")]
 
 
-def test_an_export_takes_the_place_of_a_table_in_the_same_folder(spark, warehouse, tmp_path):
+def test_a_written_table_takes_the_place_of_its_file(spark, warehouse, tmp_path):
     data_dir = land(tmp_path, "offres", {"id": "landed"})
-    for offer_id in ("first", "second"):
-        warehouse.export("offres", table(spark, "offres", {"id": offer_id}))
-    assert tuples(read_table(spark, data_dir, "offres"), "id") == [("second",)]
+    stored_table(warehouse, data_dir, "offres").merge(table(spark, "offres", {"id": "merged"}))
+    assert tuples(read_table(spark, data_dir, "offres"), "id") == [("landed",), ("merged",)]
+
+
+def test_an_export_replaces_the_one_before(warehouse, rows):
+    for value in ("first", "second"):
+        assert warehouse.export("mart", rows(("a", value, 1))).count == 1
+    assert tuples(warehouse.read_export("mart")) == [("a", "second", 1)]
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
@@ -105,13 +111,6 @@ def test_a_missing_table_is_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "offres")
 
 
-def test_a_fingerprint_changes_when_a_file_lands(spark, tmp_path):
-    data_dir = land(tmp_path, "offres", {"id": "a"})
-    before = fingerprint(spark, data_dir, ["offres", "board_lines"])
-    assert fingerprint(spark, data_dir, ["offres"]) == before
-    assert fingerprint(spark, land(tmp_path, "offres", {"id": "a"}), ["offres"]) != before
-
-
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

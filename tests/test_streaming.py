@@ -57,7 +57,8 @@ def test_a_stop_after_writing_loses_and_repeats_nothing(
 
 def test_each_page_is_extracted_once(spark, duck, sample_dir, data_dir, tmp_path):
     for batch in overlapping_thirds(duck("FROM board_pages")):
-        result = board.stream_board_pages(spark, land(data_dir, "board_pages", *batch), str(tmp_path))
+        land(data_dir, "board_pages", *batch)
+        result = board.stream_board_pages(spark, data_dir, str(tmp_path))
     judged = judge_pages(read_table(spark, sample_dir, "board_pages"))
     expected = parsed_offers(judged, "fetch_id", "run_id").select(result.columns).distinct()
     assert_same_rows(result, expected)
@@ -66,6 +67,7 @@ def test_each_page_is_extracted_once(spark, duck, sample_dir, data_dir, tmp_path
 def test_refused_statistics_are_kept_once(spark, tmp_path):
     response = {"fetch_id": 1, "status": 200, "body": '[{"annee": "?"}]'}
     for _ in range(2):
-        statistics.stream_stat_upsert(spark, land(tmp_path, "stat_responses", response), str(tmp_path))
+        folder = land(tmp_path, "stat_responses", response)
+        statistics.stream_stat_upsert(spark, folder, folder)
     latest = max(Path(tmp_path, "tables", "live_statistics_rejects").iterdir())
     assert tuples(spark.read.parquet(str(latest))) == [(1, 0, "annee", '{"annee":"?"}')]
