@@ -17,12 +17,12 @@ from hirescope.storage.commits import CommitFolder
 _BATCHES_PER_CHUNK = 100
 
 
-def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add ``component``, which is equal for the rows whose ``node`` values ``edges`` connect.
+def components(edges: DataFrame) -> DataFrame:
+    """Each ``member`` of the two-column ``edges`` with its ``component``, which is one of them.
 
-    ``edges`` has two text columns. Every task contracts the edges that it holds into stars. A node
-    that ends up in several stars links their centres, and those links are the smaller graph of the
-    next pass. Centres are chosen by hash, so long chains shrink as fast as any other graph.
+    Every task contracts the edges that it holds into stars. A node that ends up in several stars
+    links their centres, and those links are the smaller graph of the next pass. Centres are chosen
+    by hash, so long chains shrink as fast as any other graph. Nodes are returned as text.
     """
     passes = []
     while True:
@@ -37,8 +37,15 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
             break
     labels = passes.pop()
     for earlier in reversed(passes):
-        labels = materialize(_relabel(earlier, labels))
-    return _relabel(nodes.withColumn("component", F.col(node)), labels)
+        labels = materialize(with_component(earlier, "component", labels))
+    return labels
+
+
+def with_component(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
+    """Set ``component`` from the result of ``components``. A node without edges is its own."""
+    named = rows.withColumn("_member", F.col(node).cast("string"))
+    joined = lookup(named, labels.toDF("_member", "_label"), ["_member"])
+    return joined.withColumn("component", F.coalesce("_label", "_member")).drop("_member", "_label")
 
 
 def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
@@ -67,16 +74,11 @@ def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
         found = found.union(improved.rows)
 
 
-def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    merged = labels.select(F.col("member").alias("component"), F.col("component").alias("_merged"))
-    joined = lookup(rows, merged, ["component"])
-    return joined.withColumn("component", F.coalesce("_merged", "component")).drop("_merged")
-
-
 def _stars(edges: DataFrame) -> DataFrame:
+    ends = edges.select(*(F.col(end).cast("string") for end in edges.columns[:2]))
     # Sorting makes a task that runs again cut its edges into the same chunks.
-    ends = edges.select(*edges.columns[:2]).sortWithinPartitions(*edges.columns[:2])
-    return ends.mapInPandas(_contract, "member string, centre string, priority bigint")
+    ordered = ends.sortWithinPartitions(*ends.columns)
+    return ordered.mapInPandas(_contract, "member string, centre string, priority bigint")
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.operators.candidates import BUCKET, Candidates
 from hirescope.operators.reuse import materialize
 from hirescope.operators.similarity import keep_similar
-from hirescope.operators.skew import join_in_tiles, lookup
+from hirescope.operators.skew import lookup
 
 _HASHES_PER_BAND = 7
 
@@ -17,32 +18,31 @@ _HASHES_PER_BAND = 7
 _MISS_RATE = 0.004
 
 
-def similar_set_pairs(sets: DataFrame, key: str, hashes: str, threshold: float) -> DataFrame:
-    """Pairs ``key_a`` < ``key_b`` whose exact Jaccard ``similarity`` is at least ``threshold``.
+def sign_sets(sets: DataFrame, hashes: str, threshold: float) -> DataFrame:
+    """Add a unique ``number`` and ``bands`` to rows with non-empty sets of 64-bit ``hashes``."""
+    signature = {"number": F.monotonically_increasing_id(), "bands": _band_keys(hashes, threshold)}
+    return materialize(sets.withColumns(signature))
 
-    ``sets`` has one row per ``key``, with a non-empty array of distinct 64-bit ``hashes``. Only row
-    numbers travel through the candidate join; the arrays are fetched for the candidates alone.
+
+def similar_signed_sets(signed: DataFrame, hashes: str, threshold: float) -> Candidates:
+    """Pairs of ``sign_sets`` whose exact Jaccard ``similarity`` is at least ``threshold``.
+
+    A pair holds just the two numbers, the smaller on the left. Only these travel through the join
+    of the bands; the sets are fetched for the pairs that meet there.
     """
-    sets = materialize(
-        sets.select(
-            F.monotonically_increasing_id().alias("row"),
-            F.col(key).alias("key"),
-            F.col(hashes).alias("set"),
-            _band_keys(hashes, threshold).alias("bands"),
-        )
-    )
-    bands = sets.select("row", F.explode("bands").alias("band"))
-    first, second = (bands.withColumnRenamed("row", f"row_{side}") for side in (1, 2))
-    colliding = join_in_tiles(first, second, ["band"]).where(F.col("row_1") < F.col("row_2"))
-    pairs = materialize(colliding.select("row_1", "row_2").distinct())
-    for side in (1, 2):
-        members = sets.drop("bands").toDF(f"row_{side}", f"key_{side}", f"set_{side}")
-        pairs = lookup(pairs, members, [f"row_{side}"], "inner")
-    return keep_similar(pairs, "set_1", "set_2", threshold).select(
-        F.least("key_1", "key_2").alias("key_a"),
-        F.greatest("key_1", "key_2").alias("key_b"),
-        "similarity",
-    )
+
+    def by_band(side: str) -> DataFrame:
+        return signed.select(F.struct("number").alias(side), F.explode("bands").alias(BUCKET))
+
+    def check(colliding: DataFrame) -> DataFrame:
+        ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
+        pairs = materialize(colliding.where("left != right").select(*ends).distinct())
+        for side in ("left", "right"):
+            sets = signed.select(F.struct("number").alias(side), F.col(hashes).alias(f"{side}_set"))
+            pairs = lookup(pairs, sets, [side], "inner")
+        return keep_similar(pairs, "left_set", "right_set", threshold).drop("left_set", "right_set")
+
+    return Candidates(by_band("left"), by_band("right"), check)
 
 
 def _band_keys(hashes: str, threshold: float) -> Column:

@@ -4,8 +4,7 @@ If all tokens are put in one order, two similar items must share one of their fi
 Ordering rare tokens first means that items meet only under tokens that few others have. The filter
 loses no pair, and every pair is then checked on its whole values.
 
-Both joins take sides without repeated rows and return each match once, with the two rows in the
-structs ``left`` and ``right``. Only rows that agree on the ``block`` columns are compared.
+Only rows that agree on the ``block`` columns are compared, and each match is found once.
 """
 
 from collections.abc import Sequence
@@ -17,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.arrays import bind
+from hirescope.operators.candidates import BUCKET, Candidates
 from hirescope.operators.reuse import compute_once, materialize
-from hirescope.operators.skew import join_in_tiles
 
 # Only this many of the commonest tokens are ranked and broadcast. All others tie as rarest.
 _RANKED_TOKENS = 200_000
@@ -37,18 +36,19 @@ def keep_similar(pairs: DataFrame, first: str, second: str, threshold: float) ->
 
 def similar_sets(
     left: DataFrame, right: DataFrame, tokens: str, threshold: float, block: Sequence[str] = ()
-) -> DataFrame:
+) -> Candidates:
     """Pairs whose sets of ``tokens`` have a Jaccard ``similarity`` of at least ``threshold``."""
     size = F.size("_tokens")
     must_share = F.ceil(size * threshold - 1e-9).cast("int")
     hashes = F.transform(tokens, lambda token: F.xxhash64(token))
-    pairs = _sharing_a_rare_token(left, right, hashes, size - must_share + 1, block)
-    return keep_similar(pairs, f"left.{tokens}", f"right.{tokens}", threshold)
+    return _sharing_a_rare_token(left, right, hashes, size - must_share + 1, block).checked_by(
+        lambda pairs: keep_similar(pairs, f"left.{tokens}", f"right.{tokens}", threshold)
+    )
 
 
 def close_texts(
     left: DataFrame, right: DataFrame, text: str, max_distance: int, block: Sequence[str] = ()
-) -> DataFrame:
+) -> Candidates:
     """Pairs whose ``text`` values are at an edit ``distance`` of at most ``max_distance``."""
     spoilt = _GRAM_LENGTH * max_distance
     padding = F.lit("#" * (_GRAM_LENGTH - 1))
@@ -63,14 +63,15 @@ def close_texts(
     # The edits can spoil every gram of two very short texts, so those get one token in common.
     common = F.array_repeat(F.xxhash64(padding), (gram_count <= spoilt).cast("int"))
     hashes = F.array_union(grams, common)
-    pairs = _sharing_a_rare_token(left, right, hashes, F.lit(spoilt + 1), block)
     distance = F.levenshtein(f"left.{text}", f"right.{text}", max_distance)
-    return pairs.withColumn("distance", distance).where(F.col("distance") >= 0)
+    return _sharing_a_rare_token(left, right, hashes, F.lit(spoilt + 1), block).checked_by(
+        lambda pairs: pairs.withColumn("distance", distance).where(F.col("distance") >= 0)
+    )
 
 
 def _sharing_a_rare_token(
     left: DataFrame, right: DataFrame, tokens: Column, keep: Column, block: Sequence[str]
-) -> DataFrame:
+) -> Candidates:
     """Pairs that share one of the ``keep`` rarest ``tokens`` of each."""
     left_items, right_items = (
         rows.select(F.struct("*").alias(side), tokens.alias("_tokens"))
@@ -91,16 +92,18 @@ def _sharing_a_rare_token(
             .select(side, "_tokens", F.posexplode("_tokens").alias("_place", "_token"))
             .select(
                 side,
-                F.xxhash64(*in_block, "_token").alias("_meeting"),
+                F.xxhash64(*in_block, "_token").alias(BUCKET),
                 F.slice("_tokens", 1, "_place").alias(f"_{side}_rarer"),
             )
         )
 
-    pairs = join_in_tiles(by_token("left"), by_token("right"), ["_meeting"])
-    for column in block:
-        pairs = pairs.where(F.col(f"left.{column}") == F.col(f"right.{column}"))
-    # A pair counts only under the rarest token that it shares, which saves a shuffle to dedupe.
-    return pairs.where(~F.arrays_overlap("_left_rarer", "_right_rarer")).select("left", "right")
+    def once_in_block(pairs: DataFrame) -> DataFrame:
+        for column in block:
+            pairs = pairs.where(F.col(f"left.{column}") == F.col(f"right.{column}"))
+        # A pair counts only under the rarest token that it shares, which saves a shuffle.
+        return pairs.where(~F.arrays_overlap("_left_rarer", "_right_rarer")).select("left", "right")
+
+    return Candidates(by_token("left"), by_token("right"), once_in_block)
 
 
 def _rarest_first(items: DataFrame, tokens: str) -> Column:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.functions.text import folded_words, strip_tags, word_runs
+from hirescope.operators.candidates import Candidates
 from hirescope.operators.graphs import with_component
-from hirescope.operators.minhash import similar_set_pairs
+from hirescope.operators.minhash import sign_sets, similar_signed_sets
 from hirescope.operators.reuse import compute_once, materialize
 from hirescope.operators.sizing import spread
-from hirescope.operators.skew import join_in_tiles
+from hirescope.operators.skew import join_in_tiles, lookup
 from hirescope.plans.unified import OFFER_KEY, all_offers, name_groups
 
 MIN_SIMILARITY = 0.8
@@ -30,14 +31,16 @@ def near_duplicate_pairs(offers: DataFrame, min_similarity: float = MIN_SIMILARI
     with the square of a group of copies; ``near_duplicate_families`` says the same in one row per
     offer.
     """
-    members, similar = _compare(offers, min_similarity)
-    copied = members.groupBy("text").count().where(F.col("count") > 1)
-    pairs = materialize(similar.union(copied.select("text", "text", F.lit(1.0))))
+    members, candidates = _compare(offers, min_similarity)
+    similar = candidates.pairs().select("left.number", "right.number", "similarity")
+    copied = members.groupBy("number").count().where(F.col("count") > 1)
+    texts = similar.union(copied.select("number", "number", F.lit(1.0)))
+    pairs = materialize(texts.toDF("text_a", "text_b", "similarity"))
     for side in "ab":
-        named = members.select(F.col("text").alias(f"key_{side}"), F.struct(*OFFER_KEY).alias(side))
-        pairs = join_in_tiles(pairs, named, [f"key_{side}"])
+        named = members.select("number", F.struct(*OFFER_KEY)).toDF(f"text_{side}", side)
+        pairs = join_in_tiles(pairs, named, [f"text_{side}"])
     first, second = F.least("a", "b"), F.greatest("a", "b")
-    return pairs.where((F.col("key_a") != F.col("key_b")) | (F.col("a") < F.col("b"))).select(
+    return pairs.where((F.col("text_a") != F.col("text_b")) | (F.col("a") < F.col("b"))).select(
         *(first[column].alias(f"{column}_a") for column in OFFER_KEY),
         *(second[column].alias(f"{column}_b") for column in OFFER_KEY),
         "similarity",
@@ -49,24 +52,27 @@ def near_duplicate_families(offers: DataFrame, min_similarity: float = MIN_SIMIL
 
     A family is everything that chains of near copies connect.
     """
-    members, similar = _compare(offers, min_similarity)
-    members = with_component(members, "text", similar.select("key_a", "key_b"))
+    members, candidates = _compare(offers, min_similarity)
+    members = with_component(members, "number", candidates.groups("number"))
     return name_groups(members, "component", "family").where(F.col("family_size") > 1)
 
 
-def _compare(offers: DataFrame, min_similarity: float) -> tuple[DataFrame, DataFrame]:
-    """Each long enough offer with the digest of its ``text``, and the similar pairs of digests."""
+def _compare(offers: DataFrame, min_similarity: float) -> tuple[DataFrame, Candidates]:
+    """Each long enough offer with the ``number`` of its text, and the texts that may be similar."""
     described = spread(offers.select(*OFFER_KEY, "description").where(F.isnotnull("description")))
     worded = compute_once(described, words=folded_words(strip_tags("description")))
     members = materialize(
         worded.where(F.size("words") >= MIN_WORDS).select(
             *OFFER_KEY,
-            F.sha1(F.array_join("words", " ")).alias("text"),
+            F.sha1(F.array_join("words", " ")).alias("digest"),
             word_runs("words", _WORDS_PER_RUN, F.xxhash64).alias("runs"),
         )
     )
-    texts = members.select("text", "runs").dropDuplicates(["text"])
-    return members.drop("runs"), similar_set_pairs(texts, "text", "runs", min_similarity)
+    distinct = members.select("digest", "runs").dropDuplicates(["digest"])
+    texts = sign_sets(distinct, "runs", min_similarity)
+    numbered = lookup(members, texts.select("digest", "number"), ["digest"], "inner")
+    numbered = materialize(numbered.select(*OFFER_KEY, "number"))
+    return numbered, similar_signed_sets(texts, "runs", min_similarity)
 
 
 def near_duplicate_offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hirescope.codes import API_SOURCE, BOARD_SOURCE
 from hirescope.functions.labels import offer_counts
 from hirescope.functions.text import fold, title_words
+from hirescope.operators.candidates import Candidates
 from hirescope.operators.graphs import with_component
 from hirescope.operators.reuse import compute_once, materialize
 from hirescope.operators.similarity import similar_sets
@@ -40,6 +41,7 @@ def board_copies(offers: DataFrame) -> DataFrame:
     preference = F.struct((-F.col("similarity")).alias("unlike"), "days_apart", "right.api_id")
     best = (
         _matches(board.select(*_POSTING).distinct(), api_postings)
+        .pairs()
         .groupBy(*(f"left.{column}" for column in _POSTING))
         .agg(F.min(preference).alias("best"), F.sum("right.n_offers").alias("n_matches"))
     )
@@ -62,9 +64,7 @@ def vacancies(offers: DataFrame) -> DataFrame:
     node = F.sha1(F.when(_is_comparable(), posting).otherwise(alone))
     named = _describe(offers).withColumn("node", node)
     postings = named.where(_is_comparable()).select(*_POSTING, "node").distinct()
-    matches = _matches(postings, postings).where(F.col("left.node") < F.col("right.node"))
-    edges = matches.select(F.col("left.node").alias("a"), F.col("right.node").alias("b"))
-    members = with_component(named.select(*OFFER_KEY, "node"), "node", edges)
+    members = with_component(named, "node", _matches(postings, postings).groups("node"))
     return name_groups(members, "component", "cluster")
 
 
@@ -117,7 +117,7 @@ def _is_comparable() -> Column:
     return is_placed & (F.col("employer") != "") & (F.size("words") > 0)
 
 
-def _matches(left: DataFrame, right: DataFrame) -> DataFrame:
+def _matches(left: DataFrame, right: DataFrame) -> Candidates:
     """Matching pairs of postings, with their ``similarity`` and ``days_apart``.
 
     Time is cut into periods as long as a posting's reach. A left posting stands in its own period,
@@ -127,16 +127,18 @@ def _matches(left: DataFrame, right: DataFrame) -> DataFrame:
     def period(days_later: int) -> Column:
         return F.floor((F.col("day") + days_later) / (2 * MAX_DAYS_APART + 1))
 
+    def close_in_time(pairs: DataFrame) -> DataFrame:
+        dated = pairs.withColumn("days_apart", F.abs(F.col("left.day") - F.col("right.day")))
+        return dated.where(F.col("days_apart") <= MAX_DAYS_APART)
+
     reached = F.explode(F.sequence(period(-MAX_DAYS_APART), period(MAX_DAYS_APART)))
-    pairs = similar_sets(
+    return similar_sets(
         left.withColumn("period", period(0)),
         right.withColumn("period", reached),
         "words",
         MIN_TITLE_SIMILARITY,
         block=["code_departement", "employer", "period"],
-    )
-    dated = pairs.withColumn("days_apart", F.abs(F.col("left.day") - F.col("right.day")))
-    return dated.where(F.col("days_apart") <= MAX_DAYS_APART)
+    ).checked_by(close_in_time)
 
 
 def cross_source_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

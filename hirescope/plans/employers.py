@@ -69,7 +69,7 @@ def company_suggestions(offers: DataFrame, sites: DataFrame) -> DataFrame:
     unknown = materialize(names.join(registered, "name_key", "left_anti"))
     matches = close_texts(
         unknown.select(*_LOCAL_NAME), registered, "name_key", MAX_EDITS, ["code_departement"]
-    )
+    ).pairs()
     site = F.struct("distance", "right.siret", "right.siren", "right.name_key")
     closest = matches.groupBy("left.name_key", "left.code_departement").agg(
         F.min(site).alias("site")
@@ -85,14 +85,10 @@ def spelling_clusters(offers: DataFrame) -> DataFrame:
     Keys belong together if a chain of close keys, each pair seen in one département, joins them.
     """
     local_names = materialize(_offers_per_local_name(offers))
-    candidates = _fuzzy_candidates(local_names).select(*_LOCAL_NAME)
-    edges = (
-        close_texts(candidates, candidates, "name_key", MAX_EDITS, ["code_departement"])
-        .select(F.col("left.name_key").alias("a"), F.col("right.name_key").alias("b"))
-        .where(F.col("a") < F.col("b"))
-    )
+    comparable = _fuzzy_candidates(local_names).select(*_LOCAL_NAME)
+    close = close_texts(comparable, comparable, "name_key", MAX_EDITS, ["code_departement"])
     names = local_names.groupBy("name_key").agg(F.sum("n_offres").alias("n_offres"))
-    members = with_component(names, "name_key", edges)
+    members = with_component(names, "name_key", close.groups("name_key"))
     clusters = members.groupBy("component").agg(
         F.min_by("name_key", F.struct(-F.col("n_offres"), "name_key")).alias("canonical_key"),
         F.count("*").alias("n_names"),

@@ -36,6 +36,7 @@ def with_job_name(offers: DataFrame, api_offers: DataFrame) -> DataFrame:
     preference = F.struct(-F.col("similarity"), "right.rarity", candidate)
     closest = (
         similar_sets(titles, job_names, "words", MIN_JOB_NAME_SIMILARITY)
+        .pairs()
         .groupBy("left.words")
         .agg(F.min_by(candidate, preference).alias("job_name"))
     )

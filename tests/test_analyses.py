@@ -97,6 +97,19 @@ def test_a_vacancy_follows_its_chain_through_many_copies(spark):
     assert tuples(sizes) == [("00", 1, 1), ("01", 1, 1), ("02", 1, 1), ("copy 0", 3030, 3030)]
 
 
+def test_thousands_of_near_copies_form_one_vacancy_and_one_family(spark):
+    template = " ".join(f"mot{n}" for n in range(40))
+    near_copies = [
+        offer(str(n), f"Soudeur TIG inox {n}", n % 40) | {"description": f"{template} {n}"}
+        for n in range(6000)
+    ]
+    offers = both_sources(spark, [*near_copies, offer("other", "Soudeur alu")])
+    clusters = duplicates.vacancies(offers).groupBy("cluster_id", "cluster_size").count()
+    assert tuples(clusters) == [("0", 6000, 6000), ("other", 1, 1)]
+    families = descriptions.near_duplicate_families(offers).groupBy("family_id").count()
+    assert tuples(families) == [("0", 6000)]
+
+
 def test_a_long_gap_ends_a_series_of_reposts(spark):
     published = {"b": 0, "a": 0, "c": 60, "d": 121, "e": 182, "f": 183, "g": None}
     offers = table(spark, "offres", *(offer(name, published=on) for name, on in published.items()))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirescope.operators import graphs, itemsets, keyed, minhash, ordered, similarity, skew
+from hirescope.operators.candidates import BUCKET, Candidates
 from hirescope.operators.phrases import find_phrases
 from tests.support import tuples
 
@@ -115,7 +116,7 @@ def test_similar_sets_finds_every_pair_once(spark, rng, threshold):
     )
     layout = "n int, block string, words array<string>"
     sides = (spark.createDataFrame(rows, layout) for rows in (left, right))
-    result = similarity.similar_sets(*sides, "words", threshold, ["block"])
+    result = similarity.similar_sets(*sides, "words", threshold, ["block"]).pairs()
     pairs = ((a[0], b[0], jaccard(a[2], b[2])) for a in left for b in right if a[1] == b[1])
     expected = [pair for pair in pairs if pair[2] >= threshold]
     assert tuples(result, "left.n", "right.n", "similarity") == expected
@@ -124,7 +125,7 @@ def test_similar_sets_finds_every_pair_once(spark, rng, threshold):
 def test_close_texts_finds_every_pair_once(spark, rng):
     texts = sorted({"".join(rng.choices("aab#", k=rng.randint(0, 13))) for _ in range(200)})
     names = spark.createDataFrame([(text,) for text in texts], "name string")
-    result = similarity.close_texts(names, names, "name", 2)
+    result = similarity.close_texts(names, names, "name", 2).pairs()
     pairs = ((a, b, edit_distance(a, b)) for a in texts for b in texts)
     expected = [pair for pair in pairs if pair[2] <= 2]
     assert tuples(result, "left.name", "right.name", "distance") == expected
@@ -137,8 +138,11 @@ def test_minhash_misses_few_pairs_even_at_the_threshold(spark, rng):
         members = {"a": hashes[:45], "b": hashes[5:50], "c": hashes[15:], "d": hashes[:14:-1]}
         sets |= {f"{family}{name}": member for name, member in members.items()}
     rows = spark.createDataFrame(list(sets.items()), "name string, hashes array<bigint>")
-    found = tuples(minhash.similar_set_pairs(rows, "name", "hashes", 0.8))
-    assert all(a < b and score == jaccard(sets[a], sets[b]) for a, b, score in found)
+    signed = minhash.sign_sets(rows, "hashes", 0.8)
+    numbered = dict(tuples(signed, "number", "hashes"))
+    pairs = minhash.similar_signed_sets(signed, "hashes", 0.8).pairs()
+    found = tuples(pairs, "left.number", "right.number", "similarity")
+    assert all(a < b and score == jaccard(numbered[a], numbered[b]) for a, b, score in found)
     by_score = Counter(score for _, _, score in found)
     assert by_score.keys() == {0.8, 1.0}
     assert by_score[1.0] == 300 >= by_score[0.8] >= 294
@@ -151,11 +155,30 @@ def test_components_across_tasks(spark, rng):
     names = sorted({name for edge in edges for name in edge} | {"alone"})
     nodes = spark.createDataFrame([(name,) for name in names], "name string")
     links = spark.createDataFrame(edges, "a string, b string").repartition(8)
-    result = tuples(graphs.with_component(nodes, "name", links), "component", "name")
+    labelled = graphs.with_component(nodes, "name", graphs.components(links))
+    result = tuples(labelled, "component", "name")
     found = [tuple(name for _, name in rows) for _, rows in groupby(result, lambda row: row[0])]
     assert sorted(found) == sorted({tuple(sorted(distances_from(name, edges))) for name in names})
 
 
+def test_near_copies_are_grouped_without_trying_all_their_pairs(spark):
+    values = {str(n): 0 for n in range(3000)} | {"near": 1, "further": 2, "x": 7, "y": 8, "z": 20}
+    rows = spark.createDataFrame(list(values.items()), "name string, value int")
+    tried = []
+
+    def check(pairs):
+        tried.append(pairs.count())
+        return pairs.where("abs(left.value - right.value) <= 1")
+
+    sides = (
+        rows.select(F.struct("*").alias(side), F.lit(0).cast("long").alias(BUCKET))
+        for side in ("left", "right")
+    )
+    groups = dict(Candidates(*sides, check).groups("name").collect())
+    assert Counter(groups.values()) == {groups["further"]: 3002, groups["x"]: 2}
+    assert sum(tried) < 40 * len(values)
+
+
 def test_nearest_targets_across_tasks(spark, rng):
     edges = [(f"n{rng.randrange(60)}", f"n{rng.randrange(60)}") for _ in range(70)] + [("x", "y")]
     targets = ["n1", "n2", "n3", "alone"]
