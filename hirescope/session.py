@@ -24,3 +24,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def accept_repeated_json_keys(spark: SparkSession) -> None:
     """Let the last of two equal keys win, so that one sloppy offer cannot void its whole page."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

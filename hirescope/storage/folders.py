@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from hirescope.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hirescope-"))
     return spark.sparkContext.getCheckpointDir()

@@ -1,17 +1,22 @@
 """Running a stream until it has caught up with its landing folder."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from hirescope.session import is_local
 from hirescope.sources.warehouse import Warehouse
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
     """Handle every file that has landed since the stream ``name`` last ran, then stop."""
     progress = f"{warehouse.root}/progress/stream_{name}"
-    query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+    with _local_state_partitions(warehouse.spark):
+        query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
@@ -30,3 +35,19 @@ def keep_aggregate(
     table = warehouse.table(name, aggregate.schema, keys)
     catch_up_by_batch(aggregate, warehouse, name, table.merge)
     return table.read()
+
+
+@contextmanager
+def _local_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """On one machine, start a stream with a state store per core unless a number has been set.
+
+    Spark cannot merge small stateful tasks, so its default of 200 would only cost time there.
+    """
+    if not is_local(spark) or spark.conf.get(_PARTITIONS_SETTING, None):
+        yield
+        return
+    spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS_SETTING)

@@ -4,6 +4,7 @@ import json
 import math
 import uuid
 from collections import Counter
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow as pa
@@ -69,8 +70,10 @@ def _records(rows):
 
 def _comparable(record):
     def normal(column, value):
-        is_json = column in JSON_COLUMNS and value is not None
-        return json.dumps(json.loads(value), sort_keys=True) if is_json else value
+        if column in JSON_COLUMNS and value is not None:
+            with suppress(ValueError):
+                return json.dumps(json.loads(value), sort_keys=True)
+        return value
 
     return tuple((column, normal(column, record[column])) for column in sorted(record))
 
