@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from hirescope import jobs
 from hirescope.catalog import runnables
 from hirescope.jobs.board import CrawlScope, extract_pages, load_lines
 from hirescope.jobs.models import export_models, publish_all_models, publish_models
@@ -30,7 +31,13 @@ _FAILED, _WRONG_SETTINGS = 1, 2
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
+    if options.command == "ingest-board":
+        try:
+            _crawl_scope(options)
+        except ValueError as error:
+            parser.error(str(error))
     if options.command == "list":
         for name, function in runnables().items():
             print(f"{name:30} {inspect.getdoc(function).splitlines()[0]}")
@@ -66,11 +73,14 @@ def _ingest_statistics(warehouse: Warehouse, options: argparse.Namespace) -> Non
     ingest_statistics(warehouse, options.data, options.first_fetch)
 
 
+def _crawl_scope(options: argparse.Namespace) -> CrawlScope:
+    return CrawlScope(options.start, options.end, options.first_run, options.resume)
+
+
 def _ingest_board(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Extract the landed board pages to JSON lines, and load the lines."""
     if not options.load_only:
-        scope = CrawlScope(options.start, options.end, options.first_run, options.resume)
-        extract_pages(warehouse, options.data, scope)
+        extract_pages(warehouse, options.data, _crawl_scope(options))
     if not options.extract_only:
         load_lines(warehouse, options.data)
 
@@ -91,11 +101,15 @@ def _purge(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Run anything that 'list' shows, and export its result under its name."""
+    """Run anything that 'list' shows. Batch jobs keep their own output; the rest is exported."""
     function = runnables()[options.name]
     writes = "output_dir" in inspect.signature(function).parameters
     output = {"output_dir": warehouse.root} if writes else {}
-    warehouse.export(options.name, function(warehouse.spark, options.data, **output))
+    result = function(warehouse.spark, options.data, **output)
+    if function.__module__.startswith(jobs.__name__):
+        result.show(truncate=30)
+    else:
+        warehouse.export(options.name, result)
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:

@@ -105,7 +105,7 @@ def load_lines(warehouse: Warehouse, data_dir: str, first_part: int = 0) -> Writ
         rejects=lambda: warehouse.keep_rejects("board_lines", bad_lines(checked)),
         merge=lambda: table.merge(offers, _LINE_ORDER),
     )
-    export = warehouse.export("board_offres", table.read().drop("inserted_at"), compression="zstd")
+    export = warehouse.export_table("board_offres", table)
     warehouse.report("board_load", n_bad_lines=done["rejects"].count, n_stored=export.count)
     return export
 

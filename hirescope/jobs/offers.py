@@ -34,7 +34,7 @@ def ingest_offers(warehouse: Warehouse, data_dir: str, first_run: int | None = N
         rejects=lambda: warehouse.keep_rejects("offres", rejected_offers(checked)),
         merge=lambda: table.merge(valid_offers(checked), ARRIVAL),
     )
-    export = warehouse.export("offres", table.read())
+    export = warehouse.export_table("offres", table)
     n_rejected = done["rejects"].count
     warehouse.report(
         "offer_ingest",

@@ -16,6 +16,7 @@ from hirescope.jobs.models import export_models, publish_models
 from hirescope.jobs.offers import ingest_offers
 from hirescope.jobs.statistics import ingest_statistics
 from hirescope.sources.backlog import Backlog
+from hirescope.sources.tables import stored_table
 from hirescope.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -47,7 +48,8 @@ def refresh(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
 
     def load_then_model(table: str) -> dict[str, DataFrame]:
         loaders[table](warehouse, data_dir)
-        loaded = {table: warehouse.read_export(table)}
+        export = warehouse.export_table(table, stored_table(warehouse, data_dir, table))
+        loaded = {table: export.rows}
         return loaded | export_models(warehouse, publish_models(warehouse.spark, **loaded))
 
     steps = {table: partial(load_then_model, table) for table in loaders}

@@ -37,7 +37,7 @@ def ingest_statistics(
         rejects=lambda: warehouse.keep_rejects(_TABLE, rejected_statistics(checked)),
         merge=lambda: table.merge(valid_statistics(checked), ARRIVAL),
     )
-    export = warehouse.export(_TABLE, table.read())
+    export = warehouse.export_table(_TABLE, table)
     warehouse.report(
         "stat_ingest",
         n_failed_requests=done["failures"].count,

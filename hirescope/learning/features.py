@@ -34,6 +34,11 @@ def bag_of(*terms: Column) -> Column:
     return F.concat(F.array(F.lit("*")), *terms).alias("terms")
 
 
+def repeatable(score: Column) -> Column:
+    """A score without its last digits, which depend on the order in which tasks were summed."""
+    return F.round(score, 6)
+
+
 def term_counter(n_rows: int, min_rows: int, max_terms: int = MAX_TERMS) -> CountVectorizer:
     """Turns the ``terms`` that stand on ``min_rows`` of the ``n_rows`` rows into ``features``."""
     return CountVectorizer(

@@ -14,6 +14,7 @@ from hirescope.learning.features import (
     MAX_TERMS,
     bag_of,
     published_before,
+    repeatable,
     term_counter,
     word_terms,
 )
@@ -54,7 +55,7 @@ def predict_occupations(examples: DataFrame, offers: DataFrame) -> DataFrame:
         IndexToString(inputCol="prediction", outputCol="predicted_rome", labels=codes),
     ]
     predicted = Pipeline(stages=stages).fit(labeller.transform(examples)).transform(offers)
-    confidence = F.array_max(vector_to_array(F.col("probability")))
+    confidence = repeatable(F.array_max(vector_to_array(F.col("probability"))))
     return predicted.select(*offers.columns, "predicted_rome", confidence.alias("confidence"))
 
 

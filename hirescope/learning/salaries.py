@@ -7,13 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.learning.features import (
-    bag_of,
-    published_before,
-    term_counter,
-    value_terms,
-    word_terms,
-)
+from hirescope.learning.features import published_before, term_counter, value_terms, word_terms
 from hirescope.operators.reuse import materialize
 from hirescope.plans.salaries import with_yearly_pay
 from hirescope.sources.tables import read_table
@@ -46,7 +40,7 @@ def estimate_pay(examples: DataFrame, offers: DataFrame) -> DataFrame:
         return offers.withColumn("estimate", F.exp(F.lit(low)))
     labelled = examples.withColumn("label", F.least(F.greatest(log_pay, F.lit(low)), F.lit(high)))
     regression = LinearRegression(regParam=1 / n_examples, standardization=False, solver="normal")
-    model = Pipeline(stages=[term_counter(n_examples, 3, _MAX_TERMS), regression]).fit(labelled)
+    model = Pipeline(stages=[term_counter(n_examples, 1, _MAX_TERMS), regression]).fit(labelled)
     return model.transform(offers).select(*offers.columns, F.exp("prediction").alias("estimate"))
 
 
@@ -61,7 +55,7 @@ def salary_estimate(
     offers = materialize(
         with_yearly_pay(read_table(spark, data_dir, "board_offres")).select(
             "id",
-            bag_of(value_terms(*_CATEGORIES), word_terms("titre")),
+            F.concat(value_terms(*_CATEGORIES), word_terms("titre")).alias("terms"),
             stated.alias("stated"),
             (stated.isNotNull() & published_before(training_end)).alias("is_example"),
         )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hirescope.learning.features import (
     bag_of,
     published_before,
+    repeatable,
     term_counter,
     value_terms,
     word_terms,
@@ -57,7 +58,7 @@ def score_offers(examples: DataFrame, offers: DataFrame) -> DataFrame:
     regression.fit(counter.transform(labelled)).save(saved)
     scored = LogisticRegressionModel.load(saved).transform(counter.transform(offers))
     # A model that has seen only easy offers lists no chance for the other class.
-    probability = 1 - vector_to_array(F.col("probability"))[0]
+    probability = repeatable(1 - vector_to_array(F.col("probability"))[0])
     return scored.select(*offers.columns, probability.alias("probability"))
 
 

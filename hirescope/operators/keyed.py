@@ -1,11 +1,19 @@
 """Choosing and replacing rows by key."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirescope.operators.skew import lookup
+from hirescope.operators.sizing import input_bytes
+from hirescope.operators.skew import key_hash, lookup
+
+# A table of this size is worth scanning twice in order to shuffle less of it.
+_MIN_FILTERED_BYTES = 1 << 30
+
+# 32 MB of bits. With ten million keys, one other row in 27 passes the filter by chance.
+_FILTER_BITS = 1 << 28
 
 
 def top_per_key(
@@ -31,13 +39,31 @@ def upsert(
     """``stored`` with whole rows replaced or added from ``updates``, which holds each key once.
 
     Null keys are equal. Stored rows whose key is not updated stay, repeats included. With
-    ``version`` columns, an update that is older than the stored row is ignored.
+    ``version`` columns, an update that is older than the stored row is ignored. Of a large table
+    with comparatively few updates, only the rows that may be replaced are shuffled.
     """
+    parts = []
+    if input_bytes(stored) > max(_MIN_FILTERED_BYTES, 4 * input_bytes(updates)):
+        bystanders, stored = split_by_key_filter(stored, updates.select(*keys))
+        parts.append(bystanders)
     if version:
         stored_versions = stored.select(*keys, F.struct(*version).alias("_stored_version"))
         is_stale = F.struct(*version) < F.col("_stored_version")
         updates = lookup(
             updates, stored_versions, keys, "left_anti", condition=is_stale, null_safe=True
         )
-    untouched = lookup(stored, updates.select(*keys), keys, "left_anti", null_safe=True)
-    return untouched.unionByName(updates, allowMissingColumns=True)
+    parts += [lookup(stored, updates.select(*keys), keys, "left_anti", null_safe=True), updates]
+    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+
+
+def split_by_key_filter(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely have none of ``keys``, and those that may, found without a shuffle.
+
+    Each key sets one bit of a filter whose size is fixed, so it can be broadcast however many keys
+    there are.
+    """
+    bit = F.pmod(key_hash(rows, keys.columns), F.lit(_FILTER_BITS)).cast("int")
+    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(words, is_set, "left_anti"), rows.join(words, is_set, "left_semi")

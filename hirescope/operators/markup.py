@@ -18,12 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-# A comment, declaration or tag. After a script or style tag, also the code up to its end tag.
 _TOKEN = re.compile(
-    r"(<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(?:(script|style)(?=[\s/>])|/?[a-z])"
-    r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+(?:>|\Z)))"""
-    r"(?(2)((?:[^<]++|<(?!/\2[\s/>]))*+))",
-    re.IGNORECASE | re.DOTALL | re.ASCII,
+    r"""
+    (<(?:
+        !-- .*? (?:-->|\Z)                                            # a comment,
+      | [!?] [^>]*+ >?                                                # a declaration, or
+      | (?: (script|style)(?=[\s/>]) | /?[a-z] )                      # a tag,
+        (?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+ (?:>|\Z)  # whose values may hold ">"
+    ))
+    (?(2)( (?: [^<]++ | <(?!/\2[\s/>]) )*+ ))                         # a script's or style's code
+    """,
+    re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _TAG = re.compile(r"<(/?)([^\s/>]*)(.*?)>?", re.DOTALL | re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
@@ -102,11 +107,19 @@ class _Element:
     code: str | None
 
 
+def _decode(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses to read a number of thousands of digits, which names no character anyway.
+        return unescape(re.sub(r"&#\d{100,}", "&#0", text))
+
+
 def _picked(pick: Pick, elements: list[_Element], texts: list[str]) -> list | str | None:
     def value(element: _Element) -> str:
         if pick.attribute:
             return element.attributes.get(pick.attribute.lower(), "")
-        return element.code or "".join(map(unescape, texts[element.start : element.end]))
+        return element.code or "".join(map(_decode, texts[element.start : element.end]))
 
     if pick.every:
         return [(element.start, element.end, value(element)) for element in elements]
@@ -145,7 +158,7 @@ def _scanner(selectors: Sequence[list[set]]) -> Callable[[str], tuple[list, list
         if slash or name[0] in "!?":
             return _Tag(name, opens=False)
         attributes = {
-            key.lower(): _ENTITY.sub(lambda entity: unescape(entity[0]), "".join(value))
+            key.lower(): _ENTITY.sub(lambda entity: _decode(entity[0]), "".join(value))
             for key, *value in reversed(_ATTRIBUTE.findall(source))
         }
         classes = ((".", word) for word in attributes.get("class", "").split())
@@ -155,6 +168,7 @@ def _scanner(selectors: Sequence[list[set]]) -> Callable[[str], tuple[list, list
         return _Tag(name, True, is_leaf, fitting, attributes)
 
     def scan(page: str) -> tuple[list[str], list[list[_Element]]]:
+        # Each token gives its three groups, followed by the text up to the next token.
         pieces = _TOKEN.split(page)
         tags, codes, texts = map(read_tag, pieces[1::4]), pieces[3::4], pieces[4::4]
         stack, open_count, found = [("", first_steps, None)], defaultdict(int), []

@@ -16,6 +16,11 @@ _MAX_HOT_KEYS = 1000
 _MAX_TILED_KEYS = 100_000
 
 
+def key_hash(like: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash that is equal on both sides of a join even if one holds its keys in wider types."""
+    return F.xxhash64(*(F.col(key).try_cast(like.schema[key].dataType) for key in keys))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that hold more than one task's share of ``rows``.
 
@@ -47,7 +52,7 @@ def lookup(
     if is_small(dimension):
         dimension = F.broadcast(dimension)
     elif not facts.isStreaming and (hot := hot_keys(facts, keys)):
-        facts, dimension = _salted(facts, dimension, _key_hash(facts, keys).isin(hot))
+        facts, dimension = _salted(facts, dimension, key_hash(facts, keys).isin(hot))
         keys = [*keys, "_salt"]
     renamed = {key: f"_{key}_of_dimension" for key in keys}
     matches = [
@@ -69,16 +74,16 @@ def join_in_tiles(
     each side, and the tiles are spread over all tasks.
     """
     spark = left.sparkSession
-    key_hash = _key_hash(left, keys).alias("_key_hash")
-    sides = left.select(key_hash, F.lit(True).alias("is_left")).union(
-        right.select(key_hash, F.lit(False))
+    hashed = key_hash(left, keys).alias("_key_hash")
+    sides = left.select(hashed, F.lit(True).alias("is_left")).union(
+        right.select(hashed, F.lit(False))
     )
     # The number is explicit because adaptive execution sizes tasks by input, not by matches.
     tasks = spark.sparkContext.defaultParallelism if is_small(sides) else shuffle_partitions(spark)
     grids = _grids_of_large_keys(sides, rows_per_tile)
     if grids is not None:
-        left = _tiled(left, key_hash, grids, "_row", "_column")
-        right = _tiled(right, key_hash, grids, "_column", "_row")
+        left = _tiled(left, hashed, grids, "_row", "_column")
+        right = _tiled(right, hashed, grids, "_column", "_row")
         keys = [*keys, "_row", "_column"]
     # Size estimates miss exploded rows, so a broadcast is ruled out.
     right = right.repartition(tasks, *keys).hint("merge")
@@ -121,18 +126,13 @@ def _grids_of_large_keys(sides: DataFrame, rows_per_tile: int) -> DataFrame | No
 
 
 def _tiled(
-    side: DataFrame, key_hash: Column, grids: DataFrame, own_axis: str, other_axis: str
+    side: DataFrame, hashed: Column, grids: DataFrame, own_axis: str, other_axis: str
 ) -> DataFrame:
     """Put each row in one band along its own axis, and repeat it across the other."""
     band = F.zeroifnull(F.pmod(F.xxhash64(*side.columns), f"{own_axis}s"))
     across = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col(f"{other_axis}s") - 1)))
     return (
-        side.select("*", key_hash)
+        side.select("*", hashed)
         .join(F.broadcast(grids), "_key_hash", "left")
         .select(*side.columns, band.alias(own_axis), across.alias(other_axis))
     )
-
-
-def _key_hash(like: DataFrame, keys: Sequence[str]) -> Column:
-    """A hash that is equal on both sides of a join even if one holds its keys in wider types."""
-    return F.xxhash64(*(F.col(key).try_cast(like.schema[key].dataType) for key in keys))

@@ -53,7 +53,7 @@ _TERM_KINDS = ("contrat", "experience", "etudes", "time")
 _POSTING_TYPES = ("JobPosting", "jobPosting")
 _OPEN_SALARY = "selon profil"
 
-_FETCH = ("fetch_id", "run_id", "offer_id", "status")
+_FETCH = ("fetch_id", "run_id", "offer_id", "fetched_at", "status")
 
 _META_NAMES = {"description": "description", "og_title": "og:title"}
 

@@ -54,7 +54,7 @@ def name_groups(members: DataFrame, group: str, kind: str) -> DataFrame:
 
 
 def all_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``unify`` over the two stored offer tables."""
+    """Every offer of either source in comparable columns, with its description."""
     return unify(read_table(spark, data_dir, "offres"), read_table(spark, data_dir, "board_offres"))
 
 

@@ -8,8 +8,14 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
+    # Recording the Python call site of every column slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keeps the compiled code of a whole refresh, for sessions that run more than one.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Streams keep a key for everything that they have counted, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -48,12 +48,21 @@ class Warehouse:
         """A keyed table, which its first write creates."""
         return KeyedTable(self.folder("tables", name), layout, keys, version, initial)
 
-    def export(self, name: str, rows: DataFrame, **options: str) -> Written:
-        """Publish ``rows`` as Parquet in place of the previous export of that name."""
-        written = self.folder("exports", name).write(rows, "export", **options)
+    def export(self, name: str, rows: DataFrame, label: str = "export") -> Written:
+        """Publish ``rows`` as zstd Parquet in place of the previous export of that name."""
+        written = self.folder("exports", name).write(rows, label, compression="zstd")
         logger.info("Exported %d rows to %s", written.count, written.path)
         return written
 
+    def export_table(self, name: str, table: KeyedTable) -> Written:
+        """Export a table without its load times, unless its present state is already exported."""
+        state = f"of_write_{table.folder.next_number() - 1}"
+        latest = self.folder("exports", name).latest()
+        if latest is None or latest.label != state:
+            return self.export(name, table.read().drop("inserted_at"), state)
+        rows = self.read_export(name)
+        return Written(latest.path, rows.count(), rows)
+
     def read_export(self, name: str) -> DataFrame:
         """The current export of that name."""
         latest = self.folder("exports", name).latest()

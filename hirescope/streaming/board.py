@@ -1,7 +1,7 @@
 """Streams over the pages that the board crawler lands.
 
 A fetch may land again at any later time, so both streams remember every fetch id that they have
-counted instead of forgetting ids behind a watermark.
+counted, unless they are told to ``forget_after`` some interval.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from hirescope.plans.board_crawls import GONE, THROTTLED
 from hirescope.plans.board_pages import ANSWERED, judge_pages, parsed_offers
 from hirescope.sources.tables import read_table, stream_table
 from hirescope.sources.warehouse import Warehouse
-from hirescope.streaming.runner import catch_up, keep_aggregate
+from hirescope.streaming.runner import catch_up, keep_aggregate, once_each
 
 HEALTH_PERIOD = "5 minutes"
 
@@ -30,42 +30,45 @@ _SUMMARY_COLUMNS = (
 )
 
 
-def crawl_health(pages: DataFrame, period: str = HEALTH_PERIOD) -> DataFrame:
-    """Per period, the distinct fetches that were answered, gone, throttled or failed."""
+def crawl_health(fetches: DataFrame, period: str = HEALTH_PERIOD) -> DataFrame:
+    """Per period, the fetches that were answered, gone, throttled or failed."""
     answered, gone, throttled = (
         F.count_if(F.col("status").isin(*statuses)) for statuses in (ANSWERED, GONE, THROTTLED)
     )
-    counts = (
-        pages.select("fetch_id", "fetched_at", "status")
-        .dropDuplicates(["fetch_id"])
-        .groupBy(F.window("fetched_at", period))
-        .agg(
-            F.count("*").alias("n_fetches"),
-            answered.alias("n_answered"),
-            gone.alias("n_gone"),
-            throttled.alias("n_throttled"),
-            (F.count("*") - answered - gone - throttled).alias("n_failed"),
-        )
+    counts = fetches.groupBy(F.window("fetched_at", period)).agg(
+        F.count("*").alias("n_fetches"),
+        answered.alias("n_answered"),
+        gone.alias("n_gone"),
+        throttled.alias("n_throttled"),
+        (F.count("*") - answered - gone - throttled).alias("n_failed"),
     )
     return counts.select(F.col("window.start").alias("period_start"), "*").drop("window")
 
 
 def stream_board_pages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Append the full offer of each parsed fetch exactly once, and return their main columns."""
     warehouse = Warehouse(spark, output_dir)
     pages = stream_table(spark, data_dir, "board_pages")
     judged = judge_pages(spread(pages, read_table(spark, data_dir, "board_pages")))
-    offers = parsed_offers(judged, "fetch_id", "run_id").dropDuplicates(["fetch_id"])
+    parsed = parsed_offers(judged, "fetch_id", "run_id", "fetched_at")
+    offers = once_each(parsed, ["fetch_id"], F.col("fetched_at"), forget_after)
     path = f"{warehouse.root}/streams/board_offres"
     catch_up(offers.writeStream.format("parquet").option("path", path), warehouse, "board_offres")
     return spark.read.schema(offers.schema).parquet(path).select(*_SUMMARY_COLUMNS)
 
 
 def stream_crawl_health(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Watch a crawl in five-minute periods, to notice throttling while it happens."""
-    health = crawl_health(stream_table(spark, data_dir, "board_pages"))
+    pages = stream_table(spark, data_dir, "board_pages").select("fetch_id", "fetched_at", "status")
+    health = crawl_health(once_each(pages, ["fetch_id"], F.col("fetched_at"), forget_after))
     return keep_aggregate(health, Warehouse(spark, output_dir), "crawl_health", ["period_start"])

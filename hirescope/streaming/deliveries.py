@@ -15,12 +15,14 @@ from hirescope.schemas import OFFERS
 from hirescope.sources.keyed_table import KeyedTable
 from hirescope.sources.tables import read_table, read_table_or_empty, stream_table
 from hirescope.sources.warehouse import Warehouse
-from hirescope.streaming.runner import catch_up_by_batch, keep_aggregate
+from hirescope.streaming.runner import catch_up_by_batch, keep_aggregate, once_each
 
 _SIGHTING = ("seq", "id", "fetched_at", "tension_segment")
 
 
-def weekly_skill_demand(deliveries: DataFrame, dictionary: DataFrame) -> DataFrame:
+def weekly_skill_demand(
+    deliveries: DataFrame, dictionary: DataFrame, forget_after: str | None = None
+) -> DataFrame:
     """Per week and skill, the distinct offers that mention it, and the hard-to-fill ones.
 
     A stream cannot count distinct values. So each mention is remembered once as such, and once
@@ -33,11 +35,12 @@ def weekly_skill_demand(deliveries: DataFrame, dictionary: DataFrame) -> DataFra
         "description",
     )
     kinds = F.explode(F.array_distinct(F.array(F.lit(False), "is_hard"))).alias("as_hard")
+    mentioned = mentions(described, dictionary.select("code_competence", "libelle"))
+    facts = mentioned.select("semaine", "code_competence", "id", kinds)
+    week_end = F.date_add("semaine", 7).cast("timestamp_ntz")
     as_hard = F.col("as_hard")
     return (
-        mentions(described, dictionary.select("code_competence", "libelle"))
-        .select("semaine", "code_competence", "id", kinds)
-        .distinct()
+        once_each(facts, facts.columns, week_end, forget_after)
         .groupBy("semaine", "code_competence")
         .agg(F.count_if(~as_hard).alias("n_offres"), F.count_if(as_hard).alias("n_forte"))
     )
@@ -110,12 +113,15 @@ def stream_tension_alerts(
 
 
 def stream_skill_demand(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Keep the weekly demand for each dictionary skill current as offers arrive."""
     dictionary = read_table(spark, data_dir, "competences_referentiel")
     deliveries = stream_table(spark, data_dir, "offer_deliveries")
     deliveries = spread(deliveries, read_table(spark, data_dir, "offer_deliveries"))
-    demand = weekly_skill_demand(deliveries, dictionary)
+    demand = weekly_skill_demand(deliveries, dictionary, forget_after)
     warehouse = Warehouse(spark, output_dir)
     return keep_aggregate(demand, warehouse, "skill_demand", ["semaine", "code_competence"])

@@ -17,6 +17,7 @@ def test_text_of_the_first_match(spark):
         '<div class="a">x<!-- <b>no</b> --><script>"</div>"</script><style>p{}</style>y': "xy",
         '<main><div class="a">x<br>y<img src=a></main>after': "xy",
         '<div title="1 > 0" class="a">x</span>y</div>': "xy",
+        f'<div class="a">&#{"9" * 5000};&eacute;': "\ufffdé",
         '<div class="a"/>after': "",
         '<div class="ab A">no</div><!-- <div class="a">no': None,
         '<script><div class="a">no</div>': None,

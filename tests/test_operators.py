@@ -95,6 +95,16 @@ def test_upsert_replaces_whole_rows_and_keeps_repeats(spark):
     assert Counter(tuples(result)) == Counter(stored[2:4] + updates)
 
 
+def test_a_sparse_upsert_sets_most_stored_rows_aside(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "_MIN_FILTERED_BYTES", 0)
+    stored = spark.range(20_000).selectExpr("nullif(id, 0) as key", "'old' as value")
+    updates = spark.range(0, 30_000, 100).selectExpr("int(nullif(id, 0)) as key", "'new' as value")
+    _, suspects = keyed.split_by_key_filter(stored, updates.select("key"))
+    assert 200 <= suspects.count() < 210
+    merged = keyed.upsert(stored, updates, ["key"])
+    assert tuples(merged.groupBy("value").count()) == [("new", 300), ("old", 19_800)]
+
+
 def test_windows_continue_across_the_ranges_of_a_hot_key(facts):
     keys, order = ["key"], ["id"]
     ranged = ordered.split_hot_sequences(facts.dropna(), keys, order)

@@ -9,6 +9,7 @@ import pytest
 from hirescope import cli
 from hirescope.jobs import collect
 from hirescope.jobs.models import models_build_job
+from hirescope.jobs.offers import offer_upsert
 from hirescope.jobs.refresh import RefreshError, daily_refresh_job
 from hirescope.plans.api_pages import sector_read_status
 from hirescope.plans.board_crawls import board_pending_ranges
@@ -76,6 +77,9 @@ def test_a_refresh_reads_only_from_the_earliest_new_row(spark, tmp_path):
     assert last_report(folder, "board_load")["n_stored"] == 3
     assert table_writes(folder)["raw_stat_acces_emploi"] == 1
 
+    offer_upsert(spark, land(folder, "offer_deliveries", {"seq": 1, "id": "d"}), folder)
+    assert ("offres", None, 4) in tuples(daily_refresh_job(spark, folder, folder))
+
 
 def test_models_name_what_they_lack(spark, tmp_path):
     data_dir = land(tmp_path, "raw_stat_acces_emploi")
@@ -140,3 +144,5 @@ def test_the_command_line_exits_non_zero_on_failure(tmp_path):
     assert cli.main(["ingest-offers", "--data", str(tmp_path / "nowhere"), *output]) == 2
     assert cli.main(["ingest-statistics", "--data", str(tmp_path), *output]) == 2
     assert cli.main(["refresh", "--data", str(tmp_path), *output]) == 1
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["ingest-board", "--start", "9", "--end", "3", "--data", str(tmp_path), *output])

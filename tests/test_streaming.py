@@ -1,6 +1,7 @@
 """Streams give the batch answer when rows land late, out of order and twice, across restarts."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -64,6 +65,17 @@ def test_each_page_is_extracted_once(spark, duck, sample_dir, data_dir, tmp_path
     assert_same_rows(result, expected)
 
 
+def test_bounded_state_ignores_only_what_lands_too_late(spark, tmp_path):
+    def fetch(fetch_id, day):
+        return {"fetch_id": fetch_id, "fetched_at": datetime(2026, 4, day)}
+
+    for batch in ([fetch(1, 1), fetch(2, 20)], [fetch(2, 20), fetch(3, 19), fetch(4, 2)]):
+        folder = land(tmp_path, "board_pages", *batch)
+        health = board.stream_crawl_health(spark, folder, folder, forget_after="5 days")
+    days = health.selectExpr("day(period_start)", "n_fetches")
+    assert tuples(days) == [(1, 1), (19, 1), (20, 1)]
+
+
 def test_refused_statistics_are_kept_once(spark, tmp_path):
     response = {"fetch_id": 1, "status": 200, "body": '[{"annee": "?"}]'}
     for _ in range(2):
