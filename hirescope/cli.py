@@ -6,7 +6,6 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from hirescope import jobs
 from hirescope.catalog import runnables
 from hirescope.jobs.board import CrawlScope, extract_pages, load_lines
 from hirescope.jobs.models import export_models, publish_all_models, publish_models
@@ -101,15 +100,15 @@ def _purge(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Run anything that 'list' shows. Batch jobs keep their own output; the rest is exported."""
+    """Run anything that 'list' names, and show or export its result."""
     function = runnables()[options.name]
     writes = "output_dir" in inspect.signature(function).parameters
     output = {"output_dir": warehouse.root} if writes else {}
     result = function(warehouse.spark, options.data, **output)
-    if function.__module__.startswith(jobs.__name__):
-        result.show(truncate=30)
-    else:
+    if options.export:
         warehouse.export(options.name, result)
+    else:
+        result.show(truncate=30)
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -153,7 +152,9 @@ def _parser() -> argparse.ArgumentParser:
     command("migrate-offers", _migrate_offers)
     purge = command("purge", _purge)
     purge.add_argument("--before", type=datetime.fromisoformat, required=True, help="UTC cut-off")
-    command("run", _run).add_argument("name", choices=runnables(), metavar="name")
+    run = command("run", _run)
+    run.add_argument("name", choices=runnables(), metavar="name")
+    run.add_argument("--export", action="store_true", help="write the result to exports/<name>")
     sql = command("sql", _sql, writes=False)
     sql.add_argument("query")
     sql.add_argument("--rows", type=int, default=20, help="number of rows to show")

@@ -10,11 +10,11 @@ from hirescope.functions.dates import run_time
 from hirescope.jobs.concurrency import run_together
 from hirescope.plans import board_charts
 from hirescope.plans.duplicates import board_copies
-from hirescope.plans.fusion import fuse
+from hirescope.plans.fusion import fuse, with_job_name
 from hirescope.plans.lifecycle import versions
 from hirescope.plans.skill_mentions import dictionary_links
 from hirescope.plans.tension import market_tension
-from hirescope.plans.unified import all_offers
+from hirescope.plans.unified import unify
 from hirescope.sources.tables import available_tables, read_table
 from hirescope.sources.warehouse import Warehouse
 
@@ -62,10 +62,16 @@ def offers_fusion_job(
 ) -> DataFrame:
     """Export one coded table of both sources' offers, and which API offer each dropped copy is."""
     warehouse = Warehouse(spark, output_dir)
-    offers = all_offers(spark, data_dir)
-    copies = warehouse.export("board_copies", board_copies(offers))
-    api_offers, sites = (read_table(spark, data_dir, name) for name in ("offres", "etablissements"))
-    fused = warehouse.export("offres_fusionnees", fuse(offers, copies.rows, api_offers, sites))
+    api, board, sites = (
+        read_table(spark, data_dir, name) for name in ("offres", "board_offres", "etablissements")
+    )
+    offers = unify(api, board)
+    copies, named = run_together(
+        spark,
+        copies=lambda: warehouse.export("board_copies", board_copies(offers)),
+        named=lambda: with_job_name(board, api),
+    ).values()
+    fused = warehouse.export("offres_fusionnees", fuse(offers, copies.rows, named, sites))
     warehouse.report("offers_fusion", n_dropped=copies.count, n_offres=fused.count)
     return fused.rows
 

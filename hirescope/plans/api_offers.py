@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -21,6 +21,7 @@ from hirescope.functions.json_values import (
 from hirescope.functions.labels import sector_label
 from hirescope.functions.ranges import within
 from hirescope.functions.territories import departement_of_api_place
+from hirescope.operators.ordered import split_sequences, with_running_total
 from hirescope.operators.reuse import materialize
 from hirescope.operators.validation import NOT_AN_OBJECT, Field, validate
 from hirescope.plans.api_pages import ARRIVAL, raw_offers
@@ -164,9 +165,10 @@ def reconcile_runs(pages: DataFrame, stored: DataFrame) -> DataFrame:
             F.count("is_new").alias("n_new"),
         )
     )
-    # One row per scheduled run is left, so a single window holds them all.
-    added = per_run.withColumn("n_stored", F.sum("n_new").over(Window.orderBy("run_id")))
-    return added.withColumn("n_stored", F.col("n_stored") + stored.agg(F.count("*")).scalar())
+    ordered = split_sequences(per_run, [], ["run_id"])
+    n_stored = stored.agg(F.count("*")).scalar() + F.col("n_added")
+    totalled = with_running_total(ordered, [], ["run_id"], F.col("n_new"), "n_added")
+    return totalled.select(*per_run.columns, n_stored.alias("n_stored"))
 
 
 def in_sectors(offers: DataFrame, sectors: Sequence[str] = MANUFACTURING_SECTORS) -> DataFrame:

@@ -5,8 +5,6 @@ missing or incomplete, so each field has an order of preference. Pages are judge
 read, and only the extracted values are shuffled.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,14 +53,10 @@ _OPEN_SALARY = "selon profil"
 
 _FETCH = ("fetch_id", "run_id", "offer_id", "fetched_at", "status")
 
-_META_NAMES = {"description": "description", "og_title": "og:title"}
 
-_ARTICLE_PICKS = {
-    "title": Pick("title"),
-    "heading": Pick("article h1"),
-    "advert": Pick("div.ad"),
-    "first_link": Pick("nav a", "href"),
-}
+def answered_fetches(pages: DataFrame) -> DataFrame:
+    """The landed rows that hold a page."""
+    return pages.where(F.col("status").isin(*ANSWERED) & F.isnotnull("html"))
 
 
 def pick_from_fetches(pages: DataFrame, **picks: Pick) -> DataFrame:
@@ -140,34 +134,6 @@ def parsed_offers(judged: DataFrame, *provenance: str) -> DataFrame:
     return complete.select(*provenance, *BOARD_OFFERS.names)
 
 
-def meta_contents(pages: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """Per fetched page, the content of the meta tags in ``names``, by output column.
-
-    A tag is looked for by its ``property`` only if none has that ``name``.
-    """
-    picks = {
-        f"{column}_by_{attribute}": Pick(f"meta[{attribute}={name}]", "content")
-        for column, name in names.items()
-        for attribute in ("name", "property")
-    }
-    contents = (
-        clean_text(F.coalesce(f"{column}_by_name", f"{column}_by_property")).alias(column)
-        for column in names
-    )
-    picked = pick_from_fetches(_answered(pages), **picks)
-    return picked.select("fetch_id", "offer_id", *contents).distinct()
-
-
-def select_texts(pages: DataFrame, picks: Mapping[str, Pick]) -> DataFrame:
-    """Replace the ``html`` of any table of web pages by the cleaned value of each pick."""
-    picked = pick_elements(spread(pages), "html", **picks)
-    return picked.withColumns({column: clean_text(column) for column in picks})
-
-
-def _answered(pages: DataFrame) -> DataFrame:
-    return pages.where(F.col("status").isin(*ANSWERED) & F.isnotnull("html"))
-
-
 def _first_inside(elements: str, outer: Column) -> Column:
     """The value of the first of the picked ``elements`` that lies inside ``outer``, or null."""
 
@@ -277,7 +243,7 @@ def _error_reason() -> Column:
 
 
 def _offer_pages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    judged = judge_pages(_answered(read_table(spark, data_dir, "board_pages")))
+    judged = judge_pages(answered_fetches(read_table(spark, data_dir, "board_pages")))
     offers = judged.where(F.col("page_type") == "offer")
     return offers.select("fetch_id", "offer_id", *columns).distinct()
 
@@ -309,17 +275,3 @@ def page_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the last try of each id in each run gave: an offer, nothing, or an error."""
     settled = last_tries(judge_pages(read_table(spark, data_dir, "board_pages")))
     return settled.select("run_id", "offer_id", "fetch_id", "status", "page_type", "outcome")
-
-
-def page_meta(
-    spark: SparkSession, data_dir: str, names: Mapping[str, str] = _META_NAMES
-) -> DataFrame:
-    """Meta tags of every fetched board page; by default its description and Open Graph title."""
-    return meta_contents(read_table(spark, data_dir, "board_pages"), names)
-
-
-def page_select_text(
-    spark: SparkSession, data_dir: str, picks: Mapping[str, Pick] = _ARTICLE_PICKS
-) -> DataFrame:
-    """Values picked from raw web pages; by default the title, heading, advert and first link."""
-    return select_texts(read_table(spark, data_dir, "pages").select("page_id", "html"), picks)

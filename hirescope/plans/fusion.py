@@ -43,19 +43,18 @@ def with_job_name(offers: DataFrame, api_offers: DataFrame) -> DataFrame:
     return lookup(titled, closest, ["words"]).drop("words")
 
 
-def fuse(
-    offers: DataFrame, copies: DataFrame, api_offers: DataFrame, sites: DataFrame
-) -> DataFrame:
+def fuse(offers: DataFrame, copies: DataFrame, named: DataFrame, sites: DataFrame) -> DataFrame:
     """The unified ``offers`` without the board's ``copies``, with missing codes filled in.
 
     An API offer counts its dropped copies in ``n_board_copies``. A board offer without an
-    occupation code takes that of its job name. Company and industry codes come from ``sites``.
+    occupation code takes that of its job name in ``named``. Company and industry codes come from
+    ``sites``.
     """
     as_api, as_board = (F.lit(source).alias("source") for source in (API_SOURCE, BOARD_SOURCE))
     dropped = copies.select(as_board, F.col("board_id").alias("id"))
     copy_counts = copies.groupBy(as_api, F.col("api_id").alias("id")).count()
-    named = with_job_name(offers.where(F.col("source") == BOARD_SOURCE), api_offers)
-    extras = named.select(*OFFER_KEY, "job_name").unionByName(copy_counts, allowMissingColumns=True)
+    job_names = named.select(as_board, "id", "job_name")
+    extras = job_names.unionByName(copy_counts, allowMissingColumns=True)
     kept = with_company(offers, sites).join(dropped, list(OFFER_KEY), "left_anti")
     return kept.join(extras, list(OFFER_KEY), "left").select(
         *OFFER_KEY,

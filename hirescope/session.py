@@ -8,6 +8,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A response body can be 200 KB, so the default of 4,096 rows per batch could need a gigabyte.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording the Python call site of every column slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keeps the compiled code of a whole refresh, for sessions that run more than one.

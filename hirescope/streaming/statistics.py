@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hirescope.operators.reuse import materialize
 from hirescope.plans.statistics import (
     ARRIVAL,
     check_statistics,
@@ -28,10 +27,13 @@ def stream_stat_upsert(
     table = warehouse.table("live_statistics", layout, STATISTIC_KEY, version=ARRIVAL)
 
     def merge(responses: DataFrame) -> None:
-        checked = materialize(check_statistics(responses))
-        rejected = rejected_statistics(checked)
-        warehouse.table("live_statistics_rejects", rejected.schema, ARRIVAL).merge(rejected)
-        table.merge(valid_statistics(checked))
+        checked = check_statistics(responses).persist()
+        try:
+            rejected = rejected_statistics(checked)
+            warehouse.table("live_statistics_rejects", rejected.schema, ARRIVAL).merge(rejected)
+            table.merge(valid_statistics(checked))
+        finally:
+            checked.unpersist()
 
     responses = stream_table(spark, data_dir, "stat_responses")
     catch_up_by_batch(responses, warehouse, "live_statistics", merge)

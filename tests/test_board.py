@@ -10,7 +10,8 @@ import pytest
 from hirescope.jobs import board as board_jobs
 from hirescope.plans.board_crawls import pending_ranges
 from hirescope.plans.board_lines import check_lines
-from hirescope.plans.board_pages import judge_pages, meta_contents
+from hirescope.plans.board_pages import judge_pages
+from hirescope.plans.web_pages import meta_contents
 from hirescope.sources.tables import stored_table
 from hirescope.sources.warehouse import Warehouse
 from tests.support import land, last_report, table, tuples

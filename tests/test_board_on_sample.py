@@ -10,7 +10,7 @@ import pytest
 from hirescope.cross_checks import statement
 from hirescope.jobs import board as board_jobs
 from hirescope.jobs.refresh import daily_refresh_job
-from hirescope.plans import board_crawls, board_pages
+from hirescope.plans import board_crawls, board_pages, web_pages
 from hirescope.plans.board_lines import DATE_COLUMNS
 from hirescope.plans.quality import reject_reasons
 from hirescope.schemas import BOARD_OFFERS
@@ -90,7 +90,7 @@ def test_outcome_of_last_tries(spark, sample_dir, settled):
 
 
 def test_meta_tags(spark, sample_dir, fetches):
-    result = board_pages.page_meta(spark, sample_dir)
+    result = web_pages.page_meta(spark, sample_dir)
     answered = (page for page in fetches if page["page_type"])
     expected = (page | {"description": page["meta_description"]} for page in answered)
     assert_same_rows(result, only(expected, result.columns))
@@ -107,7 +107,7 @@ def test_selectors_on_any_web_page(spark, sample_dir, duck):
             {name: page_model.text_of(nodes) for name, nodes in found.items()}
             | {"page_id": page["page_id"], "first_link": page_model.tidy(*links[:1])}
         )
-    assert_same_rows(board_pages.page_select_text(spark, sample_dir), expected)
+    assert_same_rows(web_pages.page_select_text(spark, sample_dir), expected)
 
 
 def test_crawl_counts(spark, sample_dir, fetches, settled):

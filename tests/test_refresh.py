@@ -132,7 +132,7 @@ def test_the_command_line_runs_both_halves_of_the_board_job(tmp_path, capsys):
     assert cli.main(["ingest-board", *folders, "--extract-only", "--start", "7002"]) == 0
     assert not table_writes(tmp_path)
     assert cli.main(["ingest-board", *folders, "--load-only"]) == 0
-    assert cli.main(["run", "contract_share", *folders]) == 0
+    assert cli.main(["run", "contract_share", "--export", *folders]) == 0
     assert list(tmp_path.glob("exports/contract_share/*/_SUCCESS"))
     assert cli.main(["sql", "SELECT sort_array(collect_list(id)) FROM board_offres", *data]) == 0
     assert "[7002, 7003]" in capsys.readouterr().out
