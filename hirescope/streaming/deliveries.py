@@ -37,10 +37,11 @@ def weekly_skill_demand(
     kinds = F.explode(F.array_distinct(F.array(F.lit(False), "is_hard"))).alias("as_hard")
     mentioned = mentions(described, dictionary.select("code_competence", "libelle"))
     facts = mentioned.select("semaine", "code_competence", "id", kinds)
-    week_end = F.date_add("semaine", 7).cast("timestamp_ntz")
+    # A mention is dated by its Monday, which makes it look up to a week older than it is.
+    patience = forget_after and f"7 days {forget_after}"
     as_hard = F.col("as_hard")
     return (
-        once_each(facts, facts.columns, week_end, forget_after)
+        once_each(facts, facts.columns, F.col("semaine").cast("timestamp_ntz"), patience)
         .groupBy("semaine", "code_competence")
         .agg(F.count_if(~as_hard).alias("n_offres"), F.count_if(as_hard).alias("n_forte"))
     )

@@ -7,13 +7,13 @@ from itertools import groupby
 
 import pytest
 
-from hirescope.cross_checks import statement
 from hirescope.jobs import board as board_jobs
 from hirescope.jobs.refresh import daily_refresh_job
 from hirescope.plans import board_crawls, board_pages, web_pages
 from hirescope.plans.board_lines import DATE_COLUMNS
 from hirescope.plans.quality import reject_reasons
 from hirescope.schemas import BOARD_OFFERS
+from hirescope.statements import statement
 from hirescope.streaming.board import stream_board_pages
 from tests import page_model
 from tests.support import assert_same_rows

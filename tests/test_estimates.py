@@ -4,8 +4,8 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from hirescope.cross_checks import statement
 from hirescope.plans import descriptions, employers, salaries, skill_mentions
+from hirescope.statements import statement
 from tests.support import tuples
 
 

@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hirescope.cross_checks import statement
 from hirescope.plans.board_pages import judge_pages, parsed_offers
 from hirescope.sources.keyed_table import KeyedTable
 from hirescope.sources.tables import read_table
+from hirescope.statements import statement
 from hirescope.streaming import board, deliveries, statistics
 from tests.support import assert_same_rows, land, tuples
 
@@ -56,10 +56,11 @@ def test_a_stop_after_writing_loses_and_repeats_nothing(
     assert_same_rows(result, duck(statement(stream.__name__)))
 
 
-def test_each_page_is_extracted_once(spark, duck, sample_dir, data_dir, tmp_path):
+@pytest.mark.parametrize("forget_after", [None, "1000 days"])
+def test_each_page_is_extracted_once(spark, duck, sample_dir, data_dir, tmp_path, forget_after):
     for batch in overlapping_thirds(duck("FROM board_pages")):
         land(data_dir, "board_pages", *batch)
-        result = board.stream_board_pages(spark, data_dir, str(tmp_path))
+        result = board.stream_board_pages(spark, data_dir, str(tmp_path), forget_after)
     judged = judge_pages(read_table(spark, sample_dir, "board_pages"))
     expected = parsed_offers(judged, "fetch_id", "run_id").select(result.columns).distinct()
     assert_same_rows(result, expected)
@@ -76,6 +77,15 @@ def test_bounded_state_ignores_only_what_lands_too_late(spark, tmp_path):
     assert tuples(days) == [(1, 1), (19, 1), (20, 1)]
 
 
+def test_bounded_state_keeps_a_week_open_until_it_ends(spark, tmp_path):
+    folder = land(tmp_path, "competences_referentiel", {"code_competence": "C1", "libelle": "TIG"})
+    for offer_id, day in (("a", 6), ("b", 13), ("a", 12), ("c", 12)):
+        delivery = {"id": offer_id, "fetched_at": datetime(2026, 4, day), "description": "TIG"}
+        land(folder, "offer_deliveries", delivery)
+        demand = deliveries.stream_skill_demand(spark, folder, folder, forget_after="2 days")
+    assert tuples(demand.selectExpr("day(semaine)", "n_offres")) == [(6, 2), (13, 1)]
+
+
 def test_refused_statistics_are_kept_once(spark, tmp_path):
     response = {"fetch_id": 1, "status": 200, "body": '[{"annee": "?"}]'}
     for _ in range(2):
