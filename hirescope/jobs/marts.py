@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hirescope.functions.dates import run_time
 from hirescope.jobs.concurrency import run_together
 from hirescope.plans import board_charts
-from hirescope.plans.duplicates import board_copies
+from hirescope.plans.copies import board_copies
 from hirescope.plans.fusion import fuse, with_job_name
 from hirescope.plans.lifecycle import versions
 from hirescope.plans.skill_mentions import dictionary_links

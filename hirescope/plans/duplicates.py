@@ -1,58 +1,18 @@
-"""Offers that advertise the same vacancy.
+"""Offers that advertise the same vacancy: clusters of matches, and series of reposts."""
 
-Two offers match if the same employer posted them for the same département within two weeks, under
-titles that share most of their words. Offers that agree on all four are first collapsed into one
-*posting*, so that a thousand copies cost no more to compare than one.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirescope.codes import API_SOURCE, BOARD_SOURCE
 from hirescope.functions.labels import offer_counts
-from hirescope.functions.text import fold, title_words
-from hirescope.operators.candidates import Candidates
+from hirescope.functions.text import fold
 from hirescope.operators.graphs import with_component
-from hirescope.operators.reuse import compute_once, materialize
-from hirescope.operators.similarity import similar_sets
-from hirescope.operators.skew import lookup
+from hirescope.operators.reuse import compute_once
+from hirescope.plans.postings import POSTING, describe, is_comparable, matching_postings
 from hirescope.plans.unified import OFFER_KEY, all_offers, name_groups
 from hirescope.sources.tables import read_table
 
-MAX_DAYS_APART = 14
-MIN_TITLE_SIMILARITY = 0.6
 MAX_DAYS_BETWEEN_REPOSTS = 60
 
-_POSTING = ("code_departement", "employer", "words", "day")
-
-
-def board_copies(offers: DataFrame) -> DataFrame:
-    """For each board offer that matches API offers: the best of them, and how many there are.
-
-    The best match has the most similar title, then the closest date, then the smallest id.
-    """
-    described = _describe(offers).where(_is_comparable())
-    board = described.where(F.col("source") == BOARD_SOURCE)
-    api_postings = (
-        described.where(F.col("source") == API_SOURCE)
-        .groupBy(*_POSTING)
-        .agg(F.min("id").alias("api_id"), F.count("*").alias("n_offers"))
-    )
-    preference = F.struct((-F.col("similarity")).alias("unlike"), "days_apart", "right.api_id")
-    best = (
-        _matches(board.select(*_POSTING).distinct(), api_postings)
-        .pairs()
-        .groupBy(*(f"left.{column}" for column in _POSTING))
-        .agg(F.min(preference).alias("best"), F.sum("right.n_offers").alias("n_matches"))
-    )
-    return lookup(board, best, _POSTING, "inner").select(
-        F.col("id").alias("board_id"),
-        "best.api_id",
-        (-F.col("best.unlike")).alias("similarity"),
-        "best.days_apart",
-        "n_matches",
-    )
-
 
 def vacancies(offers: DataFrame) -> DataFrame:
     """Each offer with the first member and the size of its vacancy.
@@ -60,11 +20,11 @@ def vacancies(offers: DataFrame) -> DataFrame:
     A vacancy is everything that chains of matches connect, within and across sources.
     """
     # An offer that cannot be compared stands alone, under a name of its own.
-    posting, alone = (F.to_json(F.struct(*columns)) for columns in (_POSTING, OFFER_KEY))
-    node = F.sha1(F.when(_is_comparable(), posting).otherwise(alone))
-    named = _describe(offers).withColumn("node", node)
-    postings = named.where(_is_comparable()).select(*_POSTING, "node").distinct()
-    members = with_component(named, "node", _matches(postings, postings).groups("node"))
+    posting, alone = (F.to_json(F.struct(*columns)) for columns in (POSTING, OFFER_KEY))
+    node = F.sha1(F.when(is_comparable(), posting).otherwise(alone))
+    named = describe(offers).withColumn("node", node)
+    postings = named.where(is_comparable()).select(*POSTING, "node").distinct()
+    members = with_component(named, "node", matching_postings(postings, postings).groups("node"))
     return name_groups(members, "component", "cluster")
 
 
@@ -100,52 +60,6 @@ def repost_series(offers: DataFrame, max_gap_days: int = MAX_DAYS_BETWEEN_REPOST
     )
 
 
-def _describe(offers: DataFrame) -> DataFrame:
-    """Each unified offer with the values that it is compared by."""
-    described = offers.select(
-        *OFFER_KEY,
-        "code_departement",
-        fold("nom_acheteur").alias("employer"),
-        title_words("titre").alias("words"),
-        F.unix_date("date_publication").alias("day"),
-    )
-    return materialize(described)
-
-
-def _is_comparable() -> Column:
-    is_placed = F.isnotnull("code_departement") & F.isnotnull("day")
-    return is_placed & (F.col("employer") != "") & (F.size("words") > 0)
-
-
-def _matches(left: DataFrame, right: DataFrame) -> Candidates:
-    """Matching pairs of postings, with their ``similarity`` and ``days_apart``.
-
-    Time is cut into periods as long as a posting's reach. A left posting stands in its own period,
-    and a right one in the one or two that it reaches, so no pair meets twice.
-    """
-
-    def period(days_later: int) -> Column:
-        return F.floor((F.col("day") + days_later) / (2 * MAX_DAYS_APART + 1))
-
-    def close_in_time(pairs: DataFrame) -> DataFrame:
-        dated = pairs.withColumn("days_apart", F.abs(F.col("left.day") - F.col("right.day")))
-        return dated.where(F.col("days_apart") <= MAX_DAYS_APART)
-
-    reached = F.explode(F.sequence(period(-MAX_DAYS_APART), period(MAX_DAYS_APART)))
-    return similar_sets(
-        left.withColumn("period", period(0)),
-        right.withColumn("period", reached),
-        "words",
-        MIN_TITLE_SIMILARITY,
-        block=["code_departement", "employer", "period"],
-    ).checked_by(close_in_time)
-
-
-def cross_source_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The board offers that repeat an API offer, so that a vacancy is not counted twice."""
-    return board_copies(all_offers(spark, data_dir))
-
-
 def vacancy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vacancy that each offer of either source advertises."""
     return vacancies(all_offers(spark, data_dir))

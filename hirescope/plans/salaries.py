@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hirescope.functions.labels import tension_segment
 from hirescope.functions.salary import pay_period, pay_wording, yearly_amounts
 from hirescope.operators.reuse import compute_once
-from hirescope.plans.duplicates import board_copies
+from hirescope.plans.copies import board_copies
 from hirescope.plans.unified import unify
 from hirescope.sources.tables import read_table
 

@@ -13,6 +13,7 @@ from hirescope.plans import (
     salaries,
     tension,
 )
+from hirescope.plans.copies import board_copies
 from hirescope.plans.unified import unify
 from tests.support import table, tuples
 
@@ -83,10 +84,17 @@ def test_the_best_api_offer_for_a_board_copy(spark):
         offer("wordless", "H/F"),
     ]
     board = [offer("1", "a b c"), offer("2", "F/H"), offer("3", "a b c", None)]
-    copies = duplicates.board_copies(both_sources(spark, api, board))
+    copies = board_copies(both_sources(spark, api, board))
     assert tuples(copies) == [("1", "best", 1.0, 14, 3)]
 
 
+def test_a_billion_matches_between_numbered_titles_are_counted(spark):
+    numbered = [offer(str(n), f"Soudeur TIG inox {n}") for n in range(32_000)]
+    copies = board_copies(both_sources(spark, numbered, numbered))
+    verdicts = copies.selectExpr("board_id = api_id as is_own", "similarity", "n_matches")
+    assert tuples(verdicts.groupBy(verdicts.columns).count()) == [(True, 1.0, 32_000, 32_000)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_vacancy_follows_its_chain_through_many_copies(spark):
     copies = [offer(f"copy {n}") for n in range(3000)]
