@@ -43,16 +43,22 @@ def lookup(
     *,
     condition: Column | None = None,
     null_safe: bool = False,
+    skewed_like: DataFrame | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has one or a few rows per key.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. The dimension is broadcast if its files
     are within the session's limit. Beyond that the join is shuffled, and hot keys are salted.
+
+    Finding them takes a pass over the keys of ``facts``. If those are costly to compute, name a
+    stored table with the same keys in ``skewed_like``. Facts that are ``unique`` by key need none.
     """
+    source = facts if skewed_like is None else skewed_like
     if is_small(dimension):
         dimension = F.broadcast(dimension)
-    elif not facts.isStreaming and (hot := hot_keys(facts, keys)):
-        facts, dimension = _salted(facts, dimension, key_hash(facts, keys).isin(hot))
+    elif not (unique or source.isStreaming) and (hot := hot_keys(source, keys)):
+        facts, dimension = _salted(facts, dimension, key_hash(source, keys).isin(hot))
         keys = [*keys, "_salt"]
     renamed = {key: f"_{key}_of_dimension" for key in keys}
     matches = [

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The absolute, percent-encoded URI that Spark means by a path."""
+    file_system, location = _locate(spark, path)
+    full = file_system.makeQualified(location).toUri()
+    return f"{full.getScheme()}://{full.getAuthority() or ''}{quote(full.getPath())}"
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
     file_system, location = _locate(spark, pattern)
