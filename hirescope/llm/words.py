@@ -91,12 +91,25 @@ def ngram_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return scramble(hashes)
 
 
+def cut_points(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """The first and end index of consecutive groups whose sizes add up to about ``limit``."""
+    _, firsts = np.unique(bounds_of(sizes)[:-1] // limit, return_index=True)
+    return pairwise([*firsts.tolist(), len(sizes)])
+
+
 def text_slices(texts: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of whole texts, of about ``limit`` bytes each."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    _, firsts = np.unique(bounds_of(sizes)[:-1] // limit, return_index=True)
-    for first, end in pairwise([*firsts, len(texts)]):
-        yield texts.slice(first, end - first)
+    return (texts[first:end] for first, end in cut_points(sizes, limit))
+
+
+def row_slices(
+    batches: Iterator[pa.RecordBatch], limit: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``limit`` bytes of ``text`` or less."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        yield from (batch[first:end] for first, end in cut_points(sizes, limit))
 
 
 def utf8_bytes(texts: pa.Array) -> Runs:
