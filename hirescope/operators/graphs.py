@@ -30,21 +30,24 @@ def components(edges: DataFrame) -> DataFrame:
         labels = stars.groupBy("member").agg(
             F.min(F.struct("priority", "centre"))["centre"].alias("component")
         )
-        passes.append(labels)
+        passes.append((labels, stars.select(F.col("centre").alias("_member"))))
         links = stars.join(labels, "member").where(F.col("centre") != F.col("component"))
-        edges = links.select("centre", "component")
+        edges = materialize(links.select("centre", "component"))
         if edges.isEmpty():
             break
-    labels = passes.pop()
-    for earlier in reversed(passes):
-        labels = materialize(with_component(earlier, "component", labels))
+    labels, _ = passes.pop()
+    for earlier, centres in reversed(passes):
+        labels = materialize(with_component(earlier, "component", labels, skewed_like=centres))
     return labels
 
 
-def with_component(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
-    """Set ``component`` from the result of ``components``. A node without edges is its own."""
+def with_component(rows: DataFrame, node: str, labels: DataFrame, **skew) -> DataFrame:
+    """Set ``component`` from the result of ``components``. A node without edges is its own.
+
+    ``skew`` tells ``lookup`` what is known of the nodes' frequencies.
+    """
     named = rows.withColumn("_member", F.col(node).cast("string"))
-    joined = lookup(named, labels.toDF("_member", "_label"), ["_member"])
+    joined = lookup(named, labels.toDF("_member", "_label"), ["_member"], **skew)
     return joined.withColumn("component", F.coalesce("_label", "_member")).drop("_member", "_label")
 
 
@@ -66,7 +69,8 @@ def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
         known = best.select("node", "best.*")
         marked = edges
         for end in "ab":
-            marked = lookup(marked, known.toDF(end, f"distance_{end}", f"target_{end}"), [end])
+            routes = known.toDF(end, f"distance_{end}", f"target_{end}")
+            marked = lookup(marked, routes, [end], skewed_like=edges)
         relaxed = marked.hint("rebalance", "b").mapInPandas(_relax, known.schema)
         improved = passes.write(relaxed, "improved")
         if not improved.count:
