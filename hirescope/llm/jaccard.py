@@ -6,12 +6,12 @@
 3. Only the texts of families are brought together. Their pairs are pruned the same way, and the
    rest are verified on their whole sets of shingles.
 
-Pairs exist only inside tasks, which report one row per node: its links and a node it is connected
-to. The comparisons themselves still grow with the square of a family of different texts, since each
-link is counted; they are spread over all tasks in tiles.
+Pairs exist only inside tasks, which report one row per node. In a family too large for one task,
+pairs whose outcome is already certain or cannot matter are not compared at all.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,11 +20,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.llm.rows import digest, row_digest, store
-from hirescope.llm.signatures import HASHES, Similarity, exact_similarity, prune
+from hirescope.llm.signatures import HASHES, Similarity, distinct, exact_similarity, prune
 from hirescope.llm.tables import read_corpus
-from hirescope.llm.tiles import into_tiles, merge_roots, pairs_in_tiles, whole_tiles
+from hirescope.llm.tiles import (
+    connect,
+    connected,
+    into_blocks,
+    into_tiles,
+    merge_roots,
+    pairs_in_tiles,
+    whole_tiles,
+)
 from hirescope.llm.words import cut_points, row_slices, text_or_empty, utf8_bytes
-from hirescope.operators.graphs import components
+from hirescope.operators.keyed import top_per_key
 from hirescope.operators.sizing import spread
 from hirescope.operators.skew import lookup
 
@@ -33,7 +41,11 @@ _BLOCK_SIGNATURES = 1024
 _BLOCK_TEXTS = 512
 _BLOCK_SHINGLES = 1 << 19
 
-_TEXT_BYTES_AT_ONCE = 1 << 20
+# The centre of a large family holds the shingles that most of this many members have.
+_CENTRE_TEXTS = 15
+
+# Tiles are verified in batches whose bytes of text and pairs add up to about this.
+_VERIFIED_AT_ONCE = 1 << 20
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -41,52 +53,40 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 
     ``n_links`` is the number of other rows that it is linked to, equal texts included. A class is
     what links connect, and is named by its smallest ``doc_id``. No link is false, and one is missed
-    only within the similarity's tolerance.
+    only within the similarity's tolerance. Close copies cost linear time however many they are.
+    Those of a family that lie near the threshold must each be compared with all its members.
 
     Null, empty and blank texts are copies of each other, and so are repeated rows. Rows with a null
     id take part, and a class of only such rows has a null name. Other columns are ignored, and an
     empty table gives no rows.
     """
-    rows = store(docs.select("doc_id", _text_key()))
-    linked = lookup(rows, linked_texts(docs, similarity), ["key"])
-    return linked.select("doc_id", "class_id", "n_links")
+    nodes = store(_signed_nodes(docs, similarity))
+    verified = store(_every_link(_family_members(docs, nodes, similarity), similarity))
+    classed = store(
+        _with_class(nodes, connected(verified))
+        .join(verified.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("links"))
+    )
+    names = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    texts = lookup(classed, names, ["root"]).select("key", "class_id", "n_links")
+    return lookup(store(docs.select("doc_id", _text_key())), texts, ["key"]).drop("key")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of each class of ``jaccard_join``: that with the smallest ``doc_id``.
 
-    A null id comes last, and a hash of the row settles ties.
+    A null id comes last, and a hash of the row settles ties. Links are not counted, so texts that
+    are already known to share a class are not compared, and a large class costs linear time.
     """
-    firsts = linked_texts(docs, similarity).where("is_first").select("key")
-    order = F.struct(F.isnull("doc_id"), "doc_id", row_digest(docs))
-    distinct = docs.groupBy(_text_key()).agg(F.min_by(F.struct("*"), order).alias("document"))
-    return distinct.join(firsts, "key", "left_semi").select("document.*")
-
-
-def linked_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each distinct text's ``key``, ``class_id``, ``n_links``, and if it ``is_first`` in its class."""
     nodes = store(_signed_nodes(docs, similarity))
-    families = _connected(store(_likely_links(nodes, similarity)), "group")
-    verified = store(_verified_links(docs, nodes, families, similarity))
-    outside_links = verified.groupBy("node").agg(F.sum("links").alias("links"))
-    classed = store(
-        nodes.join(_connected(verified, "class"), "node", "left")
-        .join(outside_links, "node", "left")
-        .select(
-            F.coalesce("class", "node").alias("class"),
-            F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", "key").alias("own"),
-            (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
-        )
-    )
-    firsts = classed.groupBy("class").agg(F.min("own").alias("first"))
-    return store(
-        lookup(classed, firsts, ["class"]).select(
-            "own.key",
-            F.col("first.doc_id").alias("class_id"),
-            "n_links",
-            (F.col("own.key") == F.col("first.key")).alias("is_first"),
-        )
-    )
+    members = _family_members(docs, nodes, similarity)
+    classes = connect(members, _BLOCK_SHINGLES, partial(_verified_links, similarity))
+    by_id = F.isnull("doc_id"), "doc_id"
+    first_text = F.min_by("key", F.struct(*by_id, "key")).alias("key")
+    firsts = _with_class(nodes, classes).groupBy("root").agg(first_text)
+    first_row = F.min_by(F.struct("*"), F.struct(*by_id, row_digest(docs))).alias("document")
+    texts = docs.groupBy(_text_key()).agg(first_row)
+    return texts.join(firsts, "key", "left_semi").select("document.*")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,12 +102,14 @@ def _signatures(batch: pa.RecordBatch) -> np.ndarray:
     return utf8_bytes(batch["signature"]).values.reshape(-1, HASHES)
 
 
-def _connected(links: DataFrame, name: str) -> DataFrame:
-    labels = components(links.select("node", "root"))
-    return store(labels.selectExpr("bigint(member) as node", f"bigint(component) as `{name}`"))
+def _with_class(nodes: DataFrame, classes: DataFrame) -> DataFrame:
+    joined = nodes.select("node", "key", "doc_id", "copies").join(classes, "node", "left")
+    return joined.withColumn("root", F.coalesce("root", "node"))
 
 
 def _signed_nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each distinct text's ``key``, smallest ``doc_id``, number of ``copies`` and signature."""
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches):
             shingles = similarity.shingles(rows["text"])
@@ -119,6 +121,7 @@ def _signed_nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
             yield rows.drop_columns("text").append_column("signed", signed)
 
     signed = "signed struct<shingles long, signature binary, bands array<long>>"
+    node = F.monotonically_increasing_id().alias("node")
     return (
         spread(docs.select(_text_key(), F.col("doc_id").cast("long"), "text"))
         .mapInArrow(sign, f"key string, doc_id long, {signed}")
@@ -128,15 +131,40 @@ def _signed_nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
             F.count("*").alias("copies"),
             F.first("signed").alias("signed"),
         )
-        .select(F.monotonically_increasing_id().alias("node"), "key", "doc_id", "copies", "signed.*")
+        .select(node, "key", "doc_id", "copies", "signed.*")
     )
 
 
-def _likely_links(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _family_members(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that a surviving candidate connects, with their family as ``group`` and texts."""
+    banded = nodes.select("node", F.explode("bands").alias("group"))
+    blocks = F.ceil(F.col("count") / _BLOCK_SIGNATURES).alias("blocks")
+    shared = store(banded.groupBy("group").count().where("count > 1").select("group", blocks))
+    candidates = store(
+        lookup(banded, shared, ["group"], "inner")
+        .groupBy("node")
+        .agg(F.collect_set(F.struct("group", "blocks")).alias("buckets"))
+        .join(nodes, "node")
+        .select("node", "signature", F.lit(1).alias("weight"), F.inline("buckets"))
+    )
+    families = connect(candidates, _BLOCK_SIGNATURES, partial(_likely_links, similarity))
+    weight = F.greatest("shingles", F.lit(_BLOCK_SHINGLES // _BLOCK_TEXTS))
+    members = store(
+        families.withColumnRenamed("root", "group")
+        .join(nodes, "node")
+        .withColumn("weight", F.least(weight, F.lit(_BLOCK_SHINGLES)))
+        .select("group", "node", "key", "copies", "signature", "weight")
+    )
+    sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / _BLOCK_SHINGLES).alias("blocks"))
+    texts = docs.groupBy(_text_key()).agg(F.first(text_or_empty()).alias("text"))
+    return store(texts.join(lookup(members, sizes, ["group"]), "key").drop("key"))
+
+
+def _likely_links(similarity: Similarity, tiled: DataFrame) -> DataFrame:
     """Pairs of ``node`` and ``root`` that connect what the surviving candidates connect."""
     least_matches = similarity.least_matches()
 
-    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_tiles(batches):
             signatures, roots = _signatures(batch), np.arange(len(batch))
             for pairs in pairs_in_tiles(batch):
@@ -145,22 +173,11 @@ def _likely_links(nodes: DataFrame, similarity: Similarity) -> DataFrame:
             links = pa.record_batch([batch["node"], batch["node"].take(roots)], ["node", "root"])
             yield links.filter(roots != np.arange(len(batch)))
 
-    banded = nodes.select("node", F.explode("bands").alias("group"))
-    blocks = F.ceil(F.col("count") / _BLOCK_SIGNATURES).alias("blocks")
-    shared = store(banded.groupBy("group").count().where("count > 1").select("group", blocks))
-    candidates = (
-        lookup(banded, shared, ["group"], "inner")
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("group", "blocks")).alias("buckets"))
-        .join(nodes, "node")
-        .select("node", "signature", F.inline("buckets"))
-    )
-    return into_tiles(candidates).mapInArrow(connect, "node long, root long").distinct()
+    needed = tiled.select("tile", "side", "node", "signature")
+    return needed.mapInArrow(survivors, "node long, root long")
 
 
-def _verified_links(
-    docs: DataFrame, nodes: DataFrame, families: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _verified_links(similarity: Similarity, tiled: DataFrame) -> DataFrame:
     """For each tile, every linked ``node`` with its ``links`` there and a connected ``root``."""
     least_matches = similarity.least_matches()
 
@@ -168,15 +185,11 @@ def _verified_links(
         for batch in whole_tiles(batches):
             bounds = np.append(np.unique(batch["tile"], return_index=True)[1], len(batch))
             sizes = np.diff(utf8_bytes(batch["text"]).bounds[bounds]) + np.diff(bounds) ** 2
-            for first, end in cut_points(sizes, _TEXT_BYTES_AT_ONCE):
+            for first, end in cut_points(sizes, _VERIFIED_AT_ONCE):
                 yield _verify_tiles(batch[bounds[first] : bounds[end]], similarity, least_matches)
 
-    members = store(families.join(nodes.drop("bands", "doc_id"), "node"))
-    blocks = F.ceil(F.greatest(F.count("*") / _BLOCK_TEXTS, F.sum("shingles") / _BLOCK_SHINGLES))
-    sizes = members.groupBy("group").agg(F.least(blocks, F.count("*")).alias("blocks"))
-    texts = docs.groupBy(_text_key()).agg(F.first(text_or_empty()).alias("text"))
-    rows = texts.join(lookup(members, sizes, ["group"]), "key").drop("key", "shingles")
-    return into_tiles(rows).mapInArrow(verify, "node long, root long, links long")
+    needed = tiled.select("tile", "side", "node", "signature", "copies", "text")
+    return needed.mapInArrow(verify, "node long, root long, links long")
 
 
 def _verify_tiles(
@@ -188,14 +201,58 @@ def _verify_tiles(
     _, tile_starts = np.unique(batch["tile"], return_index=True)
     for first, end in pairwise([*tile_starts, len(batch)]):
         own = slice(*np.searchsorted(pairs[:, 0], [first, end]))
-        sets = [_distinct(shingles.run(row)) for row in range(first, end)]
+        sets = [distinct(shingles.run(row)) for row in range(first, end)]
         is_link[own] = exact_similarity(pairs[own] - first, sets) >= similarity.threshold
     pairs, links = pairs[is_link], np.zeros(len(batch), np.int64)
     np.add.at(links, pairs.ravel(), batch["copies"].to_numpy()[pairs[:, ::-1].ravel()])
     roots = batch["node"].take(merge_roots(np.arange(len(batch)), pairs))
-    return pa.record_batch([batch["node"], roots, links], ["node", "root", "links"]).filter(links > 0)
-
+    linked = pa.record_batch([batch["node"], roots, links], ["node", "root", "links"])
+    return linked.filter(links > 0)
+
+
+def _every_link(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``_verified_links`` of all pairs of each family, each pair counted once."""
+    small = _verified_links(similarity, into_blocks(members.where("blocks = 1")))
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return small
+    marked = store(_with_core_settled(large, similarity))
+    core = marked.where("is_settled")
+    totals = core.groupBy("group").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    links = F.col("total") - F.col("copies")
+    in_core = lookup(core, totals, ["group"]).select("node", "root", links)
+    outside = _verified_links(similarity, into_tiles(marked, _BLOCK_SHINGLES))
+    return small.union(in_core).union(outside)
+
+
+def _with_core_settled(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Mark as ``is_settled`` the members that lie within half a link of their family's centre.
+
+    Jaccard distance obeys the triangle inequality, so all of them are linked to each other. That
+    holds for any centre; a good one only makes the core larger.
+    """
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[np.append(True, values[1:] != values[:-1])]
+    @F.arrow_udf("binary")
+    def centre_of(samples: pa.Array) -> pa.Array:
+        centres = []
+        for sample in samples:
+            shingles = similarity.shingles(sample.values)
+            sets = [distinct(shingles.run(text)) for text in range(len(sample))]
+            values, counts = np.unique(np.concatenate(sets), return_counts=True)
+            centres.append(values[2 * counts > len(sets)].tobytes())
+        return pa.array(centres, pa.binary())
+
+    @F.arrow_udf("double")
+    def closeness(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        found = []
+        for rows in row_slices([pa.record_batch([texts, centres], ["text", "centre"])]):
+            shingles = similarity.shingles(rows["text"])
+            for row, centre in enumerate(rows["centre"]):
+                sets = [distinct(shingles.run(row)), np.frombuffer(centre.as_py(), np.uint64)]
+                found.extend(exact_similarity(np.array([[0, 1]]), sets))
+        return pa.array(found, pa.float64())
+
+    drawn = top_per_key(members, ["group"], [F.xxhash64("node")], _CENTRE_TEXTS, "place")
+    centres = store(drawn.groupBy("group").agg(centre_of(F.collect_list("text")).alias("centre")))
+    is_near = closeness("text", "centre") > (1 + similarity.threshold) / 2 + 1e-9
+    return lookup(members, centres, ["group"]).select(*members.columns, is_near.alias("is_settled"))

@@ -98,6 +98,12 @@ def prune(pairs: np.ndarray, signatures: np.ndarray, least_matches: list[int]) -
     return pairs
 
 
+def distinct(shingles: np.ndarray) -> np.ndarray:
+    """The set of a text's shingles."""
+    ordered = np.sort(shingles)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])]
+
+
 def exact_similarity(pairs: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
     """The Jaccard index of pairs of numbers of ``sets``, each an array of distinct shingles."""
     sizes = np.array([len(each) for each in sets])

@@ -1,37 +1,78 @@
 """Comparing the rows of groups of any size inside tasks, without making a row of any pair.
 
-A large group is cut into blocks. A *tile* is one block, or two different ones, so it fits a task and
-every pair of the group lies in exactly one tile.
+A large group is cut into blocks. A *tile* is one block, or two different ones, so it fits a task.
+The functions here take stored rows with a ``group``, a ``node`` that is unique in it, an integer
+``weight``, and the number of ``blocks`` that the group's weight fills. They give rows sorted by
+``tile`` and ``side``, which is 0 in a single block, else -1 or 1.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.llm.rows import store
 from hirescope.llm.words import cut_points, ranges
+from hirescope.operators.graphs import components
 from hirescope.operators.sizing import shuffle_partitions
+from hirescope.operators.skew import lookup
 
 _PAIRS_AT_ONCE = 1 << 16
 
 
-def into_tiles(rows: DataFrame) -> DataFrame:
-    """Deal rows with a ``group``, its number of ``blocks`` and a unique ``node`` out to tiles.
+def into_blocks(rows: DataFrame) -> DataFrame:
+    """One tile per block. A group of several blocks is dealt twice, so that its blocks overlap."""
+    deals = F.explode(F.sequence(F.lit(0), (F.col("blocks") > 1).cast("int")))
+    block = F.pmod(F.xxhash64("node", "group", "deal"), "blocks")
+    return _sorted(rows.withColumn("deal", deals), F.xxhash64("group", "deal", block), F.lit(0))
 
-    The result is sorted by ``tile`` and ``side``, which is 0 in a single block, else -1 or 1.
-    """
-    own, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other")
-    tile = F.xxhash64("group", F.least(own, other), F.greatest(own, other))
-    return (
-        rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .withColumns({"tile": tile, "side": F.signum(own - other).cast("byte")})
-        .drop("group", "blocks", "other")
-        # The number is explicit because adaptive execution sizes tasks by bytes, not by pairs.
-        .repartition(shuffle_partitions(rows.sparkSession), "tile")
-        .sortWithinPartitions("tile", "side", "node")
+
+def into_tiles(rows: DataFrame, block_weight: int) -> DataFrame:
+    """Tiles that hold each pair of a group once, unless both its rows are marked ``is_settled``."""
+    is_settled, other = F.col("is_settled"), F.col("other")
+    n_open, n_settled = (
+        F.ceil(F.sum(F.when(kind, F.col("weight")).otherwise(0)) / block_weight)
+        for kind in (~is_settled, is_settled)
+    )
+    counts = rows.groupBy("group").agg(n_open.alias("open"), n_settled.alias("settled"))
+    n_open, n_settled, draw = F.col("open"), F.col("settled"), F.xxhash64("node")
+    own = F.when(is_settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
+    partners = F.when(is_settled, n_open).otherwise(n_open + n_settled)
+    repeated = lookup(rows, counts.where(n_open > 0), ["group"], "inner").withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1))
     )
+    tile = F.xxhash64("group", F.least(own, other), F.greatest(own, other))
+    return _sorted(repeated, tile, F.signum(own - other))
+
+
+def connect(
+    rows: DataFrame, block_weight: int, links_in: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The ``connected`` nodes under all the links that ``links_in`` would find within groups.
+
+    A first round looks only within blocks, which is linear and connects nearly all of a group of
+    near copies. The second compares the rest of a large group, but not the members of its largest
+    component with each other, since that could connect nothing new.
+    """
+    known = connected(links_in(into_blocks(rows)))
+    large = rows.where("blocks > 1")
+    if large.isEmpty():
+        return known
+    labelled = large.join(known, "node", "left")
+    sizes = labelled.dropna(subset="root").groupBy("group", "root").count()
+    largest = store(sizes.groupBy("group").agg(F.max_by("root", "count").alias("largest")))
+    is_settled = (F.col("root") == F.col("largest")).eqNullSafe(True).alias("is_settled")
+    marked = lookup(labelled, largest, ["group"], skewed_like=large).select(*rows.columns, is_settled)
+    further = store(links_in(into_tiles(store(marked), block_weight)).select(known.columns))
+    return known if further.isEmpty() else connected(known.union(further))
+
+
+def connected(links: DataFrame) -> DataFrame:
+    """Each ``node`` that is linked to a ``root``, now with one root for its whole component."""
+    labels = components(links.select("node", "root"))
+    return store(labels.selectExpr("bigint(member) as node", "bigint(component) as root"))
 
 
 def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,3 +109,10 @@ def merge_roots(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         while (roots != (further := roots[roots])).any():
             roots = further
     return roots
+
+
+def _sorted(rows: DataFrame, tile: Column, side: Column) -> DataFrame:
+    placed = rows.withColumns({"tile": tile, "side": side.cast("byte")})
+    # The number is explicit because adaptive execution sizes tasks by bytes, not by pairs.
+    dealt = placed.repartition(shuffle_partitions(rows.sparkSession), "tile")
+    return dealt.sortWithinPartitions("tile", "side", "node")

@@ -50,12 +50,30 @@ def test_classes_and_links_across_many_tiles(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "_BLOCK_SIGNATURES", 16)
     monkeypatch.setattr(jaccard, "_BLOCK_TEXTS", 24)
     chain = prose("chain", 500).split()
-    texts = variants("large", 150, 120, 4) + [" ".join(chain[at:][:94]) for at in range(0, 400, 10)]
+    texts = variants("large", 150, 120, 5) + [" ".join(chain[at:][:94]) for at in range(0, 400, 10)]
     texts += [text for seed in range(30) for text in variants(seed, 3, 80, 2)]
     texts += ["Two words", "two \n WORDS", "two words more", prose("long", 150_000, 10**6) + " end"]
     rows = [*enumerate(texts), *odd_rows()]
-    result = jaccard.jaccard_join(with_clashing_columns(documents(spark, rows)))
-    assert Counter(tuples(result)) == joined_by_hand(rows)
+    docs, expected = with_clashing_columns(documents(spark, rows)), joined_by_hand(rows)
+    assert Counter(tuples(jaccard.jaccard_join(docs))) == expected
+    kept = tuples(jaccard.drop_near_duplicates(docs), "doc_id")
+    assert set(kept) == {(class_id,) for _, class_id, _ in expected}
+
+
+def test_close_copies_are_counted_without_being_compared(spark, monkeypatch):
+    verified_rows = []
+    verify = jaccard._verified_links
+
+    def counting(similarity, tiled):
+        verified_rows.append(tiled.count())
+        return verify(similarity, tiled)
+
+    monkeypatch.setattr(jaccard, "_verified_links", counting)
+    template = prose("template", 100)
+    docs = spark.range(6000).selectExpr("id as doc_id", f"concat('{template} ', id) as text")
+    joined = jaccard.jaccard_join(docs).groupBy("class_id", "n_links").count()
+    assert tuples(joined) == [(0, 5999, 6000)]
+    assert sum(verified_rows) == 0
 
 
 def test_another_threshold_and_shingle_length(spark):
