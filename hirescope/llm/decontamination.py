@@ -112,7 +112,9 @@ def find_leaks(
     return leaks
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
+) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_leaks`` finds nothing."""
     leaking = store(find_leaks(docs, items, rules).select("doc_key").distinct())
     keyed = docs.select(_doc_key().alias("doc_key"), F.struct("*").alias("document"))
@@ -162,7 +164,7 @@ class _SeedIndex:
             runs = ngram_hashes(texts.values, length)
             at = np.flatnonzero(self._may_be_seed[(runs >> self._shift).view(np.int64)])
             text = np.searchsorted(texts.bounds, at, "right") - 1
-            first, end = (np.searchsorted(self._seeds, runs[at], side) for side in ("left", "right"))
+            first, end = (self._seeds.searchsorted(runs[at], side) for side in ("left", "right"))
             owners = (end - first) * (at + length <= texts.bounds[text + 1])
             places = np.repeat([text, at - texts.bounds[text]], owners, axis=1)
             found.append([*places, self._owners[ranges(first, owners)]])

@@ -20,7 +20,7 @@ _RANGE_BITS = 4
 
 
 def shard_ranges(ordered: np.ndarray, shard_bits: int) -> Iterator[tuple[int, slice]]:
-    """Each shard that some hashes, in order of their leading bits, fall into, and which they are."""
+    """The shards of some hashes that are in order of their leading bits, each with its slice."""
     shards = ordered >> np.uint64(64 - shard_bits)
     starts = np.flatnonzero(shards[1:] != shards[:-1]) + 1
     for start, end in pairwise([0, *starts, len(shards)] if len(shards) else []):

@@ -100,7 +100,7 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame, path: str, order: int = 3) -> LanguageModel:
-    """Count all n-grams up to ``order`` in all texts, and write the model to the new folder ``path``.
+    """Count all n-grams up to ``order`` in all texts, and write a model to the new folder ``path``.
 
     Tokens are the runs of characters other than ASCII white space, with A to Z in lower case, and
     then one end. A null text is empty, repeated rows count each time, and only ``text`` is read.
@@ -176,7 +176,9 @@ def _with_starts(ids: Runs, starts: int) -> tuple[np.ndarray, np.ndarray]:
     return padded, ranges(ids.bounds[:-1] + starts * np.arange(1, len(ids.bounds)), ids.sizes)
 
 
-def _write_table(blocks: DataFrame, path: str, shard_bits: int, order: int) -> tuple[dict, DataFrame]:
+def _write_table(
+    blocks: DataFrame, path: str, shard_bits: int, order: int
+) -> tuple[dict, DataFrame]:
     """Sum and write the n-grams of one order, or the vocabulary for order 0.
 
     Returns the table's description and the blocks of the order below. Each try of a task writes a
@@ -231,8 +233,10 @@ def _lower_order(ngrams: Tally) -> Iterator[Tally]:
         yield Tally(keys[:-1], [none, counts, *classes])
 
 
-def _opener(spark: SparkSession, path: str, shard_bits: int, table: dict) -> Callable[[], HashTable]:
-    """What a task calls to map a table. Spark first copies one that is not mounted to each executor."""
+def _opener(
+    spark: SparkSession, path: str, shard_bits: int, table: dict
+) -> Callable[[], HashTable]:
+    """What a task calls to map a table. Spark copies one that is not mounted to each executor."""
     name, files = table["name"], dict(table["files"])
     folder = DirectFolder.resolve(spark, f"{path}/{name}")
     is_copied = bool(files) and not folder.is_mounted

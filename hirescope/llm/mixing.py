@@ -150,7 +150,7 @@ def _targets(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _schedule(sources: DataFrame) -> DataFrame:
-    """Each ``slot`` with the ``number`` of its source and its rank there, which is its ``block``."""
+    """Each ``slot`` with the ``number`` of its source, and its rank there as ``block``."""
     slots = sources.agg(F.sum("blocks")).first()[0] or 1
     # Slot i has the point i * stride mod slots. Going back from each source's interval of points
     # to their slots needs no range join.

@@ -60,7 +60,7 @@ def write_shards(
         (place,) = place.to_pylist() or [{"count": 0}]
         if place["count"] != len(records):
             raise RuntimeError("The documents changed between the two passes")
-        # Arrival order varies from run to run. RandomState's Fisher-Yates is the same in every NumPy.
+        # Arrival order varies from run to run. RandomState's Fisher-Yates never changes with NumPy.
         order = pc.sort_indices(records, [("key", "ascending"), ("copy", "ascending")])
         order = np.random.RandomState([seed, place["bucket"]]).permutation(order.to_numpy())
         positions = place["base"] + np.arange(len(records))

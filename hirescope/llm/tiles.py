@@ -64,7 +64,8 @@ def connect(
     sizes = labelled.dropna(subset="root").groupBy("group", "root").count()
     largest = store(sizes.groupBy("group").agg(F.max_by("root", "count").alias("largest")))
     is_settled = (F.col("root") == F.col("largest")).eqNullSafe(True).alias("is_settled")
-    marked = lookup(labelled, largest, ["group"], skewed_like=large).select(*rows.columns, is_settled)
+    compared = lookup(labelled, largest, ["group"], skewed_like=large)
+    marked = compared.select(*rows.columns, is_settled)
     further = store(links_in(into_tiles(store(marked), block_weight)).select(known.columns))
     return known if further.isEmpty() else connected(known.union(further))
 

@@ -113,7 +113,9 @@ def write_token_files(
     return TokenFiles(spark, path)
 
 
-def token_id_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_id_files(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write all documents as byte-level BPE ids, and describe each as it is read back."""
     tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs, path = read_corpus(spark, data_dir), folders.new_temporary_folder(spark)
@@ -124,7 +126,8 @@ def token_id_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def _part_count(texts: DataFrame, part_bytes: int) -> int:
     """Few parts, since each encodes its words anew, but whole rounds of them for all cores."""
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    cores = min(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _MIN_PART_BYTES))
+    worthwhile = math.ceil(size / _MIN_PART_BYTES)
+    cores = min(texts.sparkSession.sparkContext.defaultParallelism, worthwhile)
     return cores * math.ceil(size / part_bytes / cores)
 
 
@@ -139,10 +142,11 @@ def _read_part(parts: DirectFolder, part: dict) -> Iterator[pa.RecordBatch]:
         doc_ids = pa.concat_arrays([pa.array(known_ids), unknown_ids])
         for first, end in cut_points(np.diff(offsets), _TOKENS_READ_AT_ONCE):
             bounds = offsets[first : end + 1]
-            stored = np.frombuffer(tokens.read_buffer((bounds[-1] - bounds[0]) * width), f"<u{width}")
+            stored = np.frombuffer(tokens.read_buffer(np.ptp(bounds) * width), f"<u{width}")
             buffers = map(pa.py_buffer, ((bounds - bounds[0]) * 4, stored.astype("<u4")))
             ids = pa.Array.from_buffers(pa.large_binary(), end - first, [None, *buffers])
+            starts = part["base"] + bounds[:-1]
             yield pa.record_batch(
-                [doc_ids[first:end], part["base"] + bounds[:-1], np.diff(bounds), ids.cast("binary")],
+                [doc_ids[first:end], starts, np.diff(bounds), ids.cast("binary")],
                 ["doc_id", "start", "n_tokens", "ids"],
             )

@@ -52,7 +52,9 @@ _RECORDS = pa.schema(
     }
 )
 
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _BLANK_LINE = b"\r\n\r\n"
 
 # The standard's name for a revisit of an identical payload, and the URI that stands for none.
@@ -134,8 +136,8 @@ def write_archive(
                 writer.finish()
             yield pa.record_batch(list(map(list, zip(*entries))), schema=_INDEX)
 
-    payload = text_or_empty("html").cast("binary")
-    captures = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
+    payload = text_or_empty("html").cast("binary").alias("payload")
+    captures = pages.select("page_id", "url", payload).withColumn("sha1", F.sha1("payload"))
     captures = captures.withColumns({"size": F.length("payload"), "record_id": _record_id()})
     large = store(captures.where(F.col("size") >= min_shared_bytes).drop("payload"))
     last_of_several = F.when(F.count("*") > 1, F.max(F.struct("page_id", "url", "record_id")))
@@ -162,7 +164,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archive back, and describe each page's record and payload."""
     pages = spread(read_corpus(spark, data_dir, "pages"))
     records = write_archive(pages, folders.new_temporary_folder(spark)).records()
-    figures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    size = F.length("payload").cast("long")
+    figures = {"payload_bytes": size, "payload_digest": F.sha1("payload")}
     resolved = resolve_revisits(store(records.withColumns(figures).drop("payload")), *figures)
     return resolved.select("page_id", *figures, "record_type", "refers_to", "record_id")
 

@@ -48,7 +48,8 @@ def documents(spark, rows, partitions=3):
     return spark.createDataFrame(pa.Table.from_pylist(records, LAYOUT)).repartition(partitions)
 
 
-def with_clashing_columns(rows):
+def with_extras(rows):
+    """Adds columns with clashing names, and one of a type that cannot be compared."""
     extras = (F.lit("extra").alias(name) for name in CLASHING)
     return rows.select("*", *extras, F.create_map(F.lit("k"), F.lit(1)).alias("tags"))
 

@@ -6,7 +6,7 @@ import pytest
 
 from hirescope.llm.boilerplate import cross_site_line_dedup, remove_boilerplate, widespread_lines
 from hirescope.statements import statement
-from tests.llm.corpus import documents, odd_rows, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, with_extras
 from tests.support import assert_same_rows, tuples
 
 BANNERS = [(1, "", "a"), (2, " \t", None), (None, "\r", "a")]
@@ -18,7 +18,7 @@ def test_lines_go_by_their_sites_and_not_by_their_count(spark):
     one_site = [(7, "House style\nBanner", "hot")] * 3000
     two_sites = [(8, "Almost", "a"), (9, "Almost", None), (10, "Almost", None)]
     rows = [*shared, *one_site, *two_sites, *odd_rows()]
-    cleaned = remove_boilerplate(with_clashing_columns(documents(spark, rows)), min_sites=3)
+    cleaned = remove_boilerplate(with_extras(documents(spark, rows)), min_sites=3)
     expected = [(n, f"own {n}\n", 2) for n, *_ in BANNERS] + [(7, "House style", 1)] * 3000
     expected += [(doc_id, text or "", 0) for doc_id, text, _ in two_sites + odd_rows()]
     assert Counter(tuples(cleaned, "doc_id", "text", "n_removed_lines")) == Counter(expected)

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from hirescope.llm.decontamination import benchmark_leaks, drop_contaminated, find_leaks
-from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_extras
 from tests.support import tuples
 
 ITEMS = [(number, prose(f"item {number}", 40)) for number in range(6)]
@@ -35,7 +35,7 @@ COPIES = [
 CLEAN = [
     (20, hidden(WORDS[10:19])),
     (21, hidden(sorted(WORDS))),
-    (22, hidden(f"{word} {prose(word, 30)}" if at % 4 == 3 else word for at, word in enumerate(WORDS))),
+    (22, hidden(" ".join([*WORDS[at : at + 4], prose(at, 30)]) for at in range(0, 40, 4))),
     *((23 + at, " ".join(WORDS[at : at + 10])) for at in range(0, 40, 10)),
 ]
 
@@ -43,7 +43,8 @@ CLEAN = [
 @pytest.mark.parametrize("block_bytes", [1 << 20, 800])
 def test_edited_copies_are_found_and_chance_overlaps_are_not(spark, block_bytes):
     several = [(None, f"{ITEMS[0][1]} {prose('unnamed', 20)} {ITEMS[0][1]}")] * 2
-    docs = documents(spark, [*COPIES, *CLEAN, *several, *odd_rows()], 1).sortWithinPartitions("doc_id")
+    rows = [*COPIES, *CLEAN, *several, *odd_rows()]
+    docs = documents(spark, rows, 1).sortWithinPartitions("doc_id")
     leaks = find_leaks(docs, items_of(spark), block_bytes=block_bytes).collect()
     expected = {(doc_id, 1): 1 for doc_id, _ in COPIES} | {(None, 0): 2, (None, None): 2}
     assert Counter((leak.doc_id, leak.item_id) for leak in leaks) == expected
@@ -56,8 +57,8 @@ def test_edited_copies_are_found_and_chance_overlaps_are_not(spark, block_bytes)
 @pytest.mark.usefixtures("as_if_large")
 def test_an_item_in_most_documents_is_still_removed(spark):
     clean = [(1, "A text with the id of a copy.", None), *odd_rows()]
-    docs = with_clashing_columns(documents(spark, [(1, ITEMS[1][1])] * 3000 + clean))
-    kept = drop_contaminated(docs, with_clashing_columns(items_of(spark)))
+    docs = with_extras(documents(spark, [(1, ITEMS[1][1])] * 3000 + clean))
+    kept = drop_contaminated(docs, with_extras(items_of(spark)))
     assert kept.columns == docs.columns
     assert Counter(tuples(kept, "doc_id", "text", "source")) == Counter(clean)
 

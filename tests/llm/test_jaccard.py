@@ -8,7 +8,7 @@ import pytest
 
 from hirescope.llm import jaccard
 from hirescope.llm.signatures import Similarity
-from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashing_columns, words_of
+from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_extras, words_of
 from tests.support import tuples
 
 
@@ -54,7 +54,7 @@ def test_classes_and_links_across_many_tiles(spark, monkeypatch):
     texts += [text for seed in range(30) for text in variants(seed, 3, 80, 2)]
     texts += ["Two words", "two \n WORDS", "two words more", prose("long", 150_000, 10**6) + " end"]
     rows = [*enumerate(texts), *odd_rows()]
-    docs, expected = with_clashing_columns(documents(spark, rows)), joined_by_hand(rows)
+    docs, expected = with_extras(documents(spark, rows)), joined_by_hand(rows)
     assert Counter(tuples(jaccard.jaccard_join(docs))) == expected
     kept = tuples(jaccard.drop_near_duplicates(docs), "doc_id")
     assert set(kept) == {(class_id,) for _, class_id, _ in expected}
@@ -87,7 +87,7 @@ def test_the_first_row_of_each_class_stays(spark):
     near_copies = [(number, f"{template} {number}", "a") for number in range(10, 1500)]
     stay = [(9, template, "b"), (9, other, "c"), (None, prose("alone", 9), None), (3, None, "a")]
     go = [(None, template, "a"), (4, "", "a"), *near_copies, *stay[1:3] * 1500]
-    docs = with_clashing_columns(documents(spark, go + stay))
+    docs = with_extras(documents(spark, go + stay))
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter(tuples(kept, "doc_id", "text", "source")) == Counter(stay)
@@ -99,4 +99,5 @@ def test_an_empty_table(spark):
 
 def test_the_sample(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows(sample_dir)]
-    assert Counter(tuples(jaccard.near_duplicate_classes(spark, sample_dir))) == joined_by_hand(rows)
+    classes = jaccard.near_duplicate_classes(spark, sample_dir)
+    assert Counter(tuples(classes)) == joined_by_hand(rows)

@@ -65,10 +65,13 @@ def test_alignment_equals_the_full_table(item, passage):
     item, passage = np.array(item), np.array(passage)
     score, item_end, end = alignment.best_end(item, passage)
     start = alignment.start_of(item, passage, item_end, end)
-    assert score == max(table.values(), default=0) == alignment.best_end(item, passage[start:end])[0]
+    assert score == max(table.values(), default=0)
+    assert score == alignment.best_end(item, passage[start:end])[0]
 
 
-@pytest.mark.parametrize(("size", "shard_bits", "check_bytes"), [(1, 0, 4), (9, 3, 8), (5000, 2, 4)])
+@pytest.mark.parametrize(
+    ("size", "shard_bits", "check_bytes"), [(1, 0, 4), (9, 3, 8), (5000, 2, 4)]
+)
 def test_hash_arrays_find_what_they_hold_and_nothing_else(tmp_path, size, shard_bits, check_bytes):
     rng = np.random.default_rng(size)
     hashes, absent = np.sort(rng.integers(0, 2**64, (2, size), np.uint64))
@@ -96,7 +99,8 @@ def test_tallies_keep_their_sums_through_blocks():
 
 
 def test_tiles_stand_for_pairs_within_one_block_or_between_two():
-    rows = pa.record_batch({"tile": [-5] * 3 + [0] * 4 + [7, 7], "side": [0] * 3 + [-1, -1] + [1] * 4})
+    sides = [0, 0, 0, -1, -1, 1, 1, 1, 1]
+    rows = pa.record_batch({"tile": [-5] * 3 + [0] * 4 + [7] * 2, "side": sides})
     regrouped = list(tiles.whole_tiles(iter([rows[:2], rows[2:4], rows[4:]])))
     assert list(map(len, regrouped)) == [3, 4, 2]
     pairs = np.vstack(list(tiles.pairs_in_tiles(rows)))

@@ -10,7 +10,7 @@ import pytest
 from hirescope.llm import kneser_ney
 from hirescope.llm.kneser_ney import LanguageModel, language_model_scores, train_language_model
 from hirescope.storage.direct import DirectFolder
-from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashing_columns, words_of
+from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_extras, words_of
 from tests.support import tuples
 
 START, END = "start marker", "end marker"
@@ -81,8 +81,8 @@ def test_scores_over_several_shards(spark, tmp_path, monkeypatch, order):
     seen = [(seed, prose(seed, 20 * seed, 15)) for seed in range(30)] + [(30, "</s> <s> W1é w1É")]
     seen += [row for row in odd_rows() if row[0] != 905] + [(31, prose("long", 20_000, 400))]
     unseen = [(seed, prose(seed, 50, 18)) for seed in range(40, 50)]
-    train_language_model(with_clashing_columns(documents(spark, seen)), str(tmp_path), order)
-    docs = with_clashing_columns(documents(spark, seen + unseen))
+    train_language_model(with_extras(documents(spark, seen)), str(tmp_path), order)
+    docs = with_extras(documents(spark, seen + unseen))
     scored = LanguageModel.load(spark, str(tmp_path)).score(docs).collect()
     textbook = TextbookModel([row[1] for row in seen], order)
     assert len(scored) == len(seen + unseen)

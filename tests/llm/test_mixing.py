@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from hirescope.llm.mixing import Recipe, golden_stride, mix_documents, plan_mix, source_mix
-from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashing_columns, words_of
+from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_extras, words_of
 from tests.support import tuples
 
 RECIPE = Recipe((5, 2, 1), volume=1.5, max_epochs=2, block_words=16)
@@ -41,7 +41,7 @@ def test_every_start_of_the_schedule_is_near_its_weights(slots):
 def test_the_plan_fills_equal_blocks_up_to_each_target(spark):
     rows = [(n, prose(n, 5 + n % 90), ["hot", "hot", "Z", "b", None][n % 5]) for n in range(300)]
     rows += [row for row in odd_rows() if row[0] != 905] + [(300, "", "wordless")]
-    mix = plan_mix(with_clashing_columns(documents(spark, rows)), RECIPE)
+    mix = plan_mix(with_extras(documents(spark, rows)), RECIPE)
     targets = targets_of(row[1:] for row in rows)
     assert dict(tuples(mix.sources, "source", "target")) == pytest.approx(targets)
 
@@ -54,7 +54,8 @@ def test_the_plan_fills_equal_blocks_up_to_each_target(spark):
         taken[source] += piece.words
         assert piece.first_word + piece.words <= piece.size and piece.epoch in (0, 1)
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
-    assert all(sorted(each) == list(range(len(each))) for each in [*slots.values(), *passes.values()])
+    for places in (*slots.values(), *passes.values()):
+        assert sorted(places) == list(range(len(places)))
     assert sorted(slot for slot, _ in slots) == list(range(len(slots)))
     assert sum(len(words) != 16 for words in slots.values()) <= len(targets)
     is_hot = np.array([source == "hot" for _, source in sorted(slots)])
@@ -64,13 +65,13 @@ def test_the_plan_fills_equal_blocks_up_to_each_target(spark):
 def test_mixed_documents_are_whole_and_the_same_for_any_layout(spark):
     rows = [(n, prose(n, 10), "abc"[n % 3]) for n in range(90)] + [(None, prose(0, 10), None)] * 10
     recipe = Recipe({"a": 9, "b": 3, None: 100}, volume=0.8, max_epochs=2, block_words=16)
-    docs = with_clashing_columns(documents(spark, rows))
+    docs = with_extras(documents(spark, rows))
     mixed = mix_documents(docs, recipe)
     assert mixed.columns == docs.columns
     chosen = tuples(mixed, "doc_id", "text", "source")
     assert Counter(source for *_, source in chosen) == {"a": 45, "b": 15, None: 20}
     assert {row for row in rows if row[2] == "a"} < set(chosen) < set(rows)
-    again = mix_documents(with_clashing_columns(documents(spark, rows[::-1], 5)), recipe)
+    again = mix_documents(with_extras(documents(spark, rows[::-1], 5)), recipe)
     assert tuples(again, "doc_id", "text", "source") == chosen
 
 
@@ -86,7 +87,8 @@ def test_a_very_long_text_spans_many_blocks(spark):
 def test_the_sample_meets_its_targets(spark, sample_dir):
     docs, mixed = sample_rows(sample_dir), source_mix(spark, sample_dir).collect()
     targets, taken = targets_of((doc["text"], doc["source"]) for doc in docs), Counter()
-    assert {row[:2] for row in mixed} == {(doc["doc_id"], len(words_of(doc["text"]))) for doc in docs}
+    sizes = {(doc["doc_id"], len(words_of(doc["text"]))) for doc in docs}
+    assert {row[:2] for row in mixed} == sizes
     for row in mixed:
         assert 0 <= row.taken <= 2 * row.size and row.target == pytest.approx(targets[row.source])
         taken[row.source] += row.taken

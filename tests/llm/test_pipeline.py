@@ -29,13 +29,14 @@ def test_each_stage_takes_effect(spark, tmp_path, monkeypatch):
     inputs = []
 
     def watched(stage):
-        return lambda spark, docs, folder: inputs.append(docs) or stage(spark, docs, folder)
+        return lambda spark, docs, *rest: inputs.append(docs) or stage(spark, docs, *rest)
 
     stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     shards = corpus_pipeline.run(spark, data_folder(spark, tmp_path, good + flawed + odd_rows()))
     assert all(docs.dtypes == inputs[0].dtypes for docs in inputs)
-    cleaned, distinct, unleaked, mixed = (Counter(d.doc_id for d in x.collect()) for x in inputs[1:])
+    ids = (Counter(row.doc_id for row in docs.collect()) for docs in inputs[1:])
+    cleaned, distinct, unleaked, mixed = ids
     assert unleaked == Counter([*range(40), None, 903, 903, 904, 905])
     assert distinct == unleaked + Counter([53])
     assert cleaned == distinct + Counter([51, 52, 904, 904])

@@ -5,7 +5,7 @@ from collections import Counter
 
 from hirescope.llm.quality import document_quality, judge_quality, keep_good_documents
 from hirescope.llm.tables import read_corpus
-from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashing_columns, words_of
+from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_extras, words_of
 from tests.support import tuples
 
 FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -27,7 +27,7 @@ def test_figures_of_odd_and_repetitive_texts(spark):
     repetitive = [(seed, prose(seed, seed * 7, 4).replace(". ", ".\n")) for seed in range(30)]
     half_repeated = f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"
     rows = [*odd_rows(), *repetitive, (30, "a a a a"), (31, "x\n \nx\n \nx #"), (32, half_repeated)]
-    judged = judge_quality(with_clashing_columns(documents(spark, rows)))
+    judged = judge_quality(with_extras(documents(spark, rows)))
     assert Counter(tuples(judged, "doc_id", *FIGURES)) == Counter(
         (row[0], *figures(row[1])) for row in rows
     )
@@ -59,7 +59,7 @@ def test_documents_are_cleaned_or_rejected_by_what_they_lose(spark):
     body, menu = prose(0, 60), "Home | Shop | Help"
     junk = "\n".join(f"Item {number} | Shop{number} | Help{number}" for number in range(20))
     rows = [(1, f"{menu}\n{body}\n\nEnd."), (2, f"{body}\n{junk}"), (3, prose(0, 49)), (None, body)]
-    docs = with_clashing_columns(documents(spark, [*rows, (4, None)]))
+    docs = with_extras(documents(spark, [*rows, (4, None)]))
     kept = keep_good_documents(docs)
     assert kept.columns == docs.columns
     expected = [(None, body, "extra"), (1, f"{body}\n\nEnd.", "extra")]

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from hirescope.llm.token_files import token_id_files, write_token_files
-from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_extras
 from tests.support import tuples
 
 
@@ -27,18 +27,20 @@ def encoded(tokenizer_file, texts, end_id):
 @pytest.mark.parametrize(("end_id", "width"), [(0, 2), (70_000, 4)])
 def test_the_parts_are_one_stream_in_order_of_id(spark, tmp_path, tokenizer_file, end_id, width):
     rows = odd_rows() + [(number, prose(number, 30)) for number in range(200, 0, -1)]
-    docs = with_clashing_columns(documents(spark, rows))
+    docs = with_extras(documents(spark, rows))
     files = write_token_files(docs, str(tmp_path), tokenizer_file, end_id, part_bytes=600_000)
     read = files.documents().orderBy("start").collect()
     ids = [np.frombuffer(row.ids, "<u4") for row in read]
     expected = zip((row[0] for row in rows), encoded(tokenizer_file, (r[1] for r in rows), end_id))
-    assert Counter((row.doc_id, tuple(own.tolist())) for row, own in zip(read, ids)) == Counter(expected)
+    found = ((row.doc_id, tuple(own.tolist())) for row, own in zip(read, ids))
+    assert Counter(found) == Counter(expected)
     order = [(row.doc_id is None, row.doc_id or 0) for row in read]
     assert order == sorted(order)
 
     parts = files.manifest().orderBy("part").collect()
-    stream = [np.memmap(tmp_path / "parts" / f"{part.name}.bin", f"<u{width}", "r") for part in parts]
-    starts = [p.base + np.memmap(tmp_path / "parts" / f"{p.name}.idx", "<u8", "r")[:-1] for p in parts]
+    bases = {f"{tmp_path}/parts/{part.name}": part.base for part in parts}
+    stream = [np.memmap(f"{path}.bin", f"<u{width}", "r") for path in bases]
+    starts = [base + np.memmap(f"{path}.idx", "<u8", "r")[:-1] for path, base in bases.items()]
     assert len(parts) > 1
     assert (np.concatenate(stream) == np.concatenate(ids)).all()
     assert np.concatenate(starts).tolist() == [row.start for row in read]

@@ -11,7 +11,7 @@ import zstandard
 from pyspark.errors import PythonException
 
 from hirescope.llm.warc import resolve_revisits, warc_round_trip, write_archive
-from tests.llm.corpus import sample_rows, with_clashing_columns
+from tests.llm.corpus import sample_rows, with_extras
 from tests.support import tuples
 
 LAYOUT = "page_id long, url string, html string"
@@ -35,7 +35,7 @@ def folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def archive(spark, folder):
-    pages = with_clashing_columns(spark.createDataFrame(PAGES, LAYOUT).repartition(2))
+    pages = with_extras(spark.createDataFrame(PAGES, LAYOUT).repartition(2))
     return write_archive(pages, f"file:{folder}", frame_bytes=2000, bundle_records=5)
 
 
@@ -77,7 +77,8 @@ def test_a_record_is_fetched_without_touching_other_frames(spark, tmp_path):
     bundle.write_bytes(b"\0" * 20 + bundle.read_bytes()[20:])
     bundle.with_name("abandoned.warc.zst").write_bytes(b"half a file")
     fetched = archive.records(archive.index().where("frame = 1"))
-    assert tuples(fetched, "url", "payload") == [("https://example.com/%C3%A9%0D%0AX:%20y", b"second")]
+    encoded_url = "https://example.com/%C3%A9%0D%0AX:%20y"
+    assert tuples(fetched, "url", "payload") == [(encoded_url, b"second")]
     with pytest.raises(PythonException):
         archive.records().collect()
 
