@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 ``sf_dir`` is the data folder. All but the last return the columns of the documents table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from hirescope.llm.rows import store
 from hirescope.llm.sharding import write_shards
 from hirescope.llm.tables import read_corpus
 from hirescope.operators.sizing import spread
+from hirescope.session import build_session
 from hirescope.storage import folders
 
 SHARDS = 40
@@ -41,9 +44,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_documents(docs, DEFAULT_RECIPE)
 
 
-def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle the documents, and give each its ``shard`` and its ``slot`` there."""
-    return write_shards(docs, f"{folders.new_temporary_folder(spark)}/shards", SHARDS)
+def shard(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
+    """Shuffle the documents into shards, and read them back with their ``shard`` and ``slot``."""
+    return write_shards(docs, path or f"{folders.new_temporary_folder(spark)}/shards", SHARDS)
 
 
 STAGES = [
@@ -55,9 +58,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table. Each one's result is written and read again."""
+def run(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+    """Apply all stages to the documents table. Each one's result is written and read again.
+
+    The shards go to the new folder ``path``. Without one, they last only as long as the session.
+    """
     docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
+    *preparing, (_, finish) = STAGES
+    for _, stage in preparing:
         docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return finish(spark, docs, sf_dir, path)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to shuffled training shards.")
+    parser.add_argument("--data", required=True, help="folder of the documents and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.output)
