@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.text import folded_words
 
-# Only this many of the commonest terms become features, which bounds the size of a model.
-MAX_TERMS = 1 << 16
+# Terms are hashed into this many features, so a model has a fixed size and every term counts.
+FEATURES = 1 << 18
 
 
 def published_before(day: date) -> Column:
@@ -30,8 +30,10 @@ def value_terms(*columns: str) -> Column:
 
 
 def bag_of(*terms: Column) -> Column:
-    """The column ``terms``. One term is on every row, so that a vocabulary is never empty."""
-    return F.concat(F.array(F.lit("*")), *terms).alias("terms")
+    """The hashed ``terms``. One term is on every row, so that no bag is empty."""
+    bag = F.concat(F.array(F.lit("*")), *terms)
+    hashed = F.transform(bag, lambda term: F.pmod(F.xxhash64(term), F.lit(FEATURES)))
+    return hashed.cast("array<string>").alias("terms")
 
 
 def repeatable(score: Column) -> Column:
@@ -39,8 +41,6 @@ def repeatable(score: Column) -> Column:
     return F.round(score, 6)
 
 
-def term_counter(n_rows: int, min_rows: int, max_terms: int = MAX_TERMS) -> CountVectorizer:
-    """Turns the ``terms`` that stand on ``min_rows`` of the ``n_rows`` rows into ``features``."""
-    return CountVectorizer(
-        inputCol="terms", outputCol="features", minDF=min(min_rows, n_rows), vocabSize=max_terms
-    )
+def term_counter() -> CountVectorizer:
+    """Turns hashed ``terms`` into ``features``, with a dimension for every hash that is in use."""
+    return CountVectorizer(inputCol="terms", outputCol="features", vocabSize=FEATURES)

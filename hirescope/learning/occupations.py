@@ -1,25 +1,16 @@
 """Predicting an offer's occupation code from its title and description."""
 
+import math
 from datetime import date
+from functools import reduce
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirescope.codes import API_SOURCE
-from hirescope.learning.features import (
-    MAX_TERMS,
-    bag_of,
-    published_before,
-    repeatable,
-    term_counter,
-    word_terms,
-)
+from hirescope.learning.features import bag_of, published_before, repeatable, word_terms
 from hirescope.operators.reuse import materialize
-from hirescope.operators.sizing import spread
+from hirescope.operators.sizing import shuffle_partitions, spread
 from hirescope.plans.unified import OFFER_KEY, all_offers
 from hirescope.sources.warehouse import Warehouse
 
@@ -29,34 +20,71 @@ DEFAULT_TRAINING_END = date(2026, 1, 1)
 _TITLE_WEIGHT = 6
 _SMOOTHING = 0.1
 
-# The model holds a weight per code and term. The official list has well under 5,000 codes.
-_MAX_CODES = 5000
-_MAX_WEIGHTS = 20_000_000
+# The model is applied a block of codes at a time, with about this many weights in a block. A code
+# has at most one weight per feature, so that bounds what is broadcast.
+_BLOCK_WEIGHTS = 2_000_000
 
 
 def predict_occupations(examples: DataFrame, offers: DataFrame) -> DataFrame:
     """Add ``predicted_rome`` and its ``confidence`` to ``offers``, by naive Bayes over ``terms``.
 
-    Both are null if there are no ``examples``, which need ``terms`` and a ``code_rome``.
+    Both are null if there are no ``examples``, which need ``bag_of`` terms and a ``code_rome``.
+    The model is a table of counts, so it holds any number of codes.
     """
-    counts = examples.groupBy("code_rome").count().orderBy(F.desc("count"), "code_rome")
-    examples_by_code = dict(counts.take(_MAX_CODES))
-    if not examples_by_code:
-        unknown = F.lit(None)
-        return offers.withColumns(
-            {"predicted_rome": unknown.cast("string"), "confidence": unknown.cast("double")}
+    feature = F.explode(F.col("terms").cast("array<int>")).alias("feature")
+    seen = examples.select(F.xxhash64("code_rome").alias("code"), feature)
+    counts = materialize(seen.groupBy("code", "feature").count())
+    n_weights, n_features = counts.agg(F.count("*"), F.count_distinct("feature")).first()
+    unseen = F.log(_SMOOTHING / (F.sum(F.size("terms")) + _SMOOTHING * n_features))
+    codes = examples.groupBy("code_rome", F.xxhash64("code_rome").alias("code")).agg(
+        F.log(F.count("*")).alias("prior"), unseen.alias("unseen")
+    )
+    numbered = materialize(offers.withColumn("offer", F.monotonically_increasing_id()))
+    bags = materialize(
+        numbered.select("offer", feature)
+        .join(F.broadcast(counts.select("feature").distinct()), "feature")
+        .repartition(shuffle_partitions(offers.sparkSession), "offer")
+        .groupBy("offer", "feature")
+        .agg(F.count("*").alias("times"))
+        .withColumn("n_known", F.sum("times").over(Window.partitionBy("offer")))
+    )
+    n_blocks = math.ceil(n_weights / _BLOCK_WEIGHTS) or 1
+    in_blocks = (F.pmod("code", F.lit(n_blocks)) == block for block in range(n_blocks))
+    leaders = (_leaders(bags, counts.where(own), codes.where(own)) for own in in_blocks)
+    winners = _likeliest(reduce(DataFrame.union, leaders)).select(
+        "offer",
+        F.col("code_rome").alias("predicted_rome"),
+        repeatable(1 / F.col("mass")).alias("confidence"),
+    )
+    return numbered.join(winners, "offer", "left").drop("offer")
+
+
+def _leaders(bags: DataFrame, counts: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each offer's likeliest code of one block. The term that all bags have meets every code."""
+    gains = counts.select("code", "feature", F.log1p(F.col("count") / _SMOOTHING).alias("gain"))
+    score = F.col("prior") + F.col("n_known") * F.col("unseen") + F.col("gained")
+    scored = (
+        bags.join(F.broadcast(gains), "feature")
+        .groupBy("offer", "n_known", "code")
+        .agg(F.sum(F.col("times") * F.col("gain")).alias("gained"))
+        .join(F.broadcast(codes), "code")
+        .select("offer", "code_rome", repeatable(score).alias("score"), F.lit(1.0).alias("mass"))
+    )
+    return materialize(_likeliest(scored))
+
+
+def _likeliest(scored: DataFrame) -> DataFrame:
+    """Each offer's best code and score, and the ``mass`` of all codes as a multiple of its own."""
+    best = F.max("score").over(Window.partitionBy("offer"))
+    return (
+        scored.withColumn("mass", F.col("mass") * F.exp(F.col("score") - best))
+        .groupBy("offer")
+        .agg(
+            F.min_by("code_rome", F.struct(-F.col("score"), "code_rome")).alias("code_rome"),
+            F.max("score").alias("score"),
+            F.sum("mass").alias("mass"),
         )
-    codes = list(examples_by_code)
-    labeller = StringIndexerModel.from_labels(codes, "code_rome", "label", handleInvalid="skip")
-    max_terms = min(MAX_TERMS, _MAX_WEIGHTS // len(codes))
-    stages = [
-        term_counter(sum(examples_by_code.values()), 2, max_terms),
-        NaiveBayes(smoothing=_SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="predicted_rome", labels=codes),
-    ]
-    predicted = Pipeline(stages=stages).fit(labeller.transform(examples)).transform(offers)
-    confidence = repeatable(F.array_max(vector_to_array(F.col("probability"))))
-    return predicted.select(*offers.columns, "predicted_rome", confidence.alias("confidence"))
+    )
 
 
 def rome_classifier(

@@ -7,7 +7,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.learning.features import published_before, term_counter, value_terms, word_terms
+from hirescope.learning.features import (
+    bag_of,
+    published_before,
+    term_counter,
+    value_terms,
+    word_terms,
+)
 from hirescope.operators.reuse import materialize
 from hirescope.plans.salaries import with_yearly_pay
 from hirescope.sources.tables import read_table
@@ -17,8 +23,7 @@ DEFAULT_TRAINING_END = date(2025, 11, 1)
 
 _CATEGORIES = ("type_contrat", "experience_libelle", "qualification_libelle", "code_departement")
 
-# Up to this many terms, the regression is solved exactly in one pass over the examples.
-_MAX_TERMS = 2000
+_MAX_ITERATIONS = 30
 
 # Free text gives some absurd amounts, so the labels beyond these quantiles are pulled in to them.
 _PLAUSIBLE_QUANTILES = [0.01, 0.99]
@@ -39,9 +44,11 @@ def estimate_pay(examples: DataFrame, offers: DataFrame) -> DataFrame:
     if low == high:
         return offers.withColumn("estimate", F.exp(F.lit(low)))
     labelled = examples.withColumn("label", F.least(F.greatest(log_pay, F.lit(low)), F.lit(high)))
-    regression = LinearRegression(regParam=1 / n_examples, standardization=False, solver="normal")
-    model = Pipeline(stages=[term_counter(n_examples, 1, _MAX_TERMS), regression]).fit(labelled)
-    return model.transform(offers).select(*offers.columns, F.exp("prediction").alias("estimate"))
+    regression = LinearRegression(
+        regParam=1 / n_examples, standardization=False, solver="l-bfgs", maxIter=_MAX_ITERATIONS
+    )
+    estimated = Pipeline(stages=[term_counter(), regression]).fit(labelled).transform(offers)
+    return estimated.select(*offers.columns, F.round(F.exp("prediction"), 2).alias("estimate"))
 
 
 def salary_estimate(
@@ -55,7 +62,7 @@ def salary_estimate(
     offers = materialize(
         with_yearly_pay(read_table(spark, data_dir, "board_offres")).select(
             "id",
-            F.concat(value_terms(*_CATEGORIES), word_terms("titre")).alias("terms"),
+            bag_of(value_terms(*_CATEGORIES), word_terms("titre")),
             stated.alias("stated"),
             (stated.isNotNull() & published_before(training_end)).alias("is_example"),
         )

@@ -1,44 +1,87 @@
-"""Job families: clusters of offers that ask for similar skills, whatever their occupation codes."""
+"""Job families: clusters of offers that ask for similar skills, whatever their occupation codes.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.sql import DataFrame, SparkSession
+This is Lloyd's k-means on tables. The centres have one row per skill, so there may be any number of
+skills. Coordinates are whole numbers, whose sums do not depend on the order of tasks: offers with
+the same skills therefore always get the same segment.
+"""
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.learning.features import MAX_TERMS
+from hirescope.operators.keyed import top_per_key
 from hirescope.operators.reuse import materialize
+from hirescope.operators.skew import lookup
 from hirescope.plans.skill_demand import stored_links
 
 DEFAULT_SEGMENTS = 20
 
-_SEED = 1
+# The length of an offer's vector.
+_UNIT = 1 << 24
+
+# The search ends when no more than this share of the offers is nearer to another centre.
+_SETTLED_SHARE = 0.05
+_MAX_ITERATIONS = 50
 
 
 def segment_offers(links: DataFrame, n_segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """Each linked offer with its number of skills and its k-means ``segment``.
 
-    An offer is a vector of length 1, so that long and short lists of skills compare by content.
-    Its dimensions are the ``MAX_TERMS`` commonest skills, which also bounds each offer's list.
+    An offer has one equal entry per skill and a fixed length, so that long and short lists of
+    skills compare by content. The first centres are offers with different skills, chosen by hash.
     """
-    counts = links.groupBy("code_competence").count()
-    commonest = materialize(counts.orderBy(F.desc("count"), "code_competence").limit(MAX_TERMS))
-    if_common = F.when(F.isnotnull("count"), F.col("code_competence"))
-    offers = materialize(
-        links.join(F.broadcast(commonest), "code_competence", "left")
-        .groupBy("offre_id")
-        .agg(F.count("*").cast("int").alias("n_skills"), F.collect_list(if_common).alias("skills"))
+    offers = links.groupBy("offre_id").agg(
+        F.count("*").cast("int").alias("n_skills"),
+        F.bit_xor(F.xxhash64("code_competence")).alias("draw"),
+    )
+    offers = materialize(offers)
+    drawn = offers.groupBy("draw").agg(F.min("offre_id").alias("offre_id"))
+    seeds = top_per_key(drawn.orderBy("draw").limit(n_segments), [], ["draw"], n_segments, "place")
+    seeds = F.broadcast(seeds.select("offre_id", (F.col("place") - 1).alias("segment")))
+    members = [F.count_if(F.col("segment") == number) for number in range(n_segments)]
+    assigned, sizes = _measured(offers.join(seeds, "offre_id", "left"), members)
+    for iteration in range(_MAX_ITERATIONS if any(sizes) else 0):
+        moves = F.count_if(~F.equal_null("segment", "before"))
+        nearest, (n_moved, *sizes) = _measured(_nearest(links, assigned, sizes), [moves, *members])
+        if iteration and n_moved <= _SETTLED_SHARE * sum(sizes):
+            break
+        assigned = nearest
+    return assigned.select("offre_id", "n_skills", "segment")
+
+
+def _nearest(links: DataFrame, assigned: DataFrame, sizes: list[int]) -> DataFrame:
+    """Each offer with the ``segment`` whose centre is nearest, and the one it was in ``before``."""
+    axes = {number: f"centre_{number}" for number, size in enumerate(sizes) if size}
+    entry = F.round(_UNIT / F.sqrt("n_skills")).cast("long")
+    entries = lookup(links, assigned, ["offre_id"], "inner")
+    means = (
+        F.round(F.sum(entry * (F.col("segment") == number).cast("int")) / sizes[number])
+        .cast("long")
+        .alias(axis)
+        for number, axis in axes.items()
     )
-    vocabulary = sorted(skill for skill, _ in commonest.collect())
-    if not vocabulary:
-        return offers.select("offre_id", "n_skills", F.lit(0).alias("segment"))
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "skills", "counts"),
-        Normalizer(inputCol="counts", outputCol="features"),
-        KMeans(k=n_segments, seed=_SEED, predictionCol="segment"),
-    ]
-    segmented = Pipeline(stages=stages).fit(offers).transform(offers)
-    return segmented.select("offre_id", "n_skills", "segment")
+    centres = entries.where(F.isnotnull("segment")).groupBy("code_competence").agg(*means)
+    centres, squares = _measured(centres, [F.sum(F.pow(axis, 2)) for axis in axes.values()])
+    choices = (
+        F.struct(
+            (square - 2.0 * entry * F.zeroifnull(F.sum(axis))).alias("distance"),
+            F.lit(number).alias("segment"),
+        )
+        for (number, axis), square in zip(axes.items(), squares)
+    )
+    return (
+        lookup(entries, centres, ["code_competence"], skewed_like=links)
+        .groupBy("offre_id", "n_skills", F.col("segment").alias("before"))
+        .agg(F.array_min(F.array(*choices))["segment"].alias("segment"))
+    )
+
+
+def _measured(rows: DataFrame, aggregates: list[Column]) -> tuple[DataFrame, list]:
+    """``materialize``, with the values of some aggregates over what was written."""
+    seen = Observation()
+    names = [f"value_{place}" for place in range(len(aggregates))]
+    named = (aggregate.alias(name) for aggregate, name in zip(aggregates, names))
+    written = materialize(rows.observe(seen, *named))
+    return written, list(map(seen.get.get, names))
 
 
 def offer_skill_segments(spark: SparkSession, data_dir: str) -> DataFrame:

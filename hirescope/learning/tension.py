@@ -35,7 +35,7 @@ _CATEGORIES = (
 
 # Few of the terms matter, so weights are penalised by their size. The usual strength for that
 # falls with the square root of the number of examples.
-_PENALTY = 0.5
+_PENALTY = 0.8
 _MAX_ITERATIONS = 20
 
 
@@ -51,7 +51,7 @@ def score_offers(examples: DataFrame, offers: DataFrame) -> DataFrame:
         regParam=_PENALTY / n_examples**0.5, elasticNetParam=1.0, maxIter=_MAX_ITERATIONS
     )
     labelled = examples.withColumn("label", F.col("actual").cast("double"))
-    counter = term_counter(n_examples, 10).fit(labelled)
+    counter = term_counter().fit(labelled)
     # A fitted model holds its session, which cannot be sent to executors once it has observed a
     # write. A saved copy does not hold it.
     saved = f"{folders.new_temporary_folder(examples.sparkSession)}/model"

@@ -10,12 +10,14 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from hirescope.learning.occupations import rome_classifier
+from hirescope.learning import occupations
+from hirescope.learning.features import bag_of
+from hirescope.learning.occupations import predict_occupations, rome_classifier
 from hirescope.learning.recogniser import extract_skills_with_model
-from hirescope.learning.salaries import salary_estimate
-from hirescope.learning.segments import offer_skill_segments
+from hirescope.learning.salaries import estimate_pay, salary_estimate
+from hirescope.learning.segments import offer_skill_segments, segment_offers
 from hirescope.learning.skill_cues import skill_tagger
-from hirescope.learning.tension import tension_classifier
+from hirescope.learning.tension import score_offers, tension_classifier
 from hirescope.plans.salaries import with_yearly_pay
 from hirescope.plans.skill_demand import stored_links
 from hirescope.sources.tables import read_table
@@ -120,6 +122,37 @@ def test_salary_estimates_ignore_the_pay_of_their_own_offers(spark, tmp_path):
     assert [row.estimate for row in estimated.collect()] == [pytest.approx(40000, rel=0.02)] * 3
 
 
+def test_the_rarest_of_thousands_of_occupations_is_predicted(spark, monkeypatch):
+    monkeypatch.setattr(occupations, "_BLOCK_WEIGHTS", 4000)
+    coded = spark.range(10_201).selectExpr("string(id div 2) code_rome", "array(code_rome) words")
+    examples = coded.select("code_rome", bag_of("words"))
+    offers = examples.where("code_rome in ('17', '5100')").select("terms").distinct()
+    assert tuples(predict_occupations(examples, offers), "predicted_rome") == [("17",), ("5100",)]
+
+
+def test_rare_terms_among_many_still_count(spark):
+    common = spark.range(0, 300, 1, 1).selectExpr(
+        "transform(sequence(1, 700), at -> string(id % 100 * 700 + at)) as words",
+        "double(20000 + id % 4 * 20000) as stated",
+        "id % 3 = 0 as actual",
+    )
+    rare = spark.createDataFrame([(["low"], 2e4, False), (["high"], 8e4, True)], common.schema)
+    common, rare = (rows.select("*", bag_of("words")).coalesce(1) for rows in (common, rare))
+    examples = common.union(rare).union(rare).coalesce(1)
+    (_, high), (_, low) = tuples(estimate_pay(examples, rare), "words", "estimate")
+    assert high > 2 * low
+    (_, hard), (_, easy) = tuples(score_offers(examples, rare), "words", "probability")
+    assert hard > easy
+
+
+def test_the_rarest_of_very_many_skills_still_make_a_segment(spark):
+    pairs = ("string(id % 3) as offre_id", "string(id div 3) as code_competence")
+    many = spark.range(210_000).selectExpr(*pairs)
+    rare = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", "y")], many.schema)
+    segments = dict(tuples(segment_offers(many.union(rare), 3), "offre_id", "segment"))
+    assert segments["a"] == segments["b"] and len({segments[name] for name in "0ac"}) == 3
+
+
 def test_a_skill_is_learnt_as_its_most_telling_phrase(spark, tmp_path):
     jobs = ["Réglage de presse", "Nettoyage de presse", "Réglage de four"]
     texts = [(f"Poste {n}. {jobs[n % 3]}, lot {n}.", OLD) for n in range(60)]
