@@ -53,7 +53,9 @@ class Candidates:
         if pivots.isEmpty():
             return components(edges(self.pairs()))
         known = components(edges(self.check(lookup(self.left, pivots, [BUCKET], "inner"))))
-        further = edges(self._without_settled_pairs(node, known).pairs())
+        sides = ((self.left, f"left.{node}"), (self.right, f"right.{node}"))
+        labelled = (materialize(with_component(*side, known, unique=True)) for side in sides)
+        further = edges(Candidates(*without_settled_pairs(*labelled), self.check).pairs())
         return components(known.union(further.selectExpr("string(a)", "string(b)")))
 
     def _pivots(self) -> DataFrame:
@@ -62,19 +64,19 @@ class Candidates:
         counted = chosen.withColumn("_place", F.max("_place").over(Window.partitionBy(BUCKET)))
         return counted.where(F.col("_place") == _PIVOTS).drop("_place")
 
-    def _without_settled_pairs(self, node: str, known: DataFrame) -> Self:
-        """Move the left rows of each bucket's largest group to a bucket with only the outsiders."""
-        left = with_component(self.left, f"left.{node}", known)
-        right = with_component(self.right, f"right.{node}", known)
-        sizes = left.groupBy(BUCKET, "component").count().where(F.col("count") > _PIVOTS)
-        main = F.max_by("component", "count").alias("main")
-        largest = materialize(sizes.groupBy(BUCKET).agg(main))
-        is_inside = F.col("component") == F.col("main")
-        own, apart = F.col(BUCKET), F.xxhash64(BUCKET)
-        left_bucket = F.when(is_inside, apart).otherwise(own)
-        right_buckets = F.explode(F.when(~is_inside, F.array(own, apart)).otherwise(F.array(own)))
-        left, right = (
-            lookup(side, largest, [BUCKET]).withColumn(BUCKET, bucket).drop("component", "main")
-            for side, bucket in ((left, left_bucket), (right, right_buckets))
-        )
-        return replace(self, left=left, right=right)
+
+def without_settled_pairs(left: DataFrame, right: DataFrame) -> list[DataFrame]:
+    """Both sides, such that rows with the commonest ``component`` of a bucket no longer meet there.
+
+    The left rows of that component move to a bucket of their own, which the right outsiders join.
+    """
+    sizes = left.groupBy(BUCKET, "component").count().where(F.col("count") > _PIVOTS)
+    largest = materialize(sizes.groupBy(BUCKET).agg(F.max_by("component", "count").alias("main")))
+    is_inside = F.col("component") == F.col("main")
+    own, apart = F.col(BUCKET), F.xxhash64(BUCKET)
+    left_bucket = F.when(is_inside, apart).otherwise(own)
+    right_buckets = F.explode(F.when(~is_inside, F.array(own, apart)).otherwise(F.array(own)))
+    return [
+        lookup(side, largest, [BUCKET]).withColumn(BUCKET, bucket).drop("component", "main")
+        for side, bucket in ((left, left_bucket), (right, right_buckets))
+    ]

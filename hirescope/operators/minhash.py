@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.operators.candidates import BUCKET, Candidates
+from hirescope.operators.candidates import BUCKET, Candidates, without_settled_pairs
 from hirescope.operators.reuse import materialize
-from hirescope.operators.similarity import keep_similar
+from hirescope.operators.similarity import keep_similar, prefix, rarest_first
 from hirescope.operators.skew import lookup
 
 _HASHES_PER_BAND = 7
@@ -17,6 +17,9 @@ _HASHES_PER_BAND = 7
 # The chance to miss a pair that lies just at the threshold. It falls fast above it, to 0 at 1.
 _MISS_RATE = 0.004
 
+# The sets of a band with more than this many meet by their rarest elements instead.
+_MAX_BAND_SETS = 50
+
 
 def sign_sets(sets: DataFrame, hashes: str, threshold: float) -> DataFrame:
     """Add a unique ``number`` and ``bands`` to rows with non-empty sets of 64-bit ``hashes``."""
@@ -28,21 +31,43 @@ def similar_signed_sets(signed: DataFrame, hashes: str, threshold: float) -> Can
     """Pairs of ``sign_sets`` whose exact Jaccard ``similarity`` is at least ``threshold``.
 
     A pair holds just the two numbers, the smaller on the left. Only these travel through the join
-    of the bands; the sets are fetched for the pairs that meet there.
+    of the bands; the sets are fetched once for each pair that meets there. Boilerplate can put any
+    number of dissimilar sets in one band, so the sets of crowded bands go through an exact prefix
+    filter, in which what they all have plays no part.
     """
 
-    def by_band(side: str) -> DataFrame:
-        return signed.select(F.struct("number").alias(side), F.explode("bands").alias(BUCKET))
-
     def check(colliding: DataFrame) -> DataFrame:
         ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-        pairs = materialize(colliding.where("left != right").select(*ends).distinct())
+        pairs = met = materialize(colliding.where("left != right").select(*ends).distinct())
         for side in ("left", "right"):
             sets = signed.select(F.struct("number").alias(side), F.col(hashes).alias(f"{side}_set"))
-            pairs = lookup(pairs, sets, [side], "inner")
+            pairs = lookup(pairs, sets, [side], "inner", skewed_like=met)
         return keep_similar(pairs, "left_set", "right_set", threshold).drop("left_set", "right_set")
 
-    return Candidates(by_band("left"), by_band("right"), check)
+    banded = signed.select("number", F.explode("bands").alias(BUCKET))
+    crowded = materialize(banded.groupBy(BUCKET).count().where(F.col("count") > _MAX_BAND_SETS))
+    left = right = banded
+    if not crowded.isEmpty():
+        sparse = lookup(banded, crowded, [BUCKET], "left_anti")
+        packed = lookup(banded, crowded, [BUCKET], "left_semi")
+        exact = _by_rare_element(signed.join(packed, "number", "left_semi"), hashes, threshold)
+        left, right = (sparse.union(side) for side in exact)
+    return Candidates(
+        left.select(F.struct("number").alias("left"), BUCKET),
+        right.select(F.struct("number").alias("right"), BUCKET),
+        check,
+    )
+
+
+def _by_rare_element(sets: DataFrame, hashes: str, threshold: float) -> list[DataFrame]:
+    """Each ``number`` in its buckets as the smaller set of a pair, and in those as the larger."""
+    sets = materialize(sets.select("number", hashes))
+    ranked = materialize(sets.withColumn(hashes, rarest_first(sets, hashes)))
+    # Sets with the same element just before this one have already met under that.
+    previous = F.coalesce(F.get(hashes, F.col("place") - 1), "number").alias("component")
+    prefixes = (prefix(hashes, F.size(hashes) * share, threshold) for share in (1, threshold))
+    placed = (ranked.select("*", F.posexplode(each).alias("place", BUCKET)) for each in prefixes)
+    return without_settled_pairs(*(side.select("number", BUCKET, previous) for side in placed))
 
 
 def _band_keys(hashes: str, threshold: float) -> Column:

@@ -1,8 +1,9 @@
-"""Exact similarity joins by prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006).
+"""Exact similarity joins: filters that lose no pair, and then a check of the whole values.
 
-If all tokens are put in one order, two similar items must share one of their first few tokens.
-Ordering rare tokens first means that items meet only under tokens that few others have. The filter
-loses no pair, and every pair is then checked on its whole values.
+Sets meet by prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). If all tokens are put in
+one order, two similar sets must share one of their first few tokens, and with rare tokens first,
+sets meet only under tokens that few others have. Texts meet under what is left of them after a few
+deletions (Mor and Fraenkel, 1982).
 
 Only rows that agree on the ``block`` columns are compared, and each match is found once.
 """
@@ -15,15 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.arrays import bind
 from hirescope.operators.candidates import BUCKET, Candidates
 from hirescope.operators.reuse import compute_once, materialize
 
 # Only this many of the commonest tokens are ranked and broadcast. All others tie as rarest.
 _RANKED_TOKENS = 200_000
 
-# Texts are compared through their runs of this many characters.
-_GRAM_LENGTH = 4
+# Sets whose sizes are within about this factor share buckets. Small sizes all have their own.
+_SIZE_CLASS_FACTOR = 1.1
+
+# Texts meet by this many characters from each end, which bounds their variants and loses no pair.
+_END_LENGTH = 20
 
 
 def keep_similar(pairs: DataFrame, first: str, second: str, threshold: float) -> DataFrame:
@@ -37,76 +40,79 @@ def keep_similar(pairs: DataFrame, first: str, second: str, threshold: float) ->
 def similar_sets(
     left: DataFrame, right: DataFrame, tokens: str, threshold: float, block: Sequence[str] = ()
 ) -> Candidates:
-    """Pairs whose sets of ``tokens`` have a Jaccard ``similarity`` of at least ``threshold``."""
-    size = F.size("_tokens")
-    must_share = F.ceil(size * threshold - 1e-9).cast("int")
-    hashes = F.transform(tokens, lambda token: F.xxhash64(token))
-    return _sharing_a_rare_token(left, right, hashes, size - must_share + 1, block).checked_by(
-        lambda pairs: keep_similar(pairs, f"left.{tokens}", f"right.{tokens}", threshold)
-    )
-
+    """Pairs whose sets of ``tokens`` have a Jaccard ``similarity`` of at least ``threshold``.
 
-def close_texts(
-    left: DataFrame, right: DataFrame, text: str, max_distance: int, block: Sequence[str] = ()
-) -> Candidates:
-    """Pairs whose ``text`` values are at an edit ``distance`` of at most ``max_distance``."""
-    spoilt = _GRAM_LENGTH * max_distance
-    padding = F.lit("#" * (_GRAM_LENGTH - 1))
-    gram_count = F.length(text) + (_GRAM_LENGTH - 1)
-    grams = bind(
-        F.concat(padding, text, padding),
-        lambda padded: F.transform(
-            F.sequence(F.lit(1), gram_count),
-            lambda at: F.xxhash64(F.substring(padded, at, _GRAM_LENGTH)),
-        ),
-    )
-    # The edits can spoil every gram of two very short texts, so those get one token in common.
-    common = F.array_repeat(F.xxhash64(padding), (gram_count <= spoilt).cast("int"))
-    hashes = F.array_union(grams, common)
-    distance = F.levenshtein(f"left.{text}", f"right.{text}", max_distance)
-    return _sharing_a_rare_token(left, right, hashes, F.lit(spoilt + 1), block).checked_by(
-        lambda pairs: pairs.withColumn("distance", distance).where(F.col("distance") >= 0)
+    The sizes of both sets are part of a bucket, so each prefix is only as long as those sizes need.
+    """
+    hashes = F.transform(tokens, lambda token: F.xxhash64(token)).alias("_tokens")
+    items = left.select(F.struct("*").alias("left"), hashes).unionByName(
+        right.select(F.struct("*").alias("right"), hashes), allowMissingColumns=True
     )
+    size, partner = F.size("_tokens"), F.col("_partner")
+    items = materialize(items.where(size > 0))
+    ranked = materialize(items.withColumn("_tokens", rarest_first(items, "_tokens")))
 
+    def size_class(of: Column) -> Column:
+        return F.floor(F.log(_SIZE_CLASS_FACTOR, of))
 
-def _sharing_a_rare_token(
-    left: DataFrame, right: DataFrame, tokens: Column, keep: Column, block: Sequence[str]
-) -> Candidates:
-    """Pairs that share one of the ``keep`` rarest ``tokens`` of each."""
-    left_items, right_items = (
-        rows.select(F.struct("*").alias(side), tokens.alias("_tokens"))
-        for rows, side in ((left, "left"), (right, "right"))
+    smallest_of_each_class = F.filter(
+        F.sequence(F.ceil(size * threshold - 1e-9), F.floor(size / threshold + 1e-9)),
+        lambda other, place: (place == 0) | (size_class(other) > size_class(other - 1)),
     )
-    if left is right:
-        items = left_items.withColumn("right", F.col("left"))
-    else:
-        items = left_items.unionByName(right_items, allowMissingColumns=True)
-    items = materialize(items)
-    ranked = items.withColumn("_tokens", _rarest_first(items, "_tokens"))
-    ranked = materialize(ranked.withColumn("_tokens", F.slice("_tokens", 1, keep)))
-
-    def by_token(side: str) -> DataFrame:
-        in_block = (f"{side}.{column}" for column in block)
+
+    def by_token(side: str, *sizes: Column) -> DataFrame:
+        keys = *(f"{side}.{column}" for column in block), *map(size_class, sizes), "_token"
         return (
             ranked.where(F.isnotnull(side))
-            .select(side, "_tokens", F.posexplode("_tokens").alias("_place", "_token"))
+            .select(side, "_tokens", F.explode(smallest_of_each_class).alias("_partner"))
+            .select("*", F.posexplode(prefix("_tokens", partner, threshold)).alias("_at", "_token"))
             .select(
                 side,
-                F.xxhash64(*in_block, "_token").alias(BUCKET),
-                F.slice("_tokens", 1, "_place").alias(f"_{side}_rarer"),
+                F.xxhash64(*keys).alias(BUCKET),
+                F.slice("_tokens", 1, "_at").alias(f"_{side}_rarer"),
             )
         )
 
-    def once_in_block(pairs: DataFrame) -> DataFrame:
-        for column in block:
-            pairs = pairs.where(F.col(f"left.{column}") == F.col(f"right.{column}"))
+    def check(pairs: DataFrame) -> DataFrame:
         # A pair counts only under the rarest token that it shares, which saves a shuffle.
-        return pairs.where(~F.arrays_overlap("_left_rarer", "_right_rarer")).select("left", "right")
+        once = _in_block(pairs.where(~F.arrays_overlap("_left_rarer", "_right_rarer")), block)
+        return keep_similar(once, f"left.{tokens}", f"right.{tokens}", threshold)
+
+    return Candidates(by_token("left", size, partner), by_token("right", partner, size), check)
 
-    return Candidates(by_token("left"), by_token("right"), once_in_block)
 
+def close_texts(
+    left: DataFrame, right: DataFrame, text: str, max_distance: int, block: Sequence[str] = ()
+) -> Candidates:
+    """Pairs of distinct rows whose ``text`` is within ``max_distance`` edits: the ``distance``."""
+    ends = F.concat(F.left(text, F.lit(_END_LENGTH)), F.right(text, F.lit(_END_LENGTH)))
+    shortened = F.when(F.length(text) > 2 * _END_LENGTH, ends).otherwise(F.col(text))
+
+    def by_variant(rows: DataFrame, side: str) -> DataFrame:
+        rows = rows.select(F.struct("*"), shortened, F.lit(1)).toDF(side, "_rest", "_at")
+        # Deletions go from left to right, and one past the end deletes nothing.
+        for _ in range(max_distance):
+            rows = rows.withColumn("_at", F.explode(F.sequence("_at", F.length("_rest") + 1)))
+            rows = rows.withColumn("_rest", F.overlay("_rest", F.lit(""), "_at", 1))
+        in_block = (f"{side}.{column}" for column in block)
+        return rows.select(side, F.xxhash64(*in_block, "_rest").alias(BUCKET))
+
+    def check(pairs: DataFrame) -> DataFrame:
+        distance = F.levenshtein(f"left.{text}", f"right.{text}", max_distance)
+        measured = compute_once(_in_block(pairs, block).distinct(), distance=distance)
+        return measured.where(F.col("distance") >= 0)
+
+    return Candidates(by_variant(left, "left"), by_variant(right, "right"), check)
 
-def _rarest_first(items: DataFrame, tokens: str) -> Column:
+
+def prefix(tokens: str, partner_size: Column, threshold: float) -> Column:
+    """The first ``tokens``, of which any similar set of at least ``partner_size`` must have one."""
+    size = F.size(tokens)
+    must_share = F.ceil((size + partner_size) * (threshold / (1 + threshold)) - 1e-9).cast("int")
+    return F.slice(tokens, 1, size - must_share + 1)
+
+
+def rarest_first(items: DataFrame, tokens: str) -> Column:
     """The hashes in ``tokens``, sorted within each row by how many items have them."""
     commonest = (
         items.select(F.explode(tokens).alias("token"))
@@ -127,3 +133,9 @@ def _rarest_first(items: DataFrame, tokens: str) -> Column:
         return pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), hashes[order])
 
     return sort_rows(tokens)
+
+
+def _in_block(pairs: DataFrame, block: Sequence[str]) -> DataFrame:
+    for column in block:
+        pairs = pairs.where(F.col(f"left.{column}") == F.col(f"right.{column}"))
+    return pairs.select("left", "right")

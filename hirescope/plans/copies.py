@@ -1,7 +1,7 @@
 """Board offers that repeat an API offer.
 
 An agency may post one title thousands of times, each with its own serial number. Those postings all
-differ and all match. So for a very large employer, rare words are blanked out, which makes such
+differ and all match. So the words that an employer rarely uses are blanked out, which makes such
 postings equal, and only the few pairs that share a rare word are compared one by one. A blank
 counts as a word that no other title has, so the two parts add up to the exact result.
 """
@@ -25,9 +25,7 @@ from hirescope.plans.postings import (
 )
 from hirescope.plans.unified import OFFER_KEY, all_offers
 
-# An employer is very large in a département beyond this many offers there, and a word is rare if
-# no more than this many of those postings have it.
-_CROWDED_OFFERS = 10_000
+# A word is rare if no more than this many postings of its employer in a département have it.
 _RARE_POSTINGS = 50
 
 _LOCAL_EMPLOYER = ("code_departement", "employer")
@@ -39,17 +37,15 @@ def board_copies(offers: DataFrame) -> DataFrame:
 
     The best match has the most similar title, then the closest date, then the smallest id.
     """
-    described = describe(offers).where(is_comparable())
-    crowded = described.groupBy(*_LOCAL_EMPLOYER).count().where(F.col("count") > _CROWDED_OFFERS)
-    if crowded.isEmpty():
-        found = _best_matches(described, _all_matches)
-    else:
-        marked = _with_rare_words(described, crowded)
-        blanks = F.transform("rare", lambda _, at: F.concat_ws("#", "source", at))
-        blanked = marked.withColumn("words", F.concat(F.array_except("words", "rare"), blanks))
+    marked = _with_rare_words(describe(offers).where(is_comparable()))
+    found = _best_matches(marked.where(F.size("rare") > 0), _matches_on_rare_words)
+    common = F.array_except("words", "rare")
+    blanks = F.transform("rare", lambda _, at: F.concat_ws("#", "source", at))
+    blanked = marked.where(F.size(common) / F.size("words") >= MIN_TITLE_SIMILARITY)
+    if not blanked.isEmpty():
+        blanked = blanked.withColumn("words", F.concat(common, blanks)).drop("rare")
         found = (
-            _best_matches(blanked.drop("rare"), _all_matches)
-            .union(_best_matches(marked.where(F.size("rare") > 0), _matches_on_rare_words))
+            found.union(_best_matches(blanked, _all_matches))
             .groupBy("board_id")
             .agg(F.min("best").alias("best"), F.sum("n_matches").alias("n_matches"))
         )
@@ -97,10 +93,9 @@ def _matches_on_rare_words(board: DataFrame, api: DataFrame) -> DataFrame:
     return matches.withColumn("n_matches", uncounted)
 
 
-def _with_rare_words(described: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Add the title's ``rare`` words. Only the offers of ``crowded`` employers have any."""
-    words = lookup(described, crowded, _LOCAL_EMPLOYER, "left_semi")
-    words = words.withColumn("word", F.explode("words"))
+def _with_rare_words(described: DataFrame) -> DataFrame:
+    """Add the title's ``rare`` words."""
+    words = described.withColumn("word", F.explode("words"))
     usage = words.groupBy(*_LOCAL_WORD).agg(F.count_distinct("words", "day").alias("n_postings"))
     rare = (
         lookup(words, usage.where(F.col("n_postings") <= _RARE_POSTINGS), _LOCAL_WORD, "left_semi")
