@@ -1,20 +1,17 @@
 """Sending rows in batches to a keyed table outside Spark, such as one behind a web API."""
 
 import hashlib
-import os
 import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from urllib.parse import urlsplit
 
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hirescope.operators.keyed import latest_per_key
+from hirescope.storage.direct import DirectFolder, UnreachableFolderError
 
 DEFAULT_BATCH_SIZE = 200
 
@@ -28,8 +25,9 @@ def send_in_batches(
 ) -> DataFrame:
     """A receipt per row: its ``echo`` columns, ``batch``, ``batch_size`` and the batch's ``error``.
 
-    The first of ``echo`` must be the key. A refused batch does not stop the others. Rows are sent
-    whenever the result is computed, so write it once and use what was written.
+    The first of ``echo`` must be the key. A refused batch does not stop the others, but a folder
+    that cannot be written to fails the job. Rows are sent whenever the result is computed, so write
+    it once and use what was written.
     """
     if batch_size < 1:
         raise ValueError("A batch must hold at least one row")
@@ -38,6 +36,8 @@ def send_in_batches(
         try:
             target(batch)
             error = None
+        except UnreachableFolderError:
+            raise
         except Exception as refusal:
             error = f"{type(refusal).__name__}: {refusal}"
         outcome = {
@@ -58,29 +58,29 @@ def send_in_batches(
     return rows.mapInArrow(send_all, receipt)
 
 
-@dataclass(frozen=True)
 class FolderTarget:
     """A target in a shared folder, for trying a delivery out before it goes to the real table.
 
     Like a database, it refuses a whole batch in which one of the ``required`` columns is null.
     """
 
-    path: str
-    key: str
-    required: Sequence[str] = ()
+    def __init__(self, path: str, key: str, required: Sequence[str] = ()) -> None:
+        self.path, self.key, self.required = path, key, required
+        self._folder = DirectFolder.resolve(SparkSession.active(), path, create=True)
 
     def __call__(self, batch: pa.RecordBatch) -> None:
         for column in self.required:
             if batch[column].null_count:
                 raise ValueError(f"{column} is required")
-        location = self.path if urlsplit(self.path).scheme else os.path.abspath(self.path)
-        file_system, folder = pyarrow.fs.FileSystem.from_uri(location)
-        file_system.create_dir(folder)
+        file_system, folder = self._folder.file_system, self._folder.path
         stamped = batch.append_column("_sent_at", pa.repeat(time.time_ns(), batch.num_rows))
         # Readers skip names that start with an underscore, so they never see half a batch.
         draft = f"{folder}/_{uuid.uuid4().hex}"
-        pq.write_table(pa.table(stamped), draft, filesystem=file_system)
-        file_system.move(draft, f"{folder}/{uuid.uuid4().hex}.parquet")
+        try:
+            pq.write_table(pa.table(stamped), draft, filesystem=file_system)
+            file_system.move(draft, f"{folder}/{uuid.uuid4().hex}.parquet")
+        except OSError as error:
+            raise UnreachableFolderError(f"Cannot write to {self.path}: {error}") from error
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The row last sent for each key."""

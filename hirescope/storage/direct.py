@@ -41,6 +41,11 @@ class DirectFolder:
         """Whether the files can be mapped into memory where they are."""
         return isinstance(self.file_system, fs.LocalFileSystem)
 
+    def names(self) -> list[str]:
+        """What the folder holds, in order."""
+        entries = self.file_system.get_file_info(fs.FileSelector(self.path))
+        return sorted(entry.base_name for entry in entries)
+
     def create(self, name: str) -> pa.NativeFile:
         """A file to write."""
         return self.file_system.open_output_stream(f"{self.path}/{name}", compression=None)

@@ -3,10 +3,14 @@
 from collections import Counter
 from datetime import datetime
 
+import pytest
+from pyspark.errors import PythonException
+
 from hirescope.jobs import serving as serving_jobs
 from hirescope.plans import serving
 from hirescope.schemas import SKILL_LINKS
 from hirescope.sources.remote import FolderTarget
+from hirescope.storage.direct import UnreachableFolderError, arrow_uri
 from tests.support import land, last_report, table, tuples
 
 
@@ -50,7 +54,7 @@ def test_links_are_refused_by_rule_or_chosen_by_preference(spark, tmp_path):
 def test_a_refused_batch_does_not_stop_the_others(spark, tmp_path):
     offers = ({"id": str(n), "titre": None if n in (3, 47) else "Soudeur"} for n in range(95))
     data_dir = land(tmp_path / "data", "offres", *offers)
-    target = FolderTarget(str(tmp_path / "remote"), "id", required=["titre"])
+    target = FolderTarget(f"file:{tmp_path}/dépôt distant", "id", required=["titre"])
     for _ in range(2):
         receipts = serving_jobs.backend_remote_upsert(spark, data_dir, str(tmp_path), target, 10)
     rows = receipts.collect()
@@ -63,6 +67,18 @@ def test_a_refused_batch_does_not_stop_the_others(spark, tmp_path):
     assert last_report(tmp_path, "remote_upsert") == {"n_acknowledged": 75, "n_failed_batches": 2}
 
 
+def test_a_target_that_cannot_be_opened_fails_the_job(spark, tmp_path):
+    data_dir = land(tmp_path, "offres", {"id": "a", "titre": "Soudeur"})
+    target = FolderTarget(str(tmp_path / "remote"), "id")
+    (tmp_path / "remote").rmdir()
+    (tmp_path / "remote").write_text("a file where the folder should be")
+    with pytest.raises(PythonException, match="Cannot write to"):
+        serving_jobs.backend_remote_upsert(spark, data_dir, data_dir, target)
+    with pytest.raises(UnreachableFolderError):
+        serving_jobs.backend_remote_upsert(spark, data_dir, str(tmp_path / "remote"))
+    assert arrow_uri("s3a://bucket/s3a:x") == "s3://bucket/s3a:x"
+
+
 def test_purging_offers_takes_their_links_along(spark, tmp_path):
     early, cutoff = datetime(2025, 3, 31, 23, 59), datetime(2025, 4, 1)
     offers = [
