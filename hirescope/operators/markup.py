@@ -14,19 +14,21 @@ from html import unescape
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 _TOKEN = re.compile(
     r"""
     (<(?:
-        !-- .*? (?:-->|\Z)                                            # a comment,
+        !-- (?: -?> | .*? (?:-->|\Z) )                                # a comment,
       | [!?] [^>]*+ >?                                                # a declaration, or
-      | (?: (script|style)(?=[\s/>]) | /?[a-z] )                      # a tag,
+      | (?: (script|style|title|textarea)(?=[\s/>]) | /?[a-z] )       # a tag,
         (?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+ (?:>|\Z)  # whose values may hold ">"
     ))
-    (?(2)( (?: [^<]++ | <(?!/\2[\s/>]) )*+ ))                         # a script's or style's code
+    (?(2)( (?: [^<]++ | <(?!/\2[\s/>]) )*+ ))                         # content without markup
     """,
     re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
 )
@@ -39,6 +41,9 @@ _SELECTOR_PART = re.compile(r"""([.#]?)([\w-]+)|\[([\w:-]+)=["']?([^\]"']*)["']?
 # HTML elements that hold no other elements: the void ones, and those that hold code.
 _LEAVES = set("area base br col embed hr img input link meta source track wbr script style".split())
 
+# HTML elements whose content is text, even where it looks like tags.
+_TEXT_ONLY = {"title", "textarea"}
+
 # HTML elements whose end tag may be left out, with the start tags that then end them.
 _ENDED_BY = {
     "head": {"body"},
@@ -69,11 +74,16 @@ class Pick:
     attribute: str | None = None
     every: bool = False
 
+    @property
+    def data_type(self) -> DataType:
+        """The type of the result."""
+        return ArrayType(_MATCH) if self.every else StringType()
+
 
 def pick_elements(pages: DataFrame, html: str, **picks: Pick) -> DataFrame:
     """Replace the column ``html`` by one column per pick. No page fails or loses its row."""
     kept = pages.drop(html).schema
-    types = [ArrayType(_MATCH) if pick.every else StringType() for pick in picks.values()]
+    types = [pick.data_type for pick in picks.values()]
     layout = StructType([*kept, *map(StructField, picks, types)])
     selectors = [_conditions(pick.selector) for pick in picks.values()]
 
@@ -91,6 +101,18 @@ def pick_elements(pages: DataFrame, html: str, **picks: Pick) -> DataFrame:
     return pages.mapInArrow(pick_from_batches, layout)
 
 
+def decode_entities(text: Column) -> Column:
+    """The text with each HTML entity replaced by its character, once."""
+
+    @F.arrow_udf("string")
+    def decoded(texts: pa.Array) -> pa.Array:
+        has_entity = pc.match_substring(texts, "&").fill_null(False)
+        plain = pa.array(map(_decode, texts.filter(has_entity).to_pylist()), texts.type)
+        return pc.replace_with_mask(texts, has_entity, plain)
+
+    return decoded(text)
+
+
 class _Tag(NamedTuple):
     name: str
     opens: bool
@@ -182,6 +204,8 @@ def _scanner(selectors: Sequence[list[set]]) -> Callable[[str], tuple[list, list
                 if closed == name:
                     break
             if opens:
+                if name in _TEXT_ONLY and codes[at] is not None:
+                    texts[at], codes[at] = codes[at], None
                 allowed, element = stack[-1][1], None
                 if matched := allowed & fitting:
                     element = _Element(at, at if is_leaf else len(texts), attributes, codes[at])

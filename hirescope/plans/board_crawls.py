@@ -7,6 +7,7 @@ from hirescope.functions.ranges import within
 from hirescope.operators.ordered import split_sequences, with_running_total
 from hirescope.plans.board_pages import (
     BODY_CLASSES,
+    OUTCOME_PARTS,
     judge_pages,
     last_tries,
     page_type,
@@ -33,7 +34,7 @@ def outcome_counts() -> list[Column]:
 
 def crawl_totals(pages: DataFrame) -> DataFrame:
     """Per run, the ``outcome_counts`` and the number of tries that were ``throttled``."""
-    settled = last_tries(judge_pages(pages)).select("run_id", "page_type", "outcome")
+    settled = last_tries(judge_pages(pages, OUTCOME_PARTS)).select("run_id", "page_type", "outcome")
     throttled = pages.where(F.col("status").isin(*THROTTLED)).select("run_id", "fetch_id")
     return (
         settled.unionByName(throttled.distinct(), allowMissingColumns=True)

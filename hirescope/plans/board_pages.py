@@ -5,6 +5,8 @@ missing or incomplete, so each field has an order of preference. Pages are judge
 read, and only the extracted values are shuffled.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,11 @@ _TEMPLATE = {
     "card_items": Pick(".offer-card__datas-item", every=True),
     "pay_icons": Pick(".offer-card__datas-item .uimm-icon.salaire", "class", every=True),
 }
+_HEADINGS = ("heading", "any_heading")
+_TERMS = ("term_blocks", "term_icons", "term_texts")
+
+# The parts that decide a page's outcome.
+OUTCOME_PARTS = (*_HEADINGS, "ref", *_TERMS)
 
 # Icon classes that say what a block of terms holds. The first that an icon has decides.
 _TERM_KINDS = ("contrat", "experience", "etudes", "time")
@@ -77,13 +84,17 @@ def page_type() -> Column:
     return F.when(F.col("has_page"), kind)
 
 
-def judge_pages(pages: DataFrame) -> DataFrame:
+def judge_pages(pages: DataFrame, parts: Collection[str] = tuple(_TEMPLATE)) -> DataFrame:
     """One row per landed row, with its ``page_type``, ``outcome`` and the fields of its offer.
 
     The outcome is 'error', with a ``reason``, for a blocking page or unusable structured data. It
-    is 'parsed' for any other offer page with a title, and 'not_found' for the rest.
+    is 'parsed' for any other offer page with a title, and 'not_found' for the rest. Of the
+    markup, only the template's ``parts`` are picked, and the others count as absent.
     """
-    picked = pick_from_fetches(pages, **_TEMPLATE).withColumn("page_type", page_type())
+    picks = {name: _TEMPLATE[name] for name in ("body_classes", "scripts", *parts)}
+    unused = (name for name in _TEMPLATE if name not in picks)
+    absent = {name: F.lit(None).cast(_TEMPLATE[name].data_type) for name in unused}
+    picked = pick_from_fetches(pages, **picks).withColumns(absent | {"page_type": page_type()})
     headings = clean_text("heading"), clean_text("any_heading")
     titre = F.coalesce(_posted_text("title"), _posted_text("name"), *headings)
     sources = _with_posting(_with_markup_values(picked))
@@ -242,8 +253,10 @@ def _error_reason() -> Column:
     return F.when(F.col("page_type") == "waf", "blocked").when(F.col("page_type") == "offer", flaw)
 
 
-def _offer_pages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    judged = judge_pages(answered_fetches(read_table(spark, data_dir, "board_pages")))
+def _offer_pages(
+    spark: SparkSession, data_dir: str, *columns: str, parts: Collection[str] = ()
+) -> DataFrame:
+    judged = judge_pages(answered_fetches(read_table(spark, data_dir, "board_pages")), parts)
     offers = judged.where(F.col("page_type") == "offer")
     return offers.select("fetch_id", "offer_id", *columns).distinct()
 
@@ -256,22 +269,24 @@ def page_json_ld(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title, description, employer, internal number and date of each offer page."""
     columns = ("titre", "description", "nom_acheteur", "reference_interne", "date_publication")
-    return _offer_pages(spark, data_dir, *columns)
+    return _offer_pages(spark, data_dir, *columns, parts=(*_HEADINGS, "content", "company", "ref"))
 
 
 def page_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place, département and region of each offer page."""
-    return _offer_pages(spark, data_dir, "lieu_travail_libelle", "code_departement", "region")
+    columns = ("lieu_travail_libelle", "code_departement", "region")
+    return _offer_pages(spark, data_dir, *columns, parts=["where"])
 
 
 def page_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contract, working time, experience, education and salary of each offer page."""
     contract = ("type_contrat", "type_contrat_libelle", "nature_contrat")
     profile = ("experience_libelle", "qualification_libelle")
-    return _offer_pages(spark, data_dir, *contract, *profile, "alternance", "salaire_libelle")
+    columns = (*contract, *profile, "alternance", "salaire_libelle")
+    return _offer_pages(spark, data_dir, *columns, parts=(*_TERMS, "card_items", "pay_icons"))
 
 
 def page_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the last try of each id in each run gave: an offer, nothing, or an error."""
-    settled = last_tries(judge_pages(read_table(spark, data_dir, "board_pages")))
+    settled = last_tries(judge_pages(read_table(spark, data_dir, "board_pages"), OUTCOME_PARTS))
     return settled.select("run_id", "offer_id", "fetch_id", "status", "page_type", "outcome")

@@ -15,7 +15,7 @@ from hirescope.operators.validation import NOT_AN_OBJECT
 from hirescope.plans.api_offers import OFFER_FIELDS, check_offers
 from hirescope.plans.api_pages import raw_offers
 from hirescope.plans.board_lines import bad_lines, check_lines
-from hirescope.plans.board_pages import error_pages, judge_pages, last_tries
+from hirescope.plans.board_pages import OUTCOME_PARTS, error_pages, judge_pages, last_tries
 from hirescope.plans.serving import orphan_links
 from hirescope.plans.statistics import check_statistics
 from hirescope.schemas import LINK_KEY
@@ -108,9 +108,10 @@ def refusal_counts(
     )
     offers = check_offers(raw_offers(offer_pages)).select(bad_key)
     statistics = check_statistics(responses).select("position", bad_key)
+    judged_pages = judge_pages(board_pages, OUTCOME_PARTS)
     reasons = {
         "offer_pages": offers.select(complaint),
-        "board_pages": error_pages(last_tries(judge_pages(board_pages))).select("reason"),
+        "board_pages": error_pages(last_tries(judged_pages)).select("reason"),
         "board_lines": bad_lines(check_lines(board_lines)).select("verdict"),
         "stat_responses": statistics.select(F.nvl2("position", complaint, F.lit("request failed"))),
     }

@@ -18,6 +18,9 @@ def test_text_of_the_first_match(spark):
         '<main><div class="a">x<br>y<img src=a></main>after': "xy",
         '<div title="1 > 0" class="a">x</span>y</div>': "xy",
         f'<div class="a">&#{"9" * 5000};&eacute;': "\ufffdé",
+        '<textarea><div class="a">no</div></TEXTAREA><div class="a">x': "x",
+        '<div class="a"><title>1 <b> &amp; 2</title>3</div>': "1 <b> & 23",
+        '<!--><div class="a">x<!--->y</div><!-- -->': "xy",
         '<div class="a"/>after': "",
         '<div class="ab A">no</div><!-- <div class="a">no': None,
         '<script><div class="a">no</div>': None,
