@@ -17,8 +17,15 @@ _TRUE_WORDS = ("1", "true", "t", "yes", "y", "on")
 _FALSE_WORDS = ("0", "false", "f", "no", "n", "off")
 
 _INTEGER = r"\A[+-]?\d+\z"
+_DIGITS = r"\A\d+\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)?\z"
 
+# A string, a bracket or comma, or anything between those.
+_PIECE = r'(?s)"(?:[^"\\]++|\\.)*+"?|[\[\]{},]|[^"\[\]{},]++'
+
+# Spark's parser gives up on numbers of about this many characters, and on nesting about this deep.
+_PARSER_LIMIT = 990
+
 
 def parse_document(text: Column | str, shape: str = "variant") -> Column:
     """The text as a value of the type ``shape`` if it is exactly one such JSON value, else null.
@@ -37,6 +44,45 @@ def parse_document(text: Column | str, shape: str = "variant") -> Column:
     return bind(F.try_parse_json(wrapped), unwrap)
 
 
+def may_exceed_parser(text: Column) -> Column:
+    """Whether a text may be good JSON that Spark's parser nevertheless refuses."""
+    brackets = F.regexp_count(text, F.lit(r"[\[{]"))
+    return (brackets >= _PARSER_LIMIT) | text.rlike(rf"(?<![\d.])[\d.]{{{_PARSER_LIMIT}}}")
+
+
+def split_list(text: Column, key: str) -> Column:
+    """The elements of the array under an object's ``key`` as texts, without parsing them.
+
+    Null unless the rest of the text is exactly one JSON object.
+    """
+
+    def state(depth: Column, read: Column, is_wanted: Column, cuts: Column) -> Column:
+        fields = {"depth": depth, "read": read, "is_wanted": is_wanted, "cuts": cuts}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def advance(old: Column, piece: Column) -> Column:
+        is_outer = old.depth == 1
+        opens, separates = is_outer & (piece == "["), (old.depth == 2) & piece.isin(",", "]")
+        is_cut = old.is_wanted & (opens | separates)
+        return state(
+            old.depth + piece.isin("[", "{").cast("int") - piece.isin("]", "}").cast("int"),
+            old.read + F.length(piece),
+            F.when(is_outer & piece.startswith('"'), piece == f'"{key}"').otherwise(old.is_wanted),
+            F.when(is_cut, F.array_append(old.cuts, old.read + 1)).otherwise(old.cuts),
+        )
+
+    def between(cuts: Column) -> Column:
+        emptied = F.concat(F.left(text, F.array_min(cuts)), F.substr(text, F.array_max(cuts)))
+        is_sound = F.array_size(as_array(member(parse_document(emptied), key))) == 0
+        ends = F.slice(cuts, 2, F.size(cuts))
+        elements = F.zip_with(cuts, ends, lambda cut, end: F.substr(text, cut + 1, end - cut - 1))
+        return F.when(is_sound, F.array_compact(elements))
+
+    start = state(F.lit(0), F.lit(0), F.lit(False), F.array().cast("array<int>"))
+    pieces = F.regexp_extract_all(text, F.lit(_PIECE), 0)
+    return bind(F.aggregate(pieces, start, advance).cuts, between)
+
+
 def member(value: Column | str, *keys: str) -> Column:
     """The value under nested object keys; null if one of them leads nowhere."""
     return F.try_variant_get(value, "$" + "".join(f"['{key}']" for key in keys), "variant")
@@ -105,6 +151,12 @@ def as_integer(value: Column) -> Column:
     return F.coalesce(spelt.try_cast("int"), as_whole_number(value))
 
 
+def as_count(value: Column) -> Column:
+    """A whole number that fits 32 bits, also if it is written as a string of nothing but digits."""
+    spelt = F.regexp_extract(value.cast("string"), _DIGITS, 0)
+    return F.coalesce(spelt.try_cast("int"), as_whole_number(value))
+
+
 def as_number(value: Column) -> Column:
     """A number, also if it is written as a string with a decimal point."""
     return F.regexp_extract(value.cast("string"), _NUMBER, 0).try_cast("double")

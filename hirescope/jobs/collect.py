@@ -6,6 +6,7 @@ answer comes. Credentials, addresses and pacing are its business. It runs on the
 run must have a higher ``run_id``.
 """
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
 
@@ -38,13 +39,13 @@ def collect_offer_pages(
     sectors: Sequence[str] = MANUFACTURING_SECTORS,
     tasks: int = 1,
 ) -> None:
-    """Call ``transport(sector, first, last)`` for each page until the API announces no more."""
+    """Call ``transport(sector, first, last)`` for each page until one is short or the last."""
 
     def read_sector(sector: str) -> Iterator[dict]:
         for start in range(0, LAST_START_INDEX + 1, PAGE_SIZE):
             tries = _try_until_answered(transport, sector, start, start + PAGE_SIZE - 1)
             yield from (fetch | {"sector": sector, "start_index": start} for fetch in tries)
-            if tries[-1]["status"] != PARTIAL_CONTENT:
+            if tries[-1]["status"] != PARTIAL_CONTENT or not _is_full(tries[-1]["body"]):
                 return
 
     work = spark.tvf.explode(F.lit(list(sectors))).toDF("sector")
@@ -79,6 +80,17 @@ def collect_board_pages(
     _land(work, read_piece, data_dir, "board_pages", run_id, tasks)
 
 
+def _is_full(body: str | None) -> bool:
+    try:
+        offers = json.loads(body, parse_int=str)["resultats"]
+    except RecursionError:
+        # Too deep to count here. One request too many is better than a gap.
+        return True
+    except (ValueError, TypeError, KeyError):
+        return False
+    return isinstance(offers, list) and len(offers) >= PAGE_SIZE
+
+
 def _try_until_answered(transport: Transport, *request: object) -> list[dict]:
     """Every try of one request. Timeouts, throttling and server errors are tried again."""
     tries = []

@@ -1,25 +1,37 @@
 """Jobs that maintain the table of API offers."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hirescope.jobs.concurrency import run_together
 from hirescope.operators.reuse import materialize
 from hirescope.operators.sizing import spread
 from hirescope.plans.api_offers import (
-    UNSTORED_COLUMNS,
     checked_landed_offers,
     rejected_offers,
     valid_offers,
     with_unstored_fields,
 )
 from hirescope.plans.api_pages import ARRIVAL
-from hirescope.schemas import CORE_OFFERS, OFFERS
+from hirescope.schemas import BACKFILLED, CORE_OFFERS, OFFERS
+from hirescope.sources.keyed_table import KeyedTable
 from hirescope.sources.tables import read_table, stored_table
 from hirescope.sources.warehouse import Warehouse
 from hirescope.storage.commits import Written
 
 
+def merge_offers(table: KeyedTable, offers: DataFrame, arrival: Sequence[str] = ()) -> None:
+    """Upsert offers. In a backfilled table, they get the further columns from their payloads."""
+    if table.folder.latest() and set(BACKFILLED.names) <= set(table.columns()):
+        table = replace(table, layout=StructType([*table.layout, *BACKFILLED]))
+        offers = with_unstored_fields(offers)
+    table.merge(offers, arrival)
+
+
 def ingest_offers(warehouse: Warehouse, data_dir: str, first_run: int | None = None) -> Written:
     """Upsert the valid landed offers, keep the others as rejects, and export the table.
 
@@ -32,7 +44,7 @@ def ingest_offers(warehouse: Warehouse, data_dir: str, first_run: int | None = N
         warehouse.spark,
         n_raw=checked.count,
         rejects=lambda: warehouse.keep_rejects("offres", rejected_offers(checked)),
-        merge=lambda: table.merge(valid_offers(checked), ARRIVAL),
+        merge=lambda: merge_offers(table, valid_offers(checked), ARRIVAL),
     )
     export = warehouse.export_table("offres", table)
     n_rejected = done["rejects"].count
@@ -57,7 +69,7 @@ def migrate_offers(
     table = warehouse.table("offres", CORE_OFFERS, ["id"], initial=old_table)
     warehouse.report("offer_migration", added_columns=table.migrate())
     if new_offers is not None:
-        table.merge(new_offers)
+        merge_offers(table, new_offers)
     return table.read()
 
 
@@ -80,7 +92,7 @@ def offer_validate(spark: SparkSession, data_dir: str, output_dir: str | None =
 def offer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Persist the delivered flat offers into the offer table, the last arrival winning."""
     table = stored_table(Warehouse(spark, output_dir), data_dir, "offres")
-    table.merge(read_table(spark, data_dir, "offer_deliveries"), ["seq"])
+    merge_offers(table, read_table(spark, data_dir, "offer_deliveries"), ["seq"])
     return table.read().select(*OFFERS.names)
 
 
@@ -90,4 +102,4 @@ def payload_backfill(
     """Add work-study, travel and qualification columns to the offer table, from its payloads."""
     table = stored_table(Warehouse(spark, output_dir), data_dir, "offres")
     widened = table.replace(with_unstored_fields(spread(table.read())))
-    return widened.rows.select("id", *UNSTORED_COLUMNS)
+    return widened.rows.select("id", *BACKFILLED.names)

@@ -3,7 +3,7 @@ WITH judged AS (
         CASE
             WHEN json_type(j) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
             WHEN json_type(j, '$.id') IS DISTINCT FROM 'VARCHAR' THEN 'no_id'
-            WHEN NOT regexp_full_match(j ->> 'nombre_postes', '-?\d+(\.0)?')
+            WHEN NOT regexp_full_match(j -> 'nombre_postes', '-?\d+(\.0)?|"\d+"|null')
                 OR try_cast(coalesce(j ->> 'nombre_postes', '0') AS INT) IS NULL
                 OR (j ->> 'alternance') NOT IN ('true', 'false')
                 OR (j ->> 'accessible_th') NOT IN ('true', 'false') THEN 'bad_type'

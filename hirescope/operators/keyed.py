@@ -33,26 +33,39 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], arrival: Sequence[str])
     return top_per_key(rows, keys, [F.desc(name) for name in arrival], 1, "_place").drop("_place")
 
 
+def without_stale(
+    updates: DataFrame, stored: DataFrame, keys: Sequence[str], version: Sequence[str]
+) -> DataFrame:
+    """The ``updates``, one per key, whose ``version`` is not below that of the stored row."""
+    versions = stored.select(*keys, F.struct(*version).alias("_stored_version"))
+    is_stale = F.struct(*version) < F.col("_stored_version")
+    return lookup(
+        updates, versions, keys, "left_anti", condition=is_stale, null_safe=True, unique=True
+    )
+
+
 def upsert(
-    stored: DataFrame, updates: DataFrame, keys: Sequence[str], version: Sequence[str] = ()
+    stored: DataFrame,
+    updates: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str] = (),
+    unique: bool = False,
 ) -> DataFrame:
     """``stored`` with whole rows replaced or added from ``updates``, which holds each key once.
 
     Null keys are equal. Stored rows whose key is not updated stay, repeats included. With
     ``version`` columns, an update that is older than the stored row is ignored. Of a large table
-    with comparatively few updates, only the rows that may be replaced are shuffled.
+    with comparatively few updates, only the rows that may be replaced are shuffled. If ``stored``
+    is ``unique`` by key, it is not searched for hot keys.
     """
     parts = []
     if input_bytes(stored) > max(_MIN_FILTERED_BYTES, 4 * input_bytes(updates)):
         bystanders, stored = split_by_key_filter(stored, updates.select(*keys))
         parts.append(bystanders)
     if version:
-        stored_versions = stored.select(*keys, F.struct(*version).alias("_stored_version"))
-        is_stale = F.struct(*version) < F.col("_stored_version")
-        updates = lookup(
-            updates, stored_versions, keys, "left_anti", condition=is_stale, null_safe=True
-        )
-    parts += [lookup(stored, updates.select(*keys), keys, "left_anti", null_safe=True), updates]
+        updates = without_stale(updates, stored, keys, version)
+    kept = lookup(stored, updates.select(*keys), keys, "left_anti", null_safe=True, unique=unique)
+    parts += [kept, updates]
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 

@@ -26,7 +26,7 @@ from hirescope.operators.reuse import materialize
 from hirescope.operators.validation import NOT_AN_OBJECT, Field, validate
 from hirescope.plans.api_pages import ARRIVAL, raw_offers
 from hirescope.plans.board_lines import read_records
-from hirescope.schemas import CORE_OFFERS, OFFERS
+from hirescope.schemas import BACKFILLED, CORE_OFFERS, OFFERS
 from hirescope.sources.tables import read_table
 
 # The keys of an API offer, with the column that each becomes and the values that it accepts.
@@ -59,24 +59,17 @@ OFFER_FIELDS = (
     Field("entreprise", "employer", partial(as_object, keys=["nom"])),
 )
 
-# Fields that are validated but have no column in the offer table.
-UNSTORED_COLUMNS = (
-    "alternance",
-    "deplacement_code",
-    "deplacement_libelle",
-    "qualification_code",
-    "qualification_libelle",
-)
-
 
 def check_offers(offers: DataFrame) -> DataFrame:
     """Validate and flatten the JSON offers in the column ``payload``.
 
     Every row stays, with its other columns, the columns of the offer table and ``bad_keys``, which
-    is null if the offer is valid. The payload is kept as ``raw_data``.
+    is null if the offer is valid. The payload is kept as ``raw_data``. It is parsed unless the
+    variant ``record`` already holds it.
     """
-    records = offers.withColumn("record", F.try_parse_json("payload"))
-    typed = validate(records, "record", OFFER_FIELDS)
+    if "record" not in offers.columns:
+        offers = offers.withColumn("record", F.try_parse_json("payload"))
+    typed = validate(offers, "record", OFFER_FIELDS)
     flat = typed.withColumn("date_creation", parse_instant("created")).withColumns(
         {
             "source": F.lit(API_SOURCE),
@@ -88,7 +81,7 @@ def check_offers(offers: DataFrame) -> DataFrame:
             "raw_data": F.col("payload"),
         }
     )
-    return flat.select(*offers.drop("payload").columns, *OFFERS.names, "bad_keys")
+    return flat.select(*offers.drop("payload", "record").columns, *OFFERS.names, "bad_keys")
 
 
 def valid_offers(checked: DataFrame) -> DataFrame:
@@ -134,7 +127,7 @@ def flat_records_as_offers(lines: DataFrame) -> DataFrame:
 
 def with_unstored_fields(offers: DataFrame) -> DataFrame:
     """Recover the work-study, travel and qualification fields from each offer's ``raw_data``."""
-    fields = [field for field in OFFER_FIELDS if field.column in UNSTORED_COLUMNS]
+    fields = [field for field in OFFER_FIELDS if field.column in BACKFILLED.names]
     typed = validate(offers.withColumn("record", parse_document("raw_data")), "record", fields)
     has_payload = ~F.col("bad_keys").eqNullSafe(NOT_AN_OBJECT)
     known = typed.withColumn("alternance", F.when(has_payload, F.col("alternance")))

@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirescope.codes import MANUFACTURING_SECTORS
-from hirescope.functions.json_values import as_array, as_text, as_written, member, parse_document
+from hirescope.functions.json_values import (
+    as_array,
+    as_text,
+    as_written,
+    may_exceed_parser,
+    member,
+    parse_document,
+    split_list,
+)
 from hirescope.operators.keyed import latest_per_key
 from hirescope.operators.reuse import compute_once
-from hirescope.operators.sizing import spread_by
+from hirescope.operators.sizing import is_small, shuffle_partitions, spread_by
+from hirescope.operators.skew import hot_keys
 from hirescope.sources.tables import read_table
 
 # The API serves pages of this many offers, and none that starts beyond this index.
@@ -22,6 +31,7 @@ LAST_PAGE, PARTIAL_CONTENT, NO_CONTENT = 200, 206, 204
 # Where an offer stood in the landed responses. This is also its order of arrival.
 ARRIVAL = ("run_id", "sector", "start_index", "position")
 _PAGE = ARRIVAL[:-1]
+_SECTOR = _PAGE[:-1]
 
 
 def raw_offers(
@@ -29,9 +39,19 @@ def raw_offers(
     sectors: Sequence[str] = MANUFACTURING_SECTORS,
     last_start_index: int = LAST_START_INDEX,
 ) -> DataFrame:
-    """Every element of every page that reading reaches, as JSON text in ``payload``."""
-    reached = _reached_pages(pages, sectors, last_start_index)
-    return reached.select(*_PAGE, F.posexplode("payloads").alias("position", "payload"))
+    """Every element of every page that reading reaches, as a ``payload`` and parsed as ``record``.
+
+    Bodies are shuffled once, by run and sector, and only the last tries are parsed. If one sector
+    has landed very many tries, they are thinned out first.
+    """
+    requested = _requested(pages, sectors, last_start_index)
+    if hot_keys(requested, _SECTOR):
+        requested = latest_per_key(requested, _PAGE, ["fetch_id"])
+    if not is_small(requested):
+        requested = requested.repartition(shuffle_partitions(pages.sparkSession), *_SECTOR)
+    reached = _reached(_with_elements(latest_per_key(requested, _PAGE, ["fetch_id"])))
+    elements = F.posexplode(F.arrays_zip("payload", "record")).alias("position", "element")
+    return reached.select(*_PAGE, elements).select(*ARRIVAL, "element.*")
 
 
 def sector_endings(
@@ -51,7 +71,8 @@ def sector_endings(
         .when(is_usable | (F.col("status") == NO_CONTENT), "complete")
         .otherwise("failed")
     )
-    reached = _reached_pages(pages, sectors, last_start_index)
+    counted = _with_elements(_requested(pages, sectors, last_start_index))
+    reached = _reached(latest_per_key(counted, _PAGE, ["fetch_id"]))
     runs = pages.select("run_id").distinct()
     expected = runs.withColumn("sector", F.explode(F.lit(list(sectors))))
     return (
@@ -66,18 +87,19 @@ def sector_endings(
     )
 
 
-def _reached_pages(pages: DataFrame, sectors: Sequence[str], last_start_index: int) -> DataFrame:
-    """The last try of each page all of whose predecessors were full and announced more.
-
-    After the last tries are chosen, a run and sector has one row per start index at most, so the
-    window below is small whatever was landed.
-    """
+def _requested(pages: DataFrame, sectors: Sequence[str], last_start_index: int) -> DataFrame:
     starts = list(range(0, last_start_index + 1, PAGE_SIZE))
     requested = pages.where(F.col("sector").isin(*sectors) & F.col("start_index").isin(starts))
-    opened = _with_payloads(spread_by(requested, "run_id", "sector"))
-    last_tries = latest_per_key(opened, _PAGE, ["fetch_id"])
+    return spread_by(requested, *_SECTOR)
+
+
+def _reached(last_tries: DataFrame) -> DataFrame:
+    """The pages all of whose predecessors were full and announced more.
+
+    A run and sector has one last try per start index at most, so the window is small.
+    """
     has_more = (F.col("status") == PARTIAL_CONTENT) & (F.col("n_elements") >= PAGE_SIZE)
-    in_sector = Window.partitionBy("run_id", "sector").orderBy("start_index")
+    in_sector = Window.partitionBy(*_SECTOR).orderBy("start_index")
     earlier = in_sector.rowsBetween(Window.unboundedPreceding, -1)
     return (
         last_tries.withColumn("has_more", has_more)
@@ -86,19 +108,34 @@ def _reached_pages(pages: DataFrame, sectors: Sequence[str], last_start_index: i
     )
 
 
-def _with_payloads(pages: DataFrame) -> DataFrame:
-    """Add each page's ``payloads`` and ``n_elements``, which is null if the page is unusable."""
+def _with_elements(pages: DataFrame) -> DataFrame:
+    """Add the arrays ``payload`` and ``record``, and ``n_elements``: null if a page is unusable.
+
+    An offer that exceeds the parser's limits must not void its page. Such a page is cut into its
+    elements first, and only that offer's record is null.
+    """
     body = F.when(F.col("status").isin(LAST_PAGE, PARTIAL_CONTENT), F.col("body"))
     opened = compute_once(pages, envelope=parse_document(body, "struct<resultats: variant>"))
-    listed = compute_once(opened, elements=as_array(F.col("envelope.resultats")))
+    pieces = F.when(F.isnull("envelope") & may_exceed_parser(body), split_list(body, "resultats"))
+    listed = compute_once(
+        opened,
+        whole=as_array(F.col("envelope.resultats")),
+        apart=F.transform(
+            pieces, lambda text: F.struct(text.alias("text"), parse_document(text).alias("record"))
+        ),
+    )
+    is_json = F.forall("apart", lambda one: one.record.isNotNull() | may_exceed_parser(one.text))
+    apart = F.when(is_json, F.col("apart"))
+    records = F.coalesce("whole", apart["record"])
     lists_nothing = F.isnotnull("envelope") & F.isnull("envelope.resultats")
     texts = F.from_json(body, "resultats array<string>")["resultats"]
     return listed.withColumns(
         {
-            "n_elements": F.when(lists_nothing, 0).otherwise(F.array_size("elements")),
-            "payloads": F.zip_with("elements", texts, as_written),
+            "n_elements": F.when(lists_nothing, 0).otherwise(F.array_size(records)),
+            "payload": F.coalesce(apart["text"], F.zip_with("whole", texts, as_written)),
+            "record": records,
         }
-    ).drop("body", "envelope", "elements")
+    ).drop("body", "envelope", "whole", "apart")
 
 
 def offer_paged_read(
@@ -109,8 +146,7 @@ def offer_paged_read(
 ) -> DataFrame:
     """The raw offers of all runs and sectors, with their place in the responses."""
     offers = raw_offers(read_table(spark, data_dir, "offer_pages"), sectors, last_start_index)
-    parsed = compute_once(offers, id=member(F.try_parse_json("payload"), "id"))
-    return parsed.select(*ARRIVAL, as_text(F.col("id")).alias("id"), "payload")
+    return offers.select(*ARRIVAL, as_text(member("record", "id")).alias("id"), "payload")
 
 
 def sector_read_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.dates import parse_day
 from hirescope.functions.json_values import (
-    as_integer,
+    as_count,
     as_spelt_boolean,
     as_written,
     is_given,
@@ -24,7 +24,7 @@ DATE_COLUMNS = ("date_publication", "date_creation", "date_modification")
 # The keys that can get a line refused. Any other key is taken if it holds a string.
 _CHECKED_FIELDS = (
     Field("id", "id", required=True),
-    Field("nombre_postes", "nombre_postes", as_integer),
+    Field("nombre_postes", "nombre_postes", as_count),
     Field("alternance", "alternance", as_spelt_boolean),
     Field("accessible_th", "accessible_th", as_spelt_boolean),
 )

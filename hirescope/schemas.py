@@ -74,6 +74,13 @@ BOARD_OFFERS = _layout(
     date_modification=DateType(),
 )
 
+# A JSON line that an extraction appends. Its dates are still unchecked text.
+APPENDED_LINES = _layout(
+    " ".join(["run_id", *BOARD_OFFERS.names]),
+    run_id=LongType(),
+    **{field.name: field.dataType for field in BOARD_OFFERS if field.dataType != DateType()},
+)
+
 STORED_BOARD_OFFERS = StructType([*BOARD_OFFERS, StructField("inserted_at", TimestampNTZType())])
 
 BOARD_PAGES = _layout(
@@ -164,3 +171,12 @@ KEYS = {
     "raw_stat_acces_emploi": STATISTIC_KEY,
     "competences_extraites": LINK_KEY,
 }
+
+# Tables that were filled without a key, and may hold one many times.
+UNKEYED_AT_FIRST = ("raw_stat_acces_emploi", "competences_extraites")
+
+# Fields of an API offer that the offer table has columns for only once they have been backfilled.
+BACKFILLED = _layout(
+    "alternance deplacement_code deplacement_libelle qualification_code qualification_libelle",
+    alternance=BooleanType(),
+)

@@ -26,7 +26,8 @@ class KeyedTable:
 
     ``initial`` is what the table holds until its first write. Without ``version`` columns, a later
     merge replaces an earlier one. With them, the row with the highest version wins whenever it
-    arrives, and null is the lowest version.
+    arrives, and null is the lowest version. ``has_repeats`` says that the initial rows may hold a
+    key more than once.
     """
 
     folder: CommitFolder
@@ -34,6 +35,7 @@ class KeyedTable:
     keys: Sequence[str]
     version: Sequence[str] = ()
     initial: DataFrame | None = None
+    has_repeats: bool = False
 
     def read(self) -> DataFrame:
         """The current rows. Stored columns outside the layout are kept, after the others."""
@@ -41,8 +43,13 @@ class KeyedTable:
         stored = add_missing_columns(self._base(snapshot), self.layout)
         if not changes:
             return stored
-        newest = latest_per_key(self._scan(changes), self.keys, [*self.version, _COMMIT_NUMBER])
-        return upsert(stored, newest.drop(_COMMIT_NUMBER), self.keys, self.version)
+        order = [*self.version, _COMMIT_NUMBER]
+        newest = latest_per_key(self._scan(changes, stored.schema), self.keys, order)
+        return self._upsert(stored, newest.drop(_COMMIT_NUMBER))
+
+    def columns(self) -> list[str]:
+        """The columns that are stored."""
+        return self._base(self._live_commits()[0]).columns
 
     def merge(self, updates: DataFrame, arrival: Sequence[str] = ()) -> None:
         """Replace whole rows by key. Merging the same rows again changes nothing.
@@ -59,7 +66,7 @@ class KeyedTable:
         elif self.initial is None:
             self.folder.write(updates, _SNAPSHOT)
         else:
-            self.folder.write(upsert(self.read(), updates, self.keys, self.version), _SNAPSHOT)
+            self.folder.write(self._upsert(self.read(), updates), _SNAPSHOT)
 
     def replace(self, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table."""
@@ -67,17 +74,20 @@ class KeyedTable:
 
     def migrate(self) -> list[str]:
         """Create the table, or store the columns of the layout that it lacks. Returns these."""
-        snapshot, _ = self._live_commits()
-        stored_columns = self._base(snapshot).columns
+        stored_columns = self.columns()
         added = [name for name in self.layout.names if name not in stored_columns]
-        if added or not snapshot:
+        if added or not self.folder.latest():
             self.replace(self.read())
         return added
 
+    def _upsert(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
+        return upsert(stored, updates, self.keys, self.version, unique=not self.has_repeats)
+
     def _compact_if_due(self) -> None:
         snapshot, changes = self._live_commits()
         allowance = _MAX_CHANGE_SHARE * input_bytes(self._base(snapshot))
-        if len(changes) >= _MAX_CHANGE_COMMITS or input_bytes(self._scan(changes)) > allowance:
+        changed_bytes = input_bytes(self._scan(changes, self.layout))
+        if len(changes) >= _MAX_CHANGE_COMMITS or changed_bytes > allowance:
             self.replace(self.read())
 
     def _live_commits(self) -> tuple[Commit | None, list[Commit]]:
@@ -96,7 +106,7 @@ class KeyedTable:
             return self.initial
         return self.folder.spark.read.schema(self.layout).parquet()
 
-    def _scan(self, changes: list[Commit]) -> DataFrame:
+    def _scan(self, changes: list[Commit], layout: StructType) -> DataFrame:
         paths = [commit.path for commit in changes]
-        rows = self.folder.spark.read.schema(self.layout).parquet(*paths)
+        rows = self.folder.spark.read.schema(layout).parquet(*paths)
         return rows.withColumn(_COMMIT_NUMBER, commit_number())

@@ -7,7 +7,7 @@ from, so one job feeds the next.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirescope.schemas import KEYS, TABLES
+from hirescope.schemas import BACKFILLED, KEYS, TABLES, UNKEYED_AT_FIRST
 from hirescope.session import accept_repeated_json_keys
 from hirescope.sources.keyed_table import KeyedTable
 from hirescope.sources.warehouse import Warehouse
@@ -33,10 +33,14 @@ def available_tables(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table in its declared layout. Columns that older files lack read as null."""
+    """A table in its declared layout, and then any backfilled columns that it has.
+
+    Declared columns that older files lack read as null.
+    """
     accept_repeated_json_keys(spark)
     if written := _written_table(spark, data_dir, name):
-        return written.read().select(*TABLES[name].names)
+        rows, known = written.read(), {*TABLES[name].names, *BACKFILLED.names}
+        return rows.select(*(column for column in rows.columns if column in known))
     return spark.read.schema(TABLES[name]).parquet(_files(spark, data_dir, name))
 
 
@@ -70,7 +74,7 @@ def stored_table(warehouse: Warehouse, data_dir: str, name: str) -> KeyedTable:
     """A keyed table of the warehouse. It starts as the data folder's table, or empty without it."""
     spark = warehouse.spark
     initial = read_table(spark, data_dir, name) if has_table(spark, data_dir, name) else None
-    return warehouse.table(name, TABLES[name], KEYS[name], initial=initial)
+    return warehouse.table(name, TABLES[name], KEYS[name], (), initial, name in UNKEYED_AT_FIRST)
 
 
 def _written_table(spark: SparkSession, data_dir: str, name: str) -> KeyedTable | None:

@@ -44,9 +44,10 @@ class Warehouse:
         keys: Sequence[str],
         version: Sequence[str] = (),
         initial: DataFrame | None = None,
+        has_repeats: bool = False,
     ) -> KeyedTable:
         """A keyed table, which its first write creates."""
-        return KeyedTable(self.folder("tables", name), layout, keys, version, initial)
+        return KeyedTable(self.folder("tables", name), layout, keys, version, initial, has_repeats)
 
     def export(self, name: str, rows: DataFrame, label: str = "export") -> Written:
         """Publish ``rows`` as zstd Parquet in place of the previous export of that name."""

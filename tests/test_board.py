@@ -144,6 +144,12 @@ def test_verdicts_of_lines(spark):
     assert (first.date_publication, first.date_creation) == (date(2026, 2, 28), None)
 
 
+def test_a_spelt_count_is_nothing_but_digits(spark):
+    lines = (json.dumps({"id": "1", "nombre_postes": count}) for count in ("+3", "-3", -3, "03"))
+    checked = check_lines(table(spark, "board_lines", *numbered(*lines))).orderBy("line_no")
+    assert [row.verdict for row in checked.collect()] == ["bad_type", "bad_type", "ok", "ok"]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_pending_ranges_between_distant_ids(spark):
     far = 10**15
