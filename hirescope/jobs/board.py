@@ -1,13 +1,15 @@
 """Jobs that turn the board's pages into JSON lines, and the lines into the board table.
 
-An extraction appends to the lines in parts, and a part counts only once it is complete. So the
-lines themselves are the record of progress: there is no separate marker that could disagree with
-them, and an id whose line is missing or unreadable is simply extracted again.
+An extraction appends to the lines in parts, and a part counts only once it is complete. Its label
+says which landed files and ids it came from, so a restart appends nothing twice. Which parts have
+been loaded is recorded separately, and loading a part again would change nothing.
 """
 
+import hashlib
 import math
+import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -24,8 +26,17 @@ from hirescope.operators.skew import lookup
 from hirescope.plans.board_crawls import outcome_counts
 from hirescope.plans.board_lines import DATE_COLUMNS, as_lines, bad_lines, check_lines, good_lines
 from hirescope.plans.board_pages import error_pages, judge_pages, last_tries, parsed_offers
-from hirescope.sources.tables import read_table, read_table_or_empty, stored_table
+from hirescope.schemas import APPENDED_LINES
+from hirescope.sources.backlog import Backlog
+from hirescope.sources.files import read_line_file
+from hirescope.sources.tables import (
+    MissingInputError,
+    read_table,
+    read_table_or_empty,
+    stored_table,
+)
 from hirescope.sources.warehouse import Warehouse
+from hirescope.storage import folders
 from hirescope.storage.commits import CommitFolder, Written, commit_number
 
 # The order of the lines: the data folder's own are part 0, and appended parts follow.
@@ -36,14 +47,16 @@ _LINE_ORDER = ("part", "line_no")
 class CrawlScope:
     """Which pages to extract: an inclusive id range, from ``first_run`` on.
 
-    With ``resume``, only the ids that no good line holds yet. A part of the lines is completed for
-    about every ``bytes_per_part`` of landed pages, which is the most work that a stop can undo.
+    With ``resume``, only the ids that no good line holds yet. With ``only_new``, only the runs from
+    the earliest that has landed a file since such an extraction last ended. A part of the lines is
+    completed for about every ``bytes_per_part`` of pages, the most work that a stop can undo.
     """
 
     first_id: int | None = None
     last_id: int | None = None
     first_run: int | None = None
     resume: bool = False
+    only_new: bool = False
     bytes_per_part: int = 1 << 40
 
     def __post_init__(self) -> None:
@@ -78,7 +91,7 @@ def extract_pages(warehouse: Warehouse, data_dir: str, scope: CrawlScope) -> Dat
     latest run of the others. Error pages are kept with their reasons.
     """
     spark, counts, paths = warehouse.spark, Counter(), []
-    for pages in _pages_by_part(warehouse, data_dir, scope):
+    for label, pages in _pending_parts(warehouse, data_dir, scope).items():
         settled = materialize(last_tries(judge_pages(pages)))
         offers = parsed_offers(settled, "run_id")
         if scope.resume:
@@ -87,17 +100,38 @@ def extract_pages(warehouse: Warehouse, data_dir: str, scope: CrawlScope) -> Dat
             spark,
             counts=settled.agg(*outcome_counts()).first,
             errors=partial(warehouse.keep_rejects, "board_pages", error_pages(settled)),
-            lines=partial(_parts(warehouse).write, as_lines(offers), "lines", "text"),
+            lines=partial(_parts(warehouse).write, as_lines(offers), label, "text"),
         )
         counts.update(done["counts"].asDict(), appended=done["lines"].count)
         paths.append(done["lines"].path)
     warehouse.report("board_extract", **counts)
-    return spark.read.schema(offers.schema).json(paths)
+    return spark.read.schema(APPENDED_LINES).json(paths)
+
+
+def load_lines(warehouse: Warehouse, data_dir: str) -> Written:
+    """Load the lines that are not loaded yet, and export the board table."""
+    own_lines = Backlog(warehouse, data_dir, "board_lines", "line_no")
+    loaded = own_lines.record and re.fullmatch(r"before_part_(\d+)", own_lines.record.label)
+    # The data folder's own lines come before all appended parts, so a change in them reloads all.
+    first_part = int(loaded[1]) if loaded and not own_lines.has_work else 0
+    if first_part == (end_part := next_part(warehouse)):
+        table = stored_table(warehouse, data_dir, "board_offres")
+        return warehouse.export_table("board_offres", table)
+    export = _load(warehouse, data_dir, all_lines(warehouse, data_dir, first_part))
+    own_lines.record_as_loaded(f"before_part_{end_part}")
+    return export
+
 
+def load_line_files(warehouse: Warehouse, data_dir: str, path: str) -> Written:
+    """Load a JSON-lines file, or a folder of them in order of name, and export the board table."""
+    if not folders.exists(warehouse.spark, path):
+        raise MissingInputError(f"There is no file or folder {path}")
+    return _load(warehouse, data_dir, read_line_file(warehouse.spark, path))
 
-def load_lines(warehouse: Warehouse, data_dir: str, first_part: int = 0) -> Written:
+
+def _load(warehouse: Warehouse, data_dir: str, lines: DataFrame) -> Written:
     """Upsert the last good line of each id, quarantine bad lines, and export the board table."""
-    checked = materialize(check_lines(all_lines(warehouse, data_dir, first_part)))
+    checked = materialize(check_lines(lines))
     table = stored_table(warehouse, data_dir, "board_offres")
     offers = good_lines(checked).withColumn("inserted_at", run_time())
     done = run_together(
@@ -114,23 +148,41 @@ def _parts(warehouse: Warehouse) -> CommitFolder:
     return warehouse.folder("lines", "board_offres")
 
 
-def _pages_by_part(warehouse: Warehouse, data_dir: str, scope: CrawlScope) -> list[DataFrame]:
-    """The pages in scope, cut into one or more id ranges of about equal size."""
+def _pending_parts(warehouse: Warehouse, data_dir: str, scope: CrawlScope) -> dict[str, DataFrame]:
+    """The pages of each part that is still to be appended, by its label."""
+    if not scope.only_new:
+        return _pages_by_part(warehouse, data_dir, scope)
+    appended = {part.label for part in _parts(warehouse).commits()}
+    backlog = Backlog(warehouse, data_dir, "board_pages", "run_id", confirmed=appended)
+    if not backlog.has_work:
+        return {}
+    earlier = backlog.record and backlog.record.label
+    parts = _pages_by_part(warehouse, data_dir, replace(scope, first_run=backlog.start), earlier)
+    backlog.record_as_loaded(label=list(parts)[-1])
+    return {label: pages for label, pages in parts.items() if label not in appended}
+
+
+def _pages_by_part(
+    warehouse: Warehouse, data_dir: str, scope: CrawlScope, after: str | None = None
+) -> dict[str, DataFrame]:
+    """The pages in scope in id ranges of about equal size, labelled by what they were cut from."""
     pages = read_table(warehouse.spark, data_dir, "board_pages").where(
         within("offer_id", scope.first_id, scope.last_id) & within("run_id", scope.first_run)
     )
+    origin = hashlib.sha1(repr([after, scope, sorted(pages.inputFiles())]).encode()).hexdigest()
     n_parts = math.ceil(input_bytes(pages) / scope.bytes_per_part)
     shares = [part / n_parts for part in range(1, n_parts)]
     cuts = sorted(set(map(int, pages.approxQuantile("offer_id", shares, 0.001)))) if shares else []
-    parts = [
-        pages.where(within("offer_id", first, None if following is None else following - 1))
-        for first, following in pairwise([None, *cuts, None])
-    ]
-    if not scope.resume:
-        return parts
-    ids = good_lines(check_lines(all_lines(warehouse, data_dir))).select("id")
-    written, own_id = materialize(ids.distinct()), F.col("offer_id").cast("string")
-    return [lookup(part.withColumn("id", own_id), written, ["id"], "left_anti") for part in parts]
+    if scope.resume:
+        ids = good_lines(check_lines(all_lines(warehouse, data_dir))).select("id")
+        named = pages.withColumn("id", F.col("offer_id").cast("string"))
+        pages = lookup(named, materialize(ids.distinct()), ["id"], "left_anti")
+    return {
+        f"of_{origin[:16]}_ids_{first}_to_{end}".replace("-", "minus"): pages.where(
+            within("offer_id", first, None if end is None else end - 1)
+        )
+        for first, end in pairwise([None, *cuts, None])
+    }
 
 
 def board_crawl_job(
@@ -167,9 +219,9 @@ def board_ingest_job(
     output_dir: str | None = None,
     scope: CrawlScope | None = None,
 ) -> DataFrame:
-    """The whole board run, from landed pages to the exported board table."""
+    """The whole board run, from newly landed pages to the exported board table."""
     warehouse = Warehouse(spark, output_dir)
-    extract_pages(warehouse, data_dir, scope or CrawlScope())
+    extract_pages(warehouse, data_dir, scope or CrawlScope(only_new=True))
     return load_lines(warehouse, data_dir).rows
 
 

@@ -10,7 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.jobs.board import CrawlScope, extract_pages, load_lines, next_part
+from hirescope.jobs.board import CrawlScope, extract_pages, load_lines
 from hirescope.jobs.concurrency import attempt_together
 from hirescope.jobs.models import export_models, publish_models
 from hirescope.jobs.offers import ingest_offers
@@ -81,17 +81,8 @@ def _load_statistics(warehouse: Warehouse, data_dir: str) -> None:
 
 
 def _load_board(warehouse: Warehouse, data_dir: str) -> None:
-    pages = Backlog(warehouse, data_dir, "board_pages", "run_id")
-    lines = Backlog(warehouse, data_dir, "board_lines", "line_no")
-    if not (pages.has_work or lines.has_work):
-        return
-    # The data folder's own lines come before all appended parts, so a change in them reloads all.
-    first_part = 0 if lines.has_work else next_part(warehouse)
-    if pages.has_work:
-        extract_pages(warehouse, data_dir, CrawlScope(first_run=pages.start))
-    load_lines(warehouse, data_dir, first_part)
-    lines.record_as_loaded()
-    pages.record_as_loaded()
+    extract_pages(warehouse, data_dir, CrawlScope(only_new=True))
+    load_lines(warehouse, data_dir)
 
 
 def daily_refresh_job(

@@ -1,5 +1,7 @@
 """What has landed in a table since it was last loaded."""
 
+from collections.abc import Container
+
 from pyspark.sql import functions as F
 
 from hirescope.sources.tables import read_table_or_empty
@@ -14,20 +16,33 @@ class Backlog:
     ``order`` is the column in whose order rows are applied. A late file may belong before rows
     that are already loaded, so loading must ``start`` at the earliest row of any new file. Before
     the first load there is no start, and everything is work.
+
+    Work that must not be repeated can record its files first, under a label that its own last
+    write also bears. A record then counts only if its label is among those ``confirmed``.
     """
 
-    def __init__(self, warehouse: Warehouse, data_dir: str, table: str, order: str) -> None:
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        data_dir: str,
+        table: str,
+        order: str,
+        confirmed: Container[str] | None = None,
+    ) -> None:
         rows = read_table_or_empty(warehouse.spark, data_dir, table)
         by_file = rows.select(order, *(f"_metadata.{trait}" for trait in _FILE)).groupBy(_FILE)
         self._files = by_file.agg(F.min(order).alias("earliest"))
         self._records = warehouse.folder("progress", table)
+        records = reversed(self._records.commits())
+        valid = (record for record in records if confirmed is None or record.label in confirmed)
+        self.record = next(valid, None)
         self.start: int | None = None
-        if record := self._records.latest():
-            loaded = warehouse.spark.read.schema(self._files.schema).parquet(record.path)
+        if self.record:
+            loaded = warehouse.spark.read.schema(self._files.schema).parquet(self.record.path)
             new_files = self._files.join(loaded, _FILE, "left_anti")
             self.start = new_files.agg(F.min("earliest")).first()[0]
-        self.has_work = record is None or self.start is not None
+        self.has_work = self.record is None or self.start is not None
 
-    def record_as_loaded(self) -> None:
+    def record_as_loaded(self, label: str = "loaded") -> None:
         """Record the files that were there when this backlog was opened."""
-        self._records.write(self._files, "loaded")
+        self._records.write(self._files, label)

@@ -11,14 +11,15 @@ _ROW_IN_TASK_MASK = (1 << 33) - 1
 
 
 def read_line_file(spark: SparkSession, path: str) -> DataFrame:
-    """One JSON-lines file as ``board_lines``, read in parallel.
+    """A JSON-lines file, or a folder of them, as ``board_lines`` with each file's path as ``part``.
 
     Lines are counted on from twice the byte at which their split starts. No split holds twice as
     many lines as bytes, so the numbers have gaps but keep the order of the file.
     """
     place_in_split = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
     line_no = F.col("_metadata.file_block_start") * 2 + place_in_split
-    return spark.read.text(path).select(line_no.alias("line_no"), F.col("value").alias("line"))
+    lines = spark.read.text(path).select("_metadata.file_path", line_no, "value")
+    return lines.toDF("part", "line_no", "line")
 
 
 def read_code_list_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from hirescope import cli
-from hirescope.jobs import collect
+from hirescope.jobs import board, collect
 from hirescope.jobs.models import models_build_job
 from hirescope.jobs.offers import offer_upsert
 from hirescope.jobs.refresh import RefreshError, daily_refresh_job
@@ -16,6 +16,7 @@ from hirescope.plans.board_crawls import board_pending_ranges
 from hirescope.plans.stat_requests import RequestOptions, request_grid, with_request_body
 from hirescope.sources.tables import MissingInputError, read_table
 from hirescope.sources.warehouse import Warehouse
+from hirescope.storage.commits import CommitFolder
 from tests.support import land, last_report, table, tuples
 
 OFFER_PAGE = '<body class="paged-offer"><h1>Soudeur</h1>'
@@ -81,6 +82,44 @@ def test_a_refresh_reads_only_from_the_earliest_new_row(spark, tmp_path):
     assert ("offres", None, 4) in tuples(daily_refresh_job(spark, folder, folder))
 
 
+@pytest.mark.parametrize(
+    "stage", ["progress/board_pages", "lines/", "tables/", "exports/", "progress/board_lines"]
+)
+def test_a_stop_after_any_write_appends_no_line_twice(spark, tmp_path, monkeypatch, stage):
+    write = CommitFolder.write
+
+    def write_then_stop(folder, *arguments, **options):
+        written = write(folder, *arguments, **options)
+        if folder.path.startswith(f"{tmp_path}/{stage}"):
+            raise ConnectionError
+        return written
+
+    folder = land_board(tmp_path, 1, 2, 3)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(CommitFolder, "write", write_then_stop)
+        board.board_ingest_job(spark, folder, folder)
+    with pytest.raises(RefreshError, match="^offres"):
+        daily_refresh_job(spark, land_board(folder, 3, run_id=2), folder)
+    appended = board.all_lines(Warehouse(spark, folder), folder)
+    lines = (json.loads(row.line) for row in appended.collect())
+    assert sorted((line["run_id"], line["id"]) for line in lines) == [*zip((1, 1, 1, 2), "1233")]
+    assert Warehouse(spark, folder).read_export("board_offres").count() == 3
+
+
+def test_a_second_board_run_parses_no_old_page_or_part(spark, tmp_path, monkeypatch):
+    folder, parsed, check = land_board(tmp_path, 1, 2), [], board.check_lines
+
+    def counting(lines):
+        parsed.append(lines.count())
+        return check(lines)
+
+    monkeypatch.setattr(board, "check_lines", counting)
+    for _ in range(2):
+        board.board_ingest_job(spark, folder, folder)
+    assert board.board_ingest_job(spark, land_board(folder, 3, run_id=2), folder).count() == 3
+    assert parsed == [2, 1]
+
+
 def test_models_name_what_they_lack(spark, tmp_path):
     data_dir = land(tmp_path, "raw_stat_acces_emploi")
     with pytest.raises(MissingInputError, match="offres is missing"):
@@ -105,6 +144,16 @@ def test_collected_offer_pages_read_back_whole(spark, tmp_path):
     assert endings[:3] == [("10", 320, "complete"), ("11", 0, "failed"), ("12", 320, "complete")]
 
 
+def test_collecting_stops_at_a_short_or_unusable_page(spark, tmp_path):
+    bodies = {"10": '{"resultats": [{}]}', "11": "<html>", "12": "{}"}
+
+    def transport(sector, first, last):
+        return 206, bodies[sector]
+
+    collect.collect_offer_pages(spark, str(tmp_path), 1, transport, list(bodies))
+    assert read_table(spark, str(tmp_path), "offer_pages").count() == 3
+
+
 def test_collecting_pending_ranges_leaves_only_the_failing_ids(spark, tmp_path):
     def transport(offer_id):
         return 503 if offer_id == 1002 else 404, None

@@ -124,7 +124,7 @@ def test_a_line_file_keeps_its_order_across_splits(spark, configure, tmp_path):
     lines = [f"ligne é {number}" if number < 100 or number > 600 else "" for number in range(700)]
     path = tmp_path / "offers.jsonl"
     path.write_text("\n".join(lines), "utf-8")
-    numbered = dict(tuples(files.read_line_file(spark, str(path))))
+    numbered = dict(tuples(files.read_line_file(spark, str(path)), "line_no", "line"))
     assert list(numbered.values()) == lines
 
 
