@@ -1,7 +1,7 @@
 """Streams over the pages that the board crawler lands.
 
 A fetch may land again at any later time, so both streams remember every fetch id that they have
-counted, unless they are told to ``forget_after`` some interval.
+counted.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from hirescope.plans.board_crawls import GONE, THROTTLED
 from hirescope.plans.board_pages import ANSWERED, judge_pages, parsed_offers
 from hirescope.sources.tables import read_table, stream_table
 from hirescope.sources.warehouse import Warehouse
-from hirescope.streaming.runner import catch_up, keep_aggregate, once_each
+from hirescope.streaming.runner import catch_up, keep_aggregate
 
 HEALTH_PERIOD = "5 minutes"
 
@@ -46,29 +46,22 @@ def crawl_health(fetches: DataFrame, period: str = HEALTH_PERIOD) -> DataFrame:
 
 
 def stream_board_pages(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    forget_after: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append the full offer of each parsed fetch exactly once, and return their main columns."""
     warehouse = Warehouse(spark, output_dir)
     pages = stream_table(spark, data_dir, "board_pages")
     judged = judge_pages(spread(pages, read_table(spark, data_dir, "board_pages")))
-    parsed = parsed_offers(judged, "fetch_id", "run_id", "fetched_at")
-    offers = once_each(parsed, ["fetch_id"], F.col("fetched_at"), forget_after)
+    offers = parsed_offers(judged, "fetch_id", "run_id", "fetched_at").dropDuplicates(["fetch_id"])
     path = f"{warehouse.root}/streams/board_offres"
     catch_up(offers.writeStream.format("parquet").option("path", path), warehouse, "board_offres")
     return spark.read.schema(offers.schema).parquet(path).select(*_SUMMARY_COLUMNS)
 
 
 def stream_crawl_health(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    forget_after: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Watch a crawl in five-minute periods, to notice throttling while it happens."""
     pages = stream_table(spark, data_dir, "board_pages").select("fetch_id", "fetched_at", "status")
-    health = crawl_health(once_each(pages, ["fetch_id"], F.col("fetched_at"), forget_after))
+    health = crawl_health(pages.dropDuplicates(["fetch_id"]))
     return keep_aggregate(health, Warehouse(spark, output_dir), "crawl_health", ["period_start"])

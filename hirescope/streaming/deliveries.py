@@ -1,28 +1,23 @@
 """Streams over the deliveries of flat API offers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirescope.functions.labels import offer_counts, tension_segment
-from hirescope.operators.ordered import split_hot_sequences, with_previous
-from hirescope.operators.reuse import materialize
+from hirescope.jobs.offers import merge_offers
+from hirescope.operators.keyed import latest_per_key, without_stale
 from hirescope.operators.sizing import spread
 from hirescope.operators.skew import lookup
 from hirescope.plans.lifecycle import SIGHTING_ORDER
 from hirescope.plans.skill_mentions import mentions
 from hirescope.schemas import OFFERS
-from hirescope.sources.keyed_table import KeyedTable
 from hirescope.sources.tables import read_table, read_table_or_empty, stream_table
 from hirescope.sources.warehouse import Warehouse
-from hirescope.streaming.runner import catch_up_by_batch, keep_aggregate, once_each
+from hirescope.streaming.runner import catch_up_by_batch, keep_aggregate
 
-_SIGHTING = ("seq", "id", "fetched_at", "tension_segment")
 
-
-def weekly_skill_demand(
-    deliveries: DataFrame, dictionary: DataFrame, forget_after: str | None = None
-) -> DataFrame:
+def weekly_skill_demand(deliveries: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per week and skill, the distinct offers that mention it, and the hard-to-fill ones.
 
     A stream cannot count distinct values. So each mention is remembered once as such, and once
@@ -37,46 +32,62 @@ def weekly_skill_demand(
     kinds = F.explode(F.array_distinct(F.array(F.lit(False), "is_hard"))).alias("as_hard")
     mentioned = mentions(described, dictionary.select("code_competence", "libelle"))
     facts = mentioned.select("semaine", "code_competence", "id", kinds)
-    # A mention is dated by its Monday, which makes it look up to a week older than it is.
-    patience = forget_after and f"7 days {forget_after}"
     as_hard = F.col("as_hard")
     return (
-        once_each(facts, facts.columns, F.col("semaine").cast("timestamp_ntz"), patience)
+        facts.distinct()
         .groupBy("semaine", "code_competence")
         .agg(F.count_if(~as_hard).alias("n_offres"), F.count_if(as_hard).alias("n_forte"))
     )
 
 
-def chain_sightings(table: KeyedTable, arrived: DataFrame) -> None:
-    """Store each sighting with the time and segment of its offer's sighting before it.
+def monthly_alerts(deliveries: DataFrame) -> DataFrame:
+    """Per offer and month: its ``first`` and ``last`` sighting, and the ``alerts`` between them.
 
-    A late sighting can come between two stored ones, so the offers in ``arrived`` are chained
-    anew. Only the rows that this changes are written.
+    As a stream this keeps each such month's sightings under its own key. A batch therefore reads
+    only the months that it adds to, and a late sighting still takes its true place.
     """
-    arrived = materialize(arrived.distinct())
-    stored = materialize(lookup(table.read(), arrived.select("id").distinct(), ["id"], "left_semi"))
-    new = arrived.join(stored, "seq", "left_anti")
-    sightings = stored.unionByName(new, allowMissingColumns=True)
-    ordered = split_hot_sequences(sightings, ["id"], SIGHTING_ORDER)
-    chained = with_previous(ordered, ["id"], SIGHTING_ORDER, _SIGHTING, "before")
-    is_change = (F.col("before.tension_segment") != F.col("tension_segment")).eqNullSafe(True)
-    link = F.struct(F.col("before.fetched_at").alias("previous_at"), is_change.alias("is_change"))
-    outdated = chained.where(~link.eqNullSafe(F.struct("previous_at", "is_change")))
-    table.merge(outdated.withColumn("link", link).select(*_SIGHTING, "link.*"))
+    segment = tension_segment(F.col("offres_manque_candidats")).alias("tension_segment")
+    month = F.trunc(F.col("fetched_at").cast("date"), "month").alias("mois")
+    months = deliveries.groupBy("id", month)
+    ordered = F.sort_array(F.collect_set(F.struct(*SIGHTING_ORDER, segment))).alias("seen")
+    alerts = F.transform("seen", lambda sighting, at: _alert(F.get("seen", at - 1), sighting))
+    return months.agg(ordered).select(
+        "id",
+        "mois",
+        F.element_at("seen", 1).alias("first"),
+        F.element_at("seen", -1).alias("last"),
+        F.array_compact(alerts).alias("alerts"),
+    )
+
+
+def _alert(before: Column, sighting: Column) -> Column:
+    is_change = before["tension_segment"] != sighting["tension_segment"]
+    return F.when(is_change, sighting.withField("previous_at", before["fetched_at"]))
 
 
 def stream_offer_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table_name: str = "offres"
 ) -> DataFrame:
-    """Fold deliveries into a live copy of the offer table; an id's highest ``last_seq`` wins."""
+    """Fold deliveries into the offer table as they arrive; an id's highest ``last_seq`` wins.
+
+    With another ``table_name``, they go into a copy that the marts do not read.
+    """
     warehouse = Warehouse(spark, output_dir)
     layout = StructType([*OFFERS]).add("last_seq", "long")
     stored = read_table_or_empty(spark, data_dir, "offres")
-    table = warehouse.table("live_offres", layout, ["id"], ["last_seq"], stored)
+    table = warehouse.table(table_name, layout, ["id"], initial=stored)
+    if table.folder.latest():
+        table.migrate()
+
+    def merge(batch: DataFrame) -> None:
+        # Stale rows are never written, so that other jobs need not know about sequence numbers.
+        latest = latest_per_key(batch, ["id"], ["last_seq"])
+        newer = table.read().where(F.col("last_seq") > batch.agg(F.min("last_seq")).first()[0])
+        merge_offers(table, without_stale(latest, newer, ["id"], ["last_seq"]))
+
     deliveries = stream_table(spark, data_dir, "offer_deliveries")
-    numbered = deliveries.withColumnRenamed("seq", "last_seq")
-    catch_up_by_batch(numbered, warehouse, "live_offres", table.merge)
-    return table.read()
+    catch_up_by_batch(deliveries.withColumnRenamed("seq", "last_seq"), warehouse, table_name, merge)
+    return table.read().select(*layout.names)
 
 
 def stream_new_offers_daily(
@@ -85,44 +96,37 @@ def stream_new_offers_daily(
     """Count the offers that the offer table lacks by the day and sector of their first sighting.
 
     A late delivery can move an offer to an earlier day, so the stream keeps each first sighting,
-    and the counts are taken from these.
+    and the counts are taken from these. Stored offers never enter its state.
     """
     deliveries = stream_table(spark, data_dir, "offer_deliveries")
     first = F.min(F.struct(*SIGHTING_ORDER, "secteur_activite", "offres_manque_candidats"))
-    firsts = deliveries.groupBy("id").agg(first.alias("first")).select("id", "first.*")
+    stored = read_table_or_empty(spark, data_dir, "offres").select("id")
+    unknown = lookup(deliveries, stored, ["id"], "left_anti")
+    firsts = unknown.groupBy("id").agg(first.alias("first")).select("id", "first.*")
     sighted = keep_aggregate(firsts, Warehouse(spark, output_dir), "first_sightings", ["id"])
-    return (
-        sighted.join(read_table_or_empty(spark, data_dir, "offres"), "id", "left_anti")
-        .groupBy(F.col("fetched_at").cast("date").alias("jour"), "secteur_activite")
-        .agg(*offer_counts())
-    )
+    day = F.col("fetched_at").cast("date").alias("jour")
+    return sighted.groupBy(day, "secteur_activite").agg(*offer_counts())
 
 
 def stream_tension_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Signal each sighting at which an offer becomes hard to fill or stops being so."""
-    warehouse = Warehouse(spark, output_dir)
-    segment = tension_segment(F.col("offres_manque_candidats"))
-    deliveries = stream_table(spark, data_dir, "offer_deliveries")
-    sightings = deliveries.withColumn("tension_segment", segment).select(*_SIGHTING)
-    layout = StructType([*sightings.schema])
-    layout.add("previous_at", "timestamp_ntz").add("is_change", "boolean")
-    table = warehouse.table("sightings", layout, ["seq"])
-    catch_up_by_batch(sightings, warehouse, "sightings", lambda rows: chain_sightings(table, rows))
-    return table.read().where("is_change").drop("is_change")
+    months = monthly_alerts(stream_table(spark, data_dir, "offer_deliveries"))
+    months = keep_aggregate(months, Warehouse(spark, output_dir), "tension_alerts", ["id", "mois"])
+    before = F.lag("last").over(Window.partitionBy("id").orderBy("mois"))
+    opened = months.withColumn("opening", _alert(before, F.col("first")))
+    alerts = opened.select("id", F.inline(F.array_compact(F.concat("alerts", F.array("opening")))))
+    return alerts.select("seq", "id", "fetched_at", "tension_segment", "previous_at")
 
 
 def stream_skill_demand(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    forget_after: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the weekly demand for each dictionary skill current as offers arrive."""
     dictionary = read_table(spark, data_dir, "competences_referentiel")
     deliveries = stream_table(spark, data_dir, "offer_deliveries")
     deliveries = spread(deliveries, read_table(spark, data_dir, "offer_deliveries"))
-    demand = weekly_skill_demand(deliveries, dictionary, forget_after)
+    demand = weekly_skill_demand(deliveries, dictionary)
     warehouse = Warehouse(spark, output_dir)
     return keep_aggregate(demand, warehouse, "skill_demand", ["semaine", "code_competence"])

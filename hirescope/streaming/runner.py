@@ -1,12 +1,11 @@
-"""What the streams share: catching up with a landing folder, and counting things once."""
+"""What the streams share: catching up with a landing folder, and keeping aggregates."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from hirescope.functions.dates import from_utc
 from hirescope.session import is_local
 from hirescope.sources.warehouse import Warehouse
 
@@ -29,20 +28,6 @@ def catch_up_by_batch(
     catch_up(writer, warehouse, name)
 
 
-def once_each(
-    stream: DataFrame, keys: Sequence[str], time: Column, forget_after: str | None
-) -> DataFrame:
-    """The first row of each key, whose copies all have the same zoneless ``time``.
-
-    By default every key is remembered, so a row may land however late. With an interval such as
-    "30 days" as ``forget_after``, state stays bounded, and rows that land later are ignored.
-    """
-    if forget_after is None:
-        return stream.dropDuplicates(list(keys))
-    timed = stream.withColumn("_instant", from_utc(time)).withWatermark("_instant", forget_after)
-    return timed.dropDuplicates([*keys, "_instant"]).drop("_instant")
-
-
 def keep_aggregate(
     aggregate: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str]
 ) -> DataFrame:

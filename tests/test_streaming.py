@@ -11,7 +11,7 @@ from hirescope.plans.board_pages import judge_pages, parsed_offers
 from hirescope.sources.keyed_table import KeyedTable
 from hirescope.sources.tables import read_table
 from hirescope.statements import statement
-from hirescope.streaming import board, deliveries, statistics
+from hirescope.streaming import board, deliveries, expiry, statistics
 from tests.support import assert_same_rows, land, tuples
 
 STREAMS = [
@@ -19,6 +19,7 @@ STREAMS = [
     (deliveries.stream_new_offers_daily, "offer_deliveries"),
     (deliveries.stream_tension_alerts, "offer_deliveries"),
     (deliveries.stream_skill_demand, "offer_deliveries"),
+    (expiry.stream_offer_expiry, "offer_deliveries"),
     (statistics.stream_stat_upsert, "stat_responses"),
     (board.stream_crawl_health, "board_pages"),
 ]
@@ -56,34 +57,48 @@ def test_a_stop_after_writing_loses_and_repeats_nothing(
     assert_same_rows(result, duck(statement(stream.__name__)))
 
 
-@pytest.mark.parametrize("forget_after", [None, "1000 days"])
-def test_each_page_is_extracted_once(spark, duck, sample_dir, data_dir, tmp_path, forget_after):
+def test_each_page_is_extracted_once(spark, duck, sample_dir, data_dir, tmp_path):
     for batch in overlapping_thirds(duck("FROM board_pages")):
         land(data_dir, "board_pages", *batch)
-        result = board.stream_board_pages(spark, data_dir, str(tmp_path), forget_after)
+        result = board.stream_board_pages(spark, data_dir, str(tmp_path))
     judged = judge_pages(read_table(spark, sample_dir, "board_pages"))
     expected = parsed_offers(judged, "fetch_id", "run_id").select(result.columns).distinct()
     assert_same_rows(result, expected)
 
 
-def test_bounded_state_ignores_only_what_lands_too_late(spark, tmp_path):
-    def fetch(fetch_id, day):
-        return {"fetch_id": fetch_id, "fetched_at": datetime(2026, 4, day)}
+def sighting(seq, offer_id, day, **more):
+    return {"seq": seq, "id": offer_id, "fetched_at": datetime(2026, 4, day, 12)} | more
 
-    for batch in ([fetch(1, 1), fetch(2, 20)], [fetch(2, 20), fetch(3, 19), fetch(4, 2)]):
-        folder = land(tmp_path, "board_pages", *batch)
-        health = board.stream_crawl_health(spark, folder, folder, forget_after="5 days")
-    days = health.selectExpr("day(period_start)", "n_fetches")
-    assert tuples(days) == [(1, 1), (19, 1), (20, 1)]
 
+def test_a_batch_of_alerts_touches_only_its_own_offers(spark, tmp_path, monkeypatch):
+    folder = land(tmp_path, "offer_deliveries", *(sighting(n, str(n), 2) for n in range(500)))
+    deliveries.stream_tension_alerts(spark, folder, folder)
+    merged = []
+    monkeypatch.setattr(KeyedTable, "merge", lambda _, rows: merged.extend(rows.collect()))
+    land(folder, "offer_deliveries", sighting(900, "7", 1, offres_manque_candidats=True))
+    deliveries.stream_tension_alerts(spark, folder, folder)
+    assert [(row.id, [alert.seq for alert in row.alerts]) for row in merged] == [("7", [7])]
 
-def test_bounded_state_keeps_a_week_open_until_it_ends(spark, tmp_path):
-    folder = land(tmp_path, "competences_referentiel", {"code_competence": "C1", "libelle": "TIG"})
-    for offer_id, day in (("a", 6), ("b", 13), ("a", 12), ("c", 12)):
-        delivery = {"id": offer_id, "fetched_at": datetime(2026, 4, day), "description": "TIG"}
-        land(folder, "offer_deliveries", delivery)
-        demand = deliveries.stream_skill_demand(spark, folder, folder, forget_after="2 days")
-    assert tuples(demand.selectExpr("day(semaine)", "n_offres")) == [(6, 2), (13, 1)]
+
+def test_stored_offers_never_enter_the_state_of_new_ones(spark, tmp_path):
+    folder = land(tmp_path, "offer_deliveries", sighting(1, "stored", 1), sighting(2, "new", 1))
+    deliveries.stream_new_offers_daily(spark, land(folder, "offres", {"id": "stored"}), folder)
+    state = spark.read.format("statestore").load(f"{folder}/progress/stream_first_sightings")
+    assert tuples(state, "key.id") == [("new",)]
+
+
+def test_a_silent_offer_expires_and_a_late_row_withdraws_that(spark, tmp_path):
+    def signals_after(*sightings):
+        folder = land(tmp_path, "offer_deliveries", *sightings)
+        days = ("day(last_seen_at)", "day(expired_on)", "day(returned_at)")
+        signals = expiry.stream_offer_expiry(spark, folder, folder)
+        return tuples(signals.selectExpr("id", "code_departement", *days))
+
+    tied = sighting(2, "a", 1, code_departement="59"), sighting(1, "a", 1, code_departement="62")
+    assert signals_after(*tied, sighting(3, "b", 8)) == []
+    assert signals_after(sighting(4, "b", 9)) == [("a", "59", 1, 9, None)]
+    assert signals_after(sighting(5, "a", 12)) == [("a", "59", 1, 9, 12)]
+    assert signals_after(sighting(6, "a", 5), sighting(7, "a", 17)) == [("b", None, 9, 17, None)]
 
 
 def test_refused_statistics_are_kept_once(spark, tmp_path):
