@@ -7,11 +7,12 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from hirescope.catalog import runnables
-from hirescope.jobs.board import CrawlScope, extract_pages, load_lines
+from hirescope.jobs.board import CrawlScope, extract_pages, load_line_files, load_lines
 from hirescope.jobs.models import export_models, publish_all_models, publish_models
 from hirescope.jobs.offers import ingest_offers, migrate_offers
 from hirescope.jobs.refresh import refresh
 from hirescope.jobs.serving import offer_purge_cascade
+from hirescope.jobs.snapshots import export_snapshot
 from hirescope.jobs.statistics import ingest_statistics
 from hirescope.session import build_session
 from hirescope.sources.tables import (
@@ -73,11 +74,15 @@ def _ingest_statistics(warehouse: Warehouse, options: argparse.Namespace) -> Non
 
 
 def _crawl_scope(options: argparse.Namespace) -> CrawlScope:
-    return CrawlScope(options.start, options.end, options.first_run, options.resume)
+    scope = CrawlScope(options.start, options.end, options.first_run, options.resume)
+    return CrawlScope(only_new=True) if scope == CrawlScope() else scope
 
 
 def _ingest_board(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Extract the landed board pages to JSON lines, and load the lines."""
+    if options.lines:
+        load_line_files(warehouse, options.data, options.lines)
+        return
     if not options.load_only:
         extract_pages(warehouse, options.data, _crawl_scope(options))
     if not options.extract_only:
@@ -89,6 +94,11 @@ def _build_models(warehouse: Warehouse, options: argparse.Namespace) -> None:
     export_models(warehouse, publish_all_models(warehouse.spark, options.data))
 
 
+def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Publish a table or model as Parquet at a fixed path."""
+    export_snapshot(warehouse, options.data, options.name, options.path)
+
+
 def _migrate_offers(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Adopt an offer table that was written in an older layout."""
     migrate_offers(warehouse, read_table_as_stored(warehouse.spark, options.data, "offres"))
@@ -148,7 +158,11 @@ def _parser() -> argparse.ArgumentParser:
     half = board.add_mutually_exclusive_group()
     half.add_argument("--extract-only", action="store_true", help="stop after the JSON lines")
     half.add_argument("--load-only", action="store_true", help="load the existing lines")
+    half.add_argument("--lines", metavar="PATH", help="load this JSON-lines file or folder instead")
     command("build-models", _build_models)
+    export = command("export", _export, writes=False)
+    export.add_argument("name", help="a table or model")
+    export.add_argument("path", help="the folder that readers use")
     command("migrate-offers", _migrate_offers)
     purge = command("purge", _purge)
     purge.add_argument("--before", type=datetime.fromisoformat, required=True, help="UTC cut-off")

@@ -57,23 +57,29 @@ def board_report_job(
     return reduce(DataFrame.union, sizes)
 
 
-def offers_fusion_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Export one coded table of both sources' offers, and which API offer each dropped copy is."""
-    warehouse = Warehouse(spark, output_dir)
-    api, board, sites = (
-        read_table(spark, data_dir, name) for name in ("offres", "board_offres", "etablissements")
-    )
+def export_fusion(
+    warehouse: Warehouse, api: DataFrame, board: DataFrame, sites: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Export the fused offers and the dropped copies, and read both back."""
     offers = unify(api, board)
     copies, named = run_together(
-        spark,
+        warehouse.spark,
         copies=lambda: warehouse.export("board_copies", board_copies(offers)),
         named=lambda: with_job_name(board, api),
     ).values()
     fused = warehouse.export("offres_fusionnees", fuse(offers, copies.rows, named, sites))
     warehouse.report("offers_fusion", n_dropped=copies.count, n_offres=fused.count)
-    return fused.rows
+    return fused.rows, copies.rows
+
+
+def offers_fusion_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export one coded table of both sources' offers, and which API offer each dropped copy is."""
+    names = ("offres", "board_offres", "etablissements")
+    tables = (read_table(spark, data_dir, name) for name in names)
+    fused, _ = export_fusion(Warehouse(spark, output_dir), *tables)
+    return fused
 
 
 def tension_by_rome_dept(

@@ -27,10 +27,10 @@ def frequent_pairs(contents: DataFrame, min_support: int) -> DataFrame:
     ordinary = lookup(contents.where(~is_large), items, ["item"], "left_semi")
     first, second = (ordinary.withColumnRenamed("item", f"item_{side}") for side in "ab")
     together = join_in_tiles(first, second, ["basket"]).where(F.col("item_a") < F.col("item_b"))
-    pairs = materialize(together.groupBy("item_a", "item_b").count())
+    pairs = counts = materialize(together.groupBy("item_a", "item_b").count())
     for side in "ab":
         renamed = items.toDF(*(f"{column}_{side}" for column in items.columns))
-        pairs = lookup(pairs, renamed, [f"item_{side}"], "inner")
+        pairs = lookup(pairs, renamed, [f"item_{side}"], "inner", skewed_like=counts)
     n_both = F.col("count") + F.size(F.array_intersect("large_a", "large_b"))
     counted = pairs.select("item_a", "item_b", n_both.alias("n_both"), "n_a", "n_b")
     return counted.where(F.col("n_both") >= min_support)

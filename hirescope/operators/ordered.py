@@ -23,9 +23,15 @@ def split_sequences(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return materialize(ranged)
 
 
-def split_hot_sequences(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """``split_sequences`` if a key is hot. Otherwise plain windows are the cheaper plan."""
-    return split_sequences(rows, keys, order) if hot_keys(rows, keys) else rows
+def split_hot_sequences(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """``split_sequences`` if a key is hot. Otherwise plain windows are the cheaper plan.
+
+    Hot keys are sought in ``skewed_like`` if it is given, as in ``lookup``.
+    """
+    is_skewed = hot_keys(rows if skewed_like is None else skewed_like, keys)
+    return split_sequences(rows, keys, order) if is_skewed else rows
 
 
 def with_previous(

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.operators.reuse import materialize
+from hirescope.operators.sizing import is_small
 from hirescope.operators.skew import lookup
 
 
@@ -27,4 +29,6 @@ def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
         .where(F.size("_ahead") >= F.col("_length"))
         .select(*kept, F.array_join(F.slice("_ahead", 1, "_length"), " ").alias("phrase"))
     )
+    if not (texts.isStreaming or is_small(phrases)):
+        candidates = materialize(candidates)
     return lookup(candidates, phrases, ["phrase"], "inner")

@@ -52,7 +52,7 @@ def lookup(
     are within the session's limit. Beyond that the join is shuffled, and hot keys are salted.
 
     Finding them takes a pass over the keys of ``facts``. If those are costly to compute, name a
-    stored table with the same keys in ``skewed_like``. Facts that are ``unique`` by key need none.
+    stored table with the same keys in ``skewed_like``. Keys that are about ``unique`` need no pass.
     """
     source = facts if skewed_like is None else skewed_like
     if is_small(dimension):

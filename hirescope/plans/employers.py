@@ -7,6 +7,8 @@ matching, so an agency with a million offers or sites weighs no more than a work
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hirescope.codes import MANUFACTURING_SECTORS
+from hirescope.functions.labels import offer_counts
 from hirescope.functions.text import fold, name_key, non_empty
 from hirescope.operators.graphs import with_component
 from hirescope.operators.reuse import compute_once, materialize
@@ -42,9 +44,10 @@ def with_company(offers: DataFrame, sites: DataFrame) -> DataFrame:
         F.min("siren").alias("siren"),
         F.min("coded_site")["code_naf"].alias("code_naf"),
     )
-    matched = compute_once(offers, name_key=name_key("nom_acheteur"))
+    matched = named = compute_once(offers, name_key=name_key("nom_acheteur"))
     for scope, keys in (("nearby", _LOCAL_NAME), ("anywhere", ["name_key"])):
-        matched = lookup(matched, companies.groupBy(*keys).agg(summary.alias(scope)), keys)
+        known = companies.groupBy(*keys).agg(summary.alias(scope))
+        matched = lookup(matched, known, keys, skewed_like=named)
     candidates = F.coalesce("nearby", "anywhere")
     company = F.when(candidates["n_sirens"] == 1, candidates)
     return matched.select(
@@ -88,7 +91,7 @@ def spelling_clusters(offers: DataFrame) -> DataFrame:
     comparable = _fuzzy_candidates(local_names).select(*_LOCAL_NAME)
     close = close_texts(comparable, comparable, "name_key", MAX_EDITS, ["code_departement"])
     names = local_names.groupBy("name_key").agg(F.sum("n_offres").alias("n_offres"))
-    members = with_component(names, "name_key", close.groups("name_key"))
+    members = materialize(with_component(names, "name_key", close.groups("name_key"), unique=True))
     clusters = members.groupBy("component").agg(
         F.min_by("name_key", F.struct(-F.col("n_offres"), "name_key")).alias("canonical_key"),
         F.count("*").alias("n_names"),
@@ -96,6 +99,37 @@ def spelling_clusters(offers: DataFrame) -> DataFrame:
     return lookup(members, clusters, ["component"], "inner").drop("component")
 
 
+def hiring_rates(offers: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per département and manufacturing division: open plants, their companies, and who recruits.
+
+    An offer belongs to its company's plant in its département with the smallest siret. ``n_short``
+    counts the companies with a hard-to-fill offer.
+    """
+    company = ["siren", "code_departement"]
+    division = F.substring("code_naf", 1, 2)
+    plants = (
+        sites.where(F.col("actif") & (F.col("code_departement") != ""))
+        .where(division.isin(*MANUFACTURING_SECTORS))
+        .groupBy(*company, division.alias("division"))
+        .agg(F.count("*").alias("n_sites"), F.min("siret").alias("siret"))
+    )
+    is_first = F.col("siret") == F.min("siret").over(Window.partitionBy(*company))
+    posted = offers.groupBy(*company).agg(*offer_counts()).withColumn("is_first", F.lit(True))
+    return (
+        plants.withColumn("is_first", is_first)
+        .join(posted, [*company, "is_first"], "left")
+        .groupBy("code_departement", "division")
+        .agg(
+            F.sum("n_sites").alias("n_sites"),
+            F.count("*").alias("n_companies"),
+            F.zeroifnull(F.sum("n_offres")).alias("n_offres"),
+            F.count("n_offres").alias("n_recruiting"),
+            F.count_if(F.col("n_forte") > 0).alias("n_short"),
+        )
+        .withColumn("share_recruiting", F.col("n_recruiting") / F.col("n_companies"))
+    )
+
+
 def employers_per_month(offers: DataFrame) -> DataFrame:
     """Per month: its offers, and estimates of its distinct employers and of all so far."""
     employer = non_empty(fold("nom_acheteur"))

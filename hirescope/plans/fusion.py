@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.codes import API_SOURCE, BOARD_SOURCE
-from hirescope.functions.text import non_empty, title_words
+from hirescope.functions.text import fold, non_empty, title_words
 from hirescope.operators.keyed import top_per_key
-from hirescope.operators.reuse import compute_once
+from hirescope.operators.reuse import compute_once, materialize
 from hirescope.operators.similarity import similar_sets
 from hirescope.operators.skew import lookup
 from hirescope.plans.employers import with_company
@@ -71,6 +71,33 @@ def fuse(offers: DataFrame, copies: DataFrame, named: DataFrame, sites: DataFram
     )
 
 
+def doubtful_codes(offers: DataFrame) -> DataFrame:
+    """The offers whose occupation code is not the one that most offers with their job name have.
+
+    Job names are compared folded. A name without a code on more than half of its offers flags none.
+    """
+    coded = offers.select("id", "appellation_libelle", "code_rome").where(F.col("code_rome") != "")
+    named = compute_once(coded, name=fold("appellation_libelle")).where(F.col("name") != "")
+    usual = (
+        named.groupBy("name", "code_rome")
+        .count()
+        .groupBy("name")
+        .agg(
+            F.max_by("code_rome", "count").alias("expected_rome"),
+            F.sum("count").alias("n_name"),
+            F.max("count").alias("n_expected"),
+        )
+        .where(2 * F.col("n_expected") > F.col("n_name"))
+    )
+    judged = lookup(named, materialize(usual), ["name"], "inner")
+    return judged.where(F.col("code_rome") != F.col("expected_rome")).drop("name")
+
+
+def offer_rome_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The API offers whose occupation code disagrees with their job name."""
+    return doubtful_codes(read_table(spark, data_dir, "offres"))
+
+
 def rome_match_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """An occupation code for each board offer whose title resembles a standard job name."""
     board = read_table(spark, data_dir, "board_offres")

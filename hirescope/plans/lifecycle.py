@@ -33,7 +33,7 @@ def versions(deliveries: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) ->
     A return to earlier values is a new version. The last version has no ``valid_to``.
     """
     sightings = deliveries.select("id", *SIGHTING_ORDER, *tracked).distinct()
-    ordered = split_hot_sequences(sightings, ["id"], SIGHTING_ORDER)
+    ordered = split_hot_sequences(sightings, ["id"], SIGHTING_ORDER, skewed_like=deliveries)
     compared = with_previous(ordered, ["id"], SIGHTING_ORDER, tracked, "before")
     opens = (~F.struct(*tracked).eqNullSafe(F.col("before"))).cast("int")
     numbered = with_running_total(compared, ["id"], SIGHTING_ORDER, opens, "own_version")

@@ -1,6 +1,8 @@
 """The rules of the serving database: required columns, defaults, keys and cascades."""
 
+from collections.abc import Mapping
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +62,20 @@ def one_link_per_pair(links: DataFrame, extracted_at: datetime | None = None) ->
     return winners.withColumn("date_extraction", from_utc(extracted))
 
 
+def combine_links(sources: Mapping[str, DataFrame], extracted_at: datetime | None) -> DataFrame:
+    """One link per pair, from the first of ``sources`` that has it, with a flag for each source.
+
+    A link without a time of its own is dated ``extracted_at``.
+    """
+    ranked = (links.withColumn("rank", F.lit(rank)) for rank, links in enumerate(sources.values()))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ranked)
+    dated = F.coalesce("date_extraction", from_utc(run_time(extracted_at))).alias("date_extraction")
+    details = F.struct("score_confiance", "methode_extraction", dated)
+    first = F.min_by(details, "rank").alias("first")
+    flags = (F.bool_or(F.col("rank") == rank).alias(name) for rank, name in enumerate(sources))
+    return stacked.groupBy(*LINK_KEY).agg(first, *flags).select(*LINK_KEY, "first.*", *sources)
+
+
 def active_since(offers: DataFrame, cutoff: datetime) -> DataFrame:
     """The offers last changed or created at ``cutoff`` or later, and those without either time."""
     last_activity = F.coalesce("date_modification", "date_creation")

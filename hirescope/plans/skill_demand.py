@@ -16,6 +16,10 @@ from hirescope.operators.reuse import materialize
 from hirescope.operators.skew import lookup
 from hirescope.schemas import LINK_KEY
 from hirescope.sources.tables import read_table
+from hirescope.sources.warehouse import Warehouse
+
+# The export that holds the links of all extraction methods.
+COMBINED_LINKS = "skill_links"
 
 PROFILE_SKILLS = 10
 MIN_PAIR_OFFERS = 3
@@ -38,7 +42,7 @@ def link_skills(delivered: DataFrame, offers: DataFrame, *columns: str) -> DataF
     """
     pairs = delivered.select(*LINK_KEY).where(F.isnotnull("code_competence")).distinct()
     stored = offers.select(F.col("id").alias("offre_id"), *columns)
-    return materialize(lookup(pairs, stored, ["offre_id"], "inner"))
+    return materialize(lookup(pairs, stored, ["offre_id"], "inner", skewed_like=delivered))
 
 
 def shortages(links: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -192,9 +196,13 @@ def _as_baskets(links: DataFrame) -> DataFrame:
 
 
 def stored_links(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """``link_skills`` over the delivered links and the stored offers."""
-    delivered = read_table(spark, data_dir, "competences_extraites")
-    return link_skills(delivered, read_table(spark, data_dir, "offres"), *columns)
+    """``link_skills`` over the combined links if the data folder has them, else the delivered."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.folder("exports", COMBINED_LINKS).latest():
+        links = warehouse.read_export(COMBINED_LINKS)
+    else:
+        links = read_table(spark, data_dir, "competences_extraites")
+    return link_skills(links, read_table(spark, data_dir, "offres"), *columns)
 
 
 def skill_shortage(spark: SparkSession, data_dir: str) -> DataFrame:

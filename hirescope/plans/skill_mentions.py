@@ -11,7 +11,6 @@ from hirescope.operators.phrases import find_phrases
 from hirescope.operators.reuse import compute_once, materialize
 from hirescope.operators.sizing import spread
 from hirescope.operators.skew import lookup
-from hirescope.plans.serving import links_of
 from hirescope.schemas import LINK_KEY
 from hirescope.sources.tables import read_table
 
@@ -69,7 +68,9 @@ def method_agreement(delivered: DataFrame, offers: DataFrame, dictionary: DataFr
     links = delivered.groupBy(*LINK_KEY, "methode_extraction").agg(
         F.max("score_confiance").alias("score")
     )
-    checkable = lookup(links_of(links, offers), dictionary, ["code_competence"], "left_semi")
+    checkable = links
+    for known, key in zip((offers.withColumnRenamed("id", "offre_id"), dictionary), LINK_KEY):
+        checkable = lookup(checkable, known.select(key), [key], "left_semi", skewed_like=delivered)
     mentioned = materialize(dictionary_links(offers, dictionary).select(*LINK_KEY))
     return (
         checkable.join(mentioned.withColumn("is_mentioned", F.lit(True)), list(LINK_KEY), "left")

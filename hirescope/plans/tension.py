@@ -18,7 +18,7 @@ TOP_OCCUPATIONS = 5
 # A market with this many offers gets half of the points for volume.
 HALF_VOLUME_OFFERS = 10
 
-_MARKET = ("code_rome", "code_departement")
+MARKET = ("code_rome", "code_departement")
 
 _ROLLUP_LEVELS = {
     "dept_sector": ("code_region", "code_departement", "secteur_activite"),
@@ -30,20 +30,20 @@ _ROLLUP_LEVELS = {
 }
 
 
-def market_tension(offers: DataFrame, statistics: DataFrame) -> DataFrame:
+def market_tension(offers: DataFrame, statistics: DataFrame, *further: Column) -> DataFrame:
     """Per occupation and département: offers, the latest access rate and a ``tension_index``.
 
     A market is tight when employers post many offers and job seekers soon find work. Each of the
     two earns up to 50 points. Both scales are fixed, so that an index can be compared from run to
-    run. It is null without statistics.
+    run. It is null without statistics. ``further`` aggregates of the offers are added as given.
     """
-    markets = _in_markets(offers).groupBy(*_MARKET).agg(*offer_counts())
-    rates = latest_per_key(_yearly_rates(statistics, _MARKET), _MARKET, ["annee"])
+    markets = _in_markets(offers).groupBy(*MARKET).agg(*offer_counts(), *further)
+    rates = latest_per_key(_yearly_rates(statistics, MARKET), MARKET, ["annee"])
     volume = F.log1p("n_offres")
     volume_score = volume / (volume + F.log1p(F.lit(HALF_VOLUME_OFFERS)))
     rate_score = F.least(F.greatest(F.col("taux") / 100, F.lit(0.0)), F.lit(1.0))
     index = F.when(F.isnotnull("taux"), 50 * (volume_score + rate_score))
-    return markets.join(rates, list(_MARKET), "left").withColumn("tension_index", index)
+    return markets.join(rates, list(MARKET), "left").withColumn("tension_index", index)
 
 
 def hardest_occupations(offers: DataFrame, count: int = TOP_OCCUPATIONS) -> DataFrame:
@@ -51,7 +51,7 @@ def hardest_occupations(offers: DataFrame, count: int = TOP_OCCUPATIONS) -> Data
     posts = F.when(F.col("offres_manque_candidats"), F.coalesce("nombre_postes", F.lit(1)))
     markets = (
         _in_markets(offers)
-        .groupBy(*_MARKET)
+        .groupBy(*MARKET)
         .agg(F.sum(posts).alias("postes_forte"), *offer_counts())
         .where(F.col("n_forte") > 0)
     )
@@ -109,13 +109,13 @@ def with_prior_access_rate(offers: DataFrame, statistics: DataFrame) -> DataFram
     """
     published = F.year("date_publication")
     rated = offers
-    for level, keys in (("dept", _MARKET), ("national", ["code_rome"])):
+    for level, keys in (("dept", MARKET), ("national", ["code_rome"])):
         superseded = F.lead("annee").over(Window.partitionBy(*keys).orderBy("annee"))
         rate = F.struct(F.lit(level).alias("level"), "annee", "taux", superseded.alias("next"))
         rates = _yearly_rates(statistics, keys).select(*keys, rate.alias(level))
         is_earlier = F.col(f"{level}.annee") < published
         is_latest = published <= F.coalesce(f"{level}.next", published)
-        rated = lookup(rated, rates, keys, condition=is_earlier & is_latest)
+        rated = lookup(rated, rates, keys, condition=is_earlier & is_latest, skewed_like=offers)
     chosen = F.coalesce("dept", "national")
     return rated.select(
         *offers.columns,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hirescope.codes import API_SOURCE, BOARD_SOURCE
 from hirescope.functions.territories import standard_departement
+from hirescope.operators.reuse import materialize
 from hirescope.operators.skew import lookup
 from hirescope.sources.tables import read_table
 
@@ -46,6 +47,7 @@ def name_groups(members: DataFrame, group: str, kind: str) -> DataFrame:
 
     The three columns are named after ``kind``. API offers come before board offers.
     """
+    members = materialize(members.select(*OFFER_KEY, group))
     groups = members.groupBy(group).agg(
         F.min(F.struct(*OFFER_KEY)).alias("first"), F.count("*").alias(f"{kind}_size")
     )

@@ -4,8 +4,14 @@ import re
 
 import pytest
 
+from hirescope.jobs.marts import offer_history
+from hirescope.jobs.offers import offer_upsert
+from hirescope.operators import ordered, skew
 from hirescope.plans import api_offers, api_pages, board_pages, models, salaries
+from hirescope.plans.employers import employer_siren_match
+from hirescope.plans.skill_demand import skill_shortage
 from hirescope.plans.skill_mentions import dictionary_links
+from hirescope.plans.tension import offer_access_rate
 from hirescope.sources.tables import read_table
 from tests.support import land
 
@@ -45,6 +51,25 @@ def test_the_read_status_shuffles_no_bodies(spark, sample_dir, plan_of):
     assert not re.search("body|payloads", shuffled_columns(plan))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_payloads_are_shuffled_once(spark, sample_dir, plan_of):
+    plan = plan_of(api_offers.offer_flatten(spark, sample_dir))
+    assert len(re.findall(r"\) Exchange", plan)) == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "query", [employer_siren_match, offer_access_rate, skill_shortage, offer_history, offer_upsert]
+)
+def test_hot_keys_are_sought_in_plain_scans(spark, sample_dir, plan_of, monkeypatch, query):
+    searched = []
+    for module in (skew, ordered):
+        monkeypatch.setattr(module, "hot_keys", lambda rows, _: searched.append(plan_of(rows)))
+    query(spark, sample_dir)
+    assert not re.search("Exchange|Join", " ".join(searched))
+    assert bool(searched) == (query is not offer_upsert)
+
+
 def test_pages_are_parsed_once_and_thinned_before_the_shuffle(spark, tmp_path, plan_of):
     plan = plan_of(board_pages.page_outcome(spark, land(tmp_path, "board_pages", {"fetch_id": 1})))
     assert len(re.findall(r"\) MapInArrow", plan)) == 1
