@@ -45,7 +45,7 @@ def learn_cues(offers: DataFrame, delivered: DataFrame, min_links: int = MIN_LIN
 
     def examples_of(some_skills: DataFrame) -> DataFrame:
         their_links = lookup(links, some_skills, ["code_competence"], "inner")
-        return lookup(spread(their_links), texts, ["offre_id"], "inner")
+        return lookup(spread(their_links), texts, ["offre_id"], "inner", skewed_like=links)
 
     each_word = F.explode(F.array_distinct("words")).alias("phrase")
     word_hits = _count_hits(examples_of(learnable).select("*", each_word))
