@@ -1,5 +1,6 @@
 """Connected components and shortest paths. Each pass is written to the shared folder."""
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -16,6 +17,9 @@ from hirescope.storage.commits import CommitFolder
 # A task works on this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_PER_CHUNK = 100
 
+# Later passes give a task this many edges, since tasks with only a few would contract little.
+_EDGES_PER_TASK = 200_000
+
 
 def components(edges: DataFrame) -> DataFrame:
     """Each ``member`` of the two-column ``edges`` with its ``component``, which is one of them.
@@ -33,8 +37,9 @@ def components(edges: DataFrame) -> DataFrame:
         passes.append((labels, stars.select(F.col("centre").alias("_member"))))
         links = stars.join(labels, "member").where(F.col("centre") != F.col("component"))
         edges = materialize(links.select("centre", "component"))
-        if edges.isEmpty():
+        if not (n_edges := edges.count()):
             break
+        edges = edges.coalesce(math.ceil(n_edges / _EDGES_PER_TASK))
     labels, _ = passes.pop()
     for earlier, centres in reversed(passes):
         labels = materialize(with_component(earlier, "component", labels, skewed_like=centres))

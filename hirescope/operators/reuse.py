@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from hirescope.storage import folders
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``rows`` to an empty ``folder``, by default a temporary one, and read them back.
 
     This cuts the lineage, and gives later joins a true size and columns that they can prune.
     """
     spark = rows.sparkSession
-    path = f"{folders.new_temporary_folder(spark)}/rows"
+    path = f"{folder or folders.new_temporary_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -10,6 +13,8 @@ from hirescope.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("temporary_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -63,8 +68,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def new_temporary_folder(spark: SparkSession) -> str:
     """A new, empty folder in the shared folder, which is removed when the application ends."""
-    path = new_folder(spark, "scratch")
+    path = f"{_scope.get()}/{uuid.uuid4().hex}" if _scope.get() else new_folder(spark, "scratch")
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the temporary folders that this thread makes in the block as soon as it ends."""
+    path = new_temporary_folder(spark)
+    outer = _scope.set(path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)

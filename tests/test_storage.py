@@ -119,6 +119,14 @@ def test_a_cluster_must_name_its_shared_folder():
     assert folders.shared_folder(named) == "hdfs:///shared"
 
 
+def test_a_scope_removes_only_the_temporary_folders_made_in_it(spark):
+    before = folders.new_temporary_folder(spark)
+    with folders.temporary_scope(spark):
+        inside = folders.new_temporary_folder(spark)
+    paths = before, inside, folders.new_temporary_folder(spark)
+    assert [folders.exists(spark, path) for path in paths] == [True, False, True]
+
+
 def test_a_line_file_keeps_its_order_across_splits(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "200"})
     lines = [f"ligne é {number}" if number < 100 or number > 600 else "" for number in range(700)]
