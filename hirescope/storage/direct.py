@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from hirescope.storage import folders
+from hirescope.storage.folders import uri
 
 # Hadoop's names for the stores that PyArrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
@@ -29,7 +29,7 @@ class DirectFolder:
     def resolve(cls, spark: SparkSession, location: str, *, create: bool = False) -> Self:
         """The folder that Spark means by ``location``. Fails here if tasks could not open it."""
         try:
-            folder = cls(*fs.FileSystem.from_uri(arrow_uri(folders.uri(spark, location))))
+            folder = cls(*fs.FileSystem.from_uri(arrow_uri(uri(spark, location))))
             if create:
                 folder.file_system.create_dir(folder.path)
         except (OSError, pa.ArrowException) as error:
