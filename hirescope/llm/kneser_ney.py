@@ -14,6 +14,7 @@ import math
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 import numpy as np
@@ -42,6 +43,9 @@ _UNKNOWN_ID, _START_ID = 0, 1
 _SHARD_TEXT_BYTES = 8 << 20
 _MIN_SHARD_TEXT_BYTES = 512 << 10
 
+# Stored blocks are shuffled in this many waves, so that they never take their disk space twice.
+_WAVES = 3
+
 _COUNTED_AT_ONCE = 8 << 20
 _SCORED_AT_ONCE = 3 << 20
 
@@ -123,7 +127,7 @@ def train_language_model(docs: DataFrame, path: str, order: int = 3) -> Language
         return spread(texts).mapInArrow(count, from_arrow_schema(BLOCKS))
 
     words = counted(lambda some: [_tokens(some).values])
-    vocabulary, _ = _write_table(words, path, shard_bits, order=0)
+    vocabulary, _ = _write_table([words], path, shard_bits, order=0)
     open_vocabulary = _opener(spark, path, shard_bits, vocabulary)
 
     def highest_ngrams(some: pa.Array) -> list[np.ndarray]:
@@ -132,9 +136,11 @@ def train_language_model(docs: DataFrame, path: str, order: int = 3) -> Language
         padded, places = _with_starts(Runs(ids, tokens.bounds), order - 1)
         return [padded[places - back] for back in reversed(range(order))]
 
-    blocks, tables = counted(highest_ngrams), []
+    waves, tables = [counted(highest_ngrams)], []
     for length in range(order, 0, -1):
-        table, blocks = _write_table(blocks, path, shard_bits, length)
+        table, blocks = _write_table(waves, path, shard_bits, length)
+        n_waves = min(_WAVES, 1 << shard_bits)
+        waves = [blocks.where(F.col("shard") % n_waves == wave) for wave in range(n_waves)]
         tables.insert(0, table)
     described = {"shard_bits": shard_bits, "tables": [vocabulary, *tables]}
     folders.write_text(spark, f"{path}/model.json", json.dumps(described))
@@ -177,15 +183,15 @@ def _with_starts(ids: Runs, starts: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _write_table(
-    blocks: DataFrame, path: str, shard_bits: int, order: int
+    waves: list[DataFrame], path: str, shard_bits: int, order: int
 ) -> tuple[dict, DataFrame]:
-    """Sum and write the n-grams of one order, or the vocabulary for order 0.
+    """Sum and write the blocks of n-grams of one order, or of the vocabulary for order 0.
 
     Returns the table's description and the blocks of the order below. Each try of a task writes a
     file of its own, and only those of the tries that Spark commits are described.
     """
     name = f"order-{order}-{uuid.uuid4().hex}"
-    folder = DirectFolder.resolve(blocks.sparkSession, f"{path}/{name}", create=True)
+    folder = DirectFolder.resolve(waves[0].sparkSession, f"{path}/{name}", create=True)
 
     def write(own: pa.Table) -> pa.Table:
         shard = own["shard"][0].as_py()
@@ -203,7 +209,9 @@ def _write_table(
             [pa.Table.from_pylist(summary, _STEP_OUTPUT), *lower], promote_options="default"
         )
 
-    output = store(blocks.groupBy("shard").applyInArrow(write, from_arrow_schema(_STEP_OUTPUT)))
+    layout = from_arrow_schema(_STEP_OUTPUT)
+    outputs = (store(blocks.groupBy("shard").applyInArrow(write, layout)) for blocks in waves)
+    output = reduce(DataFrame.union, outputs)
     shards = output.where("file is not null").select("shard", "file", "figures").collect()
     entries, total, *counts = map(sum, zip([0] * 6, *(row.figures for row in shards)))
     files = sorted((row.shard, row.file) for row in shards)
