@@ -100,10 +100,11 @@ def extract_pages(warehouse: Warehouse, data_dir: str, scope: CrawlScope) -> Dat
             spark,
             counts=settled.agg(*outcome_counts()).first,
             errors=partial(warehouse.keep_rejects, "board_pages", error_pages(settled)),
-            lines=partial(_parts(warehouse).write, as_lines(offers), label, "text"),
         )
-        counts.update(done["counts"].asDict(), appended=done["lines"].count)
-        paths.append(done["lines"].path)
+        # The lines come last, since a restart skips a part that has them.
+        lines = _parts(warehouse).write(as_lines(offers), label, "text")
+        counts.update(done["counts"].asDict(), appended=lines.count)
+        paths.append(lines.path)
     warehouse.report("board_extract", **counts)
     return spark.read.schema(APPENDED_LINES).json(paths)
 

@@ -5,10 +5,12 @@ import statistics
 from bisect import bisect_left
 from collections import Counter
 from datetime import date
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from hirescope.learning import occupations
 from hirescope.learning.features import bag_of
@@ -131,14 +133,15 @@ def test_the_rarest_of_thousands_of_occupations_is_predicted(spark, monkeypatch)
 
 
 def test_rare_terms_among_many_still_count(spark):
-    common = spark.range(0, 300, 1, 1).selectExpr(
+    common = spark.range(0, 600, 1, 1).selectExpr(
         "transform(sequence(1, 700), at -> string(id % 100 * 700 + at)) as words",
         "double(20000 + id % 4 * 20000) as stated",
         "id % 3 = 0 as actual",
     )
     rare = spark.createDataFrame([(["low"], 2e4, False), (["high"], 8e4, True)], common.schema)
     common, rare = (rows.select("*", bag_of("words")).coalesce(1) for rows in (common, rare))
-    examples = common.union(rare).union(rare).coalesce(1)
+    # Each of the 70,000 other terms has six examples, and these two have five.
+    examples = reduce(DataFrame.union, [common, *[rare] * 5]).coalesce(1)
     (_, high), (_, low) = tuples(estimate_pay(examples, rare), "words", "estimate")
     assert high > 2 * low
     (_, hard), (_, easy) = tuples(score_offers(examples, rare), "words", "probability")
