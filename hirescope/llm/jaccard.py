@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.llm.rows import digest, row_digest, store
+from hirescope.llm.rows import digest, row_digest, store, store_only
 from hirescope.llm.signatures import HASHES, Similarity, distinct, exact_similarity, prune
 from hirescope.llm.tables import read_corpus
 from hirescope.llm.tiles import (
@@ -60,15 +60,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     id take part, and a class of only such rows has a null name. Other columns are ignored, and an
     empty table gives no rows.
     """
-    nodes = store(_signed_nodes(docs, similarity))
-    verified = store(_every_link(_family_members(docs, nodes, similarity), similarity))
-    classed = store(
-        _with_class(nodes, connected(verified))
-        .join(verified.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("links"))
-    )
-    names = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    texts = lookup(classed, names, ["root"]).select("key", "class_id", "n_links")
+    texts = store_only(docs.sparkSession, partial(_linked_texts, docs, similarity))
     return lookup(store(docs.select("doc_id", _text_key())), texts, ["key"]).drop("key")
 
 
@@ -78,13 +70,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     A null id comes last, and a hash of the row settles ties. Links are not counted, so texts that
     are already known to share a class are not compared, and a large class costs linear time.
     """
-    nodes = store(_signed_nodes(docs, similarity))
-    members = _family_members(docs, nodes, similarity)
-    classes = connect(members, _BLOCK_SHINGLES, partial(_verified_links, similarity))
-    by_id = F.isnull("doc_id"), "doc_id"
-    first_text = F.min_by("key", F.struct(*by_id, "key")).alias("key")
-    firsts = _with_class(nodes, classes).groupBy("root").agg(first_text)
-    first_row = F.min_by(F.struct("*"), F.struct(*by_id, row_digest(docs))).alias("document")
+    firsts = store_only(docs.sparkSession, partial(_first_texts, docs, similarity))
+    first_row = F.min_by(F.struct("*"), _by_id(row_digest(docs))).alias("document")
     texts = docs.groupBy(_text_key()).agg(first_row)
     return texts.join(firsts, "key", "left_semi").select("document.*")
 
@@ -94,6 +81,32 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(read_corpus(spark, data_dir))
 
 
+def _linked_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``key``, ``class_id`` and ``n_links`` of each distinct text."""
+    nodes = store(_signed_nodes(docs, similarity))
+    verified = store(_every_link(_family_members(docs, nodes, similarity), similarity))
+    classed = store(
+        _with_class(nodes, connected(verified))
+        .join(verified.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("links"))
+    )
+    names = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    return lookup(classed, names, ["root"]).select("key", "class_id", "n_links")
+
+
+def _first_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``key`` of the text with the smallest id in each class."""
+    nodes = store(_signed_nodes(docs, similarity))
+    members = _family_members(docs, nodes, similarity)
+    classes = connect(members, _BLOCK_SHINGLES, partial(_verified_links, similarity))
+    first = F.min_by("key", _by_id(F.col("key"))).alias("key")
+    return _with_class(nodes, classes).groupBy("root").agg(first).drop("root")
+
+
+def _by_id(tie_breaker: Column) -> Column:
+    return F.struct(F.isnull("doc_id"), "doc_id", tie_breaker)
+
+
 def _text_key() -> Column:
     return digest(text_or_empty()).alias("key")
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirescope.llm.rows import repeat_rows, row_digest, store, with_offset
+from hirescope.llm.rows import repeat_rows, row_digest, store, store_only, with_offset
 from hirescope.llm.tables import read_corpus
 from hirescope.llm.words import count_words, text_or_empty
 from hirescope.operators.sizing import spread
@@ -89,8 +89,13 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Texts stay whole: the one document at which a source ends stays if half of it is taken.
     """
-    passes = plan_mix(docs, recipe).pieces.groupBy("key", "row", "epoch", "size").sum("words")
-    uses = store(passes.where(2 * F.col("sum(words)") >= F.col("size")).groupBy("key").count())
+
+    def count_uses() -> DataFrame:
+        passes = plan_mix(docs, recipe).pieces.groupBy("key", "row", "epoch", "size")
+        taken = passes.agg(F.sum("words").alias("words"))
+        return taken.where(2 * F.col("words") >= F.col("size")).groupBy("key").count()
+
+    uses = store_only(docs.sparkSession, count_uses)
     distinct = docs.groupBy(row_digest(docs).alias("key")).agg(F.first(F.struct("*")).alias("row"))
     return repeat_rows(distinct.join(uses, "key"), "key", "count", "copy").select("row.*")
 

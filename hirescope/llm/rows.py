@@ -1,14 +1,15 @@
 """Identifying, numbering and storing rows without trusting their ids or gathering a group."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, NumericType, StringType
 
 from hirescope.operators.ordered import split_sequences, with_running_total
 from hirescope.operators.reuse import materialize
 from hirescope.operators.sizing import shuffle_partitions
+from hirescope.storage import folders
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _REPEATS_PER_TASK = 10_000
@@ -30,7 +31,7 @@ def row_digest(rows: DataFrame) -> Column:
     return digest(*values)
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, free the shuffles that made them, and read them back.
 
     Left alone, Spark keeps shuffle files until the next garbage collection, so a job of several
@@ -40,11 +41,18 @@ def store(rows: DataFrame) -> DataFrame:
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, folder)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def store_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``store`` the result of ``compute``, and remove all that it stored on the way there."""
+    folder = folders.new_temporary_folder(spark)
+    with folders.temporary_scope(spark):
+        return store(compute(), folder)
+
+
 def with_offset(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, name: str
 ) -> DataFrame:
