@@ -66,6 +66,8 @@ class Encoder:
         known = len(self._pieces)
         numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
         self._pieces = numbered.dictionary
+        # Arrow would keep the hash table's memory for a reuse that may never come.
+        pa.default_memory_pool().release_unused()
         values, sizes = [self._ids.values[: self._ids.bounds[known]]], [self._ids.sizes[:known]]
         for new in text_slices(self._pieces[known:], _LIBRARY_BATCH_BYTES):
             encoded = self._tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)

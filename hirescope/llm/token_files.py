@@ -34,7 +34,7 @@ _PART = pa.schema(
 )
 
 _MIN_PART_BYTES = 1 << 20
-_ENCODED_AT_ONCE = 6 << 20
+_ENCODED_AT_ONCE = 4 << 20
 _TOKENS_READ_AT_ONCE = 1 << 20
 
 
@@ -124,7 +124,7 @@ def token_id_files(
 
 
 def _part_count(texts: DataFrame, part_bytes: int) -> int:
-    """Few parts, since each encodes its words anew, but whole rounds of them for all cores."""
+    """Few parts, since each encodes its words anew, but the same number for every core."""
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     worthwhile = math.ceil(size / _MIN_PART_BYTES)
     cores = min(texts.sparkSession.sparkContext.defaultParallelism, worthwhile)
