@@ -3,7 +3,10 @@
 Everything here is a column expression: there is no shuffle, and no Python runs on the executors.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +18,7 @@ from hirescope.operators.sizing import spread
 
 _SYMBOL = r"[#*$%&|<>]"
 _SENTENCE_END = r"""[.!?…؟।]["'”’»)\]]*+(?:\s|$)|[。！？]"""
-_MENU_SEPARATOR = r"[|>»›•·]"
+_MENU_SEPARATORS = "|>»›•·"
 
 # What notices about cookies, licences and accounts say, in English, French, German and Spanish.
 _NOTICES = (
@@ -56,11 +59,13 @@ class QualityRules:
     def broken_by(self, line: Column) -> Column:
         """The name of the first rule that a line breaks, or null. A blank line breaks none."""
         length = F.length(line)
-        separators, symbols, capitals = (
-            F.regexp_count(line, F.lit(kind)) for kind in (_MENU_SEPARATOR, _SYMBOL, r"\p{Lu}")
+        kinds = f"[{_MENU_SEPARATORS}]", _SYMBOL, r"\p{Lu}"
+        separators, symbols, capitals = (F.regexp_count(line, F.lit(kind)) for kind in kinds)
+        # Plain searches settle most lines, at a fraction of the cost of the patterns behind them.
+        is_menu = reduce(or_, map(line.contains, _MENU_SEPARATORS)) & (
+            separators >= F.greatest(F.lit(2), length / self.max_menu_item_chars - 1)
         )
-        is_menu = separators >= F.greatest(F.lit(2), length / self.max_menu_item_chars - 1)
-        is_notice = (length <= self.max_notice_chars) & line.rlike("(?iu)" + "|".join(_NOTICES))
+        is_notice = (length <= self.max_notice_chars) & F.lower(line).rlike("|".join(_NOTICES))
         shouted = F.greatest(F.lit(self.min_shouted_capitals), length * self.max_capital_share)
         return (
             F.when(~line.rlike(WORD), None)
@@ -68,7 +73,7 @@ class QualityRules:
             .when(is_notice, "boilerplate")
             .when(symbols > length * self.max_symbol_share, "symbols")
             .when(capitals >= shouted, "capitals")
-            .when(~line.rlike(_SENTENCE_END), "punctuation")
+            .when(~line.endswith(".") & ~line.rlike(_SENTENCE_END), "punctuation")
         )
 
 
@@ -168,17 +173,7 @@ def _repeated_windows(words: Column) -> Column:
     """
 
     def window(at: Column) -> list[Column]:
-        return [words[at + offset] for offset in range(_WINDOW)]
-
-    def with_equal_neighbour(items: Column, value_of) -> Column:
-        def keep(ordered: Column) -> Column:
-            return F.filter(
-                ordered,
-                lambda item, place: (value_of(item) == value_of(F.get(ordered, place - 1)))
-                | (value_of(item) == value_of(F.get(ordered, place + 1))),
-            )
-
-        return bind(F.sort_array(items), keep)
+        return [words[at], *(words[at + offset] for offset in range(1, _WINDOW))]
 
     def spelt_out(packed: Column) -> Column:
         at = packed.bitwiseAND(2**31 - 1).cast("int")
@@ -186,11 +181,23 @@ def _repeated_windows(words: Column) -> Column:
 
     places = F.array_repeat(F.lit(0), F.size(words) - (_WINDOW - 1))
     hashed = F.transform(places, lambda _, at: F.shiftleft(F.xxhash64(*window(at)), 31) + at)
-    suspects = with_equal_neighbour(hashed, lambda packed: F.shiftright(packed, 31))
-    repeated = with_equal_neighbour(F.transform(suspects, spelt_out), lambda run: run["words"])
+    suspects = _with_a_twin(hashed, lambda a, b: F.shiftright(a.bitwiseXOR(b), 31) == 0)
+    repeated = _with_a_twin(F.transform(suspects, spelt_out), lambda a, b: a.words == b.words)
     return F.sort_array(repeated["at"])
 
 
+def _with_a_twin(items: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
+    """The items that are the twin of a neighbour once they are sorted."""
+
+    def keep(ordered: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(ordered) - 1)
+        firsts = F.filter(places, lambda at: are_twins(F.get(ordered, at), F.get(ordered, at + 1)))
+        both = F.array_distinct(F.flatten(F.transform(firsts, lambda at: F.array(at, at + 1))))
+        return F.transform(both, lambda at: ordered[at])
+
+    return bind(F.sort_array(items), keep)
+
+
 def _covered_words(starts: Column) -> Column:
     own = F.transform(
         starts, lambda at, place: F.least(at - F.get(starts, place - 1), F.lit(_WINDOW))
