@@ -52,11 +52,11 @@ def connect(
 ) -> DataFrame:
     """The ``connected`` nodes under all the links that ``links_in`` would find within groups.
 
-    A first round looks only within blocks, which is linear and connects nearly all of a group of
+    A first pass looks only within blocks, which is linear and connects nearly all of a group of
     near copies. The second compares the rest of a large group, but not the members of its largest
     component with each other, since that could connect nothing new.
     """
-    known = connected(links_in(into_blocks(rows)))
+    known = connected(store(links_in(into_blocks(rows)).select("node", "root").distinct()))
     large = rows.where("blocks > 1")
     if large.isEmpty():
         return known
@@ -71,7 +71,10 @@ def connect(
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """Each ``node`` that is linked to a ``root``, now with one root for its whole component."""
+    """Each ``node`` that is linked to a ``root``, now with one root for its whole component.
+
+    ``links`` should be stored, or each task would need a second Python worker to make them.
+    """
     labels = components(links.select("node", "root"))
     return store(labels.selectExpr("bigint(member) as node", "bigint(component) as root"))
 
