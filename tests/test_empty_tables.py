@@ -12,6 +12,7 @@ from tests.support import land
 FIXED_ROWS = {
     "board_report_job": 5,
     "models_build_job": 3,
+    "snapshot_export_job": 75,
     "source_completeness": 16,
     "stat_request_grid": 2475,
 }
@@ -30,4 +31,6 @@ def test_empty_tables(spark, empty_dir, tmp_path, function):
     writes = "output_dir" in inspect.signature(function).parameters
     rows = function(spark, empty_dir, **{"output_dir": str(tmp_path)} if writes else {}).collect()
     assert len(rows) == FIXED_ROWS.get(function.__name__, 0)
-    assert all(None not in tuple(row) for row in rows)
+    # Only text columns have a size in bytes.
+    nulls = {name for row in rows for name, value in row.asDict().items() if value is None}
+    assert nulls <= {"n_bytes"}
