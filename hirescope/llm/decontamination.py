@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from hirescope.llm.alignment import MATCH, best_end, start_of
 from hirescope.llm.rows import digest, store
 from hirescope.llm.tables import read_corpus
-from hirescope.llm.words import Runs, hash_bare_words, ngram_hashes, ranges, row_slices
+from hirescope.llm.words import Runs, bounds_of, hash_bare_words, ngram_hashes, ranges, row_slices
 from hirescope.operators.sizing import spread
 from hirescope.operators.skew import lookup
 
@@ -42,8 +42,8 @@ _SEED_LENGTHS = (3, 4, 6, 8)
 # Words are counted in this many cells. Sharing one only makes a word seem more common.
 _WORD_CELLS = 1 << 16
 
-# A run in more items than this is their template, and a seed only of items with nothing rarer.
-_MAX_ITEMS_PER_SEED = 16
+# A run in more items than this is part of their template, such as the wording of a question type.
+_TEMPLATE_ITEMS = 16
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,8 @@ class LeakRules:
     Its alignment must score ``min_similarity`` of a perfect copy, but no less than ``min_words``
     matching words would, or the whole item if that is shorter. A score worth ``sure_words`` words
     is enough for an item of any length. A run is rare if its words, drawn independently by their
-    frequencies in the corpus, have a chance below ``2 ** -seed_bits``.
+    frequencies in the corpus, have a chance below ``2 ** -seed_bits``. A template that many items
+    share is no leak by itself, except of the items of which it makes up ``min_similarity``.
     """
 
     min_similarity: float = 0.5
@@ -138,10 +139,11 @@ class _SeedIndex:
         self._rules = rules
         self._item_ids = items["item_id"].to_pylist()
         self._items = hash_bare_words(items["text"].combine_chunks())
-        seeds = _rare_runs(self._items, word_bits, rules.seed_bits).drop_duplicates()
-        sharers = seeds.groupby("seed")["item"].transform("size")
-        fewest = sharers.groupby(seeds["item"]).transform("min")
-        seeds = seeds[sharers <= np.maximum(fewest, _MAX_ITEMS_PER_SEED)].sort_values("seed")
+        runs = _rare_runs(self._items, word_bits, rules.seed_bits)
+        seeds = _without_templates(runs, self._items, rules.min_similarity).sort_values("item")
+        per_item = np.bincount(seeds["item"], minlength=len(self._item_ids))
+        self._own_seeds = Runs(seeds["seed"].to_numpy(), bounds_of(per_item))
+        seeds = seeds.sort_values("seed")
         self._seeds, self._owners = seeds["seed"].to_numpy(), seeds["item"].to_numpy()
         # One look at this sparse table turns away most runs, without a binary search.
         self._shift = 60 - max(len(seeds), 1 << 14).bit_length()
@@ -151,24 +153,33 @@ class _SeedIndex:
     def leaks(self, texts: Runs) -> Iterator[tuple]:
         """The text's number, item id, score, similarity, first and end word of each leak."""
         hits = self._hits(texts)
-        for (text, item), rows in hits.groupby(["text", "item"]).indices.items():
-            words, item_words = texts.run(text), self._items.run(item)
-            places = np.unique(hits["at"].to_numpy()[rows])
-            if best := self._best_copy(item_words, words, places):
-                score, first, end = best
-                yield text, self._item_ids[item], score, score / MATCH / len(item_words), first, end
+        places, seeds = hits["at"].to_numpy(), hits["seed"].to_numpy()
+        for text, rows in hits.groupby("text").indices.items():
+            for item in self._items_with(seeds[rows]):
+                words = self._items.run(item)
+                near = places[rows[np.isin(seeds[rows], self._own_seeds.run(item))]]
+                if best := self._best_copy(words, texts.run(text), np.unique(near)):
+                    score, first, end = best
+                    yield text, self._item_ids[item], score, score / MATCH / len(words), first, end
 
     def _hits(self, texts: Runs) -> pd.DataFrame:
+        """Each ``seed`` in a ``text`` and the word it is ``at``, however many items it has."""
         found = []
         for length in _SEED_LENGTHS:
             runs = ngram_hashes(texts.values, length)
             at = np.flatnonzero(self._may_be_seed[(runs >> self._shift).view(np.int64)])
             text = np.searchsorted(texts.bounds, at, "right") - 1
-            first, end = (self._seeds.searchsorted(runs[at], side) for side in ("left", "right"))
-            owners = (end - first) * (at + length <= texts.bounds[text + 1])
-            places = np.repeat([text, at - texts.bounds[text]], owners, axis=1)
-            found.append([*places, self._owners[ranges(first, owners)]])
-        return pd.DataFrame(np.hstack(found).T, columns=["text", "at", "item"])
+            _, owners = self._owner_ranges(runs[at])
+            hits = pd.DataFrame({"text": text, "at": at - texts.bounds[text], "seed": runs[at]})
+            found.append(hits[(owners > 0) & (at + length <= texts.bounds[text + 1])])
+        return pd.concat(found, ignore_index=True)
+
+    def _items_with(self, seeds: np.ndarray) -> np.ndarray:
+        return np.unique(self._owners[ranges(*self._owner_ranges(np.unique(seeds)))])
+
+    def _owner_ranges(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first, end = (self._seeds.searchsorted(seeds, side) for side in ("left", "right"))
+        return first, end - first
 
     def _best_copy(self, item: np.ndarray, words: np.ndarray, places: np.ndarray) -> tuple | None:
         """The best alignment that counts as a copy, in the passages around these seeds."""
@@ -211,7 +222,7 @@ def _word_bits(texts: DataFrame) -> np.ndarray:
 
 
 def _rare_runs(items: Runs, word_bits: np.ndarray, seed_bits: float) -> pd.DataFrame:
-    """The ``seed`` that starts at each word of an ``item``, if there is one."""
+    """The ``seed`` that starts ``at`` each word of an ``item``, if any, and its ``length``."""
     bits_before = np.concatenate([[0], np.cumsum(word_bits[_cells(items.values)])])
     item = np.repeat(np.arange(len(items.sizes)), items.sizes)
     at, found = np.arange(len(item)), []
@@ -219,7 +230,22 @@ def _rare_runs(items: Runs, word_bits: np.ndarray, seed_bits: float) -> pd.DataF
         at = at[at + length <= items.bounds[item[at] + 1]]
         bits = bits_before[at + length] - bits_before[at]
         is_rare = (bits >= seed_bits) | (length == _SEED_LENGTHS[-1])
-        seeds = ngram_hashes(items.values, length)[at[is_rare]]
-        found.append(pd.DataFrame({"seed": seeds, "item": item[at[is_rare]]}))
-        at = at[~is_rare]
+        rare, at = at[is_rare], at[~is_rare]
+        seeds = ngram_hashes(items.values, length)[rare]
+        columns = {"seed": seeds, "item": item[rare], "at": rare, "length": length}
+        found.append(pd.DataFrame(columns))
     return pd.concat(found, ignore_index=True)
+
+
+def _without_templates(runs: pd.DataFrame, items: Runs, min_similarity: float) -> pd.DataFrame:
+    """The distinct pairs of ``seed`` and ``item``, without the runs that are only a template.
+
+    An item keeps those too if it has nothing rarer, or if they cover enough of it to be a copy.
+    """
+    sharers = runs.groupby("seed")["item"].transform("nunique")
+    fewest = sharers.groupby(runs["item"]).transform("min")
+    is_template = (sharers > np.maximum(fewest, _TEMPLATE_ITEMS)).to_numpy()
+    is_covered = np.zeros(len(items.values), bool)
+    is_covered[ranges(*runs.loc[is_template, ["at", "length"]].to_numpy(np.int64).T)] = True
+    is_enough = np.diff(bounds_of(is_covered)[items.bounds]) >= min_similarity * items.sizes
+    return runs.loc[~is_template | is_enough[runs["item"]], ["seed", "item"]].drop_duplicates()

@@ -70,6 +70,15 @@ def test_the_template_of_many_items_is_no_leak(spark):
     assert tuples(find_leaks(docs, items), "doc_id", "item_id") == [(2, 7)]
 
 
+def test_a_further_variant_of_many_nearly_equal_items_leaks_them_all(spark):
+    def variant(number):
+        return " ".join([*WORDS[:20], f"figure{number}", *WORDS[20:]])
+
+    items = items_of(spark, [(number, variant(number)) for number in range(40)])
+    docs = documents(spark, [(1, hidden([variant(99)])), *CLEAN])
+    assert tuples(find_leaks(docs, items), "doc_id", "item_id") == [(1, n) for n in range(40)]
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, []), items_of(spark)).count() == 0
     assert drop_contaminated(documents(spark, COPIES[:2]), items_of(spark, [])).count() == 2
