@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hirescope.functions.arrays import bind
 from hirescope.llm.rows import repeat_rows, row_digest, store, store_only, with_offset
 from hirescope.llm.tables import read_corpus
-from hirescope.llm.words import count_words, text_or_empty
+from hirescope.llm.words import WORD, count_words, text_or_empty
 from hirescope.operators.sizing import spread
 from hirescope.operators.skew import lookup
 
@@ -38,6 +39,12 @@ class Recipe:
     block_words: int = 2048
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        shares_are_sound = all(0 <= share < math.inf for share in (*weights, self.volume))
+        if not (shares_are_sound and any(weights) and min(self.max_epochs, self.block_words) > 0):
+            raise ValueError(f"Not a usable recipe: {self}")
+
     def weight(self, source: Column, number: Column) -> Column:
         """The weight of a source, which is number ``number`` from 0 in order."""
         if isinstance(self.weights, Mapping):
@@ -100,6 +107,37 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return repeat_rows(distinct.join(uses, "key"), "key", "count", "copy").select("row.*")
 
 
+def mix_blocks(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """The mix as a trainer reads it: for each ``slot``, the ``source`` and ``words`` of its block.
+
+    ``passages`` lists the block's parts in order, each with its ``doc_id`` and its ``text`` as it
+    stands in the document, from its first word up to the next part's. Odd rows are treated as in
+    ``plan_mix``. A text is cut once per pass, however many blocks it spans.
+    """
+    span = F.struct("slot", "offset", "first_word", "words")
+    passes = plan_mix(docs, recipe).pieces.groupBy("key", "row", "epoch")
+    spans = store(passes.agg(F.collect_list(span).alias("spans")))
+    firsts = (F.first(name).alias(name) for name in ("doc_id", "source", "text"))
+    texts = docs.groupBy(row_digest(docs).alias("key")).agg(*firsts)
+
+    def cut(words: Column) -> Column:
+        def with_text(span: Column) -> Column:
+            own = F.slice(words, (span["first_word"] + 1).cast("int"), span["words"].cast("int"))
+            return span.withField("text", F.concat_ws("", own))
+
+        return F.transform("spans", with_text)
+
+    spaced_words = F.regexp_extract_all("text", F.lit(rf"{WORD}\s*"), 0)
+    pieces = lookup(spans, texts, ["key"], "inner").select(
+        "doc_id", "source", F.inline(bind(spaced_words, cut))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text")))
+    return pieces.groupBy("slot", "source").agg(
+        F.sum("words").alias("words"),
+        F.transform(in_order, lambda passage: passage.dropFields("offset")).alias("passages"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str, recipe: Recipe = DEFAULT_RECIPE) -> DataFrame:
     """How many words the mix takes from each document, and the first slot that holds any."""
     mix = plan_mix(spread(read_corpus(spark, data_dir)), recipe)

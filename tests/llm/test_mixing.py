@@ -6,7 +6,14 @@ from itertools import cycle
 import numpy as np
 import pytest
 
-from hirescope.llm.mixing import Recipe, golden_stride, mix_documents, plan_mix, source_mix
+from hirescope.llm.mixing import (
+    Recipe,
+    golden_stride,
+    mix_blocks,
+    mix_documents,
+    plan_mix,
+    source_mix,
+)
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_extras, words_of
 from tests.support import tuples
 
@@ -75,8 +82,34 @@ def test_mixed_documents_are_whole_and_the_same_for_any_layout(spark):
     assert tuples(again, "doc_id", "text", "source") == chosen
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_blocks_of_one_epoch_spell_out_every_document(spark):
+    rows = [*odd_rows(), *((n, prose(n, 37).replace(". ", ".\n\n"), "a") for n in range(30))]
+    recipe = Recipe((1,), block_words=50)
+    blocks = sorted(mix_blocks(with_extras(documents(spark, rows)), recipe).collect())
+    assert [block.slot for block in blocks] == list(range(len(blocks)))
+    by_source, by_document = defaultdict(list), defaultdict(str)
+    for block in blocks:
+        assert block.words == sum(len(words_of(passage.text)) for passage in block.passages)
+        by_source[block.source].append(block.words)
+        for doc_id, text in block.passages:
+            by_document[doc_id, block.source] += text
+    assert all(set(sizes[:-1]) <= {50} for sizes in by_source.values())
+    worded = Counter(row for row in rows if words_of(row[1]))
+    assert by_document == {(n, source): text * k for (n, text, source), k in worded.items()}
+
+
+@pytest.mark.parametrize(
+    "settings", [((),), ((0, 0),), ({"a": -1, "b": 2},), ((1,), float("nan")), ((1,), 1.0, 0)]
+)
+def test_an_unusable_recipe_is_refused(settings):
+    with pytest.raises(ValueError, match="recipe"):
+        Recipe(*settings)
+
+
 def test_an_empty_table(spark):
     assert mix_documents(documents(spark, []), RECIPE).count() == 0
+    assert mix_blocks(documents(spark, []), RECIPE).count() == 0
 
 
 def test_a_very_long_text_spans_many_blocks(spark):
