@@ -3,18 +3,27 @@
 import re
 from dataclasses import dataclass, field
 
-# name = , "name": , name: type = , ['name'] => , name := , name += and <name>
+# No text without a match of this holds an assignment.
+MAY_ASSIGN = r"""[:=]|</|\([ \t]*["']|#[ \t]*define"""
+
+# name = , "name": , name: type = , ['name'] => , name := , name += , <name> , f("name", and #define
 _TARGET = re.compile(
     r"""(?<![\w.-])-{0,2}(?P<name>[A-Za-z_][\w.-]*+)["']?\]?[ \t]*+
         (?::[ \t]*+[&A-Za-z]++\??[ \t]++(?==))?(?P<sign>:=|=>|\+=|=(?!=)|:(?!//))[ \t]*+
-      | <(?P<tag>[A-Za-z_][\w.-]*+)>(?P<content>[^<>\s]++)(?=</)""",
+      | <(?P<tag>[A-Za-z_][\w.-]*+)>(?P<content>[^<>\s]++)(?=</)
+      | (?<=\w)\([ \t]*+["'](?P<argument>[A-Za-z_][\w.-]*+)["'][ \t]*+,[ \t]*+
+      | \#[ \t]*+define[ \t]++(?P<macro>[A-Za-z_]\w*+)[ \t]++""",
     re.VERBOSE,
 )
+# Only a string in triple quotes goes on past the end of its line.
 _OPERAND = re.compile(
-    r"""[bfru@]?(?P<quote>"{3}|'{3}|["'`])(?P<quoted>(?:\\.|(?!(?P=quote)).)*+)(?P=quote)
+    r"""[bfru@]?(?P<quote>(?P<triple>"{3}|'{3})|["'`])
+        (?P<quoted>(?:\\.|(?!(?P=quote))(?(triple)[\s\S]|.))*+)(?P=quote)
       | (?P<bare>(?:\$\{\w+\}|[^\s"'`,;&(){}\[\]<>])++)(?![(\[])""",
     re.VERBOSE,
 )
+# scheme://user:password@host
+_URL_PASSWORD = re.compile(r"""://[^\s:/@"']*+:([^\s/@"']++)@""")
 _JOINER = re.compile(r"[ \t]*+\+[ \t]*+|[ \t]++\.[ \t]++")
 _INTERPOLATION = re.compile(r"\$?\{(\w+)\}|\$([A-Za-z_]\w*)")
 _IDENTIFIER = re.compile(r"[A-Za-z_.]+|\$[A-Za-z_]\w*")
@@ -52,7 +61,8 @@ def lex_assignments(text: str) -> list[Assignment]:
     """The assignments of a text in order, with each known name replaced by its latest value.
 
     An assignment inside another one's value is found too, as in a URL or a connection string. In a
-    pair of settings ``name: x`` and ``value: y``, the target of ``y`` is ``x``.
+    pair of settings ``name: x`` and ``value: y``, the target of ``y`` is ``x``. A call assigns its
+    second argument to the name in its first, and a URL assigns a password to ``password``.
     """
     found: list[Assignment] = []
     constants: dict[str, Assignment] = {}
@@ -61,21 +71,31 @@ def lex_assignments(text: str) -> list[Assignment]:
     for target in _TARGET.finditer(text):
         if target.start() < inner_end:
             continue
-        name = target["name"] or target["tag"]
+        name = target["name"] or target["tag"] or target["argument"] or target["macro"]
         assignment = Assignment(announced if announced and name.lower() == "value" else name)
         if target["sign"] == "+=" and name in constants:
             assignment.add_constant(constants[name])
         start = target.start("content") if target["tag"] else target.end()
         end = _read_value(text, start, assignment, constants)
+        if not assignment.length and _is_shell_variable(target) and text[start:end].isalpha():
+            assignment.add_literal(text, start, end)
         if target.start() < outer_end:
             inner_end = end
         outer_end = max(outer_end, end)
         announced = text[start:end].strip("\"'") if name.lower() in ("name", "key") else None
         constants[assignment.name] = assignment
         found.append(assignment)
+    for url in _URL_PASSWORD.finditer(text):
+        found.append(Assignment("password"))
+        _interpolate(text, *url.span(1), found[-1], constants)
     return found
 
 
+def _is_shell_variable(target: re.Match) -> bool:
+    """Whether this is ``NAME=``, after which a bare word is text and not an unknown variable."""
+    return bool(target["name"]) and target["name"].isupper() and target[0] == f"{target['name']}="
+
+
 def _read_value(text: str, at: int, into: Assignment, constants: dict[str, Assignment]) -> int:
     """Read operands for as long as they are joined, and return where they end."""
     while operand := _OPERAND.match(text, at):
