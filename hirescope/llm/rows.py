@@ -1,6 +1,7 @@
 """Identifying, numbering and storing rows without trusting their ids or gathering a group."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,19 +32,25 @@ def row_digest(rows: DataFrame) -> Column:
     return digest(*values)
 
 
-def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write ``rows`` to the shared folder, free the shuffles that made them, and read them back.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each write in the block as soon as it is complete.
 
     Left alone, Spark keeps shuffle files until the next garbage collection, so a job of several
     steps would need the disk space of all of them at once.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows, folder)
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``rows`` to the shared folder, free the shuffles that made them, and read them back."""
+    with releasing_shuffles(rows.sparkSession):
+        return materialize(rows, folder)
 
 
 def store_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
