@@ -5,6 +5,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from hirescope.llm.decontamination import drop_contaminated
 from hirescope.llm.jaccard import drop_near_duplicates
 from hirescope.llm.mixing import DEFAULT_RECIPE, mix_documents
 from hirescope.llm.quality import keep_good_documents
-from hirescope.llm.rows import store
 from hirescope.llm.sharding import write_shards
+from hirescope.llm.stages import fingerprint, run_stages
 from hirescope.llm.tables import read_corpus
 from hirescope.operators.sizing import spread
 from hirescope.session import build_session
@@ -58,21 +59,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, path: str | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Apply all stages to the documents table. Each one's result is written and read again.
 
     The shards go to the new folder ``path``. Without one, they last only as long as the session.
+    With a ``work_dir``, the other stages' results stay there, and a run on the same files skips
+    the stages that an earlier run completed. Take a new one after changing what a stage does.
     """
     docs = read_corpus(spark, sf_dir)
+    inputs = fingerprint(docs, read_corpus(spark, sf_dir, "benchmark"))
     *preparing, (_, finish) = STAGES
-    for _, stage in preparing:
-        docs = store(stage(spark, docs, sf_dir))
-    return finish(spark, docs, sf_dir, path)
+    folder = f"{work_dir or folders.new_temporary_folder(spark)}/{inputs}"
+    return finish(spark, run_stages(preparing, docs, sf_dir, folder), sf_dir, path)
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="From raw documents to shuffled training shards.")
     parser.add_argument("--data", required=True, help="folder of the documents and benchmark")
     parser.add_argument("--output", required=True, help="new folder for the shards")
+    parser.add_argument("--work", help="folder that keeps finished stages, to resume after a stop")
     options = parser.parse_args()
-    run(build_session(), options.data, options.output)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("hirescope").setLevel(logging.INFO)
+    run(build_session(), options.data, options.output, options.work)
