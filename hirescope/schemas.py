@@ -172,6 +172,13 @@ KEYS = {
     "competences_extraites": LINK_KEY,
 }
 
+# The order of the rows in a table's files, so that filters on these columns skip most pages.
+SORT_ORDERS = {
+    "offres": ("date_publication", "secteur_activite"),
+    "board_offres": ("date_publication",),
+    "raw_stat_acces_emploi": ("code_rome", "code_departement"),
+}
+
 # Tables that were filled without a key, and may hold one many times.
 UNKEYED_AT_FIRST = ("raw_stat_acces_emploi", "competences_extraites")
 

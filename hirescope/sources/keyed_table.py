@@ -27,7 +27,7 @@ class KeyedTable:
     ``initial`` is what the table holds until its first write. Without ``version`` columns, a later
     merge replaces an earlier one. With them, the row with the highest version wins whenever it
     arrives, and null is the lowest version. ``has_repeats`` says that the initial rows may hold a
-    key more than once.
+    key more than once. Each file of a snapshot is in order of ``sort_by``, which takes no shuffle.
     """
 
     folder: CommitFolder
@@ -36,6 +36,7 @@ class KeyedTable:
     version: Sequence[str] = ()
     initial: DataFrame | None = None
     has_repeats: bool = False
+    sort_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """The current rows. Stored columns outside the layout are kept, after the others."""
@@ -64,13 +65,14 @@ class KeyedTable:
             self.folder.write(updates, _CHANGES)
             self._compact_if_due()
         elif self.initial is None:
-            self.folder.write(updates, _SNAPSHOT)
+            self.replace(updates)
         else:
-            self.folder.write(self._upsert(self.read(), updates), _SNAPSHOT)
+            self.replace(self._upsert(self.read(), updates))
 
     def replace(self, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table."""
-        return self.folder.write(rows, _SNAPSHOT)
+        order = [name for name in self.sort_by if name in rows.columns]
+        return self.folder.write(rows.sortWithinPartitions(order) if order else rows, _SNAPSHOT)
 
     def migrate(self) -> list[str]:
         """Create the table, or store the columns of the layout that it lacks. Returns these."""

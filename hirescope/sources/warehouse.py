@@ -19,6 +19,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hirescope.schemas import SORT_ORDERS
 from hirescope.sources.keyed_table import KeyedTable
 from hirescope.storage import folders
 from hirescope.storage.commits import CommitFolder, Written
@@ -47,7 +48,8 @@ class Warehouse:
         has_repeats: bool = False,
     ) -> KeyedTable:
         """A keyed table, which its first write creates."""
-        return KeyedTable(self.folder("tables", name), layout, keys, version, initial, has_repeats)
+        folder, sort_by = self.folder("tables", name), SORT_ORDERS.get(name, ())
+        return KeyedTable(folder, layout, keys, version, initial, has_repeats, sort_by)
 
     def export(self, name: str, rows: DataFrame, label: str = "export") -> Written:
         """Publish ``rows`` as zstd Parquet in place of the previous export of that name."""

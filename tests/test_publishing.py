@@ -15,7 +15,7 @@ from hirescope.plans.models import offres_tension
 from hirescope.plans.skill_demand import skill_shortage
 from hirescope.schemas import CORE_OFFERS
 from hirescope.sources.snapshots import publish
-from hirescope.sources.tables import read_table
+from hirescope.sources.tables import read_table, stored_table
 from hirescope.sources.warehouse import Warehouse
 from hirescope.streaming.deliveries import stream_offer_upsert
 from tests.support import land, last_report, table, tuples
@@ -131,3 +131,15 @@ def test_the_command_line_takes_line_files_to_a_named_export(tmp_path):
     assert {row["titre"] for row in pq.read_table(export).to_pylist()} == {"last", None}
     assert cli.main(["export", "unknown", str(export), *data]) == 2
     assert cli.main(["export", "board_offres", str(lines / "a.jsonl" / "below"), *data]) == 1
+
+
+def test_a_filter_on_the_date_skips_most_of_an_export(spark, tmp_path):
+    day = "date_add(date '2025-01-01', int(id % 400)) as date_publication"
+    offers = spark.range(0, 400_000, 1, 1).selectExpr(day, "string(id) as id")
+    warehouse = Warehouse(spark, str(tmp_path))
+    stored = stored_table(warehouse, str(tmp_path), "offres")
+    stored.merge(offers.unionByName(stored.read(), allowMissingColumns=True))
+    one_day = warehouse.export_table("offres", stored).rows.where("date_publication = '2025-06-01'")
+    assert len(one_day.collect()) == 1000
+    scan = one_day._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 1000 <= scan.longMetric("numOutputRows").value() <= 40_000
