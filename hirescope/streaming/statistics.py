@@ -1,8 +1,9 @@
-"""A stream over the landed responses of the statistics API."""
+"""Streams over the landed responses of the statistics API."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hirescope.operators.keyed import latest_per_key, without_stale
 from hirescope.plans.statistics import (
     ARRIVAL,
     check_statistics,
@@ -10,31 +11,56 @@ from hirescope.plans.statistics import (
     valid_statistics,
 )
 from hirescope.schemas import STATISTIC_KEY, STATISTICS
-from hirescope.sources.tables import stream_table
+from hirescope.sources.keyed_table import KeyedTable
+from hirescope.sources.tables import stored_table, stream_table
 from hirescope.sources.warehouse import Warehouse
 from hirescope.streaming.runner import catch_up_by_batch
 
 
-def stream_stat_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+def follow_statistics(
+    warehouse: Warehouse, data_dir: str, name: str, also_into: KeyedTable | None = None
 ) -> DataFrame:
-    """Keep the value of every statistic from the latest response that gave one.
+    """Keep each statistic's latest arrival in the table ``name``, and return that table.
 
+    The rows that win there are merged ``also_into`` another table, which needs no arrival columns.
     Refused elements go to a keyed table of their own, so a replayed batch does not repeat them.
     """
-    warehouse = Warehouse(spark, output_dir)
     layout = StructType([*STATISTICS]).add("fetch_id", "long").add("position", "integer")
-    table = warehouse.table("live_statistics", layout, STATISTIC_KEY, version=ARRIVAL)
+    table = warehouse.table(name, layout, STATISTIC_KEY, version=ARRIVAL)
 
     def merge(responses: DataFrame) -> None:
         checked = check_statistics(responses).persist()
         try:
-            rejected = rejected_statistics(checked)
-            warehouse.table("live_statistics_rejects", rejected.schema, ARRIVAL).merge(rejected)
-            table.merge(valid_statistics(checked))
+            rejected, valid = rejected_statistics(checked), valid_statistics(checked)
+            warehouse.table(f"{name}_rejects", rejected.schema, ARRIVAL).merge(rejected)
+            if also_into:
+                latest = latest_per_key(valid, STATISTIC_KEY, ARRIVAL)
+                also_into.merge(without_stale(latest, table.read(), STATISTIC_KEY, ARRIVAL))
+            table.merge(valid)
         finally:
             checked.unpersist()
 
-    responses = stream_table(spark, data_dir, "stat_responses")
-    catch_up_by_batch(responses, warehouse, "live_statistics", merge)
-    return table.read().drop("position")
+    responses = stream_table(warehouse.spark, data_dir, "stat_responses")
+    catch_up_by_batch(responses, warehouse, name, merge)
+    return table.read()
+
+
+def stream_stat_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the value of every statistic from the latest response that gave one."""
+    warehouse = Warehouse(spark, output_dir)
+    return follow_statistics(warehouse, data_dir, "live_statistics").drop("position")
+
+
+def stream_stat_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fold responses into the statistics table that the marts read, as they land.
+
+    The table ends as the weekly ingestion would leave it, however late a response lands.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    stored = stored_table(warehouse, data_dir, "raw_stat_acces_emploi")
+    follow_statistics(warehouse, data_dir, "ingested_statistics", also_into=stored)
+    return stored.read()

@@ -21,13 +21,14 @@ STREAMS = [
     (deliveries.stream_skill_demand, "offer_deliveries"),
     (expiry.stream_offer_expiry, "offer_deliveries"),
     (statistics.stream_stat_upsert, "stat_responses"),
+    (statistics.stream_stat_ingest, "stat_responses"),
     (board.stream_crawl_health, "board_pages"),
 ]
 
 
 @pytest.fixture
 def data_dir(duck, tmp_path):
-    for name in ("offres", "competences_referentiel"):
+    for name in ("offres", "competences_referentiel", "raw_stat_acces_emploi"):
         land(tmp_path / "data", name, *duck(f"FROM {name}"))
     return str(tmp_path / "data")
 
@@ -108,3 +109,14 @@ def test_refused_statistics_are_kept_once(spark, tmp_path):
         statistics.stream_stat_upsert(spark, folder, folder)
     latest = max(Path(tmp_path, "tables", "live_statistics_rejects").iterdir())
     assert tuples(spark.read.parquet(str(latest))) == [(1, 0, "annee", '{"annee":"?"}')]
+
+
+def test_streamed_statistics_reach_the_stored_table_unless_they_are_stale(spark, tmp_path):
+    stored = [{"annee": year, "taux_acces_emploi": 1.0} for year in (2023, 2024, 2024)]
+    folder = land(tmp_path, "raw_stat_acces_emploi", *stored)
+    for fetch_id in (9, 5):
+        body = f'[{{"annee": 2024, "tauxAccesEmploi": {fetch_id}}}]'
+        land(folder, "stat_responses", {"fetch_id": fetch_id, "status": 200, "body": body})
+        statistics.stream_stat_ingest(spark, folder, folder)
+        rows = read_table(spark, folder, "raw_stat_acces_emploi")
+        assert tuples(rows, "annee", "taux_acces_emploi") == [(2023, 1.0), (2024, 9.0)]
