@@ -3,7 +3,7 @@
 Everything here is a column expression: there is no shuffle, and no Python runs on the executors.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hirescope.functions.arrays import bind
 from hirescope.llm.tables import read_corpus
 from hirescope.llm.words import WORD, split_words, text_or_empty
+from hirescope.operators.reuse import compute_once
 from hirescope.operators.sizing import spread
 
 _SYMBOL = r"[#*$%&|<>]"
@@ -29,8 +30,10 @@ _NOTICES = (
     "lorem ipsum",
     "privacy policy",
     "subscribe to our newsletter",
-    "terms of (?:use|service)",
-    "uses? cookies",
+    "terms of service",
+    "terms of use",
+    "use cookies",
+    "uses cookies",
     "mentions légales",
     "politique de confidentialité",
     "tous droits réservés",
@@ -58,14 +61,18 @@ class QualityRules:
 
     def broken_by(self, line: Column) -> Column:
         """The name of the first rule that a line breaks, or null. A blank line breaks none."""
-        length = F.length(line)
+        return bind(F.length(line), lambda length: self._first_broken(line, length))
+
+    def _first_broken(self, line: Column, length: Column) -> Column:
         kinds = f"[{_MENU_SEPARATORS}]", _SYMBOL, r"\p{Lu}"
         separators, symbols, capitals = (F.regexp_count(line, F.lit(kind)) for kind in kinds)
         # Plain searches settle most lines, at a fraction of the cost of the patterns behind them.
-        is_menu = reduce(or_, map(line.contains, _MENU_SEPARATORS)) & (
+        is_menu = _holds_any(line, _MENU_SEPARATORS) & (
             separators >= F.greatest(F.lit(2), length / self.max_menu_item_chars - 1)
         )
-        is_notice = (length <= self.max_notice_chars) & F.lower(line).rlike("|".join(_NOTICES))
+        is_notice = (length <= self.max_notice_chars) & bind(
+            F.lower(line), lambda lowered: _holds_any(lowered, _NOTICES)
+        )
         shouted = F.greatest(F.lit(self.min_shouted_capitals), length * self.max_capital_share)
         return (
             F.when(~line.rlike(WORD), None)
@@ -90,33 +97,39 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     that is so or it loses too much.
 
     A null text is empty: its figures are 0 and it is not kept. Each row is judged on its own, so
-    ids and repeats play no part. Columns with the names above are replaced.
+    ids and repeats play no part. Columns with the names above are replaced, and those named
+    ``_words``, ``_windows``, ``_again`` or ``_lines`` are dropped.
     """
-    text = text_or_empty()
-
-    def verdict(words: Column, lines: Column) -> Column:
-        base_failed = (words["n_words"] < rules.min_words) | (
-            words["n_repeat_words"] > words["n_words"] * rules.max_repeated_share
-        )
-        return _named(
-            n_words=words["n_words"],
-            word_chars=words["word_chars"],
-            n_symbols=F.regexp_count(text, F.lit(_SYMBOL)).cast("long"),
-            n_dup_lines=lines["n_dup_lines"],
-            n_repeat_words=words["n_repeat_words"],
-            base_failed=base_failed,
-            kept=~base_failed & (lines["lost_share"] <= rules.max_lost_share),
-            n_removed_lines=lines["n_removed_lines"],
-            broken_rules=lines["broken_rules"],
-            lost_share=lines["lost_share"],
-            clean_text=lines["clean_text"],
-        )
-
-    words = bind(split_words(text), _word_figures)
-    lines = bind(F.split(text, "\n"), lambda each: _line_figures(each, rules))
-    # A generator keeps the optimizer from computing the verdict anew for each filter on it.
-    judged = F.inline(F.zip_with(F.array(words), F.array(lines), verdict))
-    return docs.drop(*docs.select(judged).columns).select("*", judged)
+    text, words, lines = text_or_empty(), F.col("_words"), F.col("_lines")
+    hashes, n_again = F.col("_windows"), F.col("_again")
+    # In columns of their own, words are split and runs told apart by generated code.
+    measured = compute_once(
+        docs.drop("_lines")
+        .withColumn("_words", split_words(text))
+        .withColumn("_windows", _window_hashes(words))
+        .withColumn("_again", F.size(hashes) - F.size(F.array_distinct(hashes))),
+        _lines=bind(F.split(text, "\n"), lambda each: _line_figures(each, rules)),
+    )
+    n_words = F.size(words).cast("long")
+    repeated = bind(_repeated_windows(words, hashes), _covered_words)
+    allowed = n_words * rules.max_repeated_share
+    # A run that comes again covers its own words and its first occurrence's at most.
+    is_repetitive = (2 * _WINDOW * n_again.cast("long") > allowed) & (repeated > allowed)
+    base_failed = (n_words < rules.min_words) | is_repetitive
+    full_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    n_dup_lines = bind(full_lines, lambda each: F.size(each) - F.size(F.array_distinct(each)))
+    figures = {
+        "n_words": n_words,
+        "word_chars": F.length(F.concat_ws("", words)).cast("long"),
+        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)).cast("long"),
+        "n_dup_lines": n_dup_lines.cast("long"),
+        "n_repeat_words": F.when(n_again > 0, repeated).otherwise(0),
+        "base_failed": base_failed,
+        # As one condition, no part of a filter on it is pushed down to split the words again.
+        "kept": F.least(~base_failed, lines["lost_share"] <= rules.max_lost_share),
+        **{name: lines[name] for name in measured.schema["_lines"].dataType.names},
+    }
+    return measured.withColumns(figures).drop("_words", "_windows", "_again", "_lines")
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -137,6 +150,10 @@ def _named(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def _holds_any(text: Column, parts: Iterable[str]) -> Column:
+    return reduce(or_, map(text.contains, parts))
+
+
 def _line_figures(lines: Column, rules: QualityRules) -> Column:
     def characters(some: Column) -> Column:
         return F.length(F.concat_ws("", some))
@@ -144,9 +161,7 @@ def _line_figures(lines: Column, rules: QualityRules) -> Column:
     def figures(judged: Column) -> Column:
         good = F.filter(judged, lambda each: each["rule"].isNull())
         bad = F.filter(judged, lambda each: each["rule"].isNotNull())
-        worded = F.filter(lines, lambda line: line.rlike(WORD))
         return _named(
-            n_dup_lines=(F.size(worded) - F.size(F.array_distinct(worded))).cast("long"),
             n_removed_lines=F.size(bad).cast("long"),
             broken_rules=F.sort_array(F.array_distinct(bad["rule"])),
             lost_share=characters(bad["line"]) / F.greatest(characters(lines), F.lit(1)),
@@ -157,31 +172,27 @@ def _line_figures(lines: Column, rules: QualityRules) -> Column:
     return bind(judged, figures)
 
 
-def _word_figures(words: Column) -> Column:
-    return _named(
-        n_words=F.size(words).cast("long"),
-        word_chars=F.length(F.concat_ws("", words)).cast("long"),
-        n_repeat_words=bind(_repeated_windows(words), _covered_words),
-    )
+def _window_hashes(words: Column) -> Column:
+    """The hash of each run of three words, in order."""
+    count = F.greatest(F.size(words) - (_WINDOW - 1), F.lit(0))
+    shifted = (F.slice(words, first + 1, count) for first in range(_WINDOW))
+    return reduce(lambda runs, more: F.zip_with(runs, more, lambda a, b: F.xxhash64(a, b)), shifted)
 
 
-def _repeated_windows(words: Column) -> Column:
+def _repeated_windows(words: Column, hashes: Column) -> Column:
     """Where the runs of three words start that occur more than once, in ascending order.
 
     Sorting finds them. The first sort is of plain numbers, each a run's hash above its position.
     Only runs that share a hash are then sorted by their words, so the result is exact.
     """
 
-    def window(at: Column) -> list[Column]:
-        return [words[at], *(words[at + offset] for offset in range(1, _WINDOW))]
-
     def spelt_out(packed: Column) -> Column:
         at = packed.bitwiseAND(2**31 - 1).cast("int")
-        return _named(words=F.concat_ws(" ", *window(at)), at=at)
+        window = (words[at + offset] for offset in range(_WINDOW))
+        return _named(words=F.concat_ws(" ", *window), at=at)
 
-    places = F.array_repeat(F.lit(0), F.size(words) - (_WINDOW - 1))
-    hashed = F.transform(places, lambda _, at: F.shiftleft(F.xxhash64(*window(at)), 31) + at)
-    suspects = _with_a_twin(hashed, lambda a, b: F.shiftright(a.bitwiseXOR(b), 31) == 0)
+    placed = F.transform(hashes, lambda value, at: F.shiftleft(value, 31) + at)
+    suspects = _with_a_twin(placed, lambda a, b: F.shiftright(a.bitwiseXOR(b), 31) == 0)
     repeated = _with_a_twin(F.transform(suspects, spelt_out), lambda a, b: a.words == b.words)
     return F.sort_array(repeated["at"])
 

@@ -50,12 +50,13 @@ def text_or_empty(column: str = "text") -> Column:
 
 def count_words(text: Column) -> Column:
     """The number of runs of characters other than ASCII white space."""
-    return F.regexp_count(text, F.lit(WORD)).cast("long")
+    return F.array_size(split_words(text)).cast("long")
 
 
 def split_words(text: Column) -> Column:
     """The runs of characters other than ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    # Splitting at one plain character is faster than matching a pattern for each word.
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

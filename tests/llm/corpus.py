@@ -11,6 +11,7 @@ LAYOUT = pa.schema({"doc_id": "int64", "text": "string", "source": "string"})
 
 # Names that the operators use for their own columns, and names that need quoting.
 CLASHING = "key size count row copy record document line node score bucket kept slot a.b".split()
+CLASHING += ["_words", "_lines"]
 
 
 def words_of(text):

@@ -81,4 +81,4 @@ def test_judging_is_one_scan_in_the_jvm(spark, sample_dir, capsys):
     keep_good_documents(read_corpus(spark, sample_dir)).explain("formatted")
     plan = capsys.readouterr().out
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
-    assert plan.count("THEN navigation") == 1
+    assert plan.count("THEN navigation") == plan.count("array_remove(") == 1
