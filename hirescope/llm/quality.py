@@ -17,7 +17,7 @@ from hirescope.llm.words import WORD, split_words, text_or_empty
 from hirescope.operators.reuse import compute_once
 from hirescope.operators.sizing import spread
 
-_SYMBOL = r"[#*$%&|<>]"
+_SYMBOLS = "#*$%&|<>"
 _SENTENCE_END = r"""[.!?…؟।]["'”’»)\]]*+(?:\s|$)|[。！？]"""
 _MENU_SEPARATORS = "|>»›•·"
 
@@ -44,6 +44,7 @@ _NOTICES = (
 )
 
 _WINDOW = 3
+_LINE_FIGURES = ("n_removed_lines", "broken_rules", "lost_share", "clean_text")
 
 
 @dataclass(frozen=True)
@@ -59,13 +60,17 @@ class QualityRules:
     max_capital_share: float = 0.4
     min_shouted_capitals: int = 10
 
+    def fails(self, n_words: Column, n_repeat_words: Column) -> Column:
+        """Whether a text is too short or too repetitive."""
+        return (n_words < self.min_words) | (n_repeat_words > n_words * self.max_repeated_share)
+
     def broken_by(self, line: Column) -> Column:
         """The name of the first rule that a line breaks, or null. A blank line breaks none."""
         return bind(F.length(line), lambda length: self._first_broken(line, length))
 
     def _first_broken(self, line: Column, length: Column) -> Column:
-        kinds = f"[{_MENU_SEPARATORS}]", _SYMBOL, r"\p{Lu}"
-        separators, symbols, capitals = (F.regexp_count(line, F.lit(kind)) for kind in kinds)
+        kinds = _MENU_SEPARATORS, _SYMBOLS, r"\p{Lu}"
+        separators, symbols, capitals = (_count(line, kind) for kind in kinds)
         # Plain searches settle most lines, at a fraction of the cost of the patterns behind them.
         is_menu = _holds_any(line, _MENU_SEPARATORS) & (
             separators >= F.greatest(F.lit(2), length / self.max_menu_item_chars - 1)
@@ -73,12 +78,13 @@ class QualityRules:
         is_notice = (length <= self.max_notice_chars) & bind(
             F.lower(line), lambda lowered: _holds_any(lowered, _NOTICES)
         )
+        is_symbolic = _holds_any(line, _SYMBOLS) & (symbols > length * self.max_symbol_share)
         shouted = F.greatest(F.lit(self.min_shouted_capitals), length * self.max_capital_share)
         return (
             F.when(~line.rlike(WORD), None)
             .when(is_menu, "navigation")
             .when(is_notice, "boilerplate")
-            .when(symbols > length * self.max_symbol_share, "symbols")
+            .when(is_symbolic, "symbols")
             .when(capitals >= shouted, "capitals")
             .when(~line.endswith(".") & ~line.rlike(_SENTENCE_END), "punctuation")
         )
@@ -97,46 +103,39 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     that is so or it loses too much.
 
     A null text is empty: its figures are 0 and it is not kept. Each row is judged on its own, so
-    ids and repeats play no part. Columns with the names above are replaced, and those named
-    ``_words``, ``_windows``, ``_again`` or ``_lines`` are dropped.
+    ids and repeats play no part. Columns with the names above are replaced, and all others stay.
     """
-    text, words, lines = text_or_empty(), F.col("_words"), F.col("_lines")
-    hashes, n_again = F.col("_windows"), F.col("_again")
-    # In columns of their own, words are split and runs told apart by generated code.
-    measured = compute_once(
-        docs.drop("_lines")
-        .withColumn("_words", split_words(text))
-        .withColumn("_windows", _window_hashes(words))
-        .withColumn("_again", F.size(hashes) - F.size(F.array_distinct(hashes))),
-        _lines=bind(F.split(text, "\n"), lambda each: _line_figures(each, rules)),
-    )
-    n_words = F.size(words).cast("long")
-    repeated = bind(_repeated_windows(words, hashes), _covered_words)
-    allowed = n_words * rules.max_repeated_share
-    # A run that comes again covers its own words and its first occurrence's at most.
-    is_repetitive = (2 * _WINDOW * n_again.cast("long") > allowed) & (repeated > allowed)
-    base_failed = (n_words < rules.min_words) | is_repetitive
+    text, words = text_or_empty(), F.col("words")
+    measured = _with_repeats(_with_lines(docs, rules), is_wanted=F.col("n_again") > 0)
+    base_failed = rules.fails(F.col("n_words"), F.col("n_repeat_words"))
     full_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     n_dup_lines = bind(full_lines, lambda each: F.size(each) - F.size(F.array_distinct(each)))
     figures = {
-        "n_words": n_words,
+        "n_words": F.col("n_words"),
         "word_chars": F.length(F.concat_ws("", words)).cast("long"),
-        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)).cast("long"),
+        "n_symbols": _count(text, _SYMBOLS).cast("long"),
         "n_dup_lines": n_dup_lines.cast("long"),
-        "n_repeat_words": F.when(n_again > 0, repeated).otherwise(0),
+        "n_repeat_words": F.col("n_repeat_words"),
         "base_failed": base_failed,
-        # As one condition, no part of a filter on it is pushed down to split the words again.
-        "kept": F.least(~base_failed, lines["lost_share"] <= rules.max_lost_share),
-        **{name: lines[name] for name in measured.schema["_lines"].dataType.names},
+        "kept": ~base_failed & (F.col("lost_share") <= rules.max_lost_share),
+        **{name: F.col(name) for name in _LINE_FIGURES},
     }
-    return measured.withColumns(figures).drop("_words", "_windows", "_again", "_lines")
+    return _in_columns_of(docs, measured, **figures)
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The documents that ``judge_quality`` keeps, in their own columns, with the clean ``text``."""
-    judged = judge_quality(docs.select(F.struct("*").alias("document"), "text"), rules)
-    cleaned = F.col("document").withField("text", F.col("clean_text"))
-    return judged.where("kept").select(cleaned.alias("document")).select("document.*")
+    """The documents that ``judge_quality`` keeps, in their own columns, with the clean ``text``.
+
+    Only documents that keep enough of their lines are split into words, and repeated words are
+    counted only where the verdict depends on their exact number.
+    """
+    cleaned = _with_lines(docs, rules).where(F.col("lost_share") <= rules.max_lost_share)
+    n_words, n_again = F.size("words"), F.col("n_again")
+    # A run that comes again adds one word at least, and its own and its first occurrence's at most.
+    is_open = ~rules.fails(n_words, n_again) & rules.fails(n_words, 2 * _WINDOW * n_again)
+    measured = _with_repeats(cleaned, is_open)
+    kept = measured.where(~rules.fails(F.col("n_words"), F.col("n_repeat_words")))
+    return _in_columns_of(docs, kept, text=F.col("clean_text"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +153,46 @@ def _holds_any(text: Column, parts: Iterable[str]) -> Column:
     return reduce(or_, map(text.contains, parts))
 
 
+def _count(text: Column, characters: str) -> Column:
+    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
+
+
+def _stand_ins(docs: DataFrame) -> list[str]:
+    """Names for the columns of ``docs`` that no working column has."""
+    return [name if name == "text" else f"column_{at}" for at, name in enumerate(docs.columns)]
+
+
+def _in_columns_of(docs: DataFrame, rows: DataFrame, **changed: Column) -> DataFrame:
+    """``rows`` under the column names of ``docs`` again, with some columns replaced or added."""
+    columns = dict(zip(docs.columns, map(F.col, _stand_ins(docs)))) | changed
+    return rows.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def _with_lines(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each document under the ``_stand_ins`` of its columns, with the figures of its lines."""
+    figures = bind(F.split(text_or_empty(), "\n"), lambda lines: _line_figures(lines, rules))
+    return docs.toDF(*_stand_ins(docs)).select("*", F.inline(F.array(figures)))
+
+
+def _with_repeats(rows: DataFrame, is_wanted: Column) -> DataFrame:
+    """Add a document's ``words``, ``n_words``, and the ``n_again`` runs that equal an earlier one.
+
+    ``n_repeat_words`` is exact where it ``is_wanted``, and elsewhere the lower bound ``n_again``.
+    """
+    words, hashes = F.col("words"), F.col("hashes")
+    placed = F.transform(hashes, lambda value, at: F.shiftleft(value, 31) + at)
+    # In columns of their own, words are split, and runs told apart and sorted, by generated code.
+    prepared = (
+        rows.withColumn("words", split_words(text_or_empty()))
+        .withColumn("hashes", _window_hashes(words))
+        .withColumn("n_again", (F.size(hashes) - F.size(F.array_distinct(hashes))).cast("long"))
+        .withColumn("runs", F.when(is_wanted, F.sort_array(placed)))
+    )
+    exact = bind(_repeated_windows(words, F.col("runs")), _covered_words)
+    repeated = F.when(F.isnotnull("runs"), exact).otherwise(F.col("n_again"))
+    return compute_once(prepared, n_words=F.size(words).cast("long"), n_repeat_words=repeated)
+
+
 def _line_figures(lines: Column, rules: QualityRules) -> Column:
     def characters(some: Column) -> Column:
         return F.length(F.concat_ws("", some))
@@ -179,11 +218,11 @@ def _window_hashes(words: Column) -> Column:
     return reduce(lambda runs, more: F.zip_with(runs, more, lambda a, b: F.xxhash64(a, b)), shifted)
 
 
-def _repeated_windows(words: Column, hashes: Column) -> Column:
+def _repeated_windows(words: Column, runs: Column) -> Column:
     """Where the runs of three words start that occur more than once, in ascending order.
 
-    Sorting finds them. The first sort is of plain numbers, each a run's hash above its position.
-    Only runs that share a hash are then sorted by their words, so the result is exact.
+    ``runs`` are sorted numbers, each a run's hash above its position. Only runs that share a hash
+    are then sorted by their words, so the result is exact.
     """
 
     def spelt_out(packed: Column) -> Column:
@@ -191,14 +230,13 @@ def _repeated_windows(words: Column, hashes: Column) -> Column:
         window = (words[at + offset] for offset in range(_WINDOW))
         return _named(words=F.concat_ws(" ", *window), at=at)
 
-    placed = F.transform(hashes, lambda value, at: F.shiftleft(value, 31) + at)
-    suspects = _with_a_twin(placed, lambda a, b: F.shiftright(a.bitwiseXOR(b), 31) == 0)
-    repeated = _with_a_twin(F.transform(suspects, spelt_out), lambda a, b: a.words == b.words)
-    return F.sort_array(repeated["at"])
+    suspects = _with_a_twin(runs, lambda a, b: F.shiftright(a.bitwiseXOR(b), 31) == 0)
+    spelt = F.sort_array(F.transform(suspects, spelt_out))
+    return F.sort_array(_with_a_twin(spelt, lambda a, b: a.words == b.words)["at"])
 
 
 def _with_a_twin(items: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
-    """The items that are the twin of a neighbour once they are sorted."""
+    """Those of some sorted items that are the twin of a neighbour."""
 
     def keep(ordered: Column) -> Column:
         places = F.sequence(F.lit(0), F.size(ordered) - 1)
@@ -206,7 +244,7 @@ def _with_a_twin(items: Column, are_twins: Callable[[Column, Column], Column]) -
         both = F.array_distinct(F.flatten(F.transform(firsts, lambda at: F.array(at, at + 1))))
         return F.transform(both, lambda at: ordered[at])
 
-    return bind(F.sort_array(items), keep)
+    return bind(items, keep)
 
 
 def _covered_words(starts: Column) -> Column:

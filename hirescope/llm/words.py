@@ -55,8 +55,12 @@ def count_words(text: Column) -> Column:
 
 def split_words(text: Column) -> Column:
     """The runs of characters other than ASCII white space."""
-    # Splitting at one plain character is faster than matching a pattern for each word.
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+    # Splits at one plain character cost a fraction of a pattern, which few texts need.
+    has_rare_space = F.greatest(*map(text.contains, "\t\v\f\r"))
+    spaced = F.when(has_rare_space, F.regexp_replace(text, r"[\x09-\x0D]", " ")).otherwise(
+        F.array_join(F.split(text, "\n"), " ")
+    )
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

@@ -67,6 +67,23 @@ def test_documents_are_cleaned_or_rejected_by_what_they_lose(spark):
     assert keep_good_documents(documents(spark, [])).count() == 0
 
 
+def test_the_filter_keeps_what_exact_counts_would_keep(spark):
+    rows = [(size, prose(size, 200, size)) for size in range(1, 40)]
+    rows += [(n, f"{prose(1, 15)} {prose(2, n - 70)} {prose(1, 15)}") for n in range(95, 106)]
+    expected = [(doc_id,) for doc_id, text in rows if not figures(text)[-1]]
+    assert (100,) in expected and (99,) not in expected
+    docs = documents(spark, rows)
+    assert set(tuples(keep_good_documents(docs), "doc_id")) == set(expected)
+    assert set(tuples(judge_quality(docs).where("kept"), "doc_id")) == set(expected)
+
+
+def test_columns_named_like_working_columns_stay(spark):
+    names = ["document", "lines", "words", "hashes", "runs", "n_again"]
+    docs = spark.createDataFrame([(prose(0, 60), *names)], ["text", *names])
+    for result in judge_quality(docs), keep_good_documents(docs):
+        assert tuples(result, *names) == [tuple(names)]
+
+
 def test_verdicts_agree_with_the_labels(spark, sample_dir):
     judged = {row.doc_id: row for row in document_quality(spark, sample_dir).collect()}
     for doc in sample_rows(sample_dir):
