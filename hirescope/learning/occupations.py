@@ -24,6 +24,9 @@ _SMOOTHING = 0.1
 # has at most one weight per feature, so that bounds what is broadcast.
 _BLOCK_WEIGHTS = 2_000_000
 
+# A task groups and sorts about this many terms and scores. More offers make more tasks.
+_TASK_ROWS = 1_000_000
+
 
 def predict_occupations(examples: DataFrame, offers: DataFrame) -> DataFrame:
     """Add ``predicted_rome`` and its ``confidence`` to ``offers``, by naive Bayes over ``terms``.
@@ -34,21 +37,23 @@ def predict_occupations(examples: DataFrame, offers: DataFrame) -> DataFrame:
     feature = F.explode(F.col("terms").cast("array<int>")).alias("feature")
     seen = examples.select(F.xxhash64("code_rome").alias("code"), feature)
     counts = materialize(seen.groupBy("code", "feature").count())
-    n_weights, n_features = counts.agg(F.count("*"), F.count_distinct("feature")).first()
+    n_weights, n_features, n_codes = counts.agg(
+        F.count("*"), F.count_distinct("feature"), F.count_distinct("code")
+    ).first()
     unseen = F.log(_SMOOTHING / (F.sum(F.size("terms")) + _SMOOTHING * n_features))
     codes = examples.groupBy("code_rome", F.xxhash64("code_rome").alias("code")).agg(
         F.log(F.count("*")).alias("prior"), unseen.alias("unseen")
     )
     numbered = materialize(offers.withColumn("offer", F.monotonically_increasing_id()))
-    bags = materialize(
-        numbered.select("offer", feature)
+    n_blocks = math.ceil(n_weights / _BLOCK_WEIGHTS) or 1
+    bags = (
+        _dealt_out(numbered, math.ceil(n_codes / n_blocks))
+        .select("offer", feature)
         .join(F.broadcast(counts.select("feature").distinct()), "feature")
-        .repartition(shuffle_partitions(offers.sparkSession), "offer")
         .groupBy("offer", "feature")
         .agg(F.count("*").alias("times"))
         .withColumn("n_known", F.sum("times").over(Window.partitionBy("offer")))
     )
-    n_blocks = math.ceil(n_weights / _BLOCK_WEIGHTS) or 1
     in_blocks = (F.pmod("code", F.lit(n_blocks)) == block for block in range(n_blocks))
     leaders = (_leaders(bags, counts.where(own), codes.where(own)) for own in in_blocks)
     winners = _likeliest(reduce(DataFrame.union, leaders)).select(
@@ -59,6 +64,16 @@ def predict_occupations(examples: DataFrame, offers: DataFrame) -> DataFrame:
     return numbered.join(winners, "offer", "left").drop("offer")
 
 
+def _dealt_out(numbered: DataFrame, n_scores: int) -> DataFrame:
+    """The offers' terms, in tasks of bounded size if each offer gets ``n_scores`` scores.
+
+    Scoring only groups within an offer, so it all happens in these tasks, with no other shuffle.
+    """
+    (n_rows,) = numbered.agg(F.sum(F.array_size("terms") + n_scores)).first()
+    tasks = max(shuffle_partitions(numbered.sparkSession), math.ceil((n_rows or 0) / _TASK_ROWS))
+    return numbered.select("offer", "terms").repartition(tasks, "offer")
+
+
 def _leaders(bags: DataFrame, counts: DataFrame, codes: DataFrame) -> DataFrame:
     """Each offer's likeliest code of one block. The term that all bags have meets every code."""
     gains = counts.select("code", "feature", F.log1p(F.col("count") / _SMOOTHING).alias("gain"))

@@ -20,6 +20,7 @@ from hirescope.learning.salaries import estimate_pay, salary_estimate
 from hirescope.learning.segments import offer_skill_segments, segment_offers
 from hirescope.learning.skill_cues import skill_tagger
 from hirescope.learning.tension import score_offers, tension_classifier
+from hirescope.operators.reuse import materialize
 from hirescope.plans.salaries import with_yearly_pay
 from hirescope.plans.skill_demand import stored_links
 from hirescope.sources.tables import read_table
@@ -132,6 +133,29 @@ def test_the_rarest_of_thousands_of_occupations_is_predicted(spark, monkeypatch)
     assert tuples(predict_occupations(examples, offers), "predicted_rome") == [("17",), ("5100",)]
 
 
+def test_more_offers_are_scored_in_more_tasks(spark, monkeypatch):
+    coded = spark.range(2000).selectExpr(
+        "id", "string(id % 20) code_rome", "array(code_rome, string(id % 7)) words"
+    )
+    offers = coded.select("id", "code_rome", bag_of("words"))
+    examples = offers.where("id < 100")
+    expected = tuples(predict_occupations(examples, offers))
+    offers_in_a_task = []
+
+    def watched(rows):
+        stored = materialize(rows)
+        if "score" in stored.columns:
+            files = stored.groupBy("_metadata.file_name").count().collect()
+            offers_in_a_task.extend(file["count"] for file in files)
+        return stored
+
+    monkeypatch.setattr(occupations, "materialize", watched)
+    # Room for 100 offers, each with its 3 terms and 20 scores.
+    monkeypatch.setattr(occupations, "_TASK_ROWS", 2300)
+    assert tuples(predict_occupations(examples, offers)) == expected
+    assert sum(offers_in_a_task) == 2000 and max(offers_in_a_task) < 150
+
+
 def test_rare_terms_among_many_still_count(spark):
     common = spark.range(0, 600, 1, 1).selectExpr(
         "transform(sequence(1, 700), at -> string(id % 100 * 700 + at)) as words",
