@@ -58,3 +58,11 @@ def test_pages_of_any_size_keep_their_own_rows(spark):
     pages = spark.createDataFrame(rows, "n int, name string, html string").coalesce(1)
     picked = markup.pick_elements(pages, "html", text=markup.Pick("p"))
     assert tuples(picked) == [(n, str(n), text or None) for n, text in enumerate(texts)]
+
+
+def test_postings_are_found_without_holding_their_batch(spark, tmp_path, held_bytes):
+    posting = f'{{"@type":"JobPosting","description":"{LONG_TEXT}"}}'
+    folder = land_pages(tmp_path, f'<script type="application/ld+json">{posting}</script>')
+    found = board_pages.page_json_ld(spark, folder)
+    assert tuples(found) == [(n, n, 1, 0, posting) for n in range(N_PAGES)]
+    assert 0 < held_bytes.value < MOST_BYTES
