@@ -78,3 +78,10 @@ def test_postings_are_found_without_holding_their_batch(spark, tmp_path, held_by
     found = board_pages.page_json_ld(spark, folder)
     assert tuples(found) == [(n, n, 1, 0, posting) for n in range(N_PAGES)]
     assert 0 < held_bytes.value < MOST_BYTES
+
+
+def test_headlines_are_read_without_holding_their_batch(spark, tmp_path, held_bytes):
+    folder = land_pages(tmp_path, f'<h1>Soudeur</h1><p class="offer-detail_content">{LONG_TEXT}')
+    found = tuples(board_pages.page_headline(spark, folder), "fetch_id", "titre", "description")
+    assert found == [(n, "Soudeur", LONG_TEXT) for n in range(N_PAGES)]
+    assert 0 < held_bytes.value < MOST_BYTES
