@@ -124,3 +124,14 @@ def test_pages_stay_whole_wherever_a_batch_ends(spark, configure, batch_rows):
     picked = markup.pick_elements(pages, "html", text=markup.Pick("p"))
     wanted = [(n, tags, f"{texts[n]}&" if html else None) for n, html, tags in rows]
     assert tuples(picked) == wanted
+
+
+def test_longer_descriptions_make_no_larger_batches(spark, tmp_path, batch_sizes):
+    largest = []
+    for text in (LONG_TEXT, LONG_TEXT * 3):
+        content = f'<h1>Soudeur</h1><p class="offer-detail_content">{text}'
+        found = board_pages.page_headline(spark, land_pages(tmp_path / str(len(text)), content))
+        wanted = [(n, "Soudeur", text) for n in range(N_PAGES)]
+        assert tuples(found, "fetch_id", "titre", "description") == wanted
+        largest.append(max(batch_sizes.value))
+    assert largest[1] < 1.1 * largest[0] < MOST_BYTES
