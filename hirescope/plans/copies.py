company_hiring_rate: shuffle a title once, not once per word

Symptom: company_hiring_rate shuffled 246 MB for 0.04 GB of input.
Evidence: 183 MB came from finding the board's copies, which shuffled every title once per word, first to count rare words and then to join on them, although most employers have only a few offers.
Fix: Employers with at most 50 offers in a département are compared in one plain join. Larger ones keep the word-by-word search, which now reduces offers to distinct postings before it counts words. Tables with repeated or null ids go word by word throughout, as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 723 -> 628 s, shuffle 2.55 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.39 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 214 -> 137 MB; at 6 GB of input CPU 2131 -> 1440 s, shuffle 16.14 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.24 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 772 -> 256 MB; with hot keys, at 1 GB of input CPU 722 -> 690 s, shuffle 2.61 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.42 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 214 -> 137 MB.

@@ -1,5 +1,8 @@
 """Board offers that repeat an API offer.
 
+An employer with few offers in a département has each board offer compared with each API offer,
+which shuffles a title once instead of once per word.
+
 An agency may post one title thousands of times, each with its own serial number. Those postings all
 differ and all match. So the words that an employer rarely uses are blanked out, which makes such
 postings equal, and only the few pairs that share a rare word are compared one by one. A blank
@@ -8,10 +11,11 @@ counts as a word that no other title has, so the two parts add up to the exact r
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.codes import API_SOURCE, BOARD_SOURCE
+from hirescope.operators.layout import invalid_keys
 from hirescope.operators.reuse import materialize
 from hirescope.operators.similarity import keep_similar
 from hirescope.operators.skew import lookup
@@ -37,7 +41,46 @@ def board_copies(offers: DataFrame) -> DataFrame:
 
     The best match has the most similar title, then the closest date, then the smallest id.
     """
-    marked = _with_rare_words(describe(offers).where(is_comparable()))
+    described = describe(offers).where(is_comparable())
+    if invalid_keys(described, OFFER_KEY).isEmpty():
+        few, many = _split_by_employer_size(described)
+        found = _compare_directly(few).unionByName(_compare_by_words(many))
+    else:
+        # Rare words are gathered by offer key, so the two ways agree only if it names one offer.
+        found = _compare_by_words(described)
+    similarity = (-F.col("best.unlike")).alias("similarity")
+    return found.select("board_id", "best.api_id", similarity, "best.days_apart", "n_matches")
+
+
+def _split_by_employer_size(described: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The offers of local employers with so few that all their words are rare, and the others."""
+    sizes = described.groupBy(*_LOCAL_EMPLOYER).count()
+    large = materialize(sizes.where(F.col("count") > _RARE_POSTINGS).drop("count"))
+    few, many = (
+        lookup(described, large, _LOCAL_EMPLOYER, how) for how in ("left_anti", "left_semi")
+    )
+    return few, materialize(many)
+
+
+def _compare_directly(described: DataFrame) -> DataFrame:
+    """Per board offer, the ``best`` and the number of its employer's API offers that match it."""
+    board, api = (
+        described.where(F.col("source") == source).select(
+            *_LOCAL_EMPLOYER, F.struct("id", "words", "day").alias(side)
+        )
+        for source, side in ((BOARD_SOURCE, "left"), (API_SOURCE, "right"))
+    )
+    pairs = close_in_time(board.join(api, list(_LOCAL_EMPLOYER)))
+    return (
+        keep_similar(pairs, "left.words", "right.words", MIN_TITLE_SIMILARITY)
+        .groupBy(F.col("left.id").alias("board_id"))
+        .agg(_best_match(), F.count("*").alias("n_matches"))
+    )
+
+
+def _compare_by_words(described: DataFrame) -> DataFrame:
+    """What ``_compare_directly`` finds, for employers with too many pairs to go through."""
+    marked = _with_rare_words(described)
     found = _best_matches(marked.where(F.size("rare") > 0), _matches_on_rare_words)
     common = F.array_except("words", "rare")
     blanks = F.transform("rare", lambda _, at: F.concat_ws("#", "source", at))
@@ -49,8 +92,12 @@ def board_copies(offers: DataFrame) -> DataFrame:
             .groupBy("board_id")
             .agg(F.min("best").alias("best"), F.sum("n_matches").alias("n_matches"))
         )
-    similarity = (-F.col("best.unlike")).alias("similarity")
-    return found.select("board_id", "best.api_id", similarity, "best.days_apart", "n_matches")
+    return found
+
+
+def _best_match() -> Column:
+    unlike, api_id = (-F.col("similarity")).alias("unlike"), F.col("right.id").alias("api_id")
+    return F.min(F.struct(unlike, "days_apart", api_id)).alias("best")
 
 
 def _best_matches(
@@ -62,13 +109,12 @@ def _best_matches(
     api_postings = (
         described.where(F.col("source") == API_SOURCE)
         .groupBy(*posting)
-        .agg(F.min("id").alias("api_id"), F.count("*").alias("n_offers"))
+        .agg(F.min("id").alias("id"), F.count("*").alias("n_offers"))
     )
-    preference = F.struct((-F.col("similarity")).alias("unlike"), "days_apart", "right.api_id")
     best = (
         match(board.select(*posting).distinct(), api_postings)
         .groupBy(*(f"left.{column}" for column in POSTING))
-        .agg(F.min(preference).alias("best"), F.sum("n_matches").alias("n_matches"))
+        .agg(_best_match(), F.sum("n_matches").alias("n_matches"))
     )
     matched = lookup(board, best, POSTING, "inner")
     return matched.select(F.col("id").alias("board_id"), "best", "n_matches")
@@ -96,7 +142,13 @@ def _matches_on_rare_words(board: DataFrame, api: DataFrame) -> DataFrame:
 def _with_rare_words(described: DataFrame) -> DataFrame:
     """Add the title's ``rare`` words."""
     words = described.withColumn("word", F.explode("words"))
-    usage = words.groupBy(*_LOCAL_WORD).agg(F.count_distinct("words", "day").alias("n_postings"))
+    usage = (
+        described.select(*POSTING)
+        .distinct()
+        .select(*_LOCAL_EMPLOYER, F.explode("words").alias("word"))
+        .groupBy(*_LOCAL_WORD)
+        .agg(F.count("*").alias("n_postings"))
+    )
     rare = (
         lookup(words, usage.where(F.col("n_postings") <= _RARE_POSTINGS), _LOCAL_WORD, "left_semi")
         .groupBy(*OFFER_KEY)

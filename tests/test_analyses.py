@@ -13,7 +13,7 @@ from hirescope.plans import (
     salaries,
     tension,
 )
-from hirescope.plans.copies import board_copies
+from hirescope.plans.copies import _with_rare_words, board_copies
 from hirescope.plans.unified import unify
 from tests.support import table, tuples
 
@@ -88,6 +88,58 @@ def test_the_best_api_offer_for_a_board_copy(spark):
     assert tuples(copies) == [("1", "best", 1.0, 14, 3)]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_only_large_employers_have_their_titles_split_up(
+    spark, configure, monkeypatch, broadcast_limit
+):
+    def recording(described):
+        split_up.extend(tuples(described.groupBy("employer", "code_departement").count()))
+        return _with_rare_words(described)
+
+    split_up = []
+    monkeypatch.setattr("hirescope.plans.copies._with_rare_words", recording)
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    api = [
+        *(offer(f"forge {n:02}") for n in range(49)),
+        *(offer(f"agency {n:02}", employer="Agence") for n in range(50)),
+        offer("branch", employer="Agence", departement="62"),
+    ]
+    board = [offer("1"), offer("2", employer="Agence"), offer("3", "Soudeur", 3, "Agence", "62")]
+    assert tuples(board_copies(both_sources(spark, api, board))) == [
+        ("1", "forge 00", 1.0, 0, 49),
+        ("2", "agency 00", 1.0, 0, 50),
+        ("3", "branch", 1.0, 3, 1),
+    ]
+    assert split_up == [("agence", "59", 51)]
+
+
+def test_offers_with_gaps_are_no_copies(spark):
+    offers = [
+        offer("whole"),
+        offer("no title", None),
+        offer("empty title", ""),
+        offer("no date", published=None),
+        offer("no employer", employer=None),
+        offer("empty employer", employer=""),
+        offer("no place", departement=None),
+    ]
+    copies = board_copies(both_sources(spark, offers, offers))
+    assert tuples(copies) == [("whole", "whole", 1.0, 0, 1)]
+
+
+@pytest.mark.parametrize(
+    ("api_ids", "board_ids", "expected"),
+    [
+        (["a", "a"], ["1"], [("1", "a", 4)]),
+        (["a"], ["1", "1"], [("1", "a", 2), ("1", "a", 2)]),
+        (["a", None], ["1"], [("1", "a", 1)]),
+    ],
+)
+def test_copies_among_repeated_and_missing_ids(spark, api_ids, board_ids, expected):
+    copies = board_copies(both_sources(spark, map(offer, api_ids), map(offer, board_ids)))
+    assert tuples(copies, "board_id", "api_id", "n_matches") == expected
+
+
 def test_a_billion_matches_between_numbered_titles_are_counted(spark):
     numbered = [offer(str(n), f"Soudeur TIG inox {n}") for n in range(32_000)]
     copies = board_copies(both_sources(spark, numbered, numbered))
