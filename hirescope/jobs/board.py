@@ -10,7 +10,6 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from hirescope.functions.dates import run_time
 from hirescope.functions.ranges import within
 from hirescope.jobs.concurrency import run_together
 from hirescope.operators.keyed import latest_per_key
-from hirescope.operators.reuse import materialize
+from hirescope.operators.reuse import materialize, materialize_and_count
 from hirescope.operators.sizing import input_bytes
 from hirescope.operators.skew import lookup
 from hirescope.plans.board_crawls import outcome_counts
@@ -92,18 +91,15 @@ def extract_pages(warehouse: Warehouse, data_dir: str, scope: CrawlScope) -> Dat
     """
     spark, counts, paths = warehouse.spark, Counter(), []
     for label, pages in _pending_parts(warehouse, data_dir, scope).items():
-        settled = materialize(last_tries(judge_pages(pages)))
+        judged = judge_pages(pages)
+        settled, outcomes = materialize_and_count(last_tries(judged), *outcome_counts())
         offers = parsed_offers(settled, "run_id")
         if scope.resume:
             offers = latest_per_key(offers, ["id"], ["run_id"])
-        done = run_together(
-            spark,
-            counts=settled.agg(*outcome_counts()).first,
-            errors=partial(warehouse.keep_rejects, "board_pages", error_pages(settled)),
-        )
+        warehouse.keep_rejects("board_pages", error_pages(settled))
         # The lines come last, since a restart skips a part that has them.
         lines = _parts(warehouse).write(as_lines(offers), label, "text")
-        counts.update(done["counts"].asDict(), appended=lines.count)
+        counts.update(outcomes, appended=lines.count)
         paths.append(lines.path)
     warehouse.report("board_extract", **counts)
     return spark.read.schema(APPENDED_LINES).json(paths)

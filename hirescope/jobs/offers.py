@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirescope.jobs.concurrency import run_together
-from hirescope.operators.reuse import materialize
+from hirescope.operators.reuse import materialize, materialize_and_count
 from hirescope.operators.sizing import spread
 from hirescope.plans.api_offers import (
     checked_landed_offers,
@@ -38,11 +38,12 @@ def ingest_offers(warehouse: Warehouse, data_dir: str, first_run: int | None = N
     The last arrival of an id replaces its whole row, whatever its own dates say. Runs before
     ``first_run`` are not read.
     """
-    checked = materialize(checked_landed_offers(warehouse.spark, data_dir, first_run))
+    checked, counts = materialize_and_count(
+        checked_landed_offers(warehouse.spark, data_dir, first_run), F.count("*").alias("n_raw")
+    )
     table = stored_table(warehouse, data_dir, "offres")
     done = run_together(
         warehouse.spark,
-        n_raw=checked.count,
         rejects=lambda: warehouse.keep_rejects("offres", rejected_offers(checked)),
         merge=lambda: merge_offers(table, valid_offers(checked), ARRIVAL),
     )
@@ -50,8 +51,8 @@ def ingest_offers(warehouse: Warehouse, data_dir: str, first_run: int | None = N
     n_rejected = done["rejects"].count
     warehouse.report(
         "offer_ingest",
-        n_raw=done["n_raw"],
-        n_valid=done["n_raw"] - n_rejected,
+        n_raw=counts["n_raw"],
+        n_valid=counts["n_raw"] - n_rejected,
         n_rejected=n_rejected,
         n_stored=export.count,
     )

@@ -18,6 +18,7 @@ from hirescope.jobs.statistics import ingest_statistics
 from hirescope.sources.backlog import Backlog
 from hirescope.sources.tables import stored_table
 from hirescope.sources.warehouse import Warehouse
+from hirescope.storage.commits import Written
 
 logger = logging.getLogger(__name__)
 
@@ -47,8 +48,10 @@ def refresh(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
     }
 
     def load_then_model(table: str) -> dict[str, DataFrame]:
-        loaders[table](warehouse, data_dir)
-        export = warehouse.export_table(table, stored_table(warehouse, data_dir, table))
+        # A loader returns the export that it made, or None if its source had no backlog.
+        export = loaders[table](warehouse, data_dir)
+        if export is None:
+            export = warehouse.export_table(table, stored_table(warehouse, data_dir, table))
         loaded = {table: export.rows}
         return loaded | export_models(warehouse, publish_models(warehouse.spark, **loaded))
 
@@ -66,23 +69,27 @@ def refresh(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
     return exports
 
 
-def _load_offers(warehouse: Warehouse, data_dir: str) -> None:
+def _load_offers(warehouse: Warehouse, data_dir: str) -> Written | None:
     pages = Backlog(warehouse, data_dir, "offer_pages", "run_id")
-    if pages.has_work:
-        ingest_offers(warehouse, data_dir, first_run=pages.start)
-        pages.record_as_loaded()
+    if not pages.has_work:
+        return None
+    export = ingest_offers(warehouse, data_dir, first_run=pages.start)
+    pages.record_as_loaded()
+    return export
 
 
-def _load_statistics(warehouse: Warehouse, data_dir: str) -> None:
+def _load_statistics(warehouse: Warehouse, data_dir: str) -> Written | None:
     responses = Backlog(warehouse, data_dir, "stat_responses", "fetch_id")
-    if responses.has_work:
-        ingest_statistics(warehouse, data_dir, first_fetch=responses.start)
-        responses.record_as_loaded()
+    if not responses.has_work:
+        return None
+    export = ingest_statistics(warehouse, data_dir, first_fetch=responses.start)
+    responses.record_as_loaded()
+    return export
 
 
-def _load_board(warehouse: Warehouse, data_dir: str) -> None:
+def _load_board(warehouse: Warehouse, data_dir: str) -> Written:
     extract_pages(warehouse, data_dir, CrawlScope(only_new=True))
-    load_lines(warehouse, data_dir)
+    return load_lines(warehouse, data_dir)
 
 
 def daily_refresh_job(

@@ -1,10 +1,11 @@
 """Jobs that maintain the table of access-to-employment statistics."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirescope.functions.ranges import within
 from hirescope.jobs.concurrency import run_together
-from hirescope.operators.reuse import materialize
+from hirescope.operators.reuse import materialize, materialize_and_count
 from hirescope.plans.statistics import (
     ARRIVAL,
     check_statistics,
@@ -28,11 +29,13 @@ def ingest_statistics(
     elements change nothing, and are kept as rejects. Fetches before ``first_fetch`` are not read.
     """
     responses = read_table(warehouse.spark, data_dir, "stat_responses")
-    checked = materialize(check_statistics(responses.where(within("fetch_id", first_fetch))))
+    pending = responses.where(within("fetch_id", first_fetch))
+    checked, counts = materialize_and_count(
+        check_statistics(pending), F.count_if(F.isnull("bad_keys")).alias("n_valid")
+    )
     table = stored_table(warehouse, data_dir, _TABLE)
     done = run_together(
         warehouse.spark,
-        n_valid=valid_statistics(checked).count,
         failures=lambda: warehouse.keep_rejects("stat_responses", failed_requests(checked)),
         rejects=lambda: warehouse.keep_rejects(_TABLE, rejected_statistics(checked)),
         merge=lambda: table.merge(valid_statistics(checked), ARRIVAL),
@@ -41,7 +44,7 @@ def ingest_statistics(
     warehouse.report(
         "stat_ingest",
         n_failed_requests=done["failures"].count,
-        n_valid=done["n_valid"],
+        n_valid=counts["n_valid"],
         n_rejected=done["rejects"].count,
         n_stored=export.count,
     )

@@ -1,6 +1,6 @@
 """Computing something once that is used several times."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hirescope.storage import folders
@@ -17,6 +17,13 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_count(rows: DataFrame, *counts: Column) -> tuple[DataFrame, dict[str, int]]:
+    """``materialize``, with the named ``counts`` taken on the way, without a second pass."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, *counts))
+    return stored, seen.get
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns in a way that the optimizer cannot copy into later filters."""
     named = F.struct(*(column.alias(name) for name, column in columns.items()))

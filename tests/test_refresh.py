@@ -3,8 +3,10 @@
 import json
 from collections import Counter
 from pathlib import Path
+from unittest.mock import create_autospec
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from hirescope import cli
 from hirescope.jobs import board, collect
@@ -62,6 +64,42 @@ def test_a_refresh_survives_a_failing_source_and_loads_nothing_twice(spark, tmp_
     ]
 
 
+def test_a_refresh_reads_nothing_again_just_to_count_it(spark, tmp_path, monkeypatch):
+    folder, passes = land_statistics(land_board(land_offers(tmp_path, 1, "a"), 1)), []
+    with monkeypatch.context() as patch:
+        for name in ("count", "collect"):
+            passes.append(create_autospec(action := getattr(DataFrame, name), side_effect=action))
+            patch.setattr(DataFrame, name, passes[-1])
+        counts = daily_refresh_job(spark, folder, folder)
+    assert [action.call_count for action in passes] == [0, 0]
+    assert tuples(counts, "n_rows") == [(1,)] * 5
+
+
+def test_a_refresh_reports_repeated_empty_and_refused_rows(spark, tmp_path):
+    folder = land_board(land_offers(tmp_path, 1, "a", "a", None), 1, 1)
+    blocked = {"fetch_id": 2, "run_id": 1, "offer_id": 2, "status": 200, "html": ""}
+    land(folder, "board_pages", blocked, {"fetch_id": 3})
+    answer = {"fetch_id": 1, "status": 200, "body": json.dumps([{}, {}, {"annee": "never"}])}
+    land(folder, "stat_responses", answer, answer, {"fetch_id": 2})
+    expected = {
+        "offer_ingest": {"n_raw": 3, "n_valid": 2, "n_rejected": 1, "n_stored": 1},
+        "stat_ingest": {"n_failed_requests": 1, "n_valid": 2, "n_rejected": 1, "n_stored": 1},
+        "board_extract": {"n_ids": 3, "fetched": 2}
+        | dict.fromkeys(("parsed", "not_found", "errors", "blocked", "appended"), 1),
+    }
+    counts = tuples(daily_refresh_job(spark, folder, folder))
+    assert {job: last_report(folder, job) for job in expected} == expected
+    assert tuples(daily_refresh_job(spark, folder, folder)) == counts
+
+
+def test_a_refresh_of_empty_tables_reports_zeros(spark, tmp_path):
+    for name in ("offer_pages", "board_pages", "stat_responses"):
+        folder = land(tmp_path, name)
+    assert tuples(daily_refresh_job(spark, folder, folder)) == []
+    for job in ("offer_ingest", "stat_ingest", "board_extract"):
+        assert set(last_report(folder, job).values()) == {0}
+
+
 def test_a_refresh_reads_only_from_the_earliest_new_row(spark, tmp_path):
     folder = land_statistics(land_board(tmp_path, 1, 2))
     land_offers(folder, 1, "a", "b")
