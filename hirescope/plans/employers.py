@@ -33,22 +33,9 @@ def with_company(offers: DataFrame, sites: DataFrame) -> DataFrame:
     Sites in the offer's département take precedence over all others. Among namesakes nothing is
     guessed. ``company_naf`` is the industry code of the first site that has one.
     """
-    coded_site = F.when(F.isnotnull("code_naf"), F.struct("siret", "code_naf"))
-    companies = (
-        _keyed(sites, "denomination")
-        .groupBy(*_LOCAL_NAME, "siren")
-        .agg(F.min(coded_site).alias("coded_site"))
-    )
-    summary = F.struct(
-        F.count_distinct("siren").alias("n_sirens"),
-        F.min("siren").alias("siren"),
-        F.min("coded_site")["code_naf"].alias("code_naf"),
-    )
-    matched = named = compute_once(offers, name_key=name_key("nom_acheteur"))
-    for scope, keys in (("nearby", _LOCAL_NAME), ("anywhere", ["name_key"])):
-        known = companies.groupBy(*keys).agg(summary.alias(scope))
-        matched = lookup(matched, known, keys, skewed_like=named)
-    candidates = F.coalesce("nearby", "anywhere")
+    named = compute_once(offers, name_key=name_key("nom_acheteur"))
+    matched = lookup(named, _companies_by_name(sites), ["name_key"])
+    candidates = F.coalesce(F.try_element_at("by_departement", "code_departement"), "anywhere")
     company = F.when(candidates["n_sirens"] == 1, candidates)
     return matched.select(
         *offers.columns,
@@ -154,6 +141,40 @@ def _keyed(rows: DataFrame, name: str) -> DataFrame:
     return compute_once(rows, name_key=name_key(name)).where(F.isnotnull("name_key"))
 
 
+def _companies_by_name(sites: DataFrame) -> DataFrame:
+    """One row per name, with a summary of its companies ``anywhere`` and ``by_departement``.
+
+    The map has one entry per département, however many sites bear the name.
+    """
+    place = F.col("code_departement")
+    coded_site = F.when(F.isnotnull("code_naf"), F.struct("siret", "code_naf"))
+    # A company with sites in several départements adds to its name's total in the first of them.
+    is_first = F.row_number().over(Window.partitionBy("name_key", "siren").orderBy(place)) == 1
+    local = (
+        _keyed(sites, "denomination")
+        .groupBy(*_LOCAL_NAME, "siren")
+        .agg(F.min(coded_site).alias("coded_site"))
+        .withColumn("is_first", is_first & F.isnotnull("siren"))
+        .groupBy(*_LOCAL_NAME)
+        .agg(
+            F.count("siren").alias("n_sirens"),
+            F.count_if("is_first").alias("n_first"),
+            F.min("siren").alias("siren"),
+            F.min("coded_site").alias("coded_site"),
+        )
+    )
+    nearby = F.struct("n_sirens", "siren", "coded_site.code_naf")
+    anywhere = F.struct(
+        F.sum("n_first").alias("n_sirens"),
+        F.min("siren").alias("siren"),
+        F.min("coded_site")["code_naf"].alias("code_naf"),
+    )
+    entries = F.collect_list(F.when(place.isNotNull(), F.struct(place, nearby)))
+    return local.groupBy("name_key").agg(
+        F.map_from_entries(entries).alias("by_departement"), anywhere.alias("anywhere")
+    )
+
+
 def _offers_per_local_name(offers: DataFrame) -> DataFrame:
     return _keyed(offers, "nom_acheteur").groupBy(*_LOCAL_NAME).agg(F.count("*").alias("n_offres"))
 

@@ -206,6 +206,36 @@ def test_namesakes_are_told_apart_by_departement_or_not_at_all(spark):
     ]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_companies_among_repeated_and_incomplete_rows(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    register = sites(
+        spark,
+        *[("11", "Forges du Nord", "59", "2550A")] * 2,
+        ("21", "Forges du Nord", "", None),
+        ("31", "Fonderie", None, "2451Z"),
+        ("32", "Fonderie", "01", "2452Z"),
+        ("41", None, "59", "2410Z"),
+    ).union(table(spark, "etablissements", {"denomination": "Fonderie", "code_departement": "62"}))
+    offers = [
+        *[offer("a")] * 2,
+        offer("b", departement=""),
+        offer("c", departement="62"),
+        offer("d", employer="Fonderie", departement=None),
+        offer("e", employer="Fonderie", departement="62"),
+        offer(None, employer=None),
+    ]
+    matched = employers.with_company(table(spark, "offres", *offers), register)
+    assert tuples(matched, "id", "n_sirens", "siren", "company_naf") == [
+        (None, 0, None, None),
+        *[("a", 1, "1", "2550A")] * 2,
+        ("b", 1, "2", None),
+        ("c", 2, None, None),
+        ("d", 1, "3", "2451Z"),
+        ("e", 0, None, None),
+    ]
+
+
 def test_the_closest_site_is_suggested(spark):
     register = sites(
         spark, ("1", "FORGES", "59"), ("3", "FONDERIE A", "59"), ("2", "FONDERIE B", "59")

@@ -70,6 +70,15 @@ def test_hot_keys_are_sought_in_plain_scans(spark, sample_dir, plan_of, monkeypa
     assert bool(searched) == (query is not offer_upsert)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_companies_are_found_in_one_search_and_one_join(spark, sample_dir, plan_of, monkeypatch):
+    searched = []
+    monkeypatch.setattr(skew, "hot_keys", lambda _, keys: searched.append(keys))
+    plan = plan_of(employer_siren_match(spark, sample_dir))
+    assert searched == [["name_key"]]
+    assert plan.count("etablissements.parquet") == plan.count(") SortMergeJoin") == 1
+
+
 def test_pages_are_parsed_once_and_thinned_before_the_shuffle(spark, tmp_path, plan_of):
     plan = plan_of(board_pages.page_outcome(spark, land(tmp_path, "board_pages", {"fetch_id": 1})))
     assert len(re.findall(r"\) MapInArrow", plan)) == 1
