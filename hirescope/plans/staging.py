@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.codes import API_SOURCE, BOARD_SOURCE
+from hirescope.functions.labels import offer_counts
 from hirescope.functions.text import clean_text, strip_tags
 from hirescope.operators.keyed import top_per_key
 from hirescope.operators.markup import decode_entities
@@ -36,12 +37,13 @@ def stage_offers(
         .join(copies, F.col("id") == F.col("board_id"), "left")
         .select(*texts.columns, F.nvl2("api_id", original, own).alias("kept"))
     )
-    plain = board.union(texts.where(~is_board).withColumn("kept", own))
-    plain = materialize(plain.withColumn("description", clean_text("description")))
+    # Only the decoding is worth storing: skills are found whatever white space a text has.
+    decoded = materialize(board).union(texts.where(~is_board).withColumn("kept", own))
+    plain = decoded.withColumn("description", clean_text("description"))
     labels = dictionary.select("code_competence", "libelle")
     # The dictionary bounds each offer's set of codes.
     skills = (
-        mentions(plain.select("kept.*", "description"), labels)
+        mentions(decoded.select("kept.*", "description"), labels)
         .groupBy(*OFFER_KEY)
         .agg(F.sort_array(F.collect_set("code_competence")).alias("skill_codes"))
     )
@@ -63,19 +65,20 @@ def stage_offers(
 
 def labour_markets(staged: DataFrame, statistics: DataFrame) -> DataFrame:
     """``market_tension`` of the staged offers, with the skills most named by hard-to-fill ones."""
+    asked = F.coalesce(F.when(F.col("offres_manque_candidats"), F.col("skill_codes")), F.array())
+    # Each offer counts in its market's total, which has no skill, and then under what it asks for.
+    entries = F.posexplode(F.array_prepend(asked, F.lit(None).cast("string")))
+    n_board = F.count_if(F.col("source") == BOARD_SOURCE).alias("n_board")
     demand = (
-        staged.where("offres_manque_candidats")
-        .select(*MARKET, F.explode("skill_codes").alias("skill"))
-        .groupBy(*MARKET, "skill")
-        .count()
+        staged.select("*", entries.alias("entry", "skill"))
+        .groupBy(*MARKET, (F.col("entry") == 0).alias("is_total"), "skill")
+        .agg(*offer_counts(), n_board)
     )
+    total_first = [F.desc("is_total"), F.desc("n_offres"), "skill"]
+    leading = top_per_key(demand, MARKET, total_first, 1 + SCARCE_SKILLS, "place")
     in_order = F.sort_array(F.collect_list(F.struct("place", "skill")))["skill"]
-    scarce = (
-        top_per_key(demand, MARKET, [F.desc("count"), "skill"], SCARCE_SKILLS, "place")
-        .groupBy(*MARKET)
-        .agg(F.array_join(in_order, _SEPARATOR).alias("scarce_skills"))
-    )
-    n_board = F.count_if(F.col("source") == BOARD_SOURCE).alias("n_board")
-    markets = market_tension(staged, statistics, n_board).join(scarce, list(MARKET), "left")
-    figures = ("n_offres", "n_board", "n_forte", "annee", "taux", "tension_index")
-    return markets.select(*MARKET, *figures, "scarce_skills").fillna({"scarce_skills": ""})
+    scarce = F.array_join(in_order, _SEPARATOR).alias("scarce_skills")
+    figures = ("n_offres", "n_board", "n_forte")
+    totals = [F.min_by(name, "place").alias(name) for name in figures]
+    markets = market_tension(leading, statistics, scarce, counts=totals)
+    return markets.select(*MARKET, *figures, "annee", "taux", "tension_index", "scarce_skills")

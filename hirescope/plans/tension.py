@@ -30,14 +30,17 @@ _ROLLUP_LEVELS = {
 }
 
 
-def market_tension(offers: DataFrame, statistics: DataFrame, *further: Column) -> DataFrame:
+def market_tension(
+    offers: DataFrame, statistics: DataFrame, *further: Column, counts: Sequence[Column] = ()
+) -> DataFrame:
     """Per occupation and département: offers, the latest access rate and a ``tension_index``.
 
     A market is tight when employers post many offers and job seekers soon find work. Each of the
     two earns up to 50 points. Both scales are fixed, so that an index can be compared from run to
     run. It is null without statistics. ``further`` aggregates of the offers are added as given.
+    If a row stands for several offers, ``counts`` are the aggregates ``n_offres`` and ``n_forte``.
     """
-    markets = _in_markets(offers).groupBy(*MARKET).agg(*offer_counts(), *further)
+    markets = _in_markets(offers).groupBy(*MARKET).agg(*(counts or offer_counts()), *further)
     rates = latest_per_key(_yearly_rates(statistics, MARKET), MARKET, ["annee"])
     volume = F.log1p("n_offres")
     volume_score = volume / (volume + F.log1p(F.lit(HALF_VOLUME_OFFERS)))
