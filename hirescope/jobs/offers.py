@@ -39,7 +39,9 @@ def ingest_offers(warehouse: Warehouse, data_dir: str, first_run: int | None = N
     ``first_run`` are not read.
     """
     checked, counts = materialize_and_count(
-        checked_landed_offers(warehouse.spark, data_dir, first_run), F.count("*").alias("n_raw")
+        checked_landed_offers(warehouse.spark, data_dir, first_run),
+        F.count("*").alias("n_raw"),
+        apart=F.isnotnull("bad_keys"),
     )
     table = stored_table(warehouse, data_dir, "offres")
     done = run_together(

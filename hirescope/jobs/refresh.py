@@ -15,6 +15,7 @@ from hirescope.jobs.concurrency import attempt_together
 from hirescope.jobs.models import export_models, publish_models
 from hirescope.jobs.offers import ingest_offers
 from hirescope.jobs.statistics import ingest_statistics
+from hirescope.operators.reuse import writing_unsorted
 from hirescope.sources.backlog import Backlog
 from hirescope.sources.tables import stored_table
 from hirescope.sources.warehouse import Warehouse
@@ -56,8 +57,10 @@ def refresh(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
         return loaded | export_models(warehouse, publish_models(warehouse.spark, **loaded))
 
     steps = {table: partial(load_then_model, table) for table in loaders}
+    with writing_unsorted(warehouse.spark):
+        outcomes = attempt_together(warehouse.spark, **steps)
     exports, errors = {}, {}
-    for table, outcome in attempt_together(warehouse.spark, **steps).items():
+    for table, outcome in outcomes.items():
         if error := outcome.exception():
             logger.error("Refreshing %s failed", table, exc_info=error)
             errors[table] = error

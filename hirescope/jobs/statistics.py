@@ -31,7 +31,9 @@ def ingest_statistics(
     responses = read_table(warehouse.spark, data_dir, "stat_responses")
     pending = responses.where(within("fetch_id", first_fetch))
     checked, counts = materialize_and_count(
-        check_statistics(pending), F.count_if(F.isnull("bad_keys")).alias("n_valid")
+        check_statistics(pending),
+        F.count_if(F.isnull("bad_keys")).alias("n_valid"),
+        apart=F.isnotnull("bad_keys"),
     )
     table = stored_table(warehouse, data_dir, _TABLE)
     done = run_together(

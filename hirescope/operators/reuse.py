@@ -1,26 +1,57 @@
 """Computing something once that is used several times."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.storage import folders
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@contextmanager
+def writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Let each task in the block write two files at once, instead of sorting its rows by file.
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    The setting is the session's, so threads that enter such a block must start inside one.
+    """
+    before = spark.conf.get(_OPEN_FILES)
+    # Spark falls back on sorting as soon as the limit is reached, so it must be above two.
+    spark.conf.set(_OPEN_FILES, max(int(before), 3))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, before)
+
+
+def materialize(
+    rows: DataFrame, folder: str | None = None, *, apart: Column | None = None
+) -> DataFrame:
     """Write ``rows`` to an empty ``folder``, by default a temporary one, and read them back.
 
     This cuts the lineage, and gives later joins a true size and columns that they can prune.
+    Rows that meet ``apart`` get files of their own, so a filter for them skips all the others.
     """
     spark = rows.sparkSession
     path = f"{folder or folders.new_temporary_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def materialize_and_count(rows: DataFrame, *counts: Column) -> tuple[DataFrame, dict[str, int]]:
+    if apart is None:
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+    with writing_unsorted(spark):
+        writer = rows.withColumn("_apart", apart.eqNullSafe(True)).write.partitionBy("_apart")
+        # Two row groups of half the usual size take the memory of one.
+        writer.option("parquet.block.size", 64 << 20).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).drop("_apart")
+
+
+def materialize_and_count(
+    rows: DataFrame, *counts: Column, apart: Column | None = None
+) -> tuple[DataFrame, dict[str, int]]:
     """``materialize``, with the named ``counts`` taken on the way, without a second pass."""
     seen = Observation()
-    stored = materialize(rows.observe(seen, *counts))
+    stored = materialize(rows.observe(seen, *counts), apart=apart)
     return stored, seen.get
 
 

@@ -5,7 +5,9 @@ from collections import Counter
 from pathlib import Path
 from unittest.mock import create_autospec
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from hirescope import cli
@@ -13,6 +15,7 @@ from hirescope.jobs import board, collect
 from hirescope.jobs.models import models_build_job
 from hirescope.jobs.offers import offer_upsert
 from hirescope.jobs.refresh import RefreshError, daily_refresh_job
+from hirescope.operators.reuse import materialize
 from hirescope.plans.api_pages import sector_read_status
 from hirescope.plans.board_crawls import board_pending_ranges
 from hirescope.plans.stat_requests import RequestOptions, request_grid, with_request_body
@@ -92,6 +95,36 @@ def test_a_refresh_reports_repeated_empty_and_refused_rows(spark, tmp_path):
     assert tuples(daily_refresh_job(spark, folder, folder)) == counts
 
 
+def test_rejects_are_kept_without_reading_the_good_rows(spark, tmp_path, monkeypatch):
+    folder = land_statistics(land_board(land_offers(tmp_path, 1, "a", "a", None), 1, 1))
+    blocked = {"fetch_id": 2, "run_id": 1, "offer_id": 2, "status": 200, "html": ""}
+    land(folder, "board_pages", blocked)
+    land(folder, "board_lines", {"line_no": 1, "line": '{"id": "7"}'}, {"line_no": 2, "line": "{"})
+    answer = {"fetch_id": 2, "status": 200, "body": json.dumps([{}, {"annee": "never"}])}
+    land(folder, "stat_responses", answer, {"fetch_id": 3})
+    keep, kept_and_read = Warehouse.keep_rejects, {}
+
+    def measure_then_keep(warehouse, name, rows):
+        n_kept = len(rows.collect())
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        kept_and_read[name] = n_kept, scan.metrics().apply("numOutputRows").value()
+        return keep(warehouse, name, rows)
+
+    monkeypatch.setattr(Warehouse, "keep_rejects", measure_then_keep)
+    daily_refresh_job(spark, folder, folder)
+    assert kept_and_read == {
+        **dict.fromkeys(("offres", "board_pages", "board_lines"), (1, 1)),
+        **dict.fromkeys(("stat_responses", "raw_stat_acces_emploi"), (1, 2)),
+    }
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize("values", [[], [None], [None, 1, 1, 2, 2]])
+def test_setting_rows_apart_loses_none(spark, values):
+    rows = spark.range(1).select(F.explode(F.lit(values).cast("array<int>")).alias("x"))
+    assert tuples(materialize(rows, apart=F.col("x") > 1)) == tuples(rows)
+
+
 def test_a_refresh_of_empty_tables_reports_zeros(spark, tmp_path):
     for name in ("offer_pages", "board_pages", "stat_responses"):
         folder = land(tmp_path, name)
