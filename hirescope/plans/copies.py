company_hiring_rate: shuffle less of each offer

Symptom: company_hiring_rate shuffled 73 MB for 0.04 GB of input.
Evidence: All offers were shuffled a second time by id with their company codes (14 MB), and titles travelled as arrays of words (11 MB).
Fix: Each source joins only its own lists, before company codes are added, and titles travel as text. Offer counts reach the plants through their existing window instead of a join, which keeps the last task small.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 723 -> 628 s, shuffle 2.55 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.39 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 214 -> 137 MB; at 6 GB of input CPU 2131 -> 1440 s, shuffle 16.14 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.24 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 772 -> 256 MB; with hot keys, at 1 GB of input CPU 722 -> 690 s, shuffle 2.61 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.42 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 214 -> 137 MB.

@@ -64,15 +64,18 @@ def _split_by_employer_size(described: DataFrame) -> tuple[DataFrame, DataFrame]
 
 def _compare_directly(described: DataFrame) -> DataFrame:
     """Per board offer, the ``best`` and the number of its employer's API offers that match it."""
+    # A title is shuffled as one text, which takes less room than an array of its words.
+    title = F.array_join("words", " ").alias("title")
     board, api = (
         described.where(F.col("source") == source).select(
-            *_LOCAL_EMPLOYER, F.struct("id", "words", "day").alias(side)
+            *_LOCAL_EMPLOYER, F.struct("id", title, "day").alias(side)
         )
         for source, side in ((BOARD_SOURCE, "left"), (API_SOURCE, "right"))
     )
-    pairs = close_in_time(board.join(api, list(_LOCAL_EMPLOYER)))
+    words = {f"{side}_words": F.split(f"{side}.title", " ") for side in ("left", "right")}
+    pairs = close_in_time(board.join(api, list(_LOCAL_EMPLOYER))).withColumns(words)
     return (
-        keep_similar(pairs, "left.words", "right.words", MIN_TITLE_SIMILARITY)
+        keep_similar(pairs, "left_words", "right_words", MIN_TITLE_SIMILARITY)
         .groupBy(F.col("left.id").alias("board_id"))
         .agg(_best_match(), F.count("*").alias("n_matches"))
     )

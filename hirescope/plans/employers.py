@@ -27,14 +27,20 @@ _SKETCH_PRECISION = 14
 _LOCAL_NAME = ("name_key", "code_departement")
 
 
-def with_company(offers: DataFrame, sites: DataFrame) -> DataFrame:
+def with_company(
+    offers: DataFrame, sites: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Add ``n_sirens``, the companies of the employer's name, and if it is 1 their codes.
 
     Sites in the offer's département take precedence over all others. Among namesakes nothing is
-    guessed. ``company_naf`` is the industry code of the first site that has one.
+    guessed. ``company_naf`` is the industry code of the first site that has one. If ``offers`` are
+    costly to compute, hot names are sought in the stored offers ``skewed_like``.
     """
-    named = compute_once(offers, name_key=name_key("nom_acheteur"))
-    matched = lookup(named, _companies_by_name(sites), ["name_key"])
+    named, stored = (
+        compute_once(rows, name_key=name_key("nom_acheteur"))
+        for rows in (offers, offers if skewed_like is None else skewed_like)
+    )
+    matched = lookup(named, _companies_by_name(sites), ["name_key"], skewed_like=stored)
     candidates = F.coalesce(F.try_element_at("by_departement", "code_departement"), "anywhere")
     company = F.when(candidates["n_sirens"] == 1, candidates)
     return matched.select(
@@ -100,11 +106,15 @@ def hiring_rates(offers: DataFrame, sites: DataFrame) -> DataFrame:
         .groupBy(*company, division.alias("division"))
         .agg(F.count("*").alias("n_sites"), F.min("siret").alias("siret"))
     )
-    is_first = F.col("siret") == F.min("siret").over(Window.partitionBy(*company))
-    posted = offers.groupBy(*company).agg(*offer_counts()).withColumn("is_first", F.lit(True))
+    posted = offers.dropna(subset=company).groupBy(*company).agg(*offer_counts())
+    # A company has one row per division and one for its offers, so the window is small.
+    in_company = Window.partitionBy(*company)
+    is_first = F.col("siret") == F.min("siret").over(in_company)
+    counts = ("n_offres", "n_forte")
     return (
-        plants.withColumn("is_first", is_first)
-        .join(posted, [*company, "is_first"], "left")
+        plants.unionByName(posted, allowMissingColumns=True)
+        .withColumns({name: F.when(is_first, F.max(name).over(in_company)) for name in counts})
+        .where(F.isnotnull("division"))
         .groupBy("code_departement", "division")
         .agg(
             F.sum("n_sites").alias("n_sites"),

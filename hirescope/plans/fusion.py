@@ -50,19 +50,26 @@ def fuse(offers: DataFrame, copies: DataFrame, named: DataFrame, sites: DataFram
     occupation code takes that of its job name in ``named``. Company and industry codes come from
     ``sites``.
     """
-    as_api, as_board = (F.lit(source).alias("source") for source in (API_SOURCE, BOARD_SOURCE))
-    dropped = copies.select(as_board, F.col("board_id").alias("id"))
+    is_board = F.col("source").eqNullSafe(BOARD_SOURCE)
+    as_api = F.lit(API_SOURCE).alias("source")
     copy_counts = copies.groupBy(as_api, F.col("api_id").alias("id")).count()
-    job_names = named.select(as_board, "id", "job_name")
-    extras = job_names.unionByName(copy_counts, allowMissingColumns=True)
-    kept = with_company(offers, sites).join(dropped, list(OFFER_KEY), "left_anti")
-    return kept.join(extras, list(OFFER_KEY), "left").select(
+    # Each source joins only what concerns it, and does so before company codes widen its rows.
+    api = offers.where(~is_board).join(copy_counts, list(OFFER_KEY), "left")
+    board = (
+        offers.where(is_board)
+        .join(copies.select(F.col("board_id").alias("id")), "id", "left_anti")
+        .join(named.select("id", F.col("job_name.code_rome").alias("named_rome")), "id", "left")
+    )
+    kept = api.unionByName(board, allowMissingColumns=True).withColumn(
+        "code_rome", F.coalesce(non_empty("code_rome"), "named_rome")
+    )
+    return with_company(kept, sites, skewed_like=offers).select(
         *OFFER_KEY,
         "titre",
         "nom_acheteur",
         "code_departement",
         "type_contrat",
-        F.coalesce(non_empty("code_rome"), "job_name.code_rome").alias("code_rome"),
+        "code_rome",
         "siren",
         F.coalesce(non_empty("code_naf"), "company_naf").alias("code_naf"),
         "offres_manque_candidats",

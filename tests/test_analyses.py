@@ -14,6 +14,7 @@ from hirescope.plans import (
     tension,
 )
 from hirescope.plans.copies import _with_rare_words, board_copies
+from hirescope.plans.fusion import fuse
 from hirescope.plans.unified import unify
 from tests.support import table, tuples
 
@@ -236,6 +237,39 @@ def test_companies_among_repeated_and_incomplete_rows(spark, configure, broadcas
     ]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_fusion_of_repeated_and_missing_ids(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    api = [*[offer("a") | {"code_rome": "H1"}] * 2, offer("b", None, employer=None), offer(None)]
+    offers = both_sources(spark, api, map(offer, ["a", "b", "c", "c", None]))
+    copies = spark.sql("SELECT 'b' AS board_id, 'a' AS api_id")
+    named = spark.sql(
+        "SELECT explode(array('b', 'c', 'c', NULL)) AS id, struct('H2' AS code_rome) AS job_name"
+    )
+    fused = fuse(offers, copies, named, sites(spark, ("11", "Forges du Nord", "59", "2550A")))
+    assert tuples(fused, "id", "code_rome", "siren", "n_board_copies") == [
+        *[(None, None, "1", 0)] * 2,
+        ("a", None, "1", 0),
+        *[("a", "H1", "1", 1)] * 2,
+        ("b", None, None, 0),
+        *[("c", "H2", "1", 0)] * 4,
+    ]
+
+
+def test_hiring_rates_among_repeated_and_incomplete_rows(spark):
+    columns = ("siret", "siren", "code_naf")
+    plants = [*[("11", "1", "25")] * 2, ("12", "1", "24"), ("21", None, "24"), (None, "3", "24")]
+    fixed = {"code_departement": "59", "actif": True}
+    register = table(spark, "etablissements", *(fixed | dict(zip(columns, row)) for row in plants))
+    places = [*[("1", "59")] * 2, ("1", None), (None, "59"), ("3", "59"), ("4", "59")]
+    offers = spark.createDataFrame(places, "siren string, code_departement string")
+    hard_to_fill = offers.selectExpr("*", "true AS offres_manque_candidats")
+    assert tuples(employers.hiring_rates(hard_to_fill, register)) == [
+        ("59", "24", 3, 3, 0, 0, 0, 0.0),
+        ("59", "25", 2, 1, 2, 1, 1, 1.0),
+    ]
+
+
 def test_the_closest_site_is_suggested(spark):
     register = sites(
         spark, ("1", "FORGES", "59"), ("3", "FONDERIE A", "59"), ("2", "FONDERIE B", "59")

@@ -8,10 +8,14 @@ from hirescope.jobs.marts import offer_history
 from hirescope.jobs.offers import offer_upsert
 from hirescope.operators import ordered, skew
 from hirescope.plans import api_offers, api_pages, board_pages, models, salaries
+from hirescope.plans.copies import _compare_directly
 from hirescope.plans.employers import employer_siren_match
+from hirescope.plans.fusion import fuse
+from hirescope.plans.postings import describe
 from hirescope.plans.skill_demand import skill_shortage
 from hirescope.plans.skill_mentions import dictionary_links
 from hirescope.plans.tension import offer_access_rate
+from hirescope.plans.unified import all_offers
 from hirescope.sources.tables import read_table
 from tests.support import land
 
@@ -79,6 +83,24 @@ def test_companies_are_found_in_one_search_and_one_join(spark, sample_dir, plan_
     assert plan.count("etablissements.parquet") == plan.count(") SortMergeJoin") == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_offers_are_shuffled_without_their_company_codes(spark, sample_dir, plan_of):
+    copies = spark.range(9).selectExpr("string(id) AS board_id", "string(id) AS api_id")
+    named = copies.selectExpr("board_id AS id", "struct(api_id AS code_rome) AS job_name")
+    sites = read_table(spark, sample_dir, "etablissements")
+    plan = plan_of(fuse(all_offers(spark, sample_dir), copies, named, sites))
+    with_titles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*titre.*)", plan)
+    assert with_titles
+    assert not re.search("siren|company_naf", " ".join(with_titles))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_titles_of_small_employers_are_shuffled_as_text(spark, sample_dir, plan_of):
+    plan = plan_of(_compare_directly(describe(all_offers(spark, sample_dir))))
+    assert len(re.findall(r"array_join\(words", plan)) == 2
+    assert "words" not in shuffled_columns(plan)
+
+
 def test_pages_are_parsed_once_and_thinned_before_the_shuffle(spark, tmp_path, plan_of):
     plan = plan_of(board_pages.page_outcome(spark, land(tmp_path, "board_pages", {"fetch_id": 1})))
     assert len(re.findall(r"\) MapInArrow", plan)) == 1
